@@ -18,14 +18,14 @@ def basket_entries(orders: DataFrame) -> DataFrame:
     return materialize(entries.distinct(), "baskets")
 
 
-def association_rules(
-    orders: DataFrame, min_baskets: int = 5, min_confidence: Fraction = Fraction(1, 5)
-) -> DataFrame:
-    """The rules "who buys the antecedent also buys the consequent", with support, confidence and lift."""
-    entries = basket_entries(orders)
-    baskets = entries.select("basket").distinct().count()
+def count_baskets(entries: DataFrame) -> int:
+    return entries.select("basket").distinct().count()
+
+
+def directed_pairs(entries: DataFrame, min_baskets: int) -> DataFrame:
+    """Each frequent pair in both directions, with the baskets that hold them `together` and hold each."""
 
-    def rule(premise: str, conclusion: str) -> Column:
+    def direction(premise: str, conclusion: str) -> Column:
         return F.struct(
             F.col(f"item_{premise}").alias("antecedent"),
             F.col(f"item_{conclusion}").alias("consequent"),
@@ -33,11 +33,20 @@ def association_rules(
             F.col(f"count_{conclusion}").alias("with_consequent"),
         )
 
+    both = F.array(direction("a", "b"), direction("b", "a"))
+    return frequent_pairs(entries, min_baskets).select("together", F.inline(both))
+
+
+def association_rules(
+    orders: DataFrame, min_baskets: int = 5, min_confidence: Fraction = Fraction(1, 5)
+) -> DataFrame:
+    """The rules "who buys the antecedent also buys the consequent", with support, confidence and lift."""
+    entries = basket_entries(orders)
+    baskets = count_baskets(entries)
     together = F.col("together")
     confidence = together / F.col("with_antecedent")
     return (
-        frequent_pairs(entries, min_baskets)
-        .select(together, F.inline(F.array(rule("a", "b"), rule("b", "a"))))
+        directed_pairs(entries, min_baskets)
         .where(together * min_confidence.denominator >= F.col("with_antecedent") * min_confidence.numerator)
         .select(
             "antecedent",
@@ -53,7 +62,7 @@ def association_rules(
 def bundles(orders: DataFrame, min_baskets: int = 10, min_share: Fraction = Fraction(2, 1000)) -> DataFrame:
     """Every set of products, of any size, that is in `min_baskets` baskets and in `min_share` of all."""
     entries = basket_entries(orders)
-    min_count = max(min_baskets, math.ceil(entries.select("basket").distinct().count() * min_share))
+    min_count = max(min_baskets, math.ceil(count_baskets(entries) * min_share))
     return frequent_itemsets(entries, min_count).select(
         F.array_join("items", "|").alias("stock_codes"), F.size("items").alias("set_size"), "basket_count"
     )

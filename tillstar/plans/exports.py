@@ -34,7 +34,7 @@ def export_stock(stock: DataFrame, folder: str) -> None:
 
 
 def read_stock_export(spark: SparkSession, folder: str) -> DataFrame:
-    return read_csv_typed(spark, folder, STOCK, header=True, lineSep=CRLF).drop("malformed")
+    return read_csv_typed(spark, folder, STOCK, non_finite=True, header=True, lineSep=CRLF).drop("malformed")
 
 
 def export_invoices(lines: DataFrame, folder: str) -> None:

@@ -13,10 +13,10 @@ from tillstar import lines, sql
 from tillstar.plans import dimensions, exports, incremental, refresh, star
 from tillstar.quality.gate import GateFailure
 from tillstar.reporting import log
-from tillstar.sinks.csv_files import write_csv
+from tillstar.sinks.jdbc import embedded_database
 from tillstar.sinks.partitioned import PartitionedTable
-from tillstar.sinks.warehouse import CatalogWarehouse, FolderWarehouse, Warehouse, embedded_database
-from tillstar.sources.staged import read_staging_folder, staged_lines
+from tillstar.sinks.warehouse import CatalogWarehouse, FolderWarehouse, Warehouse
+from tillstar.sources.staged import staged_lines
 from tillstar.sources.tables import read_clean_lines, read_star, read_table, table_path
 from tillstar.specs import (
     ARCHIVES,
@@ -100,8 +100,7 @@ _AFTER_CSV = """* REPLACE (nullif(invoice_no, '') AS invoice_no, nullif(stock_co
 def sink_csv_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the clean lines, which are sure to pass the gate, as headerless CSV."""
     staging = f"{new_folder(spark, 'staging')}/lines"
-    write_csv(read_clean_lines(spark, data_dir), staging)
-    return read_staging_folder(spark, staging).drop("malformed")
+    return refresh.write_staging_folder(read_clean_lines(spark, data_dir), staging)
 
 
 STAGED_CLEAN_LINES_SQL = f"SELECT {_AFTER_CSV} FROM {sql.CLEAN_LINES}"

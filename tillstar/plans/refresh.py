@@ -27,13 +27,18 @@ from tillstar.specs import CLEAN_LINES, LINE_KEY, RAW_LINES, STAR, TableSpec
 from tillstar.storage import materialize, write_table
 
 
+def write_staging_folder(lines: DataFrame, folder: str) -> DataFrame:
+    """Overwrite `folder` with `lines` as headerless CSV, and read them back. Only empty text changes, to null."""
+    write_csv(lines.select(*CLEAN_LINES.names), folder)
+    return read_staging_folder(lines.sparkSession, folder, non_finite=True).drop("malformed")
+
+
 def stage_as_csv(raw: DataFrame, folder: str) -> DataFrame:
     """Clean raw lines into a folder of headerless CSV, and return them as read back."""
     watch = NullWatch(raw.select(*RAW_LINES.names), RAW_LINES.required)
     log_sample("Raw lines", raw)
-    write_csv(staging_lines(watch.rows), folder)
+    staged = write_staging_folder(staging_lines(watch.rows), folder)
     watch.report()
-    staged = read_staging_folder(raw.sparkSession, folder).drop("malformed")
     log_sample("Staged lines", staged)
     return staged
 

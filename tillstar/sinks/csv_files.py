@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.csv_text import render_record
@@ -32,17 +32,14 @@ def export_csv(rows: DataFrame, folder: str, headers: Mapping[str, str]) -> None
     Asked for CRLF, Spark's CSV writer also rewrites the line breaks inside values. So records are rendered
     by expressions and written as text, with the header in front of each task's first record.
     """
-    named = rows.select(*[F.col(name).alias(heading) for name, heading in headers.items()])
-    if named.isEmpty():
-        named.limit(0).write.mode("overwrite").options(header=True, lineSep=CRLF).csv(folder)
-        return
+    records = rows.select(render_record([F.col(name) for name in headers]).alias("record"))
+    # Spark's first task writes a file even without rows. This placeholder makes sure it has the header.
+    placeholder = rows.sparkSession.range(1, numPartitions=1).select(F.lit(None).cast("string").alias("record"))
     header = render_record([F.lit(heading) for heading in headers.values()])
-    opens_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-    (
-        rows.select(render_record([F.col(name) for name in headers]).alias("record"))
-        .hint("rebalance")
-        .select(F.concat_ws(CRLF, F.when(opens_file, header), "record"))
-        .write.mode("overwrite")
-        .options(lineSep=CRLF, maxRecordsPerFile=0)
-        .text(folder)
-    )
+    text = placeholder.union(records).select(F.concat_ws(CRLF, F.when(opens_partition(), header), "record"))
+    text.write.mode("overwrite").options(lineSep=CRLF, maxRecordsPerFile=0).text(folder)
+
+
+def opens_partition() -> Column:
+    """True for the first row of a task. Row ids hold the partition above, and a counter in their 33 low bits."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0

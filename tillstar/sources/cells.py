@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.csv_text import cell_value, split_cells, typed_cell
 from tillstar.operators.rows import any_of, with_costly_column
-from tillstar.specs import TEXT, TableSpec
+from tillstar.specs import DOUBLE, TEXT, TableSpec
+
+NON_FINITE = ("NaN", "Infinity", "-Infinity")
 
 
 def cells_by_position(records: DataFrame, spec: TableSpec) -> DataFrame:
@@ -32,8 +34,19 @@ def typed_names(spec: TableSpec) -> list[str]:
     return [name for name, kind in spec.columns.items() if kind != TEXT]
 
 
-def typed_rows(cells: DataFrame, spec: TableSpec) -> DataFrame:
-    """Give cells their declared types. Unfitting cells become null, and `malformed` marks their rows."""
+def typed_rows(cells: DataFrame, spec: TableSpec, non_finite: bool = False) -> DataFrame:
+    """Give cells their declared types. Unfitting cells become null, and `malformed` marks their rows.
+
+    NaN and the infinities are no decimal numbers and always mark their row. `non_finite` keeps their value,
+    for reading back exactly what was written.
+    """
+
+    def typed(name: str) -> Column:
+        cell, kind = F.col(name), spec.columns[name]
+        if non_finite and kind == DOUBLE:
+            return F.when(cell.isin(*NON_FINITE), cell.cast(kind)).otherwise(typed_cell(cell, kind))
+        return typed_cell(cell, kind)
+
     malformed = F.col("wrong_cell_count") | any_of(is_unfitting(name, spec) for name in typed_names(spec))
-    typed = {name: typed_cell(F.col(name), spec.columns[name]) for name in typed_names(spec)}
-    return cells.withColumns({**typed, "malformed": malformed}).drop("wrong_cell_count", "cell_count")
+    columns = {name: typed(name) for name in typed_names(spec)}
+    return cells.withColumns({**columns, "malformed": malformed}).drop("wrong_cell_count", "cell_count")

@@ -25,9 +25,11 @@ def read_csv_cells(spark: SparkSession, location: str, spec: TableSpec, **option
     return rows.select(*spec.names, F.col("_miscounted").isNotNull().alias("wrong_cell_count"))
 
 
-def read_csv_typed(spark: SparkSession, location: str, spec: TableSpec, **options) -> DataFrame:
+def read_csv_typed(
+    spark: SparkSession, location: str, spec: TableSpec, non_finite: bool = False, **options
+) -> DataFrame:
     """Read files by position into the columns of `spec`, plus `malformed`. An unfitting cell is null."""
-    return typed_rows(read_csv_cells(spark, location, spec, **options), spec)
+    return typed_rows(read_csv_cells(spark, location, spec, **options), spec, non_finite)
 
 
 def read_raw_lines(spark: SparkSession, location: str, **options) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -44,6 +46,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return write_table(rows, f"{new_folder(rows.sparkSession, label)}/rows")
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` for the length of a block. Their lineage stays, so a lost executor only costs time."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def write_table(rows: DataFrame, location: str) -> DataFrame:
     """Overwrite the Parquet table at `location` and return a scan of what was written."""
     rows.write.mode("overwrite").parquet(location)

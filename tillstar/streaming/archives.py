@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillstar.operators.joins import lookup
 from tillstar.sources.archives import archive_lines, unreadable_archives
 from tillstar.specs import ARCHIVES, BIGINT, RAW_LINES, TEXT, TIME, TableSpec
-from tillstar.streaming.job import StreamJob, cached
+from tillstar.storage import cached
+from tillstar.streaming.job import StreamJob
 
 DIGEST = "content_sha256"
 DELIVERIES = TableSpec("deliveries", {DIGEST: TEXT, "archive_id": BIGINT, "file_name": TEXT, "received_at": TIME})

@@ -1,8 +1,6 @@
 """What the streaming jobs share: starting, resuming, and telling new rows from rows seen before."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.sinks.partitioned import PartitionedTable, Partitioning
 from tillstar.specs import BIGINT, TableSpec
-from tillstar.storage import entry_names, no_rows, write_table
+from tillstar.storage import cached, entry_names, no_rows, write_table
 
 
 class StreamJob(ABC):
@@ -96,13 +94,3 @@ class Ledger:
             self.table.insert_missing(rows.withColumn("batch_id", F.lit(batch_id)))
             touched = self.table.partitions_of(rows)
         return self.table.read(touched).where(F.col("batch_id") == batch_id).drop("batch_id")
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for the length of a block. Their lineage stays, so a lost executor only costs time."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -24,8 +24,8 @@ from tillstar.specs import (
     TIME,
     TableSpec,
 )
-from tillstar.storage import materialize
-from tillstar.streaming.job import StreamJob, cached
+from tillstar.storage import cached
+from tillstar.streaming.job import StreamJob
 
 
 class LineCleaner(StreamJob):

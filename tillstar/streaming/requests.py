@@ -9,7 +9,8 @@ from tillstar.functions.dates import minutes, slot_of
 from tillstar.service.stock_posts import CURRENT_STOCK, EXPORT_ENDPOINT, POST_ENDPOINT, accepted_items
 from tillstar.sinks.partitioned import by_bucket, by_month
 from tillstar.specs import BIGINT, DOUBLE, REQUESTS, TEXT, TIME, TableSpec
-from tillstar.streaming.job import StreamJob, cached
+from tillstar.storage import cached
+from tillstar.streaming.job import StreamJob
 
 
 class LatestStockItems(StreamJob):
