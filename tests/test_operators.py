@@ -163,7 +163,8 @@ def test_page_rank_equals_the_plain_iteration(spark, rng):
     for _ in range(7):
         inflow = {n: sum(scores[m] * w / sum(weights[m].values()) for m, w in weights[n].items()) for n in weights}
         scores = {node: 0.15 / len(weights) + 0.85 * amount for node, amount in inflow.items()}
-    ranked = graphs.page_rank(frame(spark, "node int, neighbour int, weight int", [*edges, (30, 31, 2)]), 7, 0.85)
+    links = frame(spark, "node int, neighbour int, weight int", [*edges, (30, 31, 2)])
+    ranked = graphs.page_rank(links, 7, 0.85, links_per_row=4)
     assert_same_rows(ranked, [(node, len(weights[node]), score) for node, score in scores.items()])
 
 

@@ -1,6 +1,8 @@
 """A review queue of invoices, ranked by how far they stray from their products' and customer's habits."""
 
+import math
 from collections.abc import Mapping
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +31,13 @@ MIN_SPREAD = 0.1
 # What stands in for zero and less, which have no logarithm.
 NEAR_ZERO = 0.001
 
+# Deviations are compared in bins that each span about 8%, up to some 200 standard deviations.
+BINS = 64
+BINS_PER_LOG = 12
+
 
 def score_invoices(raw: DataFrame) -> DataFrame:
-    """Every invoice with its five deviations, their combined score, the main_reason and its rank_no.
+    """Every invoice with its five deviations, a score of how rare they are, the main_reason and rank_no.
 
     Deviations are in robust standard deviations. `price` and `quantity` are those of the invoice's oddest
     line, against that product's lines; `value`, `size` and `country` are against the customer's invoices.
@@ -53,21 +59,39 @@ def score_invoices(raw: DataFrame) -> DataFrame:
     )
     habits = {"value": _size_of("value_cents") / 100, "size": F.col("line_count")}
     invoices = _with_country_deviation(_with_deviations(invoices, "customer_id", habits))
-
-    deviations = {signal: F.round(_column(signal), 4) for signal in SIGNALS}
-    largest = F.greatest(*deviations.values())
-    scored = invoices.select(
-        "invoice_no",
-        "customer_id",
-        "line_count",
-        "value_cents",
-        *[deviation.alias(_column(signal)) for signal, deviation in deviations.items()],
-        F.round(F.sqrt(sum(deviation**2 for deviation in deviations.values())), 4).alias("score"),
-        first_label({signal: (d == largest) & (d > 0) for signal, d in deviations.items()}).alias("main_reason"),
-    )
+    deviations = [F.round(_column(signal), 4).alias(_column(signal)) for signal in SIGNALS]
+    invoices = invoices.select("invoice_no", "customer_id", "line_count", "value_cents", *deviations)
+    invoices = materialize(invoices, "invoices")
+
+    # A signal weighs in when it is both large and rare, and one strong signal outweighs several weak ones.
+    evidence = {signal: rarity * F.log1p(_column(signal)) for signal, rarity in _surprises(invoices).items()}
+    strongest = F.greatest(*evidence.values())
+    reasons = {signal: (weight == strongest) & (weight > 0) for signal, weight in evidence.items()}
+    score = F.round(F.sqrt(sum(weight**2 for weight in evidence.values())), 4)
+    scored = invoices.withColumns({"score": score, "main_reason": first_label(reasons)})
     return Ordered.of(scored, [], [F.desc("score"), "invoice_no"]).running(rank_no=position()).rows
 
 
+def _surprises(invoices: DataFrame) -> dict[str, Column]:
+    """Per signal: minus the logarithm of the share of invoices that deviate at least as much.
+
+    This puts the signals on one scale, on which a common fault counts for less than a rare one. The shares
+    come from a histogram with a fixed number of bins.
+    """
+    bins = {
+        signal: F.least(F.floor(F.log1p(_column(signal)) * BINS_PER_LOG), F.lit(BINS - 1)).cast("int")
+        for signal in SIGNALS
+    }
+    binned = invoices.withColumns(bins).unpivot([], list(SIGNALS), "signal", "bin")
+    counts = {(signal, number): count for signal, number, count in key_counts(binned, binned.columns).collect()}
+
+    def surprise(signal: str) -> Column:
+        at_least = list(accumulate(counts.get((signal, number), 0) for number in reversed(range(BINS))))[::-1]
+        return F.get(F.lit([math.log(max(at_least[0], 1) / max(count, 1)) for count in at_least]), bins[signal])
+
+    return {signal: surprise(signal) for signal in SIGNALS}
+
+
 def _column(signal: str) -> str:
     return f"{signal}_deviation"
 

@@ -18,6 +18,9 @@ AXES = [f"axis_{index}" for index in range(32)]
 SMOOTHING_PASSES = 2
 LABEL_WORDS = 3
 
+# What all the words of a product weigh against all its buyers. Colours and materials cut across categories.
+WORD_WEIGHT = 0.3
+
 
 def categorize(stock: DataFrame, orders: DataFrame, categories: int = 48, departments: int = 8) -> DataFrame:
     """Each listed or ordered code with its department, its category and the words that set each apart.
@@ -45,12 +48,13 @@ def categorize(stock: DataFrame, orders: DataFrame, categories: int = 48, depart
 
 
 def _weighted(traits: DataFrame) -> DataFrame:
-    """(stock_code, trait, weight). Rare traits weigh more, and a product's words as much as its buyers."""
+    """(stock_code, trait, weight). Among a product's words, and among its buyers, rare ones weigh more."""
     product_count = traits.select("stock_code").distinct().count()
     shared = key_counts(traits, ["trait"]).where(F.col("row_count") > 1)
     rated = lookup(traits, shared, ["trait"], "inner").withColumn("rarity", F.log1p(product_count / F.col("row_count")))
     totals = rated.groupBy("stock_code", "kind").agg(F.sum("rarity").alias("total"))
-    weight = (F.col("rarity") / F.col("total")).alias("weight")
+    kind_weight = F.when(F.col("kind") == "word", WORD_WEIGHT).otherwise(1.0)
+    weight = (kind_weight * F.col("rarity") / F.col("total")).alias("weight")
     return materialize(lookup(rated, totals, ["stock_code", "kind"]).select("stock_code", "trait", weight), "links")
 
 
@@ -93,10 +97,12 @@ def _cluster(points: DataFrame, key: str, most: int, name: str) -> DataFrame:
 
 
 def _labels(words: DataFrame, placed: DataFrame, level: str) -> DataFrame:
-    """Per group, the words that are both common inside it and rare outside it."""
+    """Per group, the words that its products have most often beyond what the group's size explains."""
     inside = key_counts(lookup(words, placed, ["stock_code"], "inner"), [level, "word"])
     overall = key_counts(words, ["word"]).withColumnRenamed("row_count", "overall")
-    distinctness = F.pow("row_count", 2) / F.col("overall")
-    best = top_per_key(lookup(inside, overall, ["word"]), [level], [distinctness.desc(), "word"], LABEL_WORDS)
+    sizes = key_counts(placed, [level]).withColumnRenamed("row_count", "size")
+    surplus = F.col("row_count") - F.col("size") / placed.count() * F.col("overall")
+    compared = lookup(lookup(inside, overall, ["word"]), sizes, [level])
+    best = top_per_key(compared, [level], [surplus.desc(), "word"], LABEL_WORDS)
     in_order = F.sort_array(F.collect_list(F.struct("rank_no", "word")))["word"]
     return best.groupBy(level).agg(F.array_join(in_order, " ").alias(f"{level}_label"))

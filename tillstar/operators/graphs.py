@@ -7,6 +7,7 @@ from tillstar.operators.joins import lookup
 from tillstar.storage import materialize
 
 ITERATIONS_PER_TABLE = 5
+LINKS_PER_ROW = 256
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -58,24 +59,33 @@ def _are_stars(downward: DataFrame) -> bool:
     return nodes.where("unsettled").isEmpty()
 
 
-def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """(node, neighbour_count, score) for undirected (node, neighbour, weight) edges, each given once."""
+def page_rank(
+    edges: DataFrame, iterations: int, damping: float, links_per_row: int = LINKS_PER_ROW
+) -> DataFrame:
+    """(node, neighbour_count, score) for undirected (node, neighbour, weight) edges, each given once.
+
+    Nodes are numbered, and their links packed into rows of about `links_per_row`, so a hub takes many rows.
+    An iteration then joins about one row per node, not per edge, and sums on whole-number keys.
+    """
     directed = _both_ways(materialize(edges, "edges"))
-    strengths = materialize(directed.groupBy("node").agg(F.sum("weight").alias("strength")), "nodes")
-    node_count = max(strengths.count(), 1)
-    shares = lookup(directed, strengths, ["node"]).select(
-        "node", "neighbour", (F.col("weight") / F.col("strength")).alias("share")
+    nodes = directed.groupBy("node").agg(F.count("*").alias("neighbour_count"), F.sum("weight").alias("total"))
+    nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes")
+    targets = nodes.select(F.col("node").alias("neighbour"), F.col("id").alias("target"))
+    link = F.struct("target", (F.col("weight") / F.col("total")).alias("share"))
+    packed = (
+        lookup(lookup(directed, nodes, ["node"]), targets, ["neighbour"])
+        .groupBy("id", F.pmod(F.xxhash64("target"), F.ceil(F.col("neighbour_count") / links_per_row)))
+        .agg(F.collect_list(link).alias("links"))
     )
-    shares = materialize(shares, "shares")
+    packed = materialize(packed.select("id", "links"), "links")
+
+    node_count = max(nodes.count(), 1)
     score = (1 - damping) / node_count + damping * F.sum(F.col("score") * F.col("share"))
-    scores = strengths.withColumn("score", F.lit(1 / node_count))
+    scores = nodes.select("id", F.lit(1 / node_count).alias("score"))
     for iteration in range(1, iterations + 1):
-        # Between two written tables, all iterations reuse one shuffle of the edges, or need none.
-        scores = (
-            lookup(shares, scores.select("node", "score"), ["node"])
-            .groupBy(F.col("neighbour").alias("node"))
-            .agg(F.count("*").alias("neighbour_count"), score.alias("score"))
-        )
+        # Between two written tables, all iterations reuse one shuffle of the links, or need none.
+        flows = lookup(packed, scores, ["id"]).select("score", F.inline("links"))
+        scores = flows.groupBy(F.col("target").alias("id")).agg(score.alias("score"))
         if iteration % ITERATIONS_PER_TABLE == 0 and iteration < iterations:
             scores = materialize(scores, "scores")
-    return scores
+    return nodes.join(scores, "id").select("node", "neighbour_count", "score")

@@ -12,7 +12,7 @@ TILE_ROWS = 512
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows` to a `table` that has at most one row per key. Nulls match each other.
+    """Join `rows` to a `table` that has one row, or a few, per key. Nulls match each other.
 
     Adaptive execution splits a hot partition only if both join inputs come straight from a shuffle and
     nothing downstream leans on the join's partitioning. A plain join next to an aggregate on the same key

@@ -20,6 +20,11 @@ def is_complete(required: Sequence[str]) -> Column:
     return all_of(F.col(name).isNotNull() for name in required)
 
 
+def opens_partition() -> Column:
+    """True for the first row of each task. The 33 low bits of a row's id count the rows of its partition."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+
+
 def drop_missing(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     """Drop rows with a null in a required column. Unlike `dropna`, this reaches the scan and keeps NaN."""
     return rows.where(is_complete(required))

@@ -52,12 +52,14 @@ class Ordered:
     ranged: DataFrame
     keys: Sequence[str]
     order: Sequence[Column | str]
+    is_split: bool
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "Ordered":
         # Range bounds come from a sample, so the cut is written down once and every reader sees the same.
         ranged = rows.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id())
-        return cls(materialize(ranged, "ranges"), keys, order)
+        ranged = materialize(ranged, "ranges")
+        return cls(ranged, keys, order, is_split=len(ranged.inputFiles()) > 1)
 
     @property
     def rows(self) -> DataFrame:
@@ -75,8 +77,11 @@ class Ordered:
         piece = [*self.keys, _RANGE]
         within = Window.partitionBy(*piece).orderBy(*self.order)
         within = within.rowsBetween(Window.unboundedPreceding, last_row)
-        # Only the first key of a range can have begun earlier, so this is at most one row per partition.
-        started = lookup(self.ranged, F.broadcast(self._carried(folds)), piece)
+        if self.is_split:
+            # Only the first key of a range can have begun earlier, so this is at most one row per partition.
+            started = lookup(self.ranged, F.broadcast(self._carried(folds)), piece)
+        else:
+            started = self.ranged.withColumns({f"_carried_{name}": F.lit(None) for name in folds})
         scanned = [
             fold.combine(F.col(f"_carried_{name}"), fold.aggregate(fold.value).over(within)).alias(name)
             for name, fold in folds.items()

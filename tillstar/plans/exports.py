@@ -9,6 +9,7 @@ from tillstar.operators.checks import key_counts
 from tillstar.operators.joins import lookup
 from tillstar.operators.scans import Ordered, total
 from tillstar.sinks.csv_files import CRLF, export_csv
+from tillstar.sinks.json_files import write_nested_json
 from tillstar.sources.csv_files import read_csv_typed
 from tillstar.specs import BIGINT, CLEAN_LINES, EXTERNAL_NAMES, LINE_KEY, RAW_LINES, STOCK, TEXT, TIME, TableSpec
 from tillstar.storage import write_table
@@ -39,12 +40,8 @@ def read_stock_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_invoices(lines: DataFrame, folder: str) -> None:
     """Overwrite `folder` with JSON Lines: one document per invoice, with its total and all its lines."""
-    documents = lines.groupBy("invoice_no").agg(
-        F.min("invoice_date").alias("first_at"),
-        F.sum(line_cents()).alias("total_cents"),
-        F.sort_array(F.collect_list(F.struct(*DOCUMENT_LINE.names))).alias("lines"),
-    )
-    documents.write.mode("overwrite").option("ignoreNullFields", False).json(folder)
+    summary = {"first_at": F.min("invoice_date"), "total_cents": F.sum(line_cents())}
+    write_nested_json(lines, folder, "invoice_no", summary, "lines", DOCUMENT_LINE.names)
 
 
 def read_invoice_documents(spark: SparkSession, folder: str) -> DataFrame:

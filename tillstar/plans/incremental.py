@@ -19,7 +19,7 @@ def monthly_facts(spark: SparkSession, location: str) -> PartitionedTable:
 
 def merge_new_orders(raw: DataFrame, facts: PartitionedTable) -> None:
     """Insert the lines that `facts` does not hold yet. Only the months they fall in are read."""
-    facts.insert_missing(materialize(line_keys(raw), "keys"))
+    facts.insert_missing(line_keys(raw))
 
 
 def backfill_months(raw: DataFrame, facts: PartitionedTable) -> DataFrame:

@@ -1 +1 @@
-"""Writers: CSV folders, warehouses of whole tables, and partitioned tables that are changed in place."""
+"""Writers: CSV and JSON folders, warehouses of whole tables, and tables that are changed in place."""

@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.csv_text import render_record
 from tillstar.functions.dates import STAGED_FORMAT
+from tillstar.operators.rows import opens_partition
 
 CRLF = "\r\n"
 
@@ -38,8 +39,3 @@ def export_csv(rows: DataFrame, folder: str, headers: Mapping[str, str]) -> None
     header = render_record([F.lit(heading) for heading in headers.values()])
     text = placeholder.union(records).select(F.concat_ws(CRLF, F.when(opens_partition(), header), "record"))
     text.write.mode("overwrite").options(lineSep=CRLF, maxRecordsPerFile=0).text(folder)
-
-
-def opens_partition() -> Column:
-    """True for the first row of a task. Row ids hold the partition above, and a counter in their 33 low bits."""
-    return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import month_of, week_of
 from tillstar.operators.joins import lookup
 from tillstar.specs import TEXT, TableSpec
-from tillstar.storage import entry_names, no_rows, touch
+from tillstar.storage import cached, entry_names, no_rows, touch, write_table
+
+Change = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -67,36 +69,42 @@ class PartitionedTable:
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self.location)
 
-    def insert_missing(self, rows: DataFrame) -> None:
-        """Append the rows whose key is not stored yet.
+    def insert_missing(self, rows: DataFrame) -> set[str]:
+        """Append the rows whose key is not stored yet, and return the partitions of all `rows`.
 
-        `rows` has one row per key, and the key decides the partition. It is read twice unless the table is
-        empty, so pass a cached or written frame.
+        `rows` has one row per key, and the key decides the partition.
         """
-        if self.partitions():
-            stored = self.read(self.partitions_of(rows)).select(*self.spec.key)
-            rows = lookup(rows, stored, self.spec.key, "left_anti")
-        self.append(rows)
+        if not self.partitions():
+            self.append(rows)
+            return self.partitions()
+        with cached(rows):
+            touched = self.partitions_of(rows)
+            stored = self.read(touched).select(*self.spec.key)
+            self.append(lookup(rows, stored, self.spec.key, "left_anti"))
+        return touched
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace each partition that `rows` has a row for, and no other."""
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.location)
 
-    def merge(self, step: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert: `combine` reduces stored rows and `changes` together to the new rows of their partitions."""
+    def merge(self, step: str, changes: DataFrame, combine: Change) -> None:
+        """Upsert: `combine` reduces stored rows and `changes` together to their partitions' new rows."""
         changes = self.spec.conform(changes)
-        self.rewrite(step, self.partitions_of(changes), lambda stored: combine(changes.unionByName(stored)))
+        self.recover()
+        touched = self.partitions_of(changes) if self.partitions() else ()
+        self.rewrite(step, touched, lambda stored: combine(changes.unionByName(stored)))
 
-    def rewrite(self, step: str, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(self, step: str, partitions: Collection[str], change: Change) -> None:
         """Replace `partitions` by `change` of their rows, exactly once even if the last `step` is repeated.
 
-        The new rows go to a journal beside the table first. A stop before the journal is complete leaves
-        the table as it was; after that, the next call finishes the replacement from the journal.
+        The new rows must fall in `partitions` or in partitions that do not exist yet. They go to a journal
+        beside the table first. A stop before the journal is complete leaves the table as it was; after
+        that, the next call finishes the replacement from the journal.
         """
-        if self.recover() == step or not partitions:
+        if self.recover() == step:
             return
-        self.spec.conform(change(self.read(partitions))).write.mode("overwrite").parquet(self._journal)
+        write_table(self.spec.conform(change(self.read(partitions))), self._journal, dictionaries=False)
         for value in self.partitions() & set(partitions):
             touch(self.spark, f"{self._journal}/_replaces-{value}")
         touch(self.spark, f"{self._journal}/_step-{step}")

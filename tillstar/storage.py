@@ -41,9 +41,10 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into a working table on shared storage and return a scan of it.
 
     The result has no lineage and outlives any executor. Unlike a checkpoint it also has column pruning
-    and a measured size, so later joins are planned on real numbers.
+    and a measured size, so later joins are planned on real numbers. Going without dictionaries makes the
+    write faster and keeps that size close to what a broadcast would take.
     """
-    return write_table(rows, f"{new_folder(rows.sparkSession, label)}/rows")
+    return write_table(rows, f"{new_folder(rows.sparkSession, label)}/rows", dictionaries=False)
 
 
 @contextmanager
@@ -56,9 +57,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def write_table(rows: DataFrame, location: str) -> DataFrame:
+def write_table(rows: DataFrame, location: str, dictionaries: bool = True) -> DataFrame:
     """Overwrite the Parquet table at `location` and return a scan of what was written."""
-    rows.write.mode("overwrite").parquet(location)
+    rows.write.mode("overwrite").option("parquet.enable.dictionary", dictionaries).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
@@ -67,11 +68,6 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def exists(spark: SparkSession, location: str) -> bool:
-    files, path = _resolve(spark, location)
-    return files.exists(path)
-
-
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file, with any missing parent folders."""
     files, path = _resolve(spark, location)

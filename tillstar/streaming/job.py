@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.sinks.partitioned import PartitionedTable, Partitioning
 from tillstar.specs import BIGINT, TableSpec
-from tillstar.storage import cached, entry_names, no_rows, write_table
+from tillstar.storage import entry_names, no_rows, write_table
 
 
 class StreamJob(ABC):
@@ -90,7 +90,5 @@ class Ledger:
 
     def admit(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Record `rows`, one per key, and return the new ones. A repeated batch gets the same answer."""
-        with cached(rows):
-            self.table.insert_missing(rows.withColumn("batch_id", F.lit(batch_id)))
-            touched = self.table.partitions_of(rows)
+        touched = self.table.insert_missing(rows.withColumn("batch_id", F.lit(batch_id)))
         return self.table.read(touched).where(F.col("batch_id") == batch_id).drop("batch_id")

@@ -41,8 +41,7 @@ class LineCleaner(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         judged = with_costly_column(batch, "reason", unusable_reason(STANDARD.parse("invoice_date")))
         self.quarantine.write(judged.where(F.col("reason").isNotNull()), batch_id)
-        with cached(clean_lines(batch)) as lines:
-            self.staged.insert_missing(lines)
+        self.staged.insert_missing(clean_lines(batch))
 
     def result(self) -> DataFrame:
         return self.staged.read()
