@@ -112,12 +112,12 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     orders = [
         (filled(INVOICES), filled(CODES), filled(QUANTITIES), pick(times), filled(CUSTOMERS)) for _ in range(150)
     ]
-    published = [(no, code, units, times[1], buyer) for no, code, _, units, date, _, buyer, *_ in lines if date == GOOD_DATES[0]]
+    published = [(*row[:2], row[3], times[1], row[6]) for row in lines if row[4] == GOOD_DATES[0]]
     orders += [row for row in published if None not in row]
     records = [record(TIME_CELLS) for _ in range(200)] + [""]
     requests = [request(request_id) for request_id in rng.sample(range(1000), 400)]
     archive = zipped(("a.csv", csv_text(HEADER)), ("in/", ""), ("in/B.CSV", csv_text(HEADER)), ("notes.txt", "x"))
-    others = [zipped(("a.csv", "﻿" + csv_text(HEADER))) for _ in range(12)]
+    others = [zipped(("a.csv", "\ufeff" + csv_text(HEADER))) for _ in range(12)]
     contents = [archive, archive, archive[:-9], b"", b"no zip", zipped(), *others]
     return {
         "invoice_lines": lines,

@@ -55,7 +55,8 @@ def test_whole_numbers_must_be_plain_and_in_range(assert_maps):
 
 
 def test_decimal_numbers_exclude_what_only_java_reads(assert_maps):
-    cases = {"2.": 2.0, ".5": 0.5, "-1E+2": -100.0} | dict.fromkeys([".", "1e", "1d", "NaN", "Infinity", "0x1p3", "1\n"])
+    cases = {"2.": 2.0, ".5": 0.5, "-1E+2": -100.0}
+    cases |= dict.fromkeys([".", "1e", "1d", "NaN", "Infinity", "0x1p3", "1\n"])
     assert_maps(numbers.parse_decimal(F.col("value")), cases)
 
 

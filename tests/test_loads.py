@@ -13,7 +13,6 @@ from tillstar.plans import dimensions, exports, incremental, queries, star
 from tillstar.quality.audits import orphan_facts
 from tillstar.service import accounts, stock_posts
 from tillstar.sinks.warehouse import FolderWarehouse
-from tillstar.sources.tables import read_table
 from tillstar.specs import ACCOUNTS, INVOICE_LINES, NEW_ACCOUNTS, ORDERS, REQUESTS, STAR, STOCK
 
 OLD_FACTS = [("1", "A1", 1, at("2023-01-31 23:59"), 10), ("2", "A1", 1, at("2023-03-01 00:00"), 10)]
@@ -124,7 +123,8 @@ def test_records_are_split_into_typed_rows_and_quarantined_payloads(spark, tmp_p
 
 def test_an_older_or_repeated_post_never_displaces_the_latest(spark, tmp_path):
     table = stock_posts.current_stock(spark, str(tmp_path / "stock"))
-    stock_posts.seed_current_stock(frame(spark, STOCK, [("A1", "OLD", 9.0), ("B2", None, 1.0), ("B2", "X", 2.0)]), table)
+    published = [("A1", "OLD", 9.0), ("B2", None, 1.0), ("B2", "X", 2.0)]
+    stock_posts.seed_current_stock(frame(spark, STOCK, published), table)
     for request in (post(1, "2023-02-01", 2), post(2, "2023-01-01", 1), post(1, "2023-02-01", 2)):
         items = stock_posts.accepted_items(frame(spark, REQUESTS, [request]), frame(spark, ACCOUNTS, USERS))
         stock_posts.upsert_items(items, table)
@@ -134,7 +134,7 @@ def test_an_older_or_repeated_post_never_displaces_the_latest(spark, tmp_path):
 def test_account_table_can_be_reloaded_from_itself(spark, tmp_path):
     warehouse = FolderWarehouse(spark, str(tmp_path))
     warehouse.overwrite(ACCOUNTS, frame(spark, ACCOUNTS, USERS))
-    entries = [(1, "cy", None, None, None, None), (2, "cy", "Cy", None, "first", None), (3, "cy", None, None, "x", None)]
+    entries = [(entry_id, "cy", "Cy", None, hashed, None) for entry_id, hashed in ((1, None), (2, "a"), (3, "b"))]
     outcomes = accounts.load_accounts(frame(spark, NEW_ACCOUNTS, entries), warehouse.read(ACCOUNTS), warehouse)
     assert_same_rows(outcomes, [(1, "cy", "missing_hash"), (2, "cy", "inserted"), (3, "cy", "taken")])
     assert_same_rows(warehouse.read(ACCOUNTS), [*USERS, entries[1][1:]])

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import timedelta
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -52,9 +53,7 @@ def test_recommendations_beat_the_best_sellers_on_held_out_days(spark, large_dir
     earlier, later = purchases[~purchases.held_out], purchases[purchases.held_out]
     owned = earlier.groupby("customer_id").stock_code.agg(set)
     chart = earlier.groupby("stock_code").customer_id.nunique().sort_values(ascending=False, kind="stable").index
-    popular = {
-        (buyer, code) for buyer, had in owned.items() for code in [c for c in chart[: len(had) + 10] if c not in had][:10]
-    }
+    popular = {(buyer, code) for buyer, had in owned.items() for code in islice((c for c in chart if c not in had), 10)}
     offered, bought = set(zip(found.customer_id, found.stock_code)), set(zip(later.customer_id, later.stock_code))
     assert len(offered) == 10 * len(owned) and found.rank_no.tolist() == list(range(1, 11)) * len(owned)
     assert not offered & set(zip(earlier.customer_id, earlier.stock_code))
@@ -109,7 +108,8 @@ def test_held_out_purchases_do_not_reach_the_prediction(spark, model, outcome, f
     rng = random.Random(8)
 
     def purchase(day):
-        return str(rng.randrange(200)), rng.choice("ABCDE"), rng.randint(1, 9), START + timedelta(day), rng.randrange(90)
+        invoice_no, buyer = str(rng.randrange(200)), rng.randrange(90)
+        return invoice_no, rng.choice("ABCDE"), rng.randint(1, 9), START + timedelta(day), buyer
 
     known = [purchase(rng.randrange(first_hidden_day)) for _ in range(300)] + [purchase(420)]
     hidden = [purchase(day) for day in range(first_hidden_day, 420)]
@@ -128,7 +128,8 @@ def test_planted_anomalies_lead_the_review_queue(spark):
         ]
 
     raw = [line for number in range(300) for line in invoice(str(number), number % 10)]
-    raw += invoice("pricey", 1, unit_price=900.0) + invoice("bulk", 2, quantity=6000) + invoice("moved", 3, country="Peru")
+    raw += invoice("pricey", 1, unit_price=900.0) + invoice("bulk", 2, quantity=6000)
+    raw += invoice("moved", 3, country="Peru")
     found = table_of(anomalies.score_invoices(frame(spark, INVOICE_LINES, raw))).set_index("invoice_no")
     assert sorted(found.rank_no) == list(range(1, 304))
     assert set(found.nsmallest(2, "rank_no").index) == {"pricey", "bulk"}
@@ -141,7 +142,8 @@ def test_categories_recover_planted_families_even_without_sales_or_names(spark):
     stock, orders = [("LONER", None, None)], set()
     for number, (family, words) in enumerate(families.items()):
         codes = [f"{family}-{index}" for index in range(30)]
-        stock += [(code, f"{rng.choice(['red', 'blue'])} {family} {rng.choice(words.split())}", 1.0) for code in codes[3:]]
+        for code in codes[3:]:
+            stock.append((code, f"{rng.choice(['red', 'blue'])} {family} {rng.choice(words.split())}", 1.0))
         for buyer in range(100 * number, 100 * number + 25):
             orders |= {(str(buyer), code, 1, START, buyer) for code in rng.sample(codes[:-3], 8)}
     found = table_of(categories.categorize(frame(spark, STOCK, stock), frame(spark, ORDERS, orders)))

@@ -19,7 +19,7 @@ from tillstar.sinks.jdbc import JdbcWarehouse, embedded_database
 from tillstar.sinks.partitioned import PartitionedTable, by_month
 from tillstar.sinks.warehouse import CatalogWarehouse, FolderWarehouse
 from tillstar.sources.tables import read_table
-from tillstar.specs import BIGINT, CUSTOMERS, ORDERS, STAR, STOCK, TIME, TableSpec
+from tillstar.specs import BIGINT, CUSTOMERS, EXTERNAL_NAMES, ORDERS, STAR, STOCK, TIME, TableSpec
 
 TOTALS = TableSpec("totals", {"day": TIME, "units": BIGINT}, key=("day",))
 JANUARY, FEBRUARY, MARCH = at("2023-01-05"), at("2023-02-05"), at("2023-03-05")
@@ -89,11 +89,21 @@ def test_database_can_keep_a_table_definition(spark):
         assert rows_of(database.read(CUSTOMERS)) == [(2, "Portugal")]
 
 
+def test_database_columns_can_carry_outside_names(spark):
+    with embedded_database(spark) as database:
+        renaming = replace(database, column_names=EXTERNAL_NAMES)
+        renaming.overwrite(CUSTOMERS, frame(spark, CUSTOMERS, [(1, "France")]))
+        assert spark.read.jdbc(database.url, CUSTOMERS.name).columns == ["CustomerID", "Country"]
+        assert rows_of(renaming.read(CUSTOMERS)) == [(1, "France")]
+
+
 def test_database_table_is_rewritten_when_a_task_inserted_twice(spark, monkeypatch):
     writer, repeats = JdbcWarehouse._writer, iter([True, False])
-    monkeypatch.setattr(
-        JdbcWarehouse, "_writer", lambda self, spec, rows: writer(self, spec, rows.union(rows) if next(repeats) else rows)
-    )
+
+    def stuttering_writer(self, spec, rows):
+        return writer(self, spec, rows.union(rows) if next(repeats) else rows)
+
+    monkeypatch.setattr(JdbcWarehouse, "_writer", stuttering_writer)
     with embedded_database(spark) as database:
         database.overwrite(CUSTOMERS, frame(spark, CUSTOMERS, [(1, "France")]))
         assert rows_of(database.read(CUSTOMERS)) == [(1, "France")]

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from tests import plain
-from tests.support import HEADER, assert_same_rows, at, frame, rows_of, stored_rows, zipped
+from tests.support import HEADER, assert_same_rows, at, frame, rows_of, settings, stored_rows, zipped
 from tillstar.sources import archives, csv_files, exports, queries, staged
 from tillstar.sources.tables import read_table
 from tillstar.sources.zip_members import csv_pieces
@@ -102,6 +102,16 @@ def test_inference_and_typed_reading_of_files_with_a_header(spark, tmp_path):
     assert_same_rows(csv_files.read_raw_lines(spark, str(tmp_path), encoding="ISO-8859-1"), expected)
 
 
+@pytest.mark.parametrize(("name", "is_split"), [('MUG, 14" RED', True), ("RED\nMUG", False)])
+def test_one_large_raw_file_is_split_unless_cells_hold_line_breaks(spark, tmp_path, name, is_split):
+    record = RECORD.replace("RED MUG", '"' + name.replace('"', '""') + '"')
+    (tmp_path / "lines.csv").write_text("\ufeff" + "\n".join([HEADER, *[record] * 200]), encoding="utf-8")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        lines = csv_files.read_raw_lines(spark, str(tmp_path))
+        assert (lines.rdd.getNumPartitions() > 1) == is_split
+        assert rows_of(lines.select("description")) == [(name,)] * 200
+
+
 def test_a_staging_folder_reads_like_a_table_of_its_records(spark, awkward_dir, tmp_path):
     records = [text for _, text in stored_rows(awkward_dir, STAGED_RECORDS)]
     (tmp_path / "part.csv").write_bytes("\n".join(records).encode())

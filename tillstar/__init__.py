@@ -1,3 +1 @@
 """Retail invoice lines, from downloaded archives to a checked star schema, on PySpark."""
-
-__version__ = "0.1.0"

@@ -28,6 +28,9 @@ PRIOR_ROWS = 10
 # On the log scale: even a price that never moved may move by a tenth without being one deviation off.
 MIN_SPREAD = 0.1
 
+# Past this deviation a line enters its invoice's total at the usual value, so one fault is not counted twice.
+IMPLAUSIBLE = 4
+
 # What stands in for zero and less, which have no logarithm.
 NEAR_ZERO = 0.001
 
@@ -37,28 +40,16 @@ BINS_PER_LOG = 12
 
 
 def score_invoices(raw: DataFrame) -> DataFrame:
-    """Every invoice with its five deviations, a score of how rare they are, the main_reason and rank_no.
+    """Every invoice with its five deviations, the score they add up to, the main_reason and rank_no.
 
     Deviations are in robust standard deviations. `price` and `quantity` are those of the invoice's oddest
     line, against that product's lines; `value`, `size` and `country` are against the customer's invoices.
     Guests count as one customer. Raw rows are scored, faulty ones too, since the review precedes the load.
     """
-    lines = distinct_lines(parse_dates(drop_missing(raw.select(*RAW_LINES.names), ["invoice_no"])))
-    price = F.when(is_finite("unit_price"), F.col("unit_price"))
-    lines = _with_deviations(
-        lines.drop("description", "invoice_date"), "stock_code", {"price": price, "quantity": _size_of("quantity")}
-    )
-    # The largest of n ordinary deviations is about sqrt(2 ln n), which long invoices should not be blamed for.
-    by_chance = F.sqrt(2 * F.log(F.count("*")))
-    invoices = lines.groupBy("invoice_no").agg(
-        F.min("customer_id").alias("customer_id"),
-        F.lower(F.min(trimmed("country"))).alias("country"),
-        F.count("*").alias("line_count"),
-        F.coalesce(F.sum(line_cents()), F.lit(0)).alias("value_cents"),
-        *[F.greatest(F.max(name) - by_chance, F.lit(0.0)).alias(name) for name in map(_column, SIGNALS[:2])],
-    )
-    habits = {"value": _size_of("value_cents") / 100, "size": F.col("line_count")}
-    invoices = _with_country_deviation(_with_deviations(invoices, "customer_id", habits))
+    habits = {"value": F.col("plausible_total"), "size": F.col("line_count")}
+    totals = _judged_by_lines(raw)
+    invoices = _with_deviations(totals, "customer_id", habits)
+    invoices = lookup(invoices, _country_deviations(totals), ["customer_id", "country"]).fillna({_column("country"): 0})
     deviations = [F.round(_column(signal), 4).alias(_column(signal)) for signal in SIGNALS]
     invoices = invoices.select("invoice_no", "customer_id", "line_count", "value_cents", *deviations)
     invoices = materialize(invoices, "invoices")
@@ -72,6 +63,27 @@ def score_invoices(raw: DataFrame) -> DataFrame:
     return Ordered.of(scored, [], [F.desc("score"), "invoice_no"]).running(rank_no=position()).rows
 
 
+def _judged_by_lines(raw: DataFrame) -> DataFrame:
+    """A written table of invoices, each with its totals and the deviations of its oddest lines."""
+    lines = distinct_lines(parse_dates(drop_missing(raw.select(*RAW_LINES.names), ["invoice_no"])))
+    measures = {
+        "price": F.when(is_finite("unit_price"), F.col("unit_price")),
+        "quantity": F.abs(F.col("quantity").cast("double")),
+    }
+    lines = _with_deviations(materialize(lines.drop("description", "invoice_date"), "lines"), "stock_code", measures)
+    # The largest of n ordinary deviations is about sqrt(2 ln n), which long invoices should not be blamed for.
+    by_chance = F.sqrt(2 * F.log(F.count("*")))
+    invoices = lines.groupBy("invoice_no").agg(
+        F.min("customer_id").alias("customer_id"),
+        F.lower(F.min(trimmed("country"))).alias("country"),
+        F.count("*").alias("line_count"),
+        F.coalesce(F.sum(line_cents()), F.lit(0)).alias("value_cents"),
+        F.sum(F.col("plausible_price") * F.col("plausible_quantity")).alias("plausible_total"),
+        *[F.greatest(F.max(name) - by_chance, F.lit(0.0)).alias(name) for name in map(_column, measures)],
+    )
+    return materialize(invoices, "invoices")
+
+
 def _surprises(invoices: DataFrame) -> dict[str, Column]:
     """Per signal: minus the logarithm of the share of invoices that deviate at least as much.
 
@@ -96,35 +108,42 @@ def _column(signal: str) -> str:
     return f"{signal}_deviation"
 
 
-def _size_of(name: str) -> Column:
-    return F.abs(F.col(name).cast("double"))
-
-
 def _with_deviations(rows: DataFrame, key: str, measures: Mapping[str, Column]) -> DataFrame:
-    """Add how far the logarithm of each measure lies from the median of its key.
+    """Add how far the logarithm of each measure lies from its key's median, and a `plausible_` value for it.
 
-    Medians and quartiles are used because the outliers being looked for would drag a mean along.
+    Medians and quartiles are used because the outliers being looked for would drag a mean along. `rows` is
+    read twice.
     """
-    logs = {_column(name): F.log(F.when(value <= 0, NEAR_ZERO).otherwise(value)) for name, value in measures.items()}
-    rows = materialize(rows.withColumns(logs), "measures")
-    quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"usual_{name}") for name in logs]
-    norms = materialize(rows.groupBy(key).agg(F.count("*").alias("seen"), *quartiles), "norms")
+    logged = rows.withColumns(
+        {f"log_{name}": F.log(F.when(value <= 0, NEAR_ZERO).otherwise(value)) for name, value in measures.items()}
+    )
+    quartiles = [F.percentile_approx(f"log_{name}", [0.25, 0.5, 0.75]).alias(f"usual_{name}") for name in measures]
+    norms = materialize(logged.groupBy(key).agg(F.count("*").alias("seen"), *quartiles), "norms")
     seen = F.col("seen")
-    spreads = {name: (F.col(f"usual_{name}")[2] - F.col(f"usual_{name}")[0]) / NORMAL_IQR for name in logs}
-    typical = norms.agg(*[(F.sum(spreads[name] * seen) / F.sum(seen)).alias(name) for name in logs]).first()
+    spreads = {name: (F.col(f"usual_{name}")[2] - F.col(f"usual_{name}")[0]) / NORMAL_IQR for name in measures}
+    typical = norms.agg(*[(F.sum(spreads[name] * seen) / F.sum(seen)).alias(name) for name in measures]).first()
 
-    def deviation(name: str) -> Column:
-        spread = (spreads[name] * seen + (typical[name] or 0) * PRIOR_ROWS) / (seen + PRIOR_ROWS)
-        distance = F.abs(F.col(name) - F.col(f"usual_{name}")[1])
-        return F.coalesce(distance / F.greatest(spread, F.lit(MIN_SPREAD)), F.lit(0.0))
+    def judged(name: str) -> dict[str, Column]:
+        blended = (spreads[name] * seen + (typical[name] or 0) * PRIOR_ROWS) / (seen + PRIOR_ROWS)
+        value, median = F.col(f"log_{name}"), F.col(f"usual_{name}")[1]
+        deviation = F.coalesce(F.abs(value - median) / F.greatest(blended, F.lit(MIN_SPREAD)), F.lit(0.0))
+        plausible = F.exp(F.when(deviation > IMPLAUSIBLE, median).otherwise(value))
+        return {_column(name): deviation, f"plausible_{name}": plausible}
 
-    return lookup(rows, norms, [key]).withColumns({name: deviation(name) for name in logs}).select(*rows.columns)
+    added = {column: value for name in measures for column, value in judged(name).items()}
+    return lookup(logged, norms, [key]).withColumns(added).select(*rows.columns, *added)
 
 
-def _with_country_deviation(invoices: DataFrame) -> DataFrame:
-    """Add the deviation at which a normal value is as rare as this country is against the customer's usual one."""
+def _country_deviations(invoices: DataFrame) -> DataFrame:
+    """Per customer and country, the deviation at which a normal value is as rare against the usual one.
+
+    A country's support is the customer's other invoices from there, plus its share of everyone's invoices.
+    """
     visits = key_counts(drop_missing(invoices, ["customer_id", "country"]), ["customer_id", "country"])
-    usual = visits.groupBy("customer_id").agg(F.max("row_count").alias("usual_count"))
-    deviation = F.sqrt(2 * F.log(F.col("usual_count") / F.col("row_count"))).alias(_column("country"))
-    rarity = lookup(visits, usual, ["customer_id"]).select("customer_id", "country", deviation)
-    return lookup(invoices, rarity, ["customer_id", "country"]).fillna({_column("country"): 0.0})
+    share = F.sum("row_count") / max(invoices.count(), 1)
+    supported = lookup(visits, visits.groupBy("country").agg(share.alias("share")), ["country"]).select(
+        "customer_id", "country", (F.col("row_count") - 1 + F.col("share")).alias("support")
+    )
+    usual = supported.groupBy("customer_id").agg(F.max("support").alias("usual_support"))
+    deviation = F.sqrt(2 * F.log(F.col("usual_support") / F.col("support"))).alias(_column("country"))
+    return lookup(supported, usual, ["customer_id"]).select("customer_id", "country", deviation)

@@ -1,7 +1,9 @@
 """A two-level product hierarchy, learned from the words that products share and the buyers they share."""
 
 import math
+from itertools import combinations
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +24,11 @@ LABEL_WORDS = 3
 WORD_WEIGHT = 0.3
 
 
-def categorize(stock: DataFrame, orders: DataFrame, categories: int = 48, departments: int = 8) -> DataFrame:
+def categorize(stock: DataFrame, orders: DataFrame, categories: int = 48, departments: int = 6) -> DataFrame:
     """Each listed or ordered code with its department, its category and the words that set each apart.
 
     A product's traits are the words of its descriptions and its buyers. Products are placed in a small space
-    in which shared traits mean nearness; k-means finds the categories there, and then groups them into
+    in which shared traits mean nearness; k-means finds the categories there, and near ones are merged into
     departments. A small catalog gets fewer of both. A product that shares no trait gets nulls.
     """
     words = stock.select("stock_code", F.explode(word_set("description")).alias("word")).distinct()
@@ -35,10 +37,7 @@ def categorize(stock: DataFrame, orders: DataFrame, categories: int = 48, depart
     traits = words.select("stock_code", F.lit("word").alias("kind"), F.xxhash64("word").alias("trait")).union(
         buyers.select("stock_code", F.lit("buyer"), F.xxhash64("customer_id"))
     )
-    products = _cluster(_embed(_weighted(materialize(traits, "traits"))), "stock_code", categories, "category")
-    centres = products.groupBy("category").agg(*[F.avg(axis).alias(axis) for axis in AXES])
-    parents = _cluster(_unit_length(centres), "category", departments, "department")
-    placed = lookup(products.select("stock_code", "category"), parents.select("category", "department"), ["category"])
+    placed = _cluster(_embed(_weighted(materialize(traits, "traits"))), categories, departments)
 
     codes = stock.select("stock_code").union(orders.select("stock_code")).distinct()
     hierarchy = codes.join(placed, "stock_code", "left")
@@ -85,15 +84,34 @@ def _unit_length(points: DataFrame) -> DataFrame:
     return measured.withColumns({axis: F.round(F.col(axis) / F.col("length"), 6) for axis in AXES}).drop("length")
 
 
-def _cluster(points: DataFrame, key: str, most: int, name: str) -> DataFrame:
-    """Add the cluster number as `name`. There are at most `most` clusters, and the root of the point count."""
+def _cluster(points: DataFrame, categories: int, departments: int) -> DataFrame:
+    """(stock_code, category, department). Each level has at most the square root of the count below it."""
     point_count = points.count()
-    clusters = min(most, math.isqrt(point_count))
-    if clusters < 2:
-        return points.withColumn(name, F.lit(0))
-    with training_set(points.withColumn("features", feature_vector(AXES)), key, point_count) as examples:
-        model = KMeans(k=clusters, seed=SEED, maxIter=20, tol=0.01, predictionCol=name).fit(examples)
-        return materialize(model.transform(examples).drop("features"), name)
+    categories = min(categories, math.isqrt(point_count))
+    if categories < 2:
+        return points.select("stock_code", F.lit(0).alias("category"), F.lit(0).alias("department"))
+    vectors = points.select("stock_code", feature_vector(AXES).alias("features"))
+    with training_set(vectors, "stock_code", point_count) as examples:
+        model = KMeans(k=categories, seed=SEED, maxIter=20, tol=0.01, predictionCol="category").fit(examples)
+        parents = _merge_nearest(model.clusterCenters(), min(departments, math.isqrt(categories)))
+        department = F.get(F.lit(parents), F.col("category")).alias("department")
+        return materialize(model.transform(examples).select("stock_code", "category", department), "categories")
+
+
+def _merge_nearest(centres: list[np.ndarray], count: int) -> list[int]:
+    """The group of each category centre, after merging them into `count` groups by Ward's criterion."""
+
+    def added_variance(pair: tuple[list[int], list[int]]) -> float:
+        left, right = (np.mean([centres[index] for index in group], axis=0) for group in pair)
+        return np.sum((left - right) ** 2) / sum(1 / len(group) for group in pair)
+
+    groups = [[index] for index in range(len(centres))]
+    while len(groups) > count:
+        kept, absorbed = min(combinations(groups, 2), key=added_variance)
+        groups.remove(absorbed)
+        kept += absorbed
+    parents = {index: number for number, group in enumerate(groups) for index in group}
+    return [parents[index] for index in range(len(centres))]
 
 
 def _labels(words: DataFrame, placed: DataFrame, level: str) -> DataFrame:

@@ -9,6 +9,9 @@ from tillstar.storage import materialize
 ITERATIONS_PER_TABLE = 5
 LINKS_PER_ROW = 256
 
+# Scores take 16 bytes a node. Up to this many are broadcast, so that the links need no shuffle at all.
+BROADCAST_NODES = 500_000
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     others = [name for name in edges.columns if name not in ("node", "neighbour")]
@@ -83,7 +86,8 @@ def page_rank(
     score = (1 - damping) / node_count + damping * F.sum(F.col("score") * F.col("share"))
     scores = nodes.select("id", F.lit(1 / node_count).alias("score"))
     for iteration in range(1, iterations + 1):
-        # Between two written tables, all iterations reuse one shuffle of the links, or need none.
+        if node_count <= BROADCAST_NODES:
+            scores = F.broadcast(scores)
         flows = lookup(packed, scores, ["id"]).select("score", F.inline("links"))
         scores = flows.groupBy(F.col("target").alias("id")).agg(score.alias("score"))
         if iteration % ITERATIONS_PER_TABLE == 0 and iteration < iterations:

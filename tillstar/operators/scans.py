@@ -78,7 +78,6 @@ class Ordered:
         within = Window.partitionBy(*piece).orderBy(*self.order)
         within = within.rowsBetween(Window.unboundedPreceding, last_row)
         if self.is_split:
-            # Only the first key of a range can have begun earlier, so this is at most one row per partition.
             started = lookup(self.ranged, F.broadcast(self._carried(folds)), piece)
         else:
             started = self.ranged.withColumns({f"_carried_{name}": F.lit(None) for name in folds})
@@ -89,11 +88,19 @@ class Ordered:
         return replace(self, ranged=started.select(*self.ranged.columns, *scanned))
 
     def _carried(self, folds: Mapping[str, Fold]) -> DataFrame:
-        """For each key that continues into a range, the folds over its earlier ranges."""
+        """For each key that continues into a range, the folds over its earlier ranges.
+
+        Only the key that opens a range can have begun earlier. So the openers, the result and what any one
+        window here sees are all bounded by the number of shuffle partitions.
+        """
+        rows = self.ranged
+        if self.keys:
+            openers = rows.groupBy(_RANGE).agg(F.min(F.struct(*self.keys)).alias("key")).select("key.*")
+            rows = lookup(rows, F.broadcast(openers), self.keys, "left_semi")
         earlier = Window.partitionBy(*self.keys).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
         carried = [fold.aggregate(name).over(earlier).alias(f"_carried_{name}") for name, fold in folds.items()]
         return (
-            self.ranged.groupBy(*self.keys, _RANGE)
+            rows.groupBy(*self.keys, _RANGE)
             .agg(*[fold.aggregate(fold.value).alias(name) for name, fold in folds.items()])
             .select(*self.keys, _RANGE, *carried, F.count("*").over(earlier).alias("_earlier_ranges"))
             .where(F.col("_earlier_ranges") > 0)

@@ -74,14 +74,14 @@ def accepted_items(requests: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def append_items(requests: DataFrame, accounts: DataFrame, warehouse: Warehouse, refused: str) -> None:
-    """Append one stock row per accepted post, and write the other posts with their refusal to `refused`.
+    """Append one stock row per accepted post, and the other posts with their refusal to `refused`.
 
     Nothing is updated or deduplicated, so the same requests must not be appended twice.
     """
     judged = materialize(judge_posts(requests, accounts), "posts")
     is_accepted = F.col("refusal").isNull()
-    write_table(judged.where(~is_accepted).drop(*STOCK.names), refused)
     warehouse.append(STOCK, judged.where(is_accepted))
+    judged.where(~is_accepted).drop(*STOCK.names).write.mode("append").parquet(refused)
 
 
 def current_stock(spark: SparkSession, location: str, buckets: int = 16) -> PartitionedTable:

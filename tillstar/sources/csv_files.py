@@ -8,7 +8,6 @@ from tillstar.sources.cells import typed_rows
 from tillstar.specs import RAW_LINES, TEXT, TableSpec
 
 # Spark's defaults take a backslash as the escape and end a record at a line break inside quotes.
-# Pass multiLine=False for files known to have no such breaks: only then can one large file be split.
 _DIALECT = {"escape": '"', "multiLine": True, "encoding": "UTF-8", "mode": "PERMISSIVE"}
 
 
@@ -33,5 +32,16 @@ def read_csv_typed(
 
 
 def read_raw_lines(spark: SparkSession, location: str, **options) -> DataFrame:
-    """Read raw invoice lines from files with a header. The invoice date stays text."""
+    """Read raw invoice lines from files with a header. The invoice date stays text.
+
+    Spark can split a large file over many tasks only if no cell holds a line break. Unless `multiLine` says
+    whether any does, a quick scan finds out.
+    """
+    if "multiLine" not in options:
+        options["multiLine"] = _has_unclosed_quotes(spark.read.options(**options).text(location))
     return read_csv_typed(spark, location, RAW_LINES, header=True, **options).drop("malformed")
+
+
+def _has_unclosed_quotes(text_lines: DataFrame) -> bool:
+    quotes_are_paired = F.col("value").rlike(r'\A(?:[^"]*+"[^"]*+")*+[^"]*+\z')
+    return not text_lines.where(F.col("value").contains('"') & ~quotes_are_paired).isEmpty()

@@ -1,5 +1,6 @@
 """Working folders on storage that every executor can reach, and marker files on any Hadoop file system."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -83,6 +84,6 @@ def entry_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def to_uri(spark: SparkSession, location: str) -> str:
-    """`location` with its scheme spelled out, so that Python tasks resolve it as Spark does."""
+    """`location` with its scheme spelled out as Arrow names it, so that Python tasks find the same place."""
     files, path = _resolve(spark, location)
-    return files.makeQualified(path).toUri().toASCIIString()
+    return re.sub("^s3a:", "s3:", files.makeQualified(path).toUri().toASCIIString())

@@ -168,8 +168,7 @@ class UnmatchedReturns(StreamJob):
 
     HOLDING = ("customer_id", "stock_code", "slot")
     PURCHASES = TableSpec(
-        "purchase_times",
-        {"customer_id": BIGINT, "stock_code": TEXT, "slot": BIGINT, "first_within": TIME, "last_before": TIME},
+        "purchase_times", {"customer_id": BIGINT, "stock_code": TEXT, "slot": BIGINT, "first_at": TIME, "last_at": TIME}
     )
 
     def __init__(self, spark: SparkSession, target: str, within_hours: int = 720):
@@ -180,40 +179,34 @@ class UnmatchedReturns(StreamJob):
         self.flagged = self.table(replace(ORDERS, name="unmatched_returns"), Partitioning("period", self.slot))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(usable_lines(batch.select(*LINE_KEY))) as lines:
-            sightings, returns = self._sightings(lines.where(is_sale())), lines.where(is_return())
+        with cached(usable_lines(batch.select(*LINE_KEY)).withColumn("slot", self.slot)) as lines:
             # Only the least and the greatest time matter, so appending a repeated batch again does no harm.
-            self.purchases.append(self._extremes(sightings))
-            slots = self.purchases.partitions_of(sightings) | self.flagged.partitions_of(returns)
-            known = self._extremes(self.purchases.read(slots))
+            times = F.min("invoice_date").alias("first_at"), F.max("invoice_date").alias("last_at")
+            self.purchases.append(lines.where(is_sale()).groupBy(*self.HOLDING).agg(*times))
+            touched = self.purchases.partitions_of(lines)
+
+            def slots(*offsets: int) -> set[str]:
+                return {str(int(slot) + offset) for slot in touched for offset in offsets}
+
+            returns, purchases = lines.where(is_return()).drop("slot"), self.purchases.read(slots(-1, 0, 1))
             self.flagged.rewrite(
-                str(batch_id), slots, lambda stored: self._unmatched(returns.unionByName(stored).distinct(), known)
+                str(batch_id), slots(0, 1), lambda stored: self._unmatched(returns.unionByName(stored), purchases)
             )
 
-    def _sightings(self, purchases: DataFrame) -> DataFrame:
-        """Each purchase as seen from its own slot and from the next."""
+    def _unmatched(self, returns: DataFrame, purchases: DataFrame) -> DataFrame:
+        returns = returns.distinct().withColumn("slot", self.slot)
         ahead, time = F.col("ahead"), F.col("invoice_date")
-        return (
-            purchases.withColumn("slot", self.slot)
-            .withColumn("ahead", F.explode(F.lit([0, 1])))
-            .withColumns(
-                {
-                    "slot": F.col("slot") + ahead,
-                    "first_within": F.when(ahead == 0, time),
-                    "last_before": F.when(ahead == 1, time),
-                }
+        in_reach = purchases.withColumn("ahead", F.explode(F.lit([0, 1]))).withColumn("slot", F.col("slot") + ahead)
+        nearest = (
+            lookup(in_reach, returns.select(*self.HOLDING).distinct(), self.HOLDING, "left_semi")
+            .groupBy(*self.HOLDING)
+            .agg(
+                F.min(F.when(ahead == 0, F.col("first_at"))).alias("first_within"),
+                F.max(F.when(ahead == 1, F.col("last_at"))).alias("last_before"),
             )
         )
-
-    def _extremes(self, sightings: DataFrame) -> DataFrame:
-        return sightings.groupBy(*self.HOLDING).agg(
-            F.min("first_within").alias("first_within"), F.max("last_before").alias("last_before")
-        )
-
-    def _unmatched(self, returns: DataFrame, known: DataFrame) -> DataFrame:
-        time = F.col("invoice_date")
         matched = (F.col("first_within") <= time) | (F.col("last_before") >= time - hours(self.within_hours))
-        return lookup(returns.withColumn("slot", self.slot), known, self.HOLDING).where(~matched.eqNullSafe(True))
+        return lookup(returns, nearest, self.HOLDING).where(~matched.eqNullSafe(True))
 
     def result(self) -> DataFrame:
         return self.flagged.read()
