@@ -34,10 +34,12 @@ def test_single_steps_give_the_same_star_as_the_daily_run(spark, downloads, tmp_
     assert_same_rows(star_contents(CatalogWarehouse(spark, "stepwise")), published)
 
 
-def test_a_failed_gate_is_exit_status_one(spark, downloads, tmp_path):
-    (downloads / "bad.zip").write_bytes(zipped(("a.csv", f"{HEADER}\n3,A1,MUG,6,pending,2.5,10,France")))
-    assert run("refresh", source=downloads, staging=tmp_path / "staging", target=tmp_path / "star") == 1
+def test_a_failed_gate_is_exit_status_one_until_the_date_layout_is_accepted(spark, downloads, tmp_path):
+    (downloads / "april.zip").write_bytes(zipped(("a.csv", f"{HEADER}\n3,A1,MUG,6,4/4/2023 9:15:30,2.5,10,France")))
+    places = {"source": downloads, "staging": tmp_path / "staging", "target": tmp_path / "star"}
+    assert run("refresh", **places) == 1
     assert not (tmp_path / "star").exists()
+    assert run("refresh", **places, dates="standard,seconds") == 0
 
 
 def test_warehouse_commands_build_on_each_other(spark, small_dir, tmp_path):

@@ -13,9 +13,11 @@ from tillstar.operators.joins import lookup, salted_lookup, tiled_join
 from tillstar.operators.rows import flag_repeats
 from tillstar.operators.scans import Ordered, position
 from tillstar.quality import queries as quality
+from tillstar.quality.gate import gate_counts
 from tillstar.sources import queries as sources
+from tillstar.sources.staged import staged_lines
 from tillstar.sources.tables import read_table
-from tillstar.specs import INVOICE_LINES
+from tillstar.specs import INVOICE_LINES, STAGED_RECORDS
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}
 
@@ -41,7 +43,7 @@ def test_scans_read_only_the_columns_and_rows_they_need(spark, raw, small_dir):
 @pytest.mark.parametrize(
     "query",
     [
-        quality.validate_staged,
+        lambda spark, folder: gate_counts(staged_lines(read_table(spark, folder, STAGED_RECORDS))),
         quality.null_profile,
         quality.column_profile,
         quality.duplicate_groups,

@@ -62,15 +62,11 @@ def warehouse(spark, tmp_path):
     return FlakyWarehouse(spark, str(tmp_path / "warehouse"))
 
 
-def sizes(warehouse):
-    return star.row_counts({spec.name: warehouse.read(spec) for spec in STAR})
-
-
 def test_refresh_publishes_a_star_without_orphans_and_can_be_repeated(spark, warehouse, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "tillstar"):
         for _ in range(2):
             refresh.refresh_star(frame(spark, INVOICE_LINES, SOUND), str(tmp_path / "staging"), warehouse)
-    assert sizes(warehouse) == SOUND_SIZES
+    assert star.row_counts(warehouse) == SOUND_SIZES
     joined = star.join_star(*map(warehouse.read, STAR))
     assert joined.count() == joined.where("unit_price IS NOT NULL AND country IS NOT NULL").count() == 5
     assert "before dropping incomplete rows: {'invoice_no': 1, 'stock_code': 0, 'description': 1" in caplog.text
@@ -109,7 +105,7 @@ def test_gate_on_a_folder_sees_short_records_and_shows_repeated_keys(spark, tmp_
     (tmp_path / "part.csv").write_text(f"{record},France\n" * 3)
     with caplog.at_level(logging.INFO, "tillstar"), pytest.raises(GateFailure, match="duplicates failed with 1"):
         validate_staging_folder(spark, str(tmp_path))
-    assert "'customer_id': 10, 'row_count': 3" in caplog.text
+    assert "Repeated key: {'copies': 3, 'invoice_no': '1', 'stock_code': 'A1'" in caplog.text
 
 
 def test_a_failed_write_fails_the_refresh(spark, warehouse, tmp_path):
@@ -145,7 +141,7 @@ def test_gated_refresh_replaces_all_tables_or_none(spark, warehouse, tmp_path):
     assert run([*SOUND, RESPELLED_DATE]) == [("orders_table", 1, 6, 1, 0, 1, False)]
     assert len(warehouse.attempts) == 3
     assert run(SOUND) == [("orders_table", 1, 5, 5, 0, 0, True)]
-    assert sizes(warehouse) == SOUND_SIZES
+    assert star.row_counts(warehouse) == SOUND_SIZES
 
 
 def test_quarantine_and_facts_add_up_to_the_input(spark, awkward_dir, warehouse, tmp_path):
@@ -167,4 +163,4 @@ def test_a_step_is_retried_once_and_a_restart_skips_finished_steps(spark, wareho
     assert not refresh.resumable_refresh(nothing, run_folder, restarted, stop_after="stock_table")
     assert refresh.resumable_refresh(nothing, run_folder, restarted)
     assert restarted.attempts == ["stock_table", "customers_table"]
-    assert sizes(restarted) == SOUND_SIZES
+    assert star.row_counts(restarted) == SOUND_SIZES

@@ -1,9 +1,13 @@
 """Archives and CSV files. The damaged archives and hostile member names are made up for the tests."""
 
 import hashlib
+import subprocess
+import sys
 from collections import Counter
+from functools import partial
 
 import pytest
+from pyspark import cloudpickle
 
 from tests import plain
 from tests.support import HEADER, assert_same_rows, at, frame, rows_of, settings, stored_rows, zipped
@@ -38,12 +42,19 @@ def test_a_large_member_is_streamed_in_bounded_pieces():
     assert max(map(len, pieces)) < 2 * 4096
 
 
+def test_tasks_run_where_the_package_is_not_installed(tmp_path):
+    task = cloudpickle.dumps(partial(csv_pieces, zipped(("a.csv", "header"))))
+    script = "import pickle, sys; sys.modules['tillstar'] = None; print(list(pickle.load(sys.stdin.buffer)()))"
+    output = subprocess.run([sys.executable, "-c", script], input=task, capture_output=True, cwd=tmp_path, check=True)
+    assert output.stdout.strip() == b"[(True, b'header')]"
+
+
 def test_one_damaged_member_makes_the_whole_archive_unreadable(spark):
     sound = zipped(("a.csv", f"{HEADER}\n{RECORD}\n"), ("notes.txt", "some notes to be damaged"))
     place = sound.index(b"notes.txt") + len("notes.txt") + 3
     damaged = sound[:place] + bytes([sound[place] ^ 0xFF]) + sound[place + 1 :]
     both = archive_frame(spark, sound, damaged)
-    assert rows_of(archives.unreadable_archives(both)) == [(1,)]
+    assert rows_of(archives.unreadable_archives(both)) == [(1, damaged)]
     assert [row[0] for row in rows_of(archives.archive_lines(both))] == [0]
 
 

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.analytics import queries as analytics_queries
+from tillstar.functions.dates import DELIVERY_LAYOUTS, STANDARD_ONLY, Layouts
 from tillstar.models import queries as model_queries
 from tillstar.plans import exports, incremental, refresh, star
 from tillstar.plans import queries as plan_queries
@@ -77,9 +78,17 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _refresh(spark: SparkSession, source: str, staging: str, target: str) -> None:
+def date_layouts(names: str) -> Layouts:
+    """The layouts with these comma-separated names."""
+    known = {layout.name: layout for layout in DELIVERY_LAYOUTS}
+    if not set(names.split(",")) <= set(known):
+        raise argparse.ArgumentTypeError(f"choose from {', '.join(known)}")
+    return [known[name] for name in names.split(",")]
+
+
+def _refresh(spark: SparkSession, source: str, staging: str, target: str, dates: Layouts = STANDARD_ONLY) -> None:
     """The daily run: unpack the archives, clean, stage and validate their lines, and load the star."""
-    refresh.refresh_from_archives(spark, source, staging, open_warehouse(spark, target))
+    refresh.refresh_from_archives(spark, source, staging, open_warehouse(spark, target), dates)
 
 
 def _unpack(spark: SparkSession, source: str, landing: str, manifest: str) -> None:
@@ -87,10 +96,12 @@ def _unpack(spark: SparkSession, source: str, landing: str, manifest: str) -> No
     write_table(archives.unpack(archives.read_archives(spark, source), landing), manifest)
 
 
-def _clean(spark: SparkSession, source: str, staging: str, encoding: str = "UTF-8") -> None:
+def _clean(
+    spark: SparkSession, source: str, staging: str, encoding: str = "UTF-8", dates: Layouts = STANDARD_ONLY
+) -> None:
     """Clean raw CSV files with a header into a staging folder of headerless CSV."""
     only_csv = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]*"}
-    refresh.stage_csv_files(spark, source, staging, encoding=encoding, **only_csv)
+    refresh.stage_csv_files(spark, source, staging, dates, encoding=encoding, **only_csv)
 
 
 def _validate(spark: SparkSession, staging: str) -> None:
@@ -199,18 +210,18 @@ def build_parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the queries.")
-    choices = {"job": list(STREAMS), "name": sorted(named_queries())}
+    special = {
+        "job": {"choices": list(STREAMS)},
+        "name": {"choices": sorted(named_queries()), "metavar": "QUERY"},
+        "dates": {"type": date_layouts, "help": "accepted date layouts, such as standard,seconds"},
+        "retry_delay": {"type": float, "help": "seconds before a failed step is tried again"},
+        "every": {"help": 'time between micro-batches, such as "1 minute"'},
+    }
     for name, run in COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         for option in list(inspect.signature(run).parameters.values())[1:]:
-            command.add_argument(
-                f"--{option.name.replace('_', '-')}",
-                required=option.default is option.empty,
-                default=option.default,
-                type=float if option.annotation is float else str,
-                choices=choices.get(option.name),
-                metavar="QUERY" if option.name == "name" else None,
-            )
+            flag, required = f"--{option.name.replace('_', '-')}", option.default is option.empty
+            command.add_argument(flag, required=required, default=option.default, **special.get(option.name, {}))
     return parser
 
 

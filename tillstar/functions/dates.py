@@ -1,5 +1,6 @@
 """Strict date parsing and calendar arithmetic on times without a zone."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -26,7 +27,10 @@ class DateLayout:
         return F.regexp_replace(text, whole_text, self.iso_template).try_cast(TIME)
 
 
+Layouts = Sequence[DateLayout]
+
 STANDARD = DateLayout("standard", r"(\d\d?)/(\d\d?)/(\d{4}) (\d\d?:\d\d)", "$3-$1-$2 $4")
+STANDARD_ONLY = (STANDARD,)
 
 # Every layout seen in deliveries. They exclude each other, and all drop seconds as the standard one does.
 DELIVERY_LAYOUTS = (

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import STANDARD, DateLayout
+from tillstar.functions.dates import STANDARD_ONLY, Layouts
 from tillstar.functions.numbers import is_finite, to_cents
 from tillstar.functions.text import first_label
 from tillstar.operators.rows import drop_missing, first_per_key, with_costly_column
@@ -27,15 +27,15 @@ def distinct_lines(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return first_per_key(lines, [*LINE_KEY, *within], CLEAN_LINES.attributes)
 
 
-def parse_dates(lines: DataFrame, layouts: Sequence[DateLayout] = (STANDARD,)) -> DataFrame:
+def parse_dates(lines: DataFrame, layouts: Layouts = STANDARD_ONLY) -> DataFrame:
     """Replace the invoice date's text by its time, or by null if no layout reads it."""
     parsed = F.coalesce(*[layout.parse("invoice_date") for layout in layouts])
     return with_costly_column(lines, "invoice_date", parsed)
 
 
-def staging_lines(raw: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def staging_lines(raw: DataFrame, layouts: Layouts = STANDARD_ONLY, within: Sequence[str] = ()) -> DataFrame:
     """Drop incomplete rows, remove duplicates as they are spelled, then parse the dates."""
-    return parse_dates(distinct_lines(complete_lines(raw.select(*RAW_LINES.names, *within)), within))
+    return parse_dates(distinct_lines(complete_lines(raw.select(*RAW_LINES.names, *within)), within), layouts)
 
 
 def dated_lines(raw: DataFrame) -> DataFrame:

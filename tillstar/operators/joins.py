@@ -26,9 +26,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], salts: int) -> DataFrame:
     """A left `lookup` that spreads each key over `salts` tasks, for streams without adaptive execution.
 
+    The salt is a row's input split, which spreads identical rows too and is the same when a task is rerun.
     The copies of `table` are written once, so every micro-batch reuses them and Spark knows their size.
     """
-    salted = rows.withColumn("_salt", _lane(rows.columns, F.lit(salts)))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = materialize(table.withColumn("_salt", _every_lane(F.lit(salts))), "salted")
     return lookup(salted, copied, [*keys, "_salt"]).drop("_salt")
 

@@ -25,30 +25,25 @@ def merge_new_orders(raw: DataFrame, facts: PartitionedTable) -> None:
 def backfill_months(raw: DataFrame, facts: PartitionedTable) -> DataFrame:
     """Replace each month that the raw lines cover by their keys, and report the change per stored month."""
     keys = materialize(line_keys(raw), "keys")
-    month = month_of("invoice_date").alias("invoice_month")
     restated = facts.read(facts.partitions_of(keys))
     moves = keys.withColumn("move", F.lit(1)).unionByName(restated.withColumn("move", F.lit(-1)))
     move = F.col("move")
     changes = (
         moves.groupBy(*LINE_KEY)
         .agg(F.sum(move).alias("move"))
-        .groupBy(month)
+        .groupBy(month_of("invoice_date").alias("invoice_month"))
         .agg(sum_if(move > 0, move).alias("rows_added"), sum_if(move < 0, -move).alias("rows_removed"))
+        .withColumn("replaced", F.lit(True))
     )
-    # The comparison reads the old months, so it is written down before they are replaced.
-    changes = materialize(changes, "changes")
-    facts.replace_partitions(keys)
 
-    sizes = facts.read().groupBy(month).agg(F.count("*").alias("rows_after"))
-    report = sizes.join(changes, "invoice_month", "left").withColumn("replaced", F.col("rows_added").isNotNull())
-    return report.fillna(0).select(
-        "invoice_month",
-        "replaced",
-        (F.col("rows_after") - F.col("rows_added") + F.col("rows_removed")).alias("rows_before"),
-        "rows_after",
-        "rows_added",
-        "rows_removed",
-    )
+    def month_sizes(name: str) -> DataFrame:
+        return facts.sizes().select(F.to_date("partition"), "row_count").toDF("invoice_month", name)
+
+    # This half of the report reads the old months, so it is written down before they are replaced.
+    before = materialize(month_sizes("rows_before").join(changes, "invoice_month", "full"), "changes")
+    facts.replace_partitions(keys)
+    report = month_sizes("rows_after").join(before, "invoice_month", "left").fillna(0).fillna(False)
+    return report.select("invoice_month", "replaced", "rows_before", "rows_after", "rows_added", "rows_removed")
 
 
 def summarize_loaded_lines(orders: DataFrame, location: str) -> None:

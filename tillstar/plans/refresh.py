@@ -10,13 +10,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import STANDARD
+from tillstar.functions.dates import STANDARD, STANDARD_ONLY, Layouts
 from tillstar.lines import clean_lines, staging_lines, unusable_reason
 from tillstar.operators.checks import key_counts
 from tillstar.operators.rows import flag_repeats, stack
 from tillstar.plans.star import publish_star, row_counts, table_rows
 from tillstar.plans.steps import run_steps
-from tillstar.quality.gate import enforce_gate, first_failure, gate_counts
+from tillstar.quality.gate import enforce_gate, judge_lines
 from tillstar.reporting import NullWatch, log, log_sample
 from tillstar.sinks.csv_files import write_csv
 from tillstar.sinks.warehouse import Warehouse
@@ -33,64 +33,68 @@ def write_staging_folder(lines: DataFrame, folder: str) -> DataFrame:
     return read_staging_folder(lines.sparkSession, folder, non_finite=True).drop("malformed")
 
 
-def stage_as_csv(raw: DataFrame, folder: str) -> DataFrame:
+def stage_as_csv(raw: DataFrame, folder: str, layouts: Layouts = STANDARD_ONLY) -> DataFrame:
     """Clean raw lines into a folder of headerless CSV, and return them as read back."""
     watch = NullWatch(raw.select(*RAW_LINES.names), RAW_LINES.required)
     log_sample("Raw lines", raw)
-    staged = write_staging_folder(staging_lines(watch.rows), folder)
+    staged = write_staging_folder(staging_lines(watch.rows, layouts), folder)
     watch.report()
     log_sample("Staged lines", staged)
     return staged
 
 
-def stage_csv_files(spark: SparkSession, source: str, folder: str, **csv_options) -> DataFrame:
+def stage_csv_files(
+    spark: SparkSession, source: str, folder: str, layouts: Layouts = STANDARD_ONLY, **csv_options
+) -> DataFrame:
     """`stage_as_csv` for raw lines that come as CSV files with a header."""
-    return stage_as_csv(read_raw_lines(spark, source, **csv_options), folder)
+    return stage_as_csv(read_raw_lines(spark, source, **csv_options), folder, layouts)
 
 
-def stage_as_parquet(raw: DataFrame, location: str) -> DataFrame:
+def stage_as_parquet(raw: DataFrame, location: str, layouts: Layouts = STANDARD_ONLY) -> DataFrame:
     """Clean raw lines into a Parquet table, from which the gate and each load read only their columns."""
     watch = NullWatch(raw.select(*RAW_LINES.names), RAW_LINES.required)
-    staged = write_table(staging_lines(watch.rows), location)
+    staged = write_table(staging_lines(watch.rows, layouts), location)
     watch.report()
     return staged
 
 
-def refresh_star(raw: DataFrame, staging: str, warehouse: Warehouse) -> None:
+def refresh_star(raw: DataFrame, staging: str, warehouse: Warehouse, layouts: Layouts = STANDARD_ONLY) -> None:
     """Stage raw lines and publish them. A failed gate raises `GateFailure` before any table is touched."""
-    staged = stage_as_parquet(raw, f"{staging}/lines")
+    staged = stage_as_parquet(raw, f"{staging}/lines", layouts)
     line_count = enforce_gate(staged)
     publish_star(staged, warehouse)
     log.info("Published %d lines", line_count)
 
 
-def refresh_from_archives(spark: SparkSession, source: str, staging: str, warehouse: Warehouse) -> None:
+def refresh_from_archives(
+    spark: SparkSession, source: str, staging: str, warehouse: Warehouse, layouts: Layouts = STANDARD_ONLY
+) -> None:
     """The daily run: `refresh_star` from the archives at `source`. Unreadable ones are listed in staging."""
     archives = read_archives(spark, source)
     broken = archives.drop("content").join(unreadable_archives(archives), "archive_id", "left_semi")
     log_sample("Some unreadable archives", write_table(broken, f"{staging}/unreadable_archives"))
-    refresh_star(archive_lines(archives), staging, warehouse)
+    refresh_star(archive_lines(archives), staging, warehouse, layouts)
 
 
 def refresh_if_sound(raw: DataFrame, staging: str, warehouse: Warehouse) -> DataFrame:
     """Replace live tables only if the gate passes. Returns, per table, what was there, offered and left."""
     staged = stage_as_parquet(raw, f"{staging}/lines")
-    counts = gate_counts(staged).first()
-    before = row_counts({spec.name: warehouse.read(spec) for spec in STAR})
-    if failure := first_failure(counts):
-        log.warning("The tables stay as they are: %s", failure)
+    verdict = judge_lines(staged)
+    before = row_counts(warehouse)
+    if verdict.failure:
+        log.warning("The tables stay as they are: %s", verdict.failure)
     else:
         publish_star(staged, warehouse)
-    after = row_counts({spec.name: warehouse.read(spec) for spec in STAR})
+    after = row_counts(warehouse)
     return stack(
         table_rows(staged, spec).select(
             F.lit(spec.name).alias("table_name"),
             F.lit(before[spec.name]).cast("bigint").alias("rows_before"),
             F.count("*").alias("candidate_rows"),
             F.lit(after[spec.name]).cast("bigint").alias("rows_after"),
-            F.lit(counts["null_invoice_date"]).cast("bigint").alias("null_dates"),
-            F.lit(counts["duplicates"]).cast("bigint").alias("duplicate_groups"),
-            F.lit(failure is None).alias("published"),
+            F.lit(verdict.counts.null_invoice_date).cast("bigint").alias("null_dates"),
+            F.lit(verdict.counts.duplicates).cast("bigint").alias("duplicate_groups"),
+            F.lit(verdict.failure is None).alias("published"),
         )
         for spec in STAR
     )
@@ -113,7 +117,7 @@ def refresh_with_quarantine(raw: DataFrame, quarantine: str, warehouse: Warehous
     enforce_gate(kept.select(*CLEAN_LINES.names))
     publish_star(kept, warehouse)
     log.info("Quarantined: %s", dict(key_counts(rejected, ["reason"]).collect()))
-    log.info("Published: %s", row_counts({spec.name: warehouse.read(spec) for spec in STAR}))
+    log.info("Published: %s", row_counts(warehouse))
     return rejected
 
 

@@ -1,17 +1,21 @@
 """The quality gate: missing required values, repeated keys and schema faults, checked in one pass."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.numbers import sum_if
-from tillstar.operators.checks import repeated_keys, schema_differences
-from tillstar.operators.rows import all_of, summary_rows
-from tillstar.reporting import log, log_sample
+from tillstar.operators.checks import schema_differences
+from tillstar.operators.rows import summary_rows
+from tillstar.reporting import SAMPLE_ROWS, log
 from tillstar.sources.cells import is_unfitting, typed_names
 from tillstar.sources.staged import read_staging_folder
-from tillstar.specs import CLEAN_LINES, TableSpec
+from tillstar.specs import CLEAN_LINES, LINE_KEY, TableSpec
+
+# The checks, in the order in which they are judged.
+CHECKS = (*[f"null_{name}" for name in LINE_KEY], "duplicates", "schema")
 
 
 class GateFailure(ValueError):
@@ -23,73 +27,88 @@ class GateFailure(ValueError):
         self.violations = violations
 
 
-def check_names(spec: TableSpec = CLEAN_LINES) -> list[str]:
-    """The checks, in the order in which they are judged."""
-    return [*[f"null_{name}" for name in spec.required], "duplicates", "schema"]
-
-
-def gate_counts(lines: DataFrame, by: Sequence[str] = (), spec: TableSpec = CLEAN_LINES) -> DataFrame:
+def gate_counts(lines: DataFrame, by: Sequence[str] = (), extras: Sequence[Column] = ()) -> DataFrame:
     """One row, or one per value of `by`, with each check's violations, `excess_rows` and `row_count`.
 
     `duplicates` counts repeated keys and `excess_rows` their rows beyond the first. `schema` counts the
-    rows that their reader marked as `malformed`. It all takes one scan and one shuffle of the keys.
+    rows that their reader marked as `malformed`. It all takes one scan and one shuffle of the keys, and so
+    do `extras`, which are further aggregates over the keys and their `copies`.
     """
     malformed = F.col("malformed") if "malformed" in lines.columns else F.lit(False)
-    faults = {**{f"null_{name}": F.col(name).isNull() for name in spec.required}, "schema": malformed}
-    on_key = {f"null_{name}" for name in spec.key}
-    per_key = lines.groupBy(*spec.key, *by).agg(
-        F.count("*").alias("copies"),
-        *[F.count_if(fault).alias(check) for check, fault in faults.items() if check not in on_key],
-    )
+    per_key = lines.groupBy(*LINE_KEY, *by).agg(F.count("*").alias("copies"), F.count_if(malformed).alias("malformed"))
     copies = F.col("copies")
     return per_key.groupBy(*by).agg(
-        *[
-            (sum_if(fault, copies) if check in on_key else sum_if(F.lit(True), check)).alias(check)
-            for check, fault in faults.items()
-        ],
+        *[sum_if(F.col(name).isNull(), copies).alias(f"null_{name}") for name in LINE_KEY],
         F.count_if(copies > 1).alias("duplicates"),
-        sum_if(copies > 1, copies - 1).alias("excess_rows"),
-        sum_if(F.lit(True), copies).alias("row_count"),
+        F.zeroifnull(F.sum("malformed")).alias("schema"),
+        F.zeroifnull(F.sum(copies - 1)).alias("excess_rows"),
+        F.zeroifnull(F.sum(copies)).alias("row_count"),
+        *extras,
     )
 
 
-def gate_report(lines: DataFrame, spec: TableSpec = CLEAN_LINES) -> DataFrame:
-    """One row per check: check_no, check_name, violations, excess_rows, passed and first_failure."""
-    checks = check_names(spec)
-    passed = [F.col(check) == 0 for check in checks]
+def _some_repeated_keys() -> Column:
+    """Aggregate: the most repeated key of each of a few hash lanes, a bounded sample that needs no sort."""
+    copies, lane = F.col("copies"), F.pmod(F.xxhash64(*LINE_KEY), F.lit(SAMPLE_ROWS))
+    shown = F.struct(copies, *[F.col(name).cast("string").alias(name) for name in LINE_KEY])
+    worst = [F.max(F.when((copies > 1) & (lane == number), shown)) for number in range(SAMPLE_ROWS)]
+    return F.array_compact(F.array(*worst)).alias("repeated_keys")
+
+
+@dataclass(frozen=True)
+class Verdict:
+    """What the gate found. All checks are counted, also after one has failed."""
+
+    counts: Row
+    differences: list[str]
+
+    @property
+    def failure(self) -> GateFailure | None:
+        """The first failed check, if any."""
+        for check in CHECKS:
+            if self.counts[check]:
+                return GateFailure(check, self.counts[check])
+        return GateFailure("schema", len(self.differences), self.differences) if self.differences else None
+
+
+def judge_lines(lines: DataFrame) -> Verdict:
+    """Run all checks, compare the columns with the declared ones, and log what is wrong."""
+    differences = schema_differences(lines.drop("malformed").schema, CLEAN_LINES.schema)
+    if not set(LINE_KEY) <= set(lines.columns):
+        raise GateFailure("schema", len(differences), differences)
+    counts = gate_counts(lines, extras=[_some_repeated_keys()]).first()
+    log.info("Violations in %d lines: %s", counts.row_count, {check: counts[check] for check in CHECKS})
+    for key in counts.repeated_keys:
+        log.warning("Repeated key: %s", key.asDict())
+    for difference in differences:
+        log.warning("Schema difference in %s", difference)
+    return Verdict(counts, differences)
+
+
+def gate_report(lines: DataFrame) -> DataFrame:
+    """`judge_lines` as one row per check, which says whether it passed and whether it is the first to fail."""
+    counts = judge_lines(lines).counts
+    failed = [check for check in CHECKS if counts[check]]
     entries = [
         F.struct(
-            F.lit(index + 1).alias("check_no"),
+            F.lit(number).alias("check_no"),
             F.lit(check).alias("check_name"),
-            F.col(check).alias("violations"),
-            F.when(F.lit(check == "duplicates"), F.col("excess_rows")).alias("excess_rows"),
-            passed[index].alias("passed"),
-            (all_of(passed[:index]) & ~passed[index]).alias("first_failure"),
+            F.lit(counts[check]).cast("bigint").alias("violations"),
+            F.lit(counts.excess_rows if check == "duplicates" else None).cast("bigint").alias("excess_rows"),
+            F.lit(check not in failed).alias("passed"),
+            F.lit(check in failed[:1]).alias("first_failure"),
         )
-        for index, check in enumerate(checks)
+        for number, check in enumerate(CHECKS, start=1)
     ]
-    return gate_counts(lines, spec=spec).select(F.inline(F.array(*entries)))
-
+    return lines.sparkSession.tvf.inline(F.array(*entries))
 
-def first_failure(counts: Row, spec: TableSpec = CLEAN_LINES) -> GateFailure | None:
-    """The first check that a row of `gate_counts` fails, if any."""
-    return next((GateFailure(check, counts[check]) for check in check_names(spec) if counts[check]), None)
 
-
-def enforce_gate(lines: DataFrame, spec: TableSpec = CLEAN_LINES) -> int:
+def enforce_gate(lines: DataFrame) -> int:
     """Raise `GateFailure` for the first failed check. Otherwise return the number of lines."""
-    differences = schema_differences(lines.drop("malformed").schema, spec.schema)
-    if differences and not {*spec.key, *spec.required} <= set(lines.columns):
-        raise GateFailure("schema", len(differences), differences)
-    counts = gate_counts(lines, spec=spec).first()
-    log.info("Gate: %s", counts.asDict())
-    if counts["duplicates"]:
-        log_sample("Some repeated keys", repeated_keys(lines, spec.key))
-    if failure := first_failure(counts, spec):
-        raise failure
-    if differences:
-        raise GateFailure("schema", len(differences), differences)
-    return counts["row_count"]
+    verdict = judge_lines(lines)
+    if verdict.failure:
+        raise verdict.failure
+    return verdict.counts.row_count
 
 
 def validate_staging_folder(spark: SparkSession, folder: str) -> int:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tillstar.functions.dates import DELIVERY_LAYOUTS, DateLayout
+from tillstar.functions.dates import DELIVERY_LAYOUTS, Layouts
 from tillstar.functions.numbers import is_finite
 from tillstar.functions.text import first_label
 from tillstar.lines import usable_lines
@@ -82,7 +82,7 @@ def duplicate_groups(raw: DataFrame) -> DataFrame:
     return groups.where(F.col("row_count") > 1)
 
 
-def date_layouts(raw: DataFrame, layouts: Sequence[DateLayout] = DELIVERY_LAYOUTS) -> DataFrame:
+def date_layouts(raw: DataFrame, layouts: Layouts = DELIVERY_LAYOUTS) -> DataFrame:
     """Each distinct invoice date text with the layout that reads it. Only distinct texts are parsed."""
     texts = key_counts(drop_missing(raw, ["invoice_date"]), ["invoice_date"])
     readings = texts.withColumns({layout.name: layout.parse("invoice_date") for layout in layouts})

@@ -57,14 +57,11 @@ class PartitionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The whole table, or the given partitions. Other folders are not even listed."""
-        stored = self.partitions()
-        wanted = stored if partitions is None else stored & set(partitions)
-        if not wanted:
-            return no_rows(self.spark, self.spec.schema)
-        folders = [self.location] if wanted == stored else [self._folder(value) for value in sorted(wanted)]
-        schema = self.spec.schema.add(self._level, TEXT)
-        reader = self.spark.read.schema(schema).option("basePath", self.location)
-        return reader.parquet(*folders).select(*self.spec.names)
+        return self._scan(partitions).select(*self.spec.names)
+
+    def sizes(self) -> DataFrame:
+        """(partition, row_count), which takes only the files' footers."""
+        return self._scan().groupBy(self._level).count().toDF("partition", "row_count")
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self.location)
@@ -123,6 +120,14 @@ class PartitionedTable:
             touch(self.spark, f"{self._journal}/_applied")
         return min(steps, default=None)
 
+    def _scan(self, partitions: Collection[str] | None = None) -> DataFrame:
+        stored, schema = self.partitions(), self.spec.schema.add(self._level, TEXT)
+        wanted = stored if partitions is None else stored & set(partitions)
+        if not wanted:
+            return no_rows(self.spark, schema)
+        folders = [self.location] if wanted == stored else [self._folder(value) for value in sorted(wanted)]
+        return self.spark.read.schema(schema).option("basePath", self.location).parquet(*folders)
+
     def _folder(self, value: str) -> str:
         return f"{self.location}/{self._level}={value}"
 

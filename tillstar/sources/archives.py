@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from tillstar.functions.csv_text import decode_utf8, split_records
 from tillstar.operators.joins import lookup
 from tillstar.sources.cells import cells_by_position, typed_rows
-from tillstar.sources.zip_members import BLOCK_BYTES, csv_pieces, extract_files, map_archives, readability
+from tillstar.sources.zip_members import BLOCK_BYTES, csv_pieces, extract_files, if_unreadable, map_archives
 from tillstar.specs import ARCHIVES, RAW_LINES
 from tillstar.storage import materialize, to_uri
 
@@ -41,9 +41,8 @@ def _per_archive(
 
 
 def unreadable_archives(archives: DataFrame) -> DataFrame:
-    """The archive_id of each archive that is cut off, damaged or no zip at all."""
-    checked = _per_archive(archives, lambda _, content: readability(content), "readable boolean")
-    return checked.where(~F.col("readable")).select("archive_id")
+    """archive_id and content of each archive that is cut off, damaged or no zip at all."""
+    return _per_archive(archives, lambda _, content: if_unreadable(content), "content binary")
 
 
 def archive_lines(archives: DataFrame, piece_bytes: int = BLOCK_BYTES) -> DataFrame:

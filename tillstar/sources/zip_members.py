@@ -45,8 +45,9 @@ def open_readable(content: bytes) -> zipfile.ZipFile | None:
     return archive
 
 
-def readability(content: bytes) -> Iterator[tuple]:
-    yield (open_readable(content) is not None,)
+def if_unreadable(content: bytes) -> Iterator[tuple]:
+    if open_readable(content) is None:
+        yield (content,)
 
 
 def csv_pieces(content: bytes, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple]:

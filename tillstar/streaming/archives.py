@@ -32,9 +32,9 @@ class ArchiveIngest(StreamJob):
         with cached(chosen.join(earlier, DIGEST, "left_anti")) as chosen:
             if not chosen.count():
                 return
-            fresh = lookup(batch, chosen, ["archive_id"], "inner")
+            fresh = lookup(batch, chosen, ["archive_id"], "left_semi")
             self.lines.write(lookup(archive_lines(fresh), chosen, ["archive_id"]), batch_id)
-            self.unreadable.write(lookup(fresh, unreadable_archives(fresh), ["archive_id"], "left_semi"), batch_id)
+            self.unreadable.write(lookup(unreadable_archives(fresh), delivered, ["archive_id"]), batch_id)
 
     def result(self) -> DataFrame:
         """Per distinct content: its deliveries, whether it is readable, and the lines and units it landed."""
