@@ -125,18 +125,20 @@ def test_schema_differences_name_order_type_and_length(spark):
     ]
 
 
-def basket_frame(spark, contents):
-    return frame(spark, "basket int, item string", [(i, item) for i, items in enumerate(contents) for item in items])
+def baskets_of(spark, contents, block_items):
+    entries = [(number, item) for number, items in enumerate(contents) for item in [*items, items[0]]]
+    return baskets.Baskets.of(frame(spark, "basket int, item string", entries), block_items)
 
 
-@pytest.mark.parametrize(("min_count", "large_baskets"), [(1, 3), (2, 3), (5, 2), (3, 63)])
-def test_frequent_pairs_are_exact_with_giant_baskets(spark, rng, min_count, large_baskets):
+@pytest.mark.parametrize(("min_count", "masked", "block_items"), [(1, 3, 5), (2, 3, 5), (5, 63, 5), (3, 63, 50)])
+def test_frequent_pairs_are_exact_with_giant_baskets(spark, rng, min_count, masked, block_items):
     items = [f"i{number}" for number in range(40)]
     contents = [sorted(rng.sample(items, size)) for size in [40, 33, 33, 20, *[rng.randint(1, 6) for _ in range(70)]]]
-    singles = Counter(item for basket in contents for item in basket)
     pairs = Counter(pair for basket in contents for pair in combinations(basket, 2))
-    found = baskets.frequent_pairs(basket_frame(spark, contents), min_count, large_baskets, tile_rows=8)
-    assert_same_rows(found, [(a, b, singles[a], singles[b], n) for (a, b), n in pairs.items() if n >= min_count])
+    packed = baskets_of(spark, contents, block_items)
+    assert packed.count == len(contents)
+    assert_same_rows(packed.item_counts, Counter(item for basket in contents for item in basket).items())
+    assert_same_rows(packed.frequent_pairs(min_count, masked), [(*p, n) for p, n in pairs.items() if n >= min_count])
 
 
 def test_frequent_itemsets_of_every_size(spark, rng):
@@ -144,7 +146,7 @@ def test_frequent_itemsets_of_every_size(spark, rng):
     counts = Counter(subset for basket in contents for size in range(1, 9) for subset in combinations(basket, size))
     expected = [(list(subset), count) for subset, count in counts.items() if count >= 6]
     assert max(len(subset) for subset, _ in expected) >= 5
-    assert_same_rows(baskets.frequent_itemsets(basket_frame(spark, contents), 6), expected)
+    assert_same_rows(baskets_of(spark, contents, 5).frequent_itemsets(6), expected)
 
 
 def test_components_follow_long_chains_cycles_and_hubs(spark, rng):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import executed_plan, rows_of, settings
 from tillstar.analytics.queries import weekly_product_demand
 from tillstar.lines import clean_lines, line_keys
-from tillstar.operators.baskets import frequent_pairs
+from tillstar.operators.baskets import Baskets
 from tillstar.operators.joins import lookup, salted_lookup, tiled_join
 from tillstar.operators.rows import flag_repeats
 from tillstar.operators.scans import Ordered, position
@@ -93,4 +93,4 @@ def test_a_giant_basket_is_counted_without_being_paired(spark):
     # Pairing the items of basket -1 would make five billion rows.
     items = spark.range(100_000).toDF("item")
     entries = items.select(F.explode(F.array(F.lit(-1), F.floor(F.col("item") / 2))).alias("basket"), "item")
-    assert rows_of(frequent_pairs(entries, 2).groupBy("together").count()) == [(2, 50_000)]
+    assert rows_of(Baskets.of(entries).frequent_pairs(2).groupBy("together").count()) == [(2, 50_000)]

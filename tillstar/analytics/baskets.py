@@ -3,73 +3,59 @@
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.lines import is_sale
-from tillstar.operators.baskets import frequent_itemsets, frequent_pairs
-from tillstar.operators.graphs import page_rank
-from tillstar.storage import materialize
+from tillstar.operators.baskets import Baskets
+from tillstar.operators.graphs import both_ways, page_rank
+from tillstar.operators.joins import lookup
 
 
-def basket_entries(orders: DataFrame) -> DataFrame:
-    """A written table with one (basket, item) row per invoice and product bought."""
-    entries = orders.where(is_sale()).select(F.col("invoice_no").alias("basket"), F.col("stock_code").alias("item"))
-    return materialize(entries.distinct(), "baskets")
+def baskets_of(orders: DataFrame) -> Baskets:
+    return Baskets.of(orders.where(is_sale()).select("invoice_no", "stock_code").toDF("basket", "item"))
 
 
-def count_baskets(entries: DataFrame) -> int:
-    return entries.select("basket").distinct().count()
+def _links(baskets: Baskets, min_baskets: int) -> DataFrame:
+    return baskets.frequent_pairs(min_baskets).toDF("node", "neighbour", "weight")
 
 
-def directed_pairs(entries: DataFrame, min_baskets: int) -> DataFrame:
-    """Each frequent pair in both directions, with the baskets that hold them `together` and hold each."""
-
-    def direction(premise: str, conclusion: str) -> Column:
-        return F.struct(
-            F.col(f"item_{premise}").alias("antecedent"),
-            F.col(f"item_{conclusion}").alias("consequent"),
-            F.col(f"count_{premise}").alias("with_antecedent"),
-            F.col(f"count_{conclusion}").alias("with_consequent"),
-        )
-
-    both = F.array(direction("a", "b"), direction("b", "a"))
-    return frequent_pairs(entries, min_baskets).select("together", F.inline(both))
+def directed_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
+    """Each frequent pair in both directions, with the baskets that hold them `together` and that hold each."""
+    pairs = both_ways(_links(baskets, min_baskets)).toDF("antecedent", "consequent", "together")
+    for role in ("antecedent", "consequent"):
+        pairs = lookup(pairs, baskets.item_counts.toDF(role, f"with_{role}"), [role])
+    return pairs
 
 
-def association_rules(
-    orders: DataFrame, min_baskets: int = 5, min_confidence: Fraction = Fraction(1, 5)
-) -> DataFrame:
+def association_rules(orders: DataFrame, min_baskets: int = 5, min_confidence: Fraction = Fraction(1, 5)) -> DataFrame:
     """The rules "who buys the antecedent also buys the consequent", with support, confidence and lift."""
-    entries = basket_entries(orders)
-    baskets = count_baskets(entries)
+    baskets = baskets_of(orders)
     together = F.col("together")
     confidence = together / F.col("with_antecedent")
     return (
-        directed_pairs(entries, min_baskets)
+        directed_pairs(baskets, min_baskets)
         .where(together * min_confidence.denominator >= F.col("with_antecedent") * min_confidence.numerator)
         .select(
             "antecedent",
             "consequent",
             together.alias("basket_count"),
-            (together / baskets).alias("support"),
+            (together / baskets.count).alias("support"),
             confidence.alias("confidence"),
-            (confidence / (F.col("with_consequent") / baskets)).alias("lift"),
+            (confidence / (F.col("with_consequent") / baskets.count)).alias("lift"),
         )
     )
 
 
 def bundles(orders: DataFrame, min_baskets: int = 10, min_share: Fraction = Fraction(2, 1000)) -> DataFrame:
     """Every set of products, of any size, that is in `min_baskets` baskets and in `min_share` of all."""
-    entries = basket_entries(orders)
-    min_count = max(min_baskets, math.ceil(count_baskets(entries) * min_share))
-    return frequent_itemsets(entries, min_count).select(
+    baskets = baskets_of(orders)
+    return baskets.frequent_itemsets(max(min_baskets, math.ceil(baskets.count * min_share))).select(
         F.array_join("items", "|").alias("stock_codes"), F.size("items").alias("set_size"), "basket_count"
     )
 
 
 def centrality(orders: DataFrame, min_baskets: int = 2, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each product's PageRank in the network whose links weigh the baskets that two products share."""
-    pairs = frequent_pairs(basket_entries(orders), min_baskets)
-    links = pairs.select("item_a", "item_b", "together").toDF("node", "neighbour", "weight")
-    return page_rank(links, iterations, damping).withColumnRenamed("node", "stock_code")
+    scores = page_rank(_links(baskets_of(orders), min_baskets), iterations, damping)
+    return scores.withColumnRenamed("node", "stock_code")

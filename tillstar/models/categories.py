@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,22 +67,18 @@ def _embed(links: DataFrame) -> DataFrame:
 
     def averaged(placed_links: DataFrame, key: str) -> DataFrame:
         means = [(F.sum(F.col(axis) * F.col("weight")) / F.sum("weight")).alias(axis) for axis in AXES]
-        return placed_links.groupBy(key).agg(*means)
+        return materialize(placed_links.groupBy(key).agg(*means), "directions")
 
-    signs = {axis: 2 * F.getbit("trait", F.lit(index)) - 1 for index, axis in enumerate(AXES)}
+    signs = {axis: F.getbit("trait", F.lit(index)) - 0.5 for index, axis in enumerate(AXES)}
     products = averaged(links.withColumns(signs), "stock_code")
     for _ in range(SMOOTHING_PASSES):
         traits = averaged(lookup(links, products, ["stock_code"]), "trait")
-        products = materialize(averaged(lookup(links, traits, ["trait"]), "stock_code"), "products")
-    centre = products.agg(*[F.avg(axis).alias(axis) for axis in AXES]).first()
-    return _unit_length(products.withColumns({axis: F.col(axis) - (centre[axis] or 0) for axis in AXES}))
-
-
-def _unit_length(points: DataFrame) -> DataFrame:
-    length = F.sqrt(F.aggregate(F.array(*AXES), F.lit(0.0), lambda total, part: total + part * part))
-    measured = points.withColumn("length", F.greatest(length, F.lit(1e-9)))
-    # Rounding removes the traces of summation order, which could otherwise tip a choice of k-means.
-    return measured.withColumns({axis: F.round(F.col(axis) / F.col("length"), 6) for axis in AXES}).drop("length")
+        products = averaged(lookup(links, traits, ["trait"]), "stock_code")
+    centre = products.agg(*[F.zeroifnull(F.avg(axis)) for axis in AXES]).first()
+    # Single precision drops the traces of summation order, which could otherwise tip a choice of k-means.
+    offsets = [(F.col(axis) - mean).cast("float") for axis, mean in zip(AXES, centre)]
+    points = products.select("stock_code", feature_vector(offsets).alias("offset"))
+    return Normalizer(inputCol="offset", outputCol="features").transform(points).drop("offset")
 
 
 def _cluster(points: DataFrame, categories: int, departments: int) -> DataFrame:
@@ -90,8 +87,7 @@ def _cluster(points: DataFrame, categories: int, departments: int) -> DataFrame:
     categories = min(categories, math.isqrt(point_count))
     if categories < 2:
         return points.select("stock_code", F.lit(0).alias("category"), F.lit(0).alias("department"))
-    vectors = points.select("stock_code", feature_vector(AXES).alias("features"))
-    with training_set(vectors, "stock_code", point_count) as examples:
+    with training_set(points, "stock_code", point_count) as examples:
         model = KMeans(k=categories, seed=SEED, maxIter=20, tol=0.01, predictionCol="category").fit(examples)
         parents = _merge_nearest(model.clusterCenters(), min(departments, math.isqrt(categories)))
         department = F.get(F.lit(parents), F.col("category")).alias("department")

@@ -1,95 +1,147 @@
-"""Exact counts of the items that baskets hold together.
+"""Exact counts of the items that baskets hold together. Every basket counts in full, however large."""
 
-Both operators take `entries`, a written table of distinct (basket, item) rows, and count every basket in full.
-"""
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.checks import key_counts
-from tillstar.operators.joins import TILE_ROWS, lookup, tiled_join
+from tillstar.operators.joins import lookup, shuffle_width, tiled_join
 from tillstar.operators.rows import stack
 from tillstar.storage import materialize
 
+BLOCK_ITEMS = 256
+
 # As many as there are bits in a positive bigint.
-LARGE_BASKETS = 63
+MASKED_BASKETS = 63
 
 
-def frequent_pairs(
-    entries: DataFrame, min_count: int, large_baskets: int = LARGE_BASKETS, tile_rows: int = TILE_ROWS
-) -> DataFrame:
-    """The pairs item_a < item_b that are `together` in at least `min_count` baskets, with each item's count.
+@dataclass(frozen=True)
+class Baskets:
+    """Baskets as a written table of blocks: (basket, is_large, items), with the items distinct and sorted.
 
-    The largest baskets are counted without pairing their items: each item carries one bit per large basket,
-    and a pair adds up the bits it shares. A frequent pair only has to be met once for that. It always is, if
-    every item stays out of its `min_count - 1` largest baskets, so a giant basket yields no pairs at all.
-    Items too rare to qualify are left out everywhere, and what remains is joined in tiles of bounded size.
+    An ordinary basket is one block. A large one is hashed into as many as it needs, so that no row, and no
+    task's share of a basket, has much over `block_items` items.
     """
-    marked = lookup(entries, F.broadcast(_bits_of_largest(entries, large_baskets)), ["basket"]).fillna({"bit": 0})
-    items = (
-        marked.groupBy("item")
-        .agg(F.count("*").alias("count"), F.bit_or("bit").alias("mask"))
-        .where(F.col("count") >= min_count)
-    )
-    bit = F.col("bit")
-    larger_baskets = F.bit_count(F.col("mask").bitwiseAND(bit - 1))
-    meeting = lookup(marked, items, ["item"], "inner").where((bit == 0) | (larger_baskets >= min_count - 1))
-    meeting = materialize(meeting, "meeting")
-
-    def side(suffix: str) -> DataFrame:
-        return meeting.withColumnsRenamed({name: f"{name}_{suffix}" for name in ("item", "count", "mask")})
-
-    in_large = F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b"))).alias("in_large")
-    return (
-        tiled_join(side("a"), side("b").drop("bit"), ["basket"], tile_rows)
-        .where(F.col("item_a") < F.col("item_b"))
-        .groupBy("item_a", "item_b", "count_a", "count_b", in_large)
-        .agg(F.count_if(bit == 0).alias("in_others"))
-        .withColumn("together", F.col("in_large") + F.col("in_others"))
-        .where(F.col("together") >= min_count)
-        .drop("in_large", "in_others")
-    )
-
-
-def _bits_of_largest(entries: DataFrame, count: int) -> DataFrame:
+
+    blocks: DataFrame
+    large_sizes: DataFrame
+    block_items: int
+
+    @classmethod
+    def of(cls, entries: DataFrame, block_items: int = BLOCK_ITEMS) -> "Baskets":
+        """From (basket, item) rows, which may repeat. They are scanned twice and shuffled once."""
+        large_sizes = materialize(key_counts(entries, ["basket"]).where(F.col("row_count") > block_items), "sizes")
+        block = F.pmod(F.xxhash64("item"), F.ceil(F.col("row_count") / block_items)).alias("block")
+        blocks = (
+            lookup(entries, large_sizes, ["basket"])
+            .groupBy("basket", block)
+            .agg(F.sort_array(F.collect_set("item")).alias("items"))
+            .select("basket", F.col("block").isNotNull().alias("is_large"), "items")
+        )
+        return cls(materialize(blocks, "baskets"), large_sizes, block_items)
+
+    @cached_property
+    def count(self) -> int:
+        return self.blocks.where(~F.col("is_large")).select("basket").union(self.large_sizes.select("basket")).count()
+
+    @cached_property
+    def item_counts(self) -> DataFrame:
+        """(item, basket_count)."""
+        return materialize(_entries(self.blocks).groupBy("item").agg(F.count("*").alias("basket_count")), "items")
+
+    def frequent_pairs(self, min_count: int, masked_baskets: int = MASKED_BASKETS) -> DataFrame:
+        """The pairs item_a < item_b that are `together` in at least `min_count` baskets.
+
+        In an ordinary basket an item has fewer than `block_items` partners, so that work is linear in the
+        input. The largest baskets are counted without pairing their items: each item carries one bit per such
+        basket, and a pair adds up the bits it shares. A frequent pair only has to be met once for that. It
+        always is, if every item stays out of its `min_count - 1` largest baskets, so a giant basket yields no
+        pairs at all. What remains of the large baskets is joined in tiles of bounded size.
+        """
+        # Pairs far outnumber the rows they come from, so the rows are spread whatever their own size.
+        ordinary = self.blocks.where(~F.col("is_large")).repartition(shuffle_width(self.blocks), "basket")
+        met = ordinary.select("items", F.posexplode("items").alias("place", "item_a")).select(
+            "item_a", F.explode(_after_place("items")).alias("item_b"), F.lit(1).alias("together")
+        )
+        if self.large_sizes.isEmpty():
+            return _tally(met).where(F.col("together") >= min_count)
+
+        bits = F.broadcast(_bits_of_largest(self.large_sizes, masked_baskets))
+        marked = lookup(_entries(self.blocks.where("is_large")), bits, ["basket"]).fillna({"bit": 0})
+        masks = materialize(marked.groupBy("item").agg(F.bit_or("bit").alias("mask")), "masks")
+        pairs = _tally(met.unionByName(self._met_in_large(lookup(marked, masks, ["item"]), min_count)))
+        most_bits = masks.agg(F.max(F.bit_count("mask"))).scalar()
+        pairs = pairs.where(F.col("together") + most_bits >= min_count)
+        for side in "ab":
+            pairs = lookup(pairs, masks.toDF(f"item_{side}", f"mask_{side}"), [f"item_{side}"])
+        together = F.col("together") + F.zeroifnull(F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b"))))
+        return pairs.select("item_a", "item_b", together.alias("together")).where(F.col("together") >= min_count)
+
+    def _met_in_large(self, entries: DataFrame, min_count: int) -> DataFrame:
+        """Pairs from the large baskets. Those from a masked basket count 0, since its bit will count them."""
+        bit = F.col("bit")
+        larger_baskets = F.bit_count(F.col("mask").bitwiseAND(bit - 1))
+        meeting = materialize(entries.where((bit == 0) | (larger_baskets >= min_count - 1)), "meeting")
+        left = meeting.select("basket", F.col("item").alias("item_a"), (bit == 0).cast("int").alias("together"))
+        right = meeting.select("basket", F.col("item").alias("item_b"))
+        joined = tiled_join(left, right, ["basket"], self.block_items)
+        return joined.where(F.col("item_a") < F.col("item_b")).drop("basket")
+
+    def frequent_itemsets(self, min_count: int) -> DataFrame:
+        """Every set of `items`, sorted, that at least `min_count` baskets contain, with its basket_count.
+
+        Sets grow by one item per pass. A pass works on (prefix, tail) rows: a frequent set that a basket holds,
+        and those of its later items that can still extend the set. Tails hold only frequent items, of which
+        there are at most entries / `min_count`, and equal rows are merged. MLlib's FP-growth would instead
+        build a tree per task, which cannot spill.
+        """
+        is_frequent, baskets = F.col("basket_count") >= min_count, F.sum("basket_count").alias("basket_count")
+        singles = self.item_counts.where(is_frequent)
+        found = [singles.select(F.array("item").alias("items"), "basket_count")]
+        holdings = (
+            lookup(_entries(self.blocks), materialize(singles.select("item"), "items"), ["item"], "left_semi")
+            .groupBy("basket")
+            .agg(F.sort_array(F.collect_list("item")).alias("tail"))
+            .select(F.slice("tail", 1, 0).alias("prefix"), "tail", F.lit(1).alias("basket_count"))
+        )
+        while True:
+            holdings = holdings.where(F.size("tail") > 1).groupBy("prefix", "tail").agg(baskets)
+            holdings = materialize(holdings, "holdings")
+            if holdings.isEmpty():
+                return stack(found)
+            branches = holdings.select("*", F.posexplode("tail").alias("place", "item")).select(
+                _extended_prefix().alias("prefix"), _after_place("tail").alias("tail"), "basket_count"
+            )
+            grown = branches.withColumn("item", F.explode("tail")).groupBy("prefix", "item").agg(baskets)
+            grown = materialize(grown.where(is_frequent), "itemsets")
+            found.append(grown.select(_extended_prefix().alias("items"), "basket_count"))
+            extensions = grown.groupBy("prefix").agg(F.collect_list("item").alias("extensions"))
+            holdings = lookup(branches, extensions.where(F.size("extensions") > 1), ["prefix"], "inner")
+            holdings = holdings.withColumn("tail", F.array_intersect("tail", "extensions"))
+
+
+def _entries(blocks: DataFrame) -> DataFrame:
+    return blocks.select("basket", F.explode("items").alias("item"))
+
+
+def _after_place(items: str) -> Column:
+    return F.slice(items, F.col("place") + 2, F.size(items))
+
+
+def _extended_prefix() -> Column:
+    return F.array_append("prefix", F.col("item"))
+
+
+def _tally(met: DataFrame) -> DataFrame:
+    return met.groupBy("item_a", "item_b").agg(F.sum("together").alias("together"))
+
+
+def _bits_of_largest(sizes: DataFrame, count: int) -> DataFrame:
     """The `count` largest baskets, each with a bit of its own; the larger the basket, the lower its bit."""
     rank = F.struct((-F.col("row_count")).alias("negated"), "basket").alias("rank")
-    largest = key_counts(entries, ["basket"]).select(rank).orderBy("rank").limit(count)
+    largest = sizes.select(rank).orderBy("rank").limit(count)
     numbered = largest.select(F.posexplode(F.sort_array(F.collect_list("rank"))).alias("place", "rank"))
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("place"))
     return numbered.select("rank.basket", bit.alias("bit"))
-
-
-def frequent_itemsets(entries: DataFrame, min_count: int) -> DataFrame:
-    """Every set of `items`, sorted, that at least `min_count` baskets contain, with its basket_count.
-
-    Sets grow by one item per pass. A pass works on (prefix, tail) rows: a frequent set that a basket holds,
-    and those of its later items that can still extend the set. Tails hold only frequent items, of which there
-    are at most entries / `min_count`, and equal rows are merged. MLlib's FP-growth would instead build a
-    tree per task, which cannot spill.
-    """
-    singles = materialize(key_counts(entries, ["item"]).where(F.col("row_count") >= min_count), "itemsets")
-    found = [singles.select(F.array("item").alias("items"), F.col("row_count").alias("basket_count"))]
-    holdings = (
-        lookup(entries, singles.select("item"), ["item"], "left_semi")
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("tail"))
-        .select(F.slice("tail", 1, 0).alias("prefix"), "tail", F.lit(1).alias("basket_count"))
-    )
-    baskets = F.sum("basket_count").alias("basket_count")
-    while True:
-        holdings = holdings.where(F.size("tail") > 1).groupBy("prefix", "tail").agg(baskets)
-        holdings = materialize(holdings, "holdings")
-        if holdings.isEmpty():
-            return stack(found)
-        branches = holdings.select("*", F.posexplode("tail").alias("place", "item")).select(
-            F.array_append("prefix", F.col("item")).alias("prefix"),
-            F.slice("tail", F.col("place") + 2, F.size("tail")).alias("tail"),
-            "basket_count",
-        )
-        grown = branches.withColumn("item", F.explode("tail")).groupBy("prefix", "item").agg(baskets)
-        grown = materialize(grown.where(F.col("basket_count") >= min_count), "itemsets")
-        found.append(grown.select(F.array_append("prefix", F.col("item")).alias("items"), "basket_count"))
-        extensions = grown.groupBy("prefix").agg(F.collect_list("item").alias("extensions"))
-        holdings = lookup(branches, extensions.where(F.size("extensions") > 1), ["prefix"], "inner")
-        holdings = holdings.withColumn("tail", F.array_intersect("tail", "extensions"))

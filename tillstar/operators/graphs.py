@@ -13,7 +13,8 @@ LINKS_PER_ROW = 256
 BROADCAST_NODES = 500_000
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Each (node, neighbour, ...) edge and its reverse, in one pass."""
     others = [name for name in edges.columns if name not in ("node", "neighbour")]
     turned = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
     return edges.select(F.inline(F.array(F.struct("node", "neighbour"), turned)), *others)
@@ -58,7 +59,7 @@ def _small_star(downward: DataFrame) -> DataFrame:
 def _are_stars(downward: DataFrame) -> bool:
     """Whether every node with a lower neighbour has that one edge only."""
     points_down = F.bool_or(F.col("neighbour") < F.col("node"))
-    nodes = _both_ways(downward).groupBy("node").agg((points_down & (F.count("*") > 1)).alias("unsettled"))
+    nodes = both_ways(downward).groupBy("node").agg((points_down & (F.count("*") > 1)).alias("unsettled"))
     return nodes.where("unsettled").isEmpty()
 
 
@@ -70,7 +71,7 @@ def page_rank(
     Nodes are numbered, and their links packed into rows of about `links_per_row`, so a hub takes many rows.
     An iteration then joins about one row per node, not per edge, and sums on whole-number keys.
     """
-    directed = _both_ways(materialize(edges, "edges"))
+    directed = both_ways(materialize(edges, "edges"))
     nodes = directed.groupBy("node").agg(F.count("*").alias("neighbour_count"), F.sum("weight").alias("total"))
     nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes")
     targets = nodes.select(F.col("node").alias("neighbour"), F.col("id").alias("target"))

@@ -58,6 +58,7 @@ def tiled_join(
         )
         .where(F.greatest("_down", "_across") > 1)
     )
+    grids = materialize(grids, "grids")
     down, across = F.greatest("_down", F.lit(1)), F.greatest("_across", F.lit(1))
     tile = [*keys, "_row", "_column"]
     tasks = shuffle_width(left)
