@@ -43,9 +43,11 @@ def test_segments_are_compact_and_repeatable(spark, medium_dir):
     assert_same_rows(segments.segment_customers(frame(spark, ORDERS, stored_rows(medium_dir, ORDERS)[::-1])), rows)
 
 
-def test_customers_with_equal_habits_share_a_segment(spark):
-    orders = frame(spark, ORDERS, [(str(buyer), "A1", 3, START, buyer) for buyer in range(7)])
-    assert {row[4] for row in rows_of(segments.segment_customers(orders))} == {0}
+@pytest.mark.parametrize("units", [[3], [3] * 7, [3, 50], [3, 3, 50, 50, 900]])
+def test_customers_with_equal_habits_share_a_segment_however_few_they_are(spark, units):
+    orders = frame(spark, ORDERS, [(str(buyer), "A1", bought, START, buyer) for buyer, bought in enumerate(units)])
+    found = {row[3:] for row in rows_of(segments.segment_customers(orders))}
+    assert found == {(bought, segment) for segment, bought in enumerate(sorted(set(units)))}
 
 
 def test_recommendations_beat_the_best_sellers_on_held_out_days(spark, large_dir, purchases):

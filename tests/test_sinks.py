@@ -3,15 +3,17 @@
 import csv
 import io
 from dataclasses import replace
+from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.awkward import NAMES
-from tests.support import assert_same_rows, at, frame, rows_of, stored_rows
+from tests.support import arrow_table, assert_same_rows, at, frame, rows_of, stored_rows
 from tillstar import storage
 from tillstar.plans.exports import export_stock
 from tillstar.sinks.csv_files import write_csv
@@ -64,6 +66,13 @@ def test_overwrite_replaces_one_table_and_append_adds_to_it(spark, warehouse):
     assert_same_rows(warehouse.read(STOCK).where("stock_code = 'A1'"), [("A1", None, None)])
 
 
+def test_catalog_table_is_recreated_over_files_that_the_catalog_has_forgotten(spark, tmp_path):
+    for database, customer in (("first_process", (1, "France")), ("second_process", (2, "Spain"))):
+        warehouse = CatalogWarehouse(spark, database, str(tmp_path / "the shop"))
+        warehouse.overwrite(CUSTOMERS, frame(spark, CUSTOMERS, [customer]))
+        assert rows_of(spark.read.parquet(str(tmp_path / "the shop" / CUSTOMERS.name))) == [customer]
+
+
 def test_catalog_tables_enforce_their_length_limits(spark):
     with pytest.raises((PySparkException, Py4JJavaError), match="EXCEED_LIMIT_LENGTH"):
         CatalogWarehouse(spark, "limits").overwrite(CUSTOMERS, frame(spark, CUSTOMERS, [(1, "x" * 256)]))
@@ -147,6 +156,15 @@ def test_insert_missing_is_safe_to_repeat(spark, totals):
     assert_same_rows(totals.read(), [(JANUARY, 1), (FEBRUARY, 2), (MARCH, 3)])
 
 
+def test_an_append_ignores_the_finished_tasks_of_a_killed_one(spark, totals):
+    march = [(MARCH, 3)]
+    leftover = Path(totals.location, "_temporary", "0", "task_20230101_0001_m_000000", "month=2023-03-01")
+    leftover.mkdir(parents=True)
+    pq.write_table(arrow_table(TOTALS.schema, march), leftover / "part-00000.parquet")
+    totals.insert_missing(frame(spark, TOTALS, march))
+    assert rows_of(totals.read({"2023-03-01"})) == march
+
+
 def test_merge_applies_a_step_once_and_leaves_other_partitions_alone(spark, totals):
     untouched = totals.read({"2023-01-01"}).inputFiles()
     for step in ("1", "1", "2"):

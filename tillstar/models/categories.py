@@ -4,14 +4,13 @@ import math
 from itertools import combinations
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import word_set
 from tillstar.lines import is_sale
-from tillstar.models.training import SEED, feature_vector, training_set
+from tillstar.models.training import feature_vector, fit_clusters
 from tillstar.operators.checks import key_counts
 from tillstar.operators.joins import lookup
 from tillstar.operators.rows import top_per_key
@@ -87,11 +86,10 @@ def _cluster(points: DataFrame, categories: int, departments: int) -> DataFrame:
     categories = min(categories, math.isqrt(point_count))
     if categories < 2:
         return points.select("stock_code", F.lit(0).alias("category"), F.lit(0).alias("department"))
-    with training_set(points, "stock_code", point_count) as examples:
-        model = KMeans(k=categories, seed=SEED, maxIter=20, tol=0.01, predictionCol="category").fit(examples)
-        parents = _merge_nearest(model.clusterCenters(), min(departments, math.isqrt(categories)))
-        department = F.get(F.lit(parents), F.col("category")).alias("department")
-        return materialize(model.transform(examples).select("stock_code", "category", department), "categories")
+    model = fit_clusters(points, "stock_code", point_count, categories, iterations=20).setPredictionCol("category")
+    parents = _merge_nearest(model.clusterCenters(), min(departments, math.isqrt(categories)))
+    department = F.get(F.lit(parents), F.col("category")).alias("department")
+    return materialize(model.transform(points).select("stock_code", "category", department), "categories")
 
 
 def _merge_nearest(centres: list[np.ndarray], count: int) -> list[int]:

@@ -1,12 +1,11 @@
 """Customer segments, by k-means on how recently, how often and how much each customer buys."""
 
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.analytics.customers import buying_habits
 from tillstar.lines import is_sale
-from tillstar.models.training import SEED, feature_vector, training_set
+from tillstar.models.training import feature_vector, fit_clusters
 
 HABITS = ("recency_days", "frequency", "units")
 
@@ -27,8 +26,7 @@ def segment_customers(orders: DataFrame, segments: int = 5) -> DataFrame:
         return (F.log1p(name) - mean) / spread if spread > 0 else F.lit(0.0)
 
     points = buyers.withColumn("features", feature_vector([standardized(name) for name in HABITS]))
-    with training_set(points.select("customer_id", "features"), "customer_id", overall.buyers) as examples:
-        model = KMeans(k=segments, seed=SEED, maxIter=60, tol=0.005).fit(examples)
+    model = fit_clusters(points, "customer_id", overall.buyers, segments, iterations=60)
     units = [centre[HABITS.index("units")] for centre in model.clusterCenters()]
     by_units = sorted(range(len(units)), key=units.__getitem__)
     segment = F.array_position(F.lit(by_units), F.col("prediction")).cast("int") - 1

@@ -4,6 +4,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, timedelta
 
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,3 +45,9 @@ def training_set(examples: DataFrame, key: str, row_count: int) -> Iterator[Data
     partitions = max(MIN_PARTITIONS, row_count // ROWS_PER_PARTITION)
     with cached(examples.repartition(partitions, key).sortWithinPartitions(key)) as rows:
         yield rows
+
+
+def fit_clusters(points: DataFrame, key: str, row_count: int, clusters: int, iterations: int) -> KMeansModel:
+    """Repeatable k-means on `features`. Only the row solver copes with fewer distinct points than clusters."""
+    with training_set(points.select(key, "features"), key, row_count) as examples:
+        return KMeans(k=clusters, seed=SEED, maxIter=iterations, tol=0.005, solver="row").fit(examples)

@@ -13,7 +13,7 @@ from tillstar.service.accounts import authorize
 from tillstar.sinks.partitioned import PartitionedTable, by_bucket
 from tillstar.sinks.warehouse import Warehouse
 from tillstar.specs import BIGINT, EXTERNAL_NAMES, LINE_KEY, STOCK, TEXT, TIME, TableSpec
-from tillstar.storage import materialize, write_table
+from tillstar.storage import appending, materialize, write_table
 
 # The service's two endpoints: one adds a stock item, the other exports the stock table.
 POST_ENDPOINT = "additem"
@@ -81,7 +81,7 @@ def append_items(requests: DataFrame, accounts: DataFrame, warehouse: Warehouse,
     judged = materialize(judge_posts(requests, accounts), "posts")
     is_accepted = F.col("refusal").isNull()
     warehouse.append(STOCK, judged.where(is_accepted))
-    judged.where(~is_accepted).drop(*STOCK.names).write.mode("append").parquet(refused)
+    appending(judged.where(~is_accepted).drop(*STOCK.names).write).parquet(refused)
 
 
 def current_stock(spark: SparkSession, location: str, buckets: int = 16) -> PartitionedTable:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import month_of, week_of
 from tillstar.operators.joins import lookup
 from tillstar.specs import TEXT, TableSpec
-from tillstar.storage import cached, entry_names, no_rows, touch, write_table
+from tillstar.storage import appending, cached, entry_names, no_rows, rename_marker, touch, write_table
 
 Change = Callable[[DataFrame], DataFrame]
 
@@ -39,6 +39,8 @@ def by_bucket(key: str, buckets: int) -> Partitioning:
 
 
 class PartitionedTable:
+    """The table at `location`. It reads as empty until its first write."""
+
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec, partitioning: Partitioning):
         self.spark = spark
         self.location = location.rstrip("/")
@@ -64,7 +66,7 @@ class PartitionedTable:
         return self._scan().groupBy(self._level).count().toDF("partition", "row_count")
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.location)
+        appending(self._writer(rows)).parquet(self.location)
 
     def insert_missing(self, rows: DataFrame) -> set[str]:
         """Append the rows whose key is not stored yet, and return the partitions of all `rows`.
@@ -104,21 +106,22 @@ class PartitionedTable:
         write_table(self.spec.conform(change(self.read(partitions))), self._journal, dictionaries=False)
         for value in self.partitions() & set(partitions):
             touch(self.spark, f"{self._journal}/_replaces-{value}")
-        touch(self.spark, f"{self._journal}/_step-{step}")
+        touch(self.spark, f"{self._journal}/_pending-{step}")
         self.recover()
 
     def recover(self) -> str | None:
         """Apply a complete journal that is not applied yet. Returns the journal's step, if there is one."""
         markers = entry_names(self.spark, self._journal)
-        steps = _suffixes(markers, "_step-")
-        if steps and "_applied" not in markers:
+        for step in _suffixes(markers, "_pending-"):
             rows = self.spark.read.schema(self.spec.schema).parquet(self._journal)
             self.replace_partitions(rows)
-            replaced = _suffixes(markers, "_replaces-")
-            for emptied in replaced - self.partitions_of(rows) if replaced else ():
-                no_rows(self.spark, self.spec.schema).write.mode("overwrite").parquet(self._folder(emptied))
-            touch(self.spark, f"{self._journal}/_applied")
-        return min(steps, default=None)
+            if replaced := _suffixes(markers, "_replaces-"):
+                for emptied in replaced - self.partitions_of(rows):
+                    write_table(no_rows(self.spark, self.spec.schema), self._folder(emptied))
+            # One marker holds the state, so a journal that is later half overwritten never looks pending.
+            rename_marker(self.spark, f"{self._journal}/_pending-{step}", f"{self._journal}/_applied-{step}")
+            return step
+        return min(_suffixes(markers, "_applied-"), default=None)
 
     def _scan(self, partitions: Collection[str] | None = None) -> DataFrame:
         stored, schema = self.partitions(), self.spec.schema.add(self._level, TEXT)

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tillstar.session import is_single_process
@@ -64,6 +64,15 @@ def write_table(rows: DataFrame, location: str, dictionaries: bool = True) -> Da
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """Append mode under an attempt id of its own.
+
+    Hadoop's committer publishes every finished task that it finds under the job's attempt id. With the
+    default id that includes the tasks of an earlier append that was killed, whose rows would come twice.
+    """
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", uuid.uuid4().int % 2**31)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """What a table holds before its first write. The optimizer knows that it is empty."""
     return spark.createDataFrame([], schema).limit(0)
@@ -75,6 +84,12 @@ def touch(spark: SparkSession, location: str) -> None:
     files.create(path, True).close()
 
 
+def rename_marker(spark: SparkSession, location: str, new_location: str) -> None:
+    files, path = _resolve(spark, location)
+    if not files.rename(path, _resolve(spark, new_location)[1]):
+        raise OSError(f"Could not rename {location} to {new_location}.")
+
+
 def entry_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside `folder`; none if it does not exist."""
     files, path = _resolve(spark, folder)
