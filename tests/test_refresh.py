@@ -108,6 +108,12 @@ def test_gate_on_a_folder_sees_short_records_and_shows_repeated_keys(spark, tmp_
     assert "Repeated key: {'copies': 3, 'invoice_no': '1', 'stock_code': 'A1'" in caplog.text
 
 
+def test_an_empty_delivery_does_not_wipe_the_tables(spark, warehouse, tmp_path):
+    with pytest.raises(GateFailure, match="no lines"):
+        refresh.refresh_star(frame(spark, INVOICE_LINES, []), str(tmp_path / "staging"), warehouse)
+    assert warehouse.attempts == []
+
+
 def test_a_failed_write_fails_the_refresh(spark, warehouse, tmp_path):
     warehouse.failures.append("stock_table")
     with pytest.raises(OSError, match="disk full"):

@@ -59,9 +59,14 @@ def stage_as_parquet(raw: DataFrame, location: str, layouts: Layouts = STANDARD_
 
 
 def refresh_star(raw: DataFrame, staging: str, warehouse: Warehouse, layouts: Layouts = STANDARD_ONLY) -> None:
-    """Stage raw lines and publish them. A failed gate raises `GateFailure` before any table is touched."""
+    """Stage raw lines and publish them. A failed gate raises `GateFailure` before any table is touched.
+
+    So does an input without lines, which is a failed download far more often than an empty shop.
+    """
     staged = stage_as_parquet(raw, f"{staging}/lines", layouts)
     line_count = enforce_gate(staged)
+    if not line_count:
+        raise GateFailure("not_empty", 1, ["there are no lines to publish"])
     publish_star(staged, warehouse)
     log.info("Published %d lines", line_count)
 

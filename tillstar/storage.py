@@ -78,6 +78,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    files, path = _resolve(spark, location)
+    files.mkdirs(path)
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty marker file, with any missing parent folders."""
     files, path = _resolve(spark, location)
