@@ -28,16 +28,20 @@ def post(request_id, day, price, username="ada"):
 
 @pytest.fixture
 def facts(spark, tmp_path):
-    table = incremental.monthly_facts(spark, str(tmp_path / "facts"))
+    table = incremental.monthly_facts(spark, str(tmp_path / "the facts"))
     table.append(frame(spark, ORDERS, OLD_FACTS))
     return table
 
 
 def test_merging_in_any_order_and_again_gives_the_same_table(spark, awkward_dir, facts):
     raw, original_files = stored_rows(awkward_dir, INVOICE_LINES), set(facts.read().inputFiles())
-    for delivery in (raw[700:], raw[:700], raw):
-        incremental.merge_new_orders(frame(spark, INVOICE_LINES, delivery), facts)
+    first, second, again = (
+        rows_of(incremental.merge_new_orders(frame(spark, INVOICE_LINES, delivery), facts))
+        for delivery in (raw[700:], raw[:700], raw)
+    )
     assert_same_rows(facts.read(), OLD_FACTS + sql_rows(awkward_dir, f"FROM {sql.LINE_KEYS}"))
+    assert_same_rows(facts.read(), OLD_FACTS + first + second)
+    assert again == []
     assert original_files <= set(facts.read().inputFiles())
 
 
@@ -88,7 +92,7 @@ def test_repairing_twice_fills_nothing_more(spark, awkward_dir):
 def test_sorted_files_read_in_name_order_and_split_a_huge_invoice(spark, tmp_path):
     numbers = ["C1", "999999", None, *["1000000"] * 60, "🎁", "￮"]
     raw = [raw_line(invoice_no=number, quantity=index) for index, number in enumerate(numbers)]
-    exports.write_in_invoice_order(frame(spark, INVOICE_LINES, raw), str(tmp_path))
+    exports.write_in_invoice_order(frame(spark, INVOICE_LINES, raw), str(tmp_path), min_file_rows=10)
     parts = [pq.read_table(part)["invoice_no"].to_pylist() for part in sorted(tmp_path.glob("part-*"))]
     assert sum(parts, []) == [None, *sorted(filter(None, numbers))]
     assert sum("1000000" in part for part in parts) > 1

@@ -89,6 +89,13 @@ def test_a_key_that_holds_all_rows_is_spread_over_tasks(spark, operator):
     assert tasks.value_counts(normalize=True).max() < 0.3
 
 
+def test_a_global_scan_gives_each_range_a_task_of_its_own(spark):
+    with settings(spark, NO_BROADCAST):
+        numbered = Ordered.of(spark.range(1600), [], ["id"]).running(place=position()).rows
+        tasks = rows_of(numbered.where("place = id + 1").select(F.spark_partition_id()))
+    assert len(tasks) == 1600 and len(set(tasks)) == 16
+
+
 def test_a_giant_basket_is_counted_without_being_paired(spark):
     # Pairing the items of basket -1 would make five billion rows.
     items = spark.range(100_000).toDF("item")

@@ -108,10 +108,13 @@ def test_gate_on_a_folder_sees_short_records_and_shows_repeated_keys(spark, tmp_
     assert "Repeated key: {'copies': 3, 'invoice_no': '1', 'stock_code': 'A1'" in caplog.text
 
 
-def test_an_empty_delivery_does_not_wipe_the_tables(spark, warehouse, tmp_path):
-    with pytest.raises(GateFailure, match="no lines"):
-        refresh.refresh_star(frame(spark, INVOICE_LINES, []), str(tmp_path / "staging"), warehouse)
+@pytest.mark.parametrize("guests", [0, 3])
+def test_a_delivery_without_complete_lines_does_not_wipe_the_tables(spark, warehouse, tmp_path, caplog, guests):
+    raw = frame(spark, INVOICE_LINES, [raw_line(customer_id=None)] * guests)
+    with caplog.at_level(logging.INFO, "tillstar"), pytest.raises(GateFailure, match="no lines"):
+        refresh.refresh_star(raw, str(tmp_path / "staging"), warehouse)
     assert warehouse.attempts == []
+    assert f"'customer_id': {guests}" in caplog.text
 
 
 def test_a_failed_write_fails_the_refresh(spark, warehouse, tmp_path):

@@ -18,7 +18,7 @@ from tillstar import storage
 from tillstar.plans.exports import export_stock
 from tillstar.sinks.csv_files import write_csv
 from tillstar.sinks.jdbc import JdbcWarehouse, embedded_database
-from tillstar.sinks.partitioned import PartitionedTable, by_month
+from tillstar.sinks.partitioned import PartitionedTable, by_period
 from tillstar.sinks.warehouse import CatalogWarehouse, FolderWarehouse
 from tillstar.sources.tables import read_table
 from tillstar.specs import BIGINT, CUSTOMERS, EXTERNAL_NAMES, ORDERS, STAR, STOCK, TIME, TableSpec
@@ -40,7 +40,7 @@ def warehouse(request, spark, tmp_path):
 
 @pytest.fixture
 def totals(spark, tmp_path):
-    table = PartitionedTable(spark, str(tmp_path / "totals"), TOTALS, by_month("day"))
+    table = PartitionedTable(spark, str(tmp_path / "totals"), TOTALS, by_period("day", "month"))
     table.append(frame(spark, TOTALS, [(JANUARY, 1), (FEBRUARY, 2)]))
     return table
 

@@ -16,6 +16,7 @@ from tillstar.cli import STREAMS
 from tillstar.sources.tables import read_table, stream_files
 from tillstar.specs import ARCHIVES, INVOICE_LINES, REQUESTS
 from tillstar.streaming import queries
+from tillstar.streaming.job import TableLayout
 from tillstar.streaming.lines import UnmatchedReturns
 from tillstar.streaming.requests import ApiSessions
 
@@ -105,8 +106,8 @@ def test_a_late_purchase_takes_back_the_flag_up_to_exactly_720_hours(spark, tmp_
     assert_same_rows(job.result().select("invoice_date"), [(at("2023-03-04 09:14"),), (at("2023-04-03 09:16"),)])
 
 
-def test_a_late_request_joins_two_sessions_across_a_month_end(spark, tmp_path):
-    job = ApiSessions(spark, str(tmp_path))
+def test_a_late_request_joins_two_sessions_from_different_partitions(spark, tmp_path):
+    job = ApiSessions(spark, str(tmp_path), layout=TableLayout(period="day"))
     times = [at("2023-04-30 23:40"), at("2023-05-01 00:40"), at("2023-05-01 00:10")]
     for batch_id, time in enumerate(times):
         job.process(frame(spark, REQUESTS, [(batch_id, time, "pulllist", "ada", None, None)]), batch_id)

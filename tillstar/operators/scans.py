@@ -52,14 +52,14 @@ class Ordered:
     ranged: DataFrame
     keys: Sequence[str]
     order: Sequence[Column | str]
-    is_split: bool
+    range_count: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> "Ordered":
         # Range bounds come from a sample, so the cut is written down once and every reader sees the same.
         ranged = rows.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id())
         ranged = materialize(ranged, "ranges")
-        return cls(ranged, keys, order, is_split=len(ranged.inputFiles()) > 1)
+        return cls(ranged, keys, order, range_count=len(ranged.inputFiles()))
 
     @property
     def rows(self) -> DataFrame:
@@ -77,8 +77,10 @@ class Ordered:
         piece = [*self.keys, _RANGE]
         within = Window.partitionBy(*piece).orderBy(*self.order)
         within = within.rowsBetween(Window.unboundedPreceding, last_row)
-        if self.is_split:
-            started = lookup(self.ranged, F.broadcast(self._carried(folds)), piece)
+        if self.range_count > 1:
+            # Without keys there are only as many pieces as tasks, and hashing would pile several on one.
+            placed = self.ranged if self.keys else self.ranged.repartitionById(self.range_count, _RANGE)
+            started = lookup(placed, F.broadcast(self._carried(folds)), piece)
         else:
             started = self.ranged.withColumns({f"_carried_{name}": F.lit(None) for name in folds})
         scanned = [

@@ -1,12 +1,14 @@
 """Exports for readers outside the warehouse: the stock list, invoice documents and the sorted feed."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstar.lines import line_cents
 from tillstar.operators.checks import key_counts
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup, shuffle_width
 from tillstar.operators.scans import Ordered, total
 from tillstar.sinks.csv_files import CRLF, export_csv
 from tillstar.sinks.json_files import write_nested_json
@@ -48,15 +50,18 @@ def read_invoice_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(DOCUMENT.schema).option("mode", "FAILFAST").json(folder)
 
 
-def write_in_invoice_order(raw: DataFrame, location: str) -> DataFrame:
+def write_in_invoice_order(raw: DataFrame, location: str, min_file_rows: int = 50_000) -> DataFrame:
     """Write all lines as files that, in name order, are sorted by invoice number as text, nulls first.
 
-    Each line gets the start_position of its invoice. Within an invoice, lines are ordered by a hash of all
+    Each line gets the start_position of its invoice. Only the invoices are sorted globally: a line's file
+    follows from its position, without sampling. Within an invoice, positions are dealt out by a hash of all
     columns of `raw`, so that a huge invoice spans several files; a row id among them spreads even copies.
     """
     sizes = Ordered.of(key_counts(raw, ["invoice_no"]), [], ["invoice_no"])
-    starts = sizes.preceding(before=total("row_count")).rows
-    starts = starts.select("invoice_no", (F.col("before") + 1).alias("start_position"))
+    line_count = sizes.rows.agg(F.sum("row_count")).first()[0] or 1
+    files = min(shuffle_width(raw), line_count // min_file_rows + 1)
     lines = raw.select(*RAW_LINES.names, F.xxhash64(*raw.columns).alias("spread"))
-    ordered = lookup(lines, starts, ["invoice_no"]).orderBy("start_position", "spread")
-    return write_table(ordered.select("start_position", *RAW_LINES.names), location)
+    placed = lookup(lines, sizes.preceding(before=total("row_count")).rows, ["invoice_no"])
+    file_no = ((F.col("before") + F.pmod("spread", "row_count")) / math.ceil(line_count / files)).cast("int")
+    ordered = placed.repartitionById(files, file_no).sortWithinPartitions("before")
+    return write_table(ordered.select((F.col("before") + 1).alias("start_position"), *RAW_LINES.names), location)

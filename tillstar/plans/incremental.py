@@ -7,19 +7,21 @@ from tillstar.functions.dates import month_of
 from tillstar.functions.numbers import sum_if
 from tillstar.lines import line_keys
 from tillstar.operators.bloom import build_filter, might_contain
-from tillstar.sinks.partitioned import PartitionedTable, by_month
+from tillstar.sinks.partitioned import PartitionedTable, by_period
 from tillstar.specs import LINE_KEY, ORDERS
 from tillstar.storage import materialize, write_table
 
 
 def monthly_facts(spark: SparkSession, location: str) -> PartitionedTable:
     """The fact table, stored by calendar month of the invoice date."""
-    return PartitionedTable(spark, location, ORDERS, by_month("invoice_date"))
+    return PartitionedTable(spark, location, ORDERS, by_period("invoice_date", "month"))
 
 
-def merge_new_orders(raw: DataFrame, facts: PartitionedTable) -> None:
-    """Insert the lines that `facts` does not hold yet. Only the months they fall in are read."""
+def merge_new_orders(raw: DataFrame, facts: PartitionedTable) -> DataFrame:
+    """Insert the lines that `facts` does not hold yet, and return them. Only the months they fall in are read."""
+    before = facts.read()
     facts.insert_missing(line_keys(raw))
+    return facts.appended_since(before)
 
 
 def backfill_months(raw: DataFrame, facts: PartitionedTable) -> DataFrame:

@@ -22,7 +22,6 @@ from tillstar.specs import (
     ARCHIVES,
     CUSTOMERS,
     INVOICE_LINES,
-    LINE_KEY,
     ORDERS,
     STAGED_RECORDS,
     STAR,
@@ -275,9 +274,9 @@ LEFT JOIN (SELECT customer_id, min(country) AS country FROM customers_table GROU
 def merge_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw lines into a copy of the fact table, and return it with the inserted rows marked."""
     facts = _copy_of_facts(spark, data_dir)
-    incremental.merge_new_orders(_raw_lines(spark, data_dir), facts)
-    published = read_table(spark, data_dir, ORDERS).distinct().withColumn("inserted", F.lit(False))
-    return facts.read().join(published, list(LINE_KEY), "left").fillna({"inserted": True})
+    published = facts.read()
+    inserted = incremental.merge_new_orders(_raw_lines(spark, data_dir), facts)
+    return published.withColumn("inserted", F.lit(False)).union(inserted.withColumn("inserted", F.lit(True)))
 
 
 MERGED_ORDERS_SQL = f"""

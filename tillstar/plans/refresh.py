@@ -16,7 +16,7 @@ from tillstar.operators.checks import key_counts
 from tillstar.operators.rows import flag_repeats, stack
 from tillstar.plans.star import publish_star, row_counts, table_rows
 from tillstar.plans.steps import run_steps
-from tillstar.quality.gate import enforce_gate, judge_lines
+from tillstar.quality.gate import GateFailure, enforce_gate, judge_lines
 from tillstar.reporting import NullWatch, log, log_sample
 from tillstar.sinks.csv_files import write_csv
 from tillstar.sinks.warehouse import Warehouse

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -37,9 +38,14 @@ class NullWatch:
             for name in self._columns
         ]
         self.rows = rows.observe(self._observation, *counts)
+        self._separate_pass = rows.agg(*counts)
 
     def report(self) -> None:
-        seen = self._observation.get
+        try:
+            seen = self._observation.get
+        except Py4JJavaError:
+            # Spark discards the observation together with a plan that it finds to have no output.
+            seen = self._separate_pass.first()
         for stage in ("before", "after"):
-            counts = {name: seen.get(f"{stage}_{name}", 0) for name in self._columns}
+            counts = {name: seen[f"{stage}_{name}"] for name in self._columns}
             log.info("Nulls %s dropping incomplete rows: %s", stage, counts)

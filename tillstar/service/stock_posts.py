@@ -121,5 +121,7 @@ def posted_price_at_sale(lines: DataFrame, items: DataFrame) -> DataFrame:
         "request_id",
         F.col("unit_price").alias("posted_price"),
     )
+    # The as-of join reads its input twice, which for posts would mean parsing them twice.
+    posted = materialize(posted, "prices")
     matched = asof_join(lines.select(*LINE_KEY, "unit_price"), posted, STOCK.key, "invoice_date", "posted_at")
     return matched.select(*LINE_KEY, "unit_price", "posted_price", "posted_at")

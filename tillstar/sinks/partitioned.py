@@ -6,11 +6,12 @@ A table has one writer at a time.
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import month_of, week_of
+from tillstar.functions.dates import day_of, month_of, week_of
 from tillstar.operators.joins import lookup
 from tillstar.specs import TEXT, TableSpec
 from tillstar.storage import appending, cached, entry_names, no_rows, rename_marker, touch, write_table
@@ -26,12 +27,9 @@ class Partitioning:
     value: Column
 
 
-def by_week(time: str) -> Partitioning:
-    return Partitioning("week", week_of(time))
-
-
-def by_month(time: str) -> Partitioning:
-    return Partitioning("month", month_of(time))
+def by_period(time: str, period: str) -> Partitioning:
+    """By the first day of the `day`, `week` or `month` that holds `time`."""
+    return Partitioning(period, {"day": day_of, "week": week_of, "month": month_of}[period](time))
 
 
 def by_bucket(key: str, buckets: int) -> Partitioning:
@@ -61,6 +59,13 @@ class PartitionedTable:
         """The whole table, or the given partitions. Other folders are not even listed."""
         return self._scan(partitions).select(*self.spec.names)
 
+    def appended_since(self, earlier_read: DataFrame) -> DataFrame:
+        """The rows of the files that an earlier `read` did not see. No rows have to be compared."""
+        files = set(self.read().inputFiles()) - set(earlier_read.inputFiles())
+        if not files:
+            return no_rows(self.spark, self.spec.schema)
+        return self.spark.read.schema(self.spec.schema).parquet(*map(unquote, files))
+
     def sizes(self) -> DataFrame:
         """(partition, row_count), which takes only the files' footers."""
         return self._scan().groupBy(self._level).count().toDF("partition", "row_count")

@@ -1,16 +1,34 @@
 """What the streaming jobs share: starting, resuming, and telling new rows from rows seen before."""
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.sinks.partitioned import PartitionedTable, Partitioning
+from tillstar.sinks.partitioned import PartitionedTable, Partitioning, by_bucket, by_period
 from tillstar.specs import BIGINT, TableSpec
 from tillstar.storage import entry_names, no_rows, write_table
 
 
+@dataclass(frozen=True)
+class TableLayout:
+    """How finely a job partitions its tables. Finer suits larger feeds; keep it for the life of a target."""
+
+    period: str = "week"
+    buckets: int = 16
+
+    def by_time(self, time: str) -> Partitioning:
+        return by_period(time, self.period)
+
+    def by_key(self, key: str) -> Partitioning:
+        return by_bucket(key, self.buckets)
+
+
+DEFAULT_LAYOUT = TableLayout()
+
+
 class StreamJob(ABC):
     """Keeps tables under `target` up to date from a stream. Its checkpoint lives there with them.
 

@@ -11,7 +11,7 @@ from tillstar.lines import clean_lines, is_return, is_sale, unusable_reason, usa
 from tillstar.operators.joins import lookup, salted_lookup
 from tillstar.operators.rows import first_per_key, is_complete, with_costly_column
 from tillstar.plans.star import labelled_rows
-from tillstar.sinks.partitioned import Partitioning, by_bucket, by_month, by_week
+from tillstar.sinks.partitioned import Partitioning, by_period
 from tillstar.specs import (
     BIGINT,
     CLEAN_LINES,
@@ -25,7 +25,7 @@ from tillstar.specs import (
     TableSpec,
 )
 from tillstar.storage import cached
-from tillstar.streaming.job import StreamJob
+from tillstar.streaming.job import DEFAULT_LAYOUT, StreamJob, TableLayout
 
 
 class LineCleaner(StreamJob):
@@ -33,9 +33,9 @@ class LineCleaner(StreamJob):
 
     QUARANTINE = TableSpec("quarantine", {**INVOICE_LINES.columns, "reason": TEXT})
 
-    def __init__(self, spark: SparkSession, target: str):
+    def __init__(self, spark: SparkSession, target: str, layout: TableLayout = DEFAULT_LAYOUT):
         super().__init__(spark, target)
-        self.staged = self.table(CLEAN_LINES, by_week("invoice_date"))
+        self.staged = self.table(CLEAN_LINES, layout.by_time("invoice_date"))
         self.quarantine = self.log(self.QUARANTINE)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -53,11 +53,11 @@ class StarUpkeep(StreamJob):
     A dimension row keeps the invoice time it was seen at, so a late line cannot overwrite a newer one.
     """
 
-    def __init__(self, spark: SparkSession, target: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, target: str, layout: TableLayout = DEFAULT_LAYOUT):
         super().__init__(spark, target)
-        self.orders = self.table(ORDERS, by_week("invoice_date"))
+        self.orders = self.table(ORDERS, layout.by_time("invoice_date"))
         self.dimensions = [
-            (spec, self.table(spec.extended(invoice_date=TIME), by_bucket(*spec.key, buckets)))
+            (spec, self.table(spec.extended(invoice_date=TIME), layout.by_key(*spec.key)))
             for spec in (STOCK, CUSTOMERS)
         ]
 
@@ -85,11 +85,11 @@ class HourlySales(StreamJob):
         key=("hour_start", "stock_code"),
     )
 
-    def __init__(self, spark: SparkSession, target: str, grace_hours: int = 72):
+    def __init__(self, spark: SparkSession, target: str, grace_hours: int = 72, layout: TableLayout = DEFAULT_LAYOUT):
         super().__init__(spark, target)
         self.grace_hours = grace_hours
-        self.counted = self.ledger(replace(ORDERS, name="counted_lines"), by_week("invoice_date"))
-        self.totals = self.table(self.TOTALS, by_week("hour_start"))
+        self.counted = self.ledger(replace(ORDERS, name="counted_lines"), layout.by_time("invoice_date"))
+        self.totals = self.table(self.TOTALS, layout.by_time("hour_start"))
         self.late = self.log(replace(CLEAN_LINES.extended(received_at=TIME), name="late_lines"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -130,7 +130,7 @@ class QualityMonitor(StreamJob):
         super().__init__(spark, target)
         self.dimensions = {"stock_code": stock, "customer_id": customers}
         self.salts = salts
-        self.windows = self.table(self.WINDOWS, by_month("window_start"))
+        self.windows = self.table(self.WINDOWS, by_period("window_start", "month"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         faults = {

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import minutes, slot_of
 from tillstar.service.stock_posts import CURRENT_STOCK, EXPORT_ENDPOINT, POST_ENDPOINT, accepted_items
-from tillstar.sinks.partitioned import by_bucket, by_month
 from tillstar.specs import BIGINT, DOUBLE, REQUESTS, TEXT, TIME, TableSpec
 from tillstar.storage import cached
-from tillstar.streaming.job import StreamJob
+from tillstar.streaming.job import DEFAULT_LAYOUT, StreamJob, TableLayout
 
 
 class LatestStockItems(StreamJob):
@@ -19,11 +18,11 @@ class LatestStockItems(StreamJob):
     POSTS = replace(CURRENT_STOCK, name="accepted_posts", key=REQUESTS.key)
     ITEMS = CURRENT_STOCK.extended(post_count=BIGINT, min_price=DOUBLE, max_price=DOUBLE)
 
-    def __init__(self, spark: SparkSession, target: str, accounts: DataFrame, buckets: int = 16):
+    def __init__(self, spark: SparkSession, target: str, accounts: DataFrame, layout: TableLayout = DEFAULT_LAYOUT):
         super().__init__(spark, target)
         self.accounts = accounts
-        self.posts = self.ledger(self.POSTS, by_month("received_at"))
-        self.items = self.table(self.ITEMS, by_bucket("stock_code", buckets))
+        self.posts = self.ledger(self.POSTS, layout.by_time("received_at"))
+        self.items = self.table(self.ITEMS, layout.by_key("stock_code"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         price = F.col("unit_price")
@@ -49,7 +48,7 @@ class ApiSessions(StreamJob):
     """Groups each user's requests into sessions, which end after more than `gap_minutes` of silence.
 
     Spark's session windows either drop late requests or rewrite all sessions in every batch. Here sessions
-    are stored by the month they end in, and a batch merges its requests into the months it can reach.
+    are stored by the period they end in, and a batch merges its requests into the periods it can reach.
     """
 
     COUNTS = ("request_count", "posts", "exports", "expired_requests")
@@ -60,18 +59,18 @@ class ApiSessions(StreamJob):
         "counted_requests", {name: kind for name, kind in REQUESTS.columns.items() if name != "payload"}, REQUESTS.key
     )
 
-    def __init__(self, spark: SparkSession, target: str, gap_minutes: int = 30):
+    def __init__(self, spark: SparkSession, target: str, gap_minutes: int = 30, layout: TableLayout = DEFAULT_LAYOUT):
         super().__init__(spark, target)
         self.gap_minutes = gap_minutes
-        self.requests = self.ledger(self.SEEN, by_month("received_at"))
-        self.sessions = self.table(self.SESSIONS, by_month("session_end"))
+        self.requests = self.ledger(self.SEEN, layout.by_time("received_at"))
+        self.sessions = self.table(self.SESSIONS, layout.by_time("session_end"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         named = batch.where(F.col("username").isNotNull()).select(*self.SEEN.names).distinct()
         with cached(self._bursts(self.requests.admit(named, batch_id))) as bursts:
             ends = F.explode(F.array("session_end", F.col("session_start") - minutes(self.gap_minutes)))
             reached = self.sessions.partitions_of(bursts.withColumn("session_end", ends))
-            later = {month for month in self.sessions.partitions() if reached and month > min(reached)}
+            later = {period for period in self.sessions.partitions() if reached and period > min(reached)}
             self.sessions.rewrite(
                 str(batch_id), reached | later, lambda stored: self._joined(bursts.unionByName(stored))
             )
