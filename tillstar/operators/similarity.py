@@ -94,6 +94,7 @@ def _rare_token_signatures(sets: DataFrame, threshold: Fraction, short_set: int)
     def prefix(least_overlap: Fraction) -> Column:
         return size - F.ceil(size * least_overlap.numerator / least_overlap.denominator) + 1
 
+    # As the smaller of a pair, a set must share more of its tokens, so fewer of them need to be offered.
     place = F.col("place")
     roles = F.array(F.when(place < prefix(2 * threshold / (1 + threshold)), False), F.when(size > short_set, True))
     return (

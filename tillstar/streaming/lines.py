@@ -188,6 +188,7 @@ class UnmatchedReturns(StreamJob):
             def slots(*offsets: int) -> set[str]:
                 return {str(int(slot) + offset) for slot in touched for offset in offsets}
 
+            # New purchases can match returns up to a slot later, and any return needs the slot before its own.
             returns, purchases = lines.where(is_return()).drop("slot"), self.purchases.read(slots(-1, 0, 1))
             self.flagged.rewrite(
                 str(batch_id), slots(0, 1), lambda stored: self._unmatched(returns.unionByName(stored), purchases)
