@@ -13,13 +13,13 @@ def write_nested_json(
 ) -> None:
     """Overwrite `folder` with one document per `key`: its `summary` aggregates and the `array` of its rows.
 
-    The elements hold `fields` and are sorted by them. No array is ever built: each row is rendered as its
-    stretch of the document and streamed to the file, so a huge group spills instead of filling memory.
+    The elements hold `fields`, which must not be nested, and are sorted by them. A document is one stretch of
+    one file, so one task writes it. But no array is ever built: each row is rendered as its part of the text
+    and streamed to the file, so a huge group spills instead of filling memory.
     """
 
     def unclosed_json(*columns: Column | str) -> Column:
-        text = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
-        return F.regexp_replace(text, r"\}\z", "")
+        return F.rtrim(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), F.lit("}"))
 
     in_order = Window.partitionBy(key).orderBy(*fields)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
