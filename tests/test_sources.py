@@ -7,6 +7,7 @@ from collections import Counter
 from functools import partial
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark import cloudpickle
 
 from tests import plain
@@ -123,6 +124,12 @@ def test_one_large_raw_file_is_split_unless_cells_hold_line_breaks(spark, tmp_pa
         assert rows_of(lines.select("description")) == [(name,)] * 200
 
 
+def test_a_raw_file_with_reordered_columns_is_refused_and_not_misread(spark, tmp_path):
+    (tmp_path / "lines.csv").write_text(HEADER.replace("InvoiceNo,StockCode", "StockCode,InvoiceNo") + f"\n{RECORD}")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        csv_files.read_raw_lines(spark, str(tmp_path)).collect()
+
+
 def test_a_staging_folder_reads_like_a_table_of_its_records(spark, awkward_dir, tmp_path):
     records = [text for _, text in stored_rows(awkward_dir, STAGED_RECORDS)]
     (tmp_path / "part.csv").write_bytes("\n".join(records).encode())

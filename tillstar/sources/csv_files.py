@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tillstar.operators.rows import rename_positional
 from tillstar.sources.cells import typed_rows
-from tillstar.specs import RAW_LINES, TEXT, TableSpec
+from tillstar.specs import EXTERNAL_NAMES, RAW_LINES, TEXT, TableSpec
 
 # Spark's defaults take a backslash as the escape and end a record at a line break inside quotes.
 _DIALECT = {"escape": '"', "multiLine": True, "encoding": "UTF-8", "mode": "PERMISSIVE"}
@@ -32,14 +33,17 @@ def read_csv_typed(
 
 
 def read_raw_lines(spark: SparkSession, location: str, **options) -> DataFrame:
-    """Read raw invoice lines from files with a header. The invoice date stays text.
+    """Read raw invoice lines from files with the standard header. The invoice date stays text.
 
+    A file with other names or another order fails the read; `sources.exports` binds such files by header.
     Spark can split a large file over many tasks only if no cell holds a line break. Unless `multiLine` says
     whether any does, a quick scan finds out.
     """
     if "multiLine" not in options:
         options["multiLine"] = _has_unclosed_quotes(spark.read.options(**options).text(location))
-    return read_csv_typed(spark, location, RAW_LINES, header=True, **options).drop("malformed")
+    headed = TableSpec(RAW_LINES.name, {EXTERNAL_NAMES[name]: kind for name, kind in RAW_LINES.columns.items()})
+    lines = read_csv_typed(spark, location, headed, **{"header": True, "enforceSchema": False, **options})
+    return rename_positional(lines.drop("malformed"), RAW_LINES.names)
 
 
 def _has_unclosed_quotes(text_lines: DataFrame) -> bool:
