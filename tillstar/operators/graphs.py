@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
-from tillstar.storage import materialize
+from tillstar.storage import materialize, release
 
 ITERATIONS_PER_TABLE = 5
 LINKS_PER_ROW = 256
@@ -31,11 +31,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.where(node != neighbour).select(
         F.greatest(node, neighbour).alias("node"), F.least(node, neighbour).alias("neighbour")
     )
-    while True:
-        downward = materialize(downward.distinct(), "edges")
-        if _are_stars(downward):
-            return downward.withColumnRenamed("neighbour", "root")
-        downward = _small_star(_large_star(downward))
+    downward = materialize(downward.distinct(), "edges")
+    while not _are_stars(downward):
+        earlier, downward = downward, materialize(_small_star(_large_star(downward)).distinct(), "edges")
+        release(earlier)
+    return downward.withColumnRenamed("neighbour", "root")
 
 
 def _least_neighbours(downward: DataFrame) -> DataFrame:
@@ -71,7 +71,8 @@ def page_rank(
     Nodes are numbered, and their links packed into rows of about `links_per_row`, so a hub takes many rows.
     An iteration then joins about one row per node, not per edge, and sums on whole-number keys.
     """
-    directed = both_ways(materialize(edges, "edges"))
+    edges = materialize(edges, "edges")
+    directed = both_ways(edges)
     nodes = directed.groupBy("node").agg(F.count("*").alias("neighbour_count"), F.sum("weight").alias("total"))
     nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes")
     targets = nodes.select(F.col("node").alias("neighbour"), F.col("id").alias("target"))
@@ -82,10 +83,11 @@ def page_rank(
         .agg(F.collect_list(link).alias("links"))
     )
     packed = materialize(packed.select("id", "links"), "links")
+    release(edges)
 
     node_count = max(nodes.count(), 1)
     score = (1 - damping) / node_count + damping * F.sum(F.col("score") * F.col("share"))
-    scores = nodes.select("id", F.lit(1 / node_count).alias("score"))
+    scores = stored = nodes.select("id", F.lit(1 / node_count).alias("score"))
     for iteration in range(1, iterations + 1):
         if node_count <= BROADCAST_NODES:
             scores = F.broadcast(scores)
@@ -93,4 +95,6 @@ def page_rank(
         scores = flows.groupBy(F.col("target").alias("id")).agg(score.alias("score"))
         if iteration % ITERATIONS_PER_TABLE == 0 and iteration < iterations:
             scores = materialize(scores, "scores")
+            release(stored)
+            stored = scores
     return nodes.join(scores, "id").select("node", "neighbour_count", "score")

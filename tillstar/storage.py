@@ -5,12 +5,17 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tillstar.session import is_single_process
 
+# The folder that `materialize` made for each working table. `release` removes these and nothing else.
+_WORKING_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -19,14 +24,12 @@ def _resolve(spark: SparkSession, location: str):
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by spark.checkpoint.dir. Only a single-process session may fall back to local disk."""
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     if not is_single_process(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillstar-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -45,7 +48,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     and a measured size, so later joins are planned on real numbers. Going without dictionaries makes the
     write faster and keeps that size close to what a broadcast would take.
     """
-    return write_table(rows, f"{new_folder(rows.sparkSession, label)}/rows", dictionaries=False)
+    folder = new_folder(rows.sparkSession, label)
+    table = write_table(rows, f"{folder}/rows", dictionaries=False)
+    _WORKING_FOLDERS[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free working tables that nothing will read again. A frame that `materialize` did not return is ignored."""
+    for table in tables:
+        if folder := _WORKING_FOLDERS.pop(table, None):
+            files, path = _resolve(table.sparkSession, folder)
+            files.delete(path, True)
+            files.cancelDeleteOnExit(path)
 
 
 @contextmanager
