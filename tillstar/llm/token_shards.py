@@ -20,6 +20,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -95,7 +96,7 @@ def write_token_shards(
         raise ValueError("Sequences and shards cannot be empty.")
     if entry_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty.")
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"), F.spark_partition_id().alias("split"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("text"))
     runs = materialize(_map_rows(texts, lambda batches: _tokenize(batches, vocabulary), f"split int, {_RUN}"), "tokens")
 
     # One number for each input split places all of its runs in the stream, so they need no shuffle for that.
@@ -191,13 +192,13 @@ def _cut(start: int, ids: np.ndarray, doc_ids: list, ends: np.ndarray, length: i
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[dict]:
-    start = 0
+    split, start = TaskContext.get().partitionId(), 0
     for batch in batches:
         doc_ids = iter(batch["doc_id"].to_pylist())
         for texts in slices(batch["text"].to_pylist(), TOKEN_SLICE_BYTES):
             ids, ends = vocabulary.encode(texts)
             for run in _cut(start, ids, list(islice(doc_ids, len(texts))), ends, _RUN_TOKENS):
-                yield run | {"split": batch["split"][0].as_py()}
+                yield run | {"split": split}
             start += len(ids)
 
 
