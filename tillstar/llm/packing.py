@@ -6,6 +6,7 @@ best kept apart. Pieces are dealt at random into groups of bounded size, and eac
 """
 
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Collection, Hashable, Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,9 @@ from tillstar.storage import materialize
 
 GROUP_PIECES = 4096
 
+# A cluster with this many pieces in a group goes first. It needs as many bins anyway, which the rest can then fill.
+CROWD_PIECES = 16
+
 
 @dataclass(frozen=True)
 class BinRules:
@@ -45,7 +49,9 @@ def best_fit(pieces: Sequence[tuple[int, Hashable, Hashable]], rules: BinRules)
         if one in foes and other in foes:
             foes[one] |= source_bits[other]
             foes[other] |= source_bits[one]
-    cluster_bits = _shared_cluster_bits([cluster for _, _, cluster in pieces])
+    # A cluster with a single piece cannot conflict and gets no bit, which keeps the bitmaps short.
+    shared = (cluster for cluster, size in _cluster_sizes(pieces).items() if size > 1)
+    cluster_bits = {cluster: 1 << bit for bit, cluster in enumerate(shared)}
     most_sources = rules.max_sources or len(source_bits)
 
     bins: list[tuple[int, int, int, int]] = []
@@ -58,7 +64,8 @@ def best_fit(pieces: Sequence[tuple[int, Hashable, Hashable]], rules: BinRules)
             insort(bins, aside.pop())
         for successor in range(bisect_left(bins, (length,)), len(bins)):
             room, number, sources, clusters = bins[successor]
-            if not (clusters & cluster_bit or sources & unwelcome) and (sources | source_bit).bit_count() <= most_sources:
+            conflicts = clusters & cluster_bit or sources & unwelcome
+            if not conflicts and (sources | source_bit).bit_count() <= most_sources:
                 del bins[successor]
                 break
         else:
@@ -74,8 +81,8 @@ def pack_documents(items: DataFrame, rules: BinRules, group_pieces: int = GROUP_
     """Place all of every (doc_id, size, source, cluster) row, never two pieces of one cluster in one bin.
 
     Returns a row for each piece: (doc_id, source, cluster, copy, start, length, bin_id, bin_offset). `start` is the
-    piece's place in its document, and `copy` numbers repeated rows from 0. Longer pieces go first; of equally
-    tight bins the oldest is taken. Bin ids are distinct but have gaps. The input's order and splits do not matter.
+    piece's place in its document, and `copy` numbers repeated rows from 0. Crowds of copies and longer pieces go
+    first; of equally tight bins the oldest is taken. Bin ids have gaps. The input's order and splits do not matter.
 
     A null cluster conflicts with nothing, and a null source or id is one like any other. A size that is null or
     below 1 gives one piece of length 0 in no bin. Other columns are ignored, and no rows give no pieces.
@@ -102,23 +109,20 @@ def pack_documents(items: DataFrame, rules: BinRules, group_pieces: int = GROUP_
 
     def packed(group: pa.Table) -> pa.Table:
         group = group.sort_by([("length", "descending"), *((name, "ascending") for name in identity)])
-        rows = zip(*(group[name].to_pylist() for name in ("length", "source", "cluster")))
-        places = best_fit([row for row in rows if row[0]], rules)
-        unplaced, first_id = [None] * (len(group) - len(places)), group["group"][0].as_py()
-        bin_ids = pa.array([first_id + number * groups for number, _ in places] + unplaced, pa.int64())
-        offsets = pa.array([offset for _, offset in places] + unplaced, pa.int64())
-        return group.append_column("bin_id", bin_ids).append_column("bin_offset", offsets)
+        rows = list(zip(*(group[name].to_pylist() for name in ("length", "source", "cluster"))))
+        sizes, first_id = _cluster_sizes(rows), group["group"][0].as_py()
+        order = [row for row, (length, _, _) in enumerate(rows) if length]
+        order.sort(key=lambda row: sizes[rows[row][2]] < CROWD_PIECES)
+        bin_ids, offsets = [None] * len(rows), [None] * len(rows)
+        for row, (number, offset) in zip(order, best_fit([rows[row] for row in order], rules)):
+            bin_ids[row], offsets[row] = first_id + number * groups, offset
+        group = group.append_column("bin_id", pa.array(bin_ids, pa.int64()))
+        return group.append_column("bin_offset", pa.array(offsets, pa.int64()))
 
     schema = StructType([*pieces.schema, *StructType.fromDDL("bin_id bigint, bin_offset bigint")])
     bins = pieces.repartition(shuffle_width(items), "group").groupBy("group").applyInArrow(packed, schema)
     return bins.select("doc_id", "source", "cluster", "copy", "start", "length", "bin_id", "bin_offset")
 
 
-def _shared_cluster_bits(clusters: Sequence[Hashable]) -> dict[Hashable, int]:
-    """A bit for each cluster that occurs twice or more. The others cannot conflict, which keeps bitmaps short."""
-    seen, bits = set(), {}
-    for cluster in clusters:
-        if cluster in seen and cluster is not None:
-            bits.setdefault(cluster, 1 << len(bits))
-        seen.add(cluster)
-    return bits
+def _cluster_sizes(pieces: Sequence[tuple[int, Hashable, Hashable]]) -> Counter:
+    return Counter(cluster for _, _, cluster in pieces if cluster is not None)
