@@ -20,6 +20,10 @@ def downloads(tmp_path):
     folder.mkdir()
     lines = f'{HEADER}\r\n1,A1,"MUG, RED",6,3/4/2023 9:15,2.5,10,France\r\n2,B2,PLATE,1,3/5/2023 9:15,4,,Spain\r\n'
     (folder / "march.zip").write_bytes(zipped(("in/LINES.CSV", lines), ("notes.txt", "a,b\n1,2,3,4,5,6,7,8")))
+    odd_names = enumerate(["_late.csv", "_2023/b.csv", ".hidden.csv", "old.csv.bak"], start=11)
+    members = [(name, f'{HEADER}\n{number},A1,"MUG, RED",6,3/4/2023 9:15,2.5,10,France') for number, name in odd_names]
+    (folder / "_odd.zip").write_bytes(zipped(*members))
+    (folder / "empty.zip").touch()
     return folder
 
 
@@ -30,7 +34,9 @@ def test_single_steps_give_the_same_star_as_the_daily_run(spark, downloads, tmp_
     assert run("load", staging=tmp_path / "staged", target="catalog:stepwise") == 0
     assert run("refresh", source=downloads, staging=tmp_path / "staging", target=tmp_path / "star") == 0
     published = rows_of(star_contents(FolderWarehouse(spark, str(tmp_path / "star"))))
-    assert len(published) == 3
+    assert sorted(row[1] or "" for row in published) == ["", "", "1", "11", "12", "13"]
+    unreadable = spark.read.parquet(str(tmp_path / "staging" / "unreadable_archives"))
+    assert rows_of(unreadable.select("file_name")) == [(str(downloads / "empty.zip"),)]
     assert_same_rows(star_contents(CatalogWarehouse(spark, "stepwise")), published)
 
 
@@ -84,3 +90,9 @@ def test_database_credentials_come_from_the_environment(spark, monkeypatch):
     monkeypatch.setenv("TILLSTAR_DB_PASSWORD", "made-up")
     warehouse = cli.open_warehouse(spark, "jdbc:postgresql://db.example.com/shop")
     assert warehouse.properties == {"user": "loader", "password": "made-up"}
+
+
+def test_cleaning_reports_malformed_records(spark, tmp_path, caplog):
+    (tmp_path / "raw.txt").write_text(f"{HEADER}\n1,A1,MUG,6.0,3/4/2023 9:15,2.5,10,France\n2,A1,MUG,6,3/4/2023 9:15,2,10")
+    run("clean", source=tmp_path / "raw.txt", staging=tmp_path / "staged")
+    assert "2 records had an unfitting cell or a wrong number of cells" in caplog.text

@@ -1,18 +1,26 @@
 """Archives and CSV files. The damaged archives and hostile member names are made up for the tests."""
 
+import gzip
 import hashlib
+import re
 import subprocess
 import sys
 from collections import Counter
 from functools import partial
+from itertools import pairwise
 
 import pytest
-from py4j.protocol import Py4JJavaError
+from hypothesis import given
+from hypothesis import strategies as st
+from pyarrow.fs import LocalFileSystem
 from pyspark import cloudpickle
+from pyspark.errors import PySparkException
 
 from tests import plain
 from tests.support import HEADER, assert_same_rows, at, frame, rows_of, settings, stored_rows, zipped
+from tillstar.functions import csv_text
 from tillstar.sources import archives, csv_files, exports, queries, staged
+from tillstar.sources.record_pieces import Cut, file_pieces, span_endings
 from tillstar.sources.tables import read_table
 from tillstar.sources.zip_members import csv_pieces
 from tillstar.specs import ARCHIVES, EXPORT_FILES, STAGED_RECORDS
@@ -36,9 +44,10 @@ def test_archive_lines_do_not_depend_on_where_members_are_cut(spark, request, ta
     assert_same_rows(archives.archive_lines(read_table(spark, folder, ARCHIVES), piece_bytes), expected)
 
 
-def test_a_large_member_is_streamed_in_bounded_pieces():
+@pytest.mark.parametrize("kept_bytes", [0, 1 << 20])
+def test_a_large_member_is_streamed_in_bounded_pieces(kept_bytes):
     body = f'{HEADER}\n' + '1,A,"two\nlines",1,,,,\n' * 20_000
-    pieces = [piece for _, piece in csv_pieces(zipped(("big.csv", body)), 4096)]
+    pieces = [piece for _, piece in csv_pieces(zipped(("big.csv", body)), 4096, kept_bytes)]
     assert b"".join(pieces) == body.encode()
     assert max(map(len, pieces)) < 2 * 4096
 
@@ -55,7 +64,8 @@ def test_one_damaged_member_makes_the_whole_archive_unreadable(spark):
     place = sound.index(b"notes.txt") + len("notes.txt") + 3
     damaged = sound[:place] + bytes([sound[place] ^ 0xFF]) + sound[place + 1 :]
     both = archive_frame(spark, sound, damaged)
-    assert rows_of(archives.unreadable_archives(both)) == [(1, damaged)]
+    unreadable = archives.unreadable_archives(both, archives.open_archives(both))
+    assert rows_of(unreadable.select("archive_id", "content")) == [(1, damaged)]
     assert [row[0] for row in rows_of(archives.archive_lines(both))] == [0]
 
 
@@ -114,25 +124,26 @@ def test_inference_and_typed_reading_of_files_with_a_header(spark, tmp_path):
     assert_same_rows(csv_files.read_raw_lines(spark, str(tmp_path), encoding="ISO-8859-1"), expected)
 
 
-@pytest.mark.parametrize(("name", "is_split"), [('MUG, 14" RED', True), ("RED\nMUG", False)])
-def test_one_large_raw_file_is_split_unless_cells_hold_line_breaks(spark, tmp_path, name, is_split):
+@pytest.mark.parametrize("name", ['MUG, 14" RED', "RED\nMUG", "RED\r\nMUG", f"{RECORD}\n" * 60], ids=range(4))
+def test_one_large_raw_file_is_split_whatever_its_cells_hold(spark, tmp_path, name):
     record = RECORD.replace("RED MUG", '"' + name.replace('"', '""') + '"')
     (tmp_path / "lines.csv").write_text("\ufeff" + "\n".join([HEADER, *[record] * 200]), encoding="utf-8")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(len(record) * 29 + 7)}):
         lines = csv_files.read_raw_lines(spark, str(tmp_path))
-        assert (lines.rdd.getNumPartitions() > 1) == is_split
+        assert lines.rdd.getNumPartitions() > 5
         assert rows_of(lines.select("description")) == [(name,)] * 200
 
 
 def test_a_raw_file_with_reordered_columns_is_refused_and_not_misread(spark, tmp_path):
     (tmp_path / "lines.csv").write_text(HEADER.replace("InvoiceNo,StockCode", "StockCode,InvoiceNo") + f"\n{RECORD}")
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
+    with pytest.raises(PySparkException, match="header does not conform"):
         csv_files.read_raw_lines(spark, str(tmp_path)).collect()
 
 
-def test_a_staging_folder_reads_like_a_table_of_its_records(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("endings", [["\n"], ["\r\n"], ["\r\n", "\n", "\r\n\r\n", "\n\n"]])
+def test_a_staging_folder_reads_like_a_table_of_its_records(spark, awkward_dir, tmp_path, endings):
     records = [text for _, text in stored_rows(awkward_dir, STAGED_RECORDS)]
-    (tmp_path / "part.csv").write_bytes("\n".join(records).encode())
+    (tmp_path / "part.csv").write_bytes("".join(map(str.__add__, records, endings * len(records))).encode())
     from_table = staged.staged_lines(read_table(spark, awkward_dir, STAGED_RECORDS))
     assert_same_rows(staged.read_staging_folder(spark, str(tmp_path)), rows_of(from_table))
 
@@ -147,3 +158,26 @@ def test_undecodable_bytes_and_stray_quotes_cost_no_other_record(spark):
     lines = exports.export_lines(frame(spark, EXPORT_FILES, [(1, "a.csv", at("2023-01-01"), None, content)]))
     expected = [("1", "bad \ufffd byte"), ("2", '14" plate'), ("3", "fine")]
     assert_same_rows(lines.select("invoice_no", "description"), expected)
+
+
+@given(text=st.text('a,"\r\n', max_size=40), step=st.integers(1, 9))
+def test_spans_give_the_records_of_the_whole_file_wherever_it_is_cut(tmp_path_factory, text, step):
+    def records(pieces):
+        return [record for piece in pieces for record in re.findall(csv_text.RECORD, piece) if record]
+
+    path, files, cuts = tmp_path_factory.getbasetemp() / "spans.csv", LocalFileSystem(), [Cut(0, False)]
+    path.write_bytes(text.encode())
+    for start, end in pairwise([*range(0, len(text), step), len(text)]):
+        cuts.append(Cut(end, span_endings(files, str(path), start, end)[cuts[-1].in_quotes]))
+    pieces = [row[2] for span in pairwise(cuts) for row in file_pieces(files, str(path), span, "UTF-8")]
+    assert records(pieces) == records([text])
+
+
+def test_mixed_line_endings_and_compressed_files_lose_nothing_with_or_without_inference(spark, tmp_path):
+    body = f'{HEADER}\r\n1,A,"two\r\nlines",1,x,2.5,7,France\n2,B,"a\nb",2,y,1.5,8,\r\n\r\n3,C, c ,3,z,0.5,9,Spain'
+    (tmp_path / "_late.csv").write_bytes(body.encode())
+    (tmp_path / "more.csv.gz").write_bytes(gzip.compress(body.encode()))
+    (tmp_path / "_SUCCESS").write_text("no data")
+    expected = [("two\r\nlines", 1, "France"), ("a\nb", 2, None), (" c ", 3, "Spain")] * 2
+    for read in (csv_files.read_raw_lines, csv_files.read_csv_inferred):
+        assert_same_rows(read(spark, str(tmp_path)).select("description", "quantity", "country"), expected)

@@ -24,6 +24,7 @@ from tillstar.sinks.jdbc import JdbcWarehouse
 from tillstar.sinks.warehouse import CatalogWarehouse, FolderWarehouse, Warehouse
 from tillstar.sources import archives
 from tillstar.sources import queries as source_queries
+from tillstar.sources.csv_files import is_csv
 from tillstar.sources.tables import read_table, stream_table
 from tillstar.specs import ACCOUNTS, ARCHIVES, CUSTOMERS, INVOICE_LINES, NEW_ACCOUNTS, REQUESTS, STAR, STOCK
 from tillstar.storage import write_table
@@ -99,9 +100,8 @@ def _unpack(spark: SparkSession, source: str, landing: str, manifest: str) -> No
 def _clean(
     spark: SparkSession, source: str, staging: str, encoding: str = "UTF-8", dates: Layouts = STANDARD_ONLY
 ) -> None:
-    """Clean raw CSV files with a header into a staging folder of headerless CSV."""
-    only_csv = {"recursiveFileLookup": True, "pathGlobFilter": "*.[cC][sS][vV]*"}
-    refresh.stage_csv_files(spark, source, staging, dates, encoding=encoding, **only_csv)
+    """Clean one raw file with a header, or all files named *.csv below a folder, into a staging folder of headerless CSV."""
+    refresh.stage_csv_files(spark, source, staging, dates, encoding=encoding, wanted=is_csv)
 
 
 def _validate(spark: SparkSession, staging: str) -> None:

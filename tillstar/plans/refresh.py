@@ -20,11 +20,11 @@ from tillstar.quality.gate import GateFailure, enforce_gate, judge_lines
 from tillstar.reporting import NullWatch, log, log_sample
 from tillstar.sinks.csv_files import write_csv
 from tillstar.sinks.warehouse import Warehouse
-from tillstar.sources.archives import archive_lines, read_archives, unreadable_archives
-from tillstar.sources.csv_files import read_raw_lines
+from tillstar.sources.archives import open_archives, piece_lines, read_archives, unreadable_archives
+from tillstar.sources.csv_files import read_csv_typed
 from tillstar.sources.staged import read_staging_folder
 from tillstar.specs import CLEAN_LINES, LINE_KEY, RAW_LINES, STAR, TableSpec
-from tillstar.storage import materialize, write_table
+from tillstar.storage import materialize, release, write_table
 
 
 def write_staging_folder(lines: DataFrame, folder: str) -> DataFrame:
@@ -35,7 +35,7 @@ def write_staging_folder(lines: DataFrame, folder: str) -> DataFrame:
 
 def stage_as_csv(raw: DataFrame, folder: str, layouts: Layouts = STANDARD_ONLY) -> DataFrame:
     """Clean raw lines into a folder of headerless CSV, and return them as read back."""
-    watch = NullWatch(raw.select(*RAW_LINES.names), RAW_LINES.required)
+    watch = NullWatch(raw, RAW_LINES.required)
     log_sample("Raw lines", raw)
     staged = write_staging_folder(staging_lines(watch.rows, layouts), folder)
     watch.report()
@@ -46,8 +46,8 @@ def stage_as_csv(raw: DataFrame, folder: str, layouts: Layouts = STANDARD_ONLY)
 def stage_csv_files(
     spark: SparkSession, source: str, folder: str, layouts: Layouts = STANDARD_ONLY, **csv_options
 ) -> DataFrame:
-    """`stage_as_csv` for raw lines that come as CSV files with a header."""
-    return stage_as_csv(read_raw_lines(spark, source, **csv_options), folder, layouts)
+    """`stage_as_csv` for raw lines that come as CSV files with a header. Malformed records are counted in the log."""
+    return stage_as_csv(read_csv_typed(spark, source, RAW_LINES, header=True, **csv_options), folder, layouts)
 
 
 def stage_as_parquet(raw: DataFrame, location: str, layouts: Layouts = STANDARD_ONLY) -> DataFrame:
@@ -76,9 +76,11 @@ def refresh_from_archives(
 ) -> None:
     """The daily run: `refresh_star` from the archives at `source`. Unreadable ones are listed in staging."""
     archives = read_archives(spark, source)
-    broken = archives.drop("content").join(unreadable_archives(archives), "archive_id", "left_semi")
+    pieces = materialize(open_archives(archives), "pieces")
+    broken = unreadable_archives(archives.drop("content"), pieces)
     log_sample("Some unreadable archives", write_table(broken, f"{staging}/unreadable_archives"))
-    refresh_star(archive_lines(archives), staging, warehouse, layouts)
+    refresh_star(piece_lines(pieces), staging, warehouse, layouts)
+    release(pieces)
 
 
 def refresh_if_sound(raw: DataFrame, staging: str, warehouse: Warehouse) -> DataFrame:

@@ -24,12 +24,13 @@ def log_sample(title: str, rows: DataFrame, count: int = SAMPLE_ROWS) -> None:
 class NullWatch:
     """Counts nulls per column, before and after incomplete rows are dropped, in a pass that runs anyway.
 
+    It also counts the rows that their reader marked as `malformed`.
     Use `rows` in place of the given frame and call `report` after the first action on it. Spark counts a
     task again when it recomputes lost shuffle output, so the figures are for the log and decide nothing.
     """
 
     def __init__(self, rows: DataFrame, required: Sequence[str]):
-        self._columns = rows.columns
+        self._columns = rows.drop("malformed").columns
         self._observation = Observation()
         stages = {"before": F.lit(True), "after": is_complete(required)}
         counts = [
@@ -37,6 +38,7 @@ class NullWatch:
             for stage, covered in stages.items()
             for name in self._columns
         ]
+        counts.append(F.count_if("malformed" if "malformed" in rows.columns else F.lit(False)).alias("malformed"))
         self.rows = rows.observe(self._observation, *counts)
         self._separate_pass = rows.agg(*counts)
 
@@ -49,3 +51,5 @@ class NullWatch:
         for stage in ("before", "after"):
             counts = {name: seen[f"{stage}_{name}"] for name in self._columns}
             log.info("Nulls %s dropping incomplete rows: %s", stage, counts)
+        if seen["malformed"]:
+            log.warning("%d records had an unfitting cell or a wrong number of cells", seen["malformed"])

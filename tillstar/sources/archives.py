@@ -6,6 +6,7 @@ An archive is *readable* if every member unpacks in full. An unreadable one cont
 from collections.abc import Callable, Iterable
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -14,21 +15,33 @@ from pyspark.sql.types import StructType
 from tillstar.functions.csv_text import decode_utf8, split_records
 from tillstar.operators.joins import lookup
 from tillstar.sources.cells import cells_by_position, typed_rows
-from tillstar.sources.zip_members import BLOCK_BYTES, csv_pieces, extract_files, if_unreadable, map_archives
+from tillstar.sources.files import deal, list_files, task_bytes
+from tillstar.sources.zip_members import csv_pieces, extract_files, map_archives
 from tillstar.specs import ARCHIVES, RAW_LINES
 from tillstar.storage import materialize, to_uri
 
+# Small enough that a batch of stored pieces fits in memory.
+PIECE_BYTES = 1 << 14
+
 
 def read_archives(spark: SparkSession, location: str) -> DataFrame:
     """The archives in a Parquet table named `*.parquet`, or the zip files anywhere below another folder."""
     if location.rstrip("/").endswith(".parquet"):
         return spark.read.schema(ARCHIVES.schema).parquet(location)
-    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.[zZ][iI][pP]", recursiveFileLookup=True)
-    return reader.load(location).select(
+    files, found = list_files(spark, location, lambda path: path.lower().endswith(".zip"))
+    tasks = deal((entry.size for entry in found), task_bytes(spark, found))
+    listing = [(entry.path, entry.mtime, task) for entry, task in zip(found, tasks)]
+    listing = spark.createDataFrame(listing, "path string, modified_at timestamp, task int")
+
+    @F.arrow_udf("binary")
+    def content(paths: pa.Array) -> pa.Array:
+        return pa.array([files.open_input_file(path).read() for path in paths.to_pylist()], pa.binary())
+
+    return listing.repartitionById(max(tasks, default=0) + 1, "task").select(
         F.xxhash64("path").alias("archive_id"),
         F.col("path").alias("file_name"),
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("received_at"),
-        "content",
+        F.convert_timezone(None, F.lit("UTC"), "modified_at").alias("received_at"),
+        content("path").alias("content"),
     )
 
 
@@ -40,30 +53,38 @@ def _per_archive(
     return archives.select("archive_id", "content").mapInArrow(task, schema)
 
 
-def unreadable_archives(archives: DataFrame) -> DataFrame:
-    """archive_id and content of each archive that is cut off, damaged or no zip at all."""
-    return _per_archive(archives, lambda _, content: if_unreadable(content), "content binary")
+def open_archives(archives: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """(archive_id, starts_member, piece) for the CSV members. An unreadable archive has one row, without a piece."""
+    return _per_archive(
+        archives, lambda _, content: csv_pieces(content, piece_bytes), "starts_member boolean, piece binary"
+    )
 
 
-def archive_lines(archives: DataFrame, piece_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """archive_id and the raw line columns of every record in the CSV members of the readable archives.
+def unreadable_archives(archives: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The rows of `archives` that `open_archives` found to be cut off, damaged or no zip at all."""
+    ids = materialize(pieces.where(F.col("starts_member").isNull()).select("archive_id"), "unreadable")
+    return archives.join(ids, "archive_id", "left_semi")
 
-    Python only inflates. Its pieces are rebalanced, so the records of one large archive are split and
-    typed by many tasks. The first record of each member is its header and is skipped.
-    """
-    pieces = _per_archive(
-        archives, lambda _, content: csv_pieces(content, piece_bytes), "starts_member boolean, piece binary"
-    )
+
+def piece_lines(pieces: DataFrame) -> DataFrame:
+    """archive_id and the raw line columns of every record in `pieces`, but for the header of each member."""
     split = F.posexplode(split_records(decode_utf8(F.col("piece")))).alias("place", "record")
     records = (
-        pieces.hint("rebalance")
-        .select("archive_id", "starts_member", split)
+        pieces.select("archive_id", "starts_member", split)
         .where(~(F.col("starts_member") & (F.col("place") == 0)))
         .select("archive_id", "record")
     )
     return typed_rows(cells_by_position(records, RAW_LINES), RAW_LINES).drop("malformed")
 
 
+def archive_lines(archives: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The `piece_lines` of the readable archives.
+
+    Python only inflates. Its pieces are rebalanced, so the records of one large archive are parsed by many tasks.
+    """
+    return piece_lines(open_archives(archives, piece_bytes).hint("rebalance"))
+
+
 def unpack(archives: DataFrame, landing: str) -> DataFrame:
     """Extract every file to `landing/<archive_id>/<path>` and return the manifest.
 

@@ -1,51 +1,101 @@
-"""CSV files on any Hadoop file system, read with Spark's CSV source."""
+"""CSV files, read in the same dialect as the records held in tables and archives.
 
+Spark's CSV source either splits a file at line breaks inside cells or cannot split it at all, and it expects one
+kind of line ending. Here Python only cuts files into pieces of whole records, which expressions then parse.
+"""
+
+from collections.abc import Callable
+from functools import partial
+from itertools import groupby, pairwise
+
+from pyarrow.fs import FileInfo, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from tillstar.operators.rows import rename_positional
-from tillstar.sources.cells import typed_rows
-from tillstar.specs import EXTERNAL_NAMES, RAW_LINES, TEXT, TableSpec
+from tillstar.functions.csv_text import cell_value, split_cells, split_records
+from tillstar.sources.cells import cells_by_position, typed_rows
+from tillstar.sources.files import deal, list_files, map_tasks, task_bytes
+from tillstar.sources.record_pieces import Cut, file_pieces, span_endings
+from tillstar.specs import EXTERNAL_NAMES, RAW_LINES, TableSpec
 
-# Spark's defaults take a backslash as the escape and end a record at a line break inside quotes.
-_DIALECT = {"escape": '"', "multiLine": True, "encoding": "UTF-8", "mode": "PERMISSIVE"}
+# Files with these endings are inflated as they are read, each by one task.
+COMPRESSED = (".bz2", ".gz", ".lz4", ".zst")
 
 
-def read_csv_inferred(spark: SparkSession, location: str, **options) -> DataFrame:
-    """Read files with a header and infer the column types from all rows, at the cost of a second pass."""
-    return spark.read.options(**{**_DIALECT, "header": True, "inferSchema": True, **options}).csv(location)
+def is_csv(path: str) -> bool:
+    return path.lower().endswith(".csv")
 
 
-def read_csv_cells(spark: SparkSession, location: str, spec: TableSpec, **options) -> DataFrame:
-    """Read files by position into a frame of cells (see `tillstar.sources.cells`)."""
-    as_text = StructType([StructField(name, TEXT) for name in [*spec.names, "_miscounted"]])
-    counting = {"columnNameOfCorruptRecord": "_miscounted", "columnPruning": False}
-    rows = spark.read.schema(as_text).options(**{**_DIALECT, **counting, **options}).csv(location)
-    return rows.select(*spec.names, F.col("_miscounted").isNotNull().alias("wrong_cell_count"))
+def is_data(path: str) -> bool:
+    """Anything but what writers keep beside their data: markers, checksums and unfinished tasks."""
+    names = path.split("/")
+    return "_temporary" not in names and (is_csv(path) or not any(name.startswith(("_", ".")) for name in names))
+
+
+def read_records(
+    spark: SparkSession, location: str, encoding: str = "UTF-8", wanted: Callable[[str], bool] = is_data
+) -> DataFrame:
+    """(path, is_first, record) for the file at `location`, or the `wanted` files below it, without empty lines."""
+    if '",\r\n'.encode(encoding) != b'",\r\n':
+        raise ValueError(f"{encoding} does not write quotes, commas and line breaks as ASCII does.")
+    files, found = list_files(spark, location, wanted)
+    most_bytes = task_bytes(spark, found)
+    cuts = _cuts(spark, files, found, most_bytes)
+    spans = [(entry, span) for entry in found for span in list(pairwise(cuts.get(entry.path, ()))) or [None]]
+    sizes = [span[1].position - span[0].position if span else entry.size for entry, span in spans]
+    tasks = [
+        [(entry.path, span, encoding) for _, (entry, span) in own]
+        for _, own in groupby(zip(deal(sizes, most_bytes), spans), key=lambda dealt: dealt[0])
+    ]
+    pieces = map_tasks(spark, tasks, partial(file_pieces, files), "path string, opens_file boolean, piece string")
+    records = pieces.select("path", "opens_file", F.posexplode(split_records(F.col("piece"))).alias("place", "record"))
+    return records.select("path", (F.col("opens_file") & (F.col("place") == 0)).alias("is_first"), "record")
 
 
 def read_csv_typed(
-    spark: SparkSession, location: str, spec: TableSpec, non_finite: bool = False, **options
+    spark: SparkSession, location: str, spec: TableSpec, header: bool = False, non_finite: bool = False, **options
 ) -> DataFrame:
-    """Read files by position into the columns of `spec`, plus `malformed`. An unfitting cell is null."""
-    return typed_rows(read_csv_cells(spark, location, spec, **options), spec, non_finite)
+    """Read files by position into the columns of `spec`, plus `malformed`. An unfitting cell is null.
+
+    With `header`, each file must begin with the columns' outside names, in any case, or the read fails. The
+    `options` are those of `read_records`.
+    """
+    records = read_records(spark, location, **options)
+    if header:
+        names = F.transform(split_cells(F.col("record")), lambda cell: F.lower(cell_value(cell)))
+        conforms = names == F.lit([EXTERNAL_NAMES[name].lower() for name in spec.names])
+        complaint = F.format_string("The header does not conform in %s: %s", "path", "record")
+        is_kept = F.when(~F.col("is_first"), True).when(conforms, False).otherwise(F.raise_error(complaint))
+        records = records.where(is_kept)
+    return typed_rows(cells_by_position(records.select("record"), spec), spec, non_finite)
 
 
 def read_raw_lines(spark: SparkSession, location: str, **options) -> DataFrame:
     """Read raw invoice lines from files with the standard header. The invoice date stays text.
 
     A file with other names or another order fails the read; `sources.exports` binds such files by header.
-    Spark can split a large file over many tasks only if no cell holds a line break. Unless `multiLine` says
-    whether any does, a quick scan finds out.
     """
-    if "multiLine" not in options:
-        options["multiLine"] = _has_unclosed_quotes(spark.read.options(**options).text(location))
-    headed = TableSpec(RAW_LINES.name, {EXTERNAL_NAMES[name]: kind for name, kind in RAW_LINES.columns.items()})
-    lines = read_csv_typed(spark, location, headed, **{"header": True, "enforceSchema": False, **options})
-    return rename_positional(lines.drop("malformed"), RAW_LINES.names)
+    return read_csv_typed(spark, location, RAW_LINES, header=True, **options).drop("malformed")
+
+
+def read_csv_inferred(spark: SparkSession, location: str, **options) -> DataFrame:
+    """Read files that share a header, and let Spark infer the types from all rows, at the cost of a second pass."""
+    records = read_records(spark, location, **options)
+    headers = [header for (header,) in records.where("is_first").select("record").take(1)]
+    lines = records.where(~F.col("is_first") | F.col("record").isin(headers)).select("record")
+    # Only the JVM's reader takes a table of records without sending each through Python.
+    as_strings = getattr(lines._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(spark.read.options(header=True, inferSchema=True, escape='"')._jreader.csv(as_strings), spark)
 
 
-def _has_unclosed_quotes(text_lines: DataFrame) -> bool:
-    quotes_are_paired = F.col("value").rlike(r'\A(?:[^"]*+"[^"]*+")*+[^"]*+\z')
-    return not text_lines.where(F.col("value").contains('"') & ~quotes_are_paired).isEmpty()
+def _cuts(spark: SparkSession, files: FileSystem, found: list[FileInfo], most_bytes: int) -> dict[str, list[Cut]]:
+    """Where each large file is cut into spans, both ends included. Two flags for each span are collected."""
+    large = [entry for entry in found if entry.size > 2 * most_bytes and not entry.path.endswith(COMPRESSED)]
+    spans = [(entry.path, *ends) for entry in large for ends in pairwise([*range(0, entry.size, most_bytes), entry.size])]
+    cuts = {entry.path: [Cut(0, in_quotes=False)] for entry in large}
+    if spans:
+        tasks = [[span] for span in spans]
+        endings = map_tasks(spark, tasks, lambda *span: [span_endings(files, *span)], "outside boolean, inside boolean")
+        for (path, _, end), ending in zip(spans, endings.collect(), strict=True):
+            cuts[path].append(Cut(end, ending[cuts[path][-1].in_quotes]))
+    return cuts

@@ -1,6 +1,6 @@
-"""The little that happens in Python tasks: inflating zip members, for which Spark has no function.
+"""Inflating zip members, for which Spark has no function, in Python tasks.
 
-Members are streamed block by block, so a task never holds an inflated member whole.
+Large members are streamed block by block, so what a task holds does not grow with them.
 """
 
 import hashlib
@@ -16,56 +16,51 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 
-from tillstar.functions.csv_text import BYTE_ORDER_MARK, RECORD
+from tillstar.sources.record_pieces import BLOCK_BYTES, cut_records
 
-BLOCK_BYTES = 1 << 20
 BATCH_BYTES = 8 << 20
 LONGEST_FILE_NAME = 200
 LONGEST_PATH = 800
 
-_WHOLE_RECORDS = re.compile(rf"(?:{RECORD}\r?\n)*+".encode())
+# So much of an archive's CSV is kept while the archive is checked. Members beyond it are inflated a second time.
+KEPT_BYTES = 64 << 20
 
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def open_readable(content: bytes) -> zipfile.ZipFile | None:
-    """The archive, if every member inflates in full and matches its checksum."""
+def open_readable(content: bytes, kept_bytes: int = 0) -> tuple[zipfile.ZipFile | None, dict[zipfile.ZipInfo, bytes]]:
+    """The archive, if every member inflates in full and matches its checksum, and up to `kept_bytes` of its CSV."""
+    kept = {}
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         for member in archive.infolist():
             with archive.open(member) as stream:
+                if _is_csv(member) and member.file_size <= kept_bytes:
+                    kept[member], kept_bytes = stream.read(member.file_size), kept_bytes - member.file_size
                 while stream.read(BLOCK_BYTES):
                     pass
     except MemoryError:
         raise
     except Exception:
         # Damage surfaces as many error types, depending on the codec. Nothing here does I/O.
-        return None
-    return archive
+        return None, {}
+    return archive, kept
 
 
-def if_unreadable(content: bytes) -> Iterator[tuple]:
-    if open_readable(content) is None:
-        yield (content,)
+def csv_pieces(content: bytes, piece_bytes: int = BLOCK_BYTES, kept_bytes: int = KEPT_BYTES) -> Iterator[tuple]:
+    """(starts_member, bytes) for the CSV members, cut only between records. An unreadable archive gives two nulls."""
+    archive, kept = open_readable(content, kept_bytes)
+    if archive is None:
+        yield None, None
+        return
+    for member in filter(_is_csv, archive.infolist()):
+        with io.BytesIO(kept.pop(member)) if member in kept else archive.open(member) as stream:
+            yield from cut_records(stream.read, piece_bytes)
 
 
-def csv_pieces(content: bytes, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple]:
-    """(starts_member, bytes) for the CSV members of a readable archive, cut only between records."""
-    archive = open_readable(content)
-    for member in archive.infolist() if archive else ():
-        if not member.filename.lower().endswith(".csv"):
-            continue
-        with archive.open(member) as stream:
-            mark = BYTE_ORDER_MARK.encode()
-            pending, starts_member = stream.read(len(mark)).removeprefix(mark), True
-            while block := stream.read(max(block_bytes, len(pending))):
-                pending += block
-                end = _WHOLE_RECORDS.match(pending).end() if len(pending) >= block_bytes else 0
-                if pending[:end].strip(b"\r\n"):
-                    yield starts_member, pending[:end]
-                    pending, starts_member = pending[end:], False
-            yield starts_member, pending
+def _is_csv(member: zipfile.ZipInfo) -> bool:
+    return member.filename.lower().endswith(".csv")
 
 
 def landing_path(name: str, folders: set[str]) -> str:
@@ -88,7 +83,7 @@ def landing_path(name: str, folders: set[str]) -> str:
 
 def extract_files(archive_id: int, content: bytes, landing_uri: str) -> Iterator[tuple]:
     """Write an archive's files under `landing_uri/archive_id`; yield (name, status, size, sha256) of each."""
-    archive = open_readable(content)
+    archive, _ = open_readable(content)
     if archive is None:
         yield "", "unreadable", None, None
         return

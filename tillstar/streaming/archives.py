@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
-from tillstar.sources.archives import archive_lines, unreadable_archives
+from tillstar.sources.archives import open_archives, piece_lines, unreadable_archives
 from tillstar.specs import ARCHIVES, BIGINT, RAW_LINES, TEXT, TIME, TableSpec
-from tillstar.storage import cached
+from tillstar.storage import cached, materialize, release
 from tillstar.streaming.job import StreamJob
 
 DIGEST = "content_sha256"
@@ -32,9 +32,10 @@ class ArchiveIngest(StreamJob):
         with cached(chosen.join(earlier, DIGEST, "left_anti")) as chosen:
             if not chosen.count():
                 return
-            fresh = lookup(batch, chosen, ["archive_id"], "left_semi")
-            self.lines.write(lookup(archive_lines(fresh), chosen, ["archive_id"]), batch_id)
-            self.unreadable.write(lookup(unreadable_archives(fresh), delivered, ["archive_id"]), batch_id)
+            pieces = materialize(open_archives(lookup(batch, chosen, ["archive_id"], "left_semi")), "pieces")
+            self.lines.write(lookup(piece_lines(pieces), chosen, ["archive_id"]), batch_id)
+            self.unreadable.write(lookup(unreadable_archives(batch, pieces), chosen, ["archive_id"]), batch_id)
+            release(pieces)
 
     def result(self) -> DataFrame:
         """Per distinct content: its deliveries, whether it is readable, and the lines and units it landed."""
