@@ -3,12 +3,14 @@
 import logging
 from dataclasses import dataclass, field
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests import plain
 from tests.support import (
     HEADER,
+    arrow_table,
     assert_same_rows,
     at,
     frame,
@@ -22,9 +24,10 @@ from tests.support import (
 from tillstar import sql
 from tillstar.lines import staging_lines
 from tillstar.plans import queries, refresh, star
-from tillstar.quality.gate import GateFailure, enforce_gate, validate_staging_folder
+from tillstar.quality import queries as quality
+from tillstar.quality.gate import GateFailure, enforce_gate, gate_report, validate_staging_folder
 from tillstar.sinks.warehouse import FolderWarehouse
-from tillstar.specs import ARCHIVES, INVOICE_LINES, ORDERS, STAR
+from tillstar.specs import ARCHIVES, INVOICE_LINES, ORDERS, STAGED_RECORDS, STAR
 
 SOUND = [
     raw_line(),
@@ -93,8 +96,46 @@ def test_a_failed_gate_names_its_first_check_and_touches_no_table(spark, warehou
     ],
 )
 def test_gate_compares_column_names_order_and_types(spark, distort):
-    with pytest.raises(GateFailure, match="schema failed.*column"):
-        enforce_gate(distort(staging_lines(frame(spark, INVOICE_LINES, SOUND))))
+    lines = distort(staging_lines(frame(spark, INVOICE_LINES, SOUND)))
+    with pytest.raises(GateFailure, match="schema failed.*column") as failure:
+        enforce_gate(lines)
+    reported = gate_report(lines).where("NOT passed").select("check_no", "violations", "first_failure")
+    assert rows_of(reported) == [(7, failure.value.violations, True)]
+
+
+DRIFTS = {
+    "renamed": lambda table: [table.rename_columns({"unit_price": "price"})],
+    "missing": lambda table: [table.drop_columns("unit_price")],
+    "retyped": lambda table: [table.set_column(5, "unit_price", table["country"])],
+    "renamed in one file": lambda table: [table, *DRIFTS["renamed"](table)],
+    "retyped in one file": lambda table: [table, *DRIFTS["retyped"](table)],
+}
+
+
+def drifted_tables(folder, drift):
+    (folder / "invoice_lines.parquet").mkdir()
+    for number, table in enumerate(DRIFTS[drift](arrow_table(INVOICE_LINES.schema, SOUND))):
+        pq.write_table(table, folder / "invoice_lines.parquet" / f"{number}.parquet")
+    for spec in (*STAR, STAGED_RECORDS):
+        pq.write_table(arrow_table(spec.schema, []), folder / f"{spec.name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("drift", DRIFTS)
+def test_a_drifted_source_column_fails_the_schema_check_and_stops_every_refresh(spark, tmp_path, drift):
+    folder = drifted_tables(tmp_path, drift)
+    assert rows_of(quality.quality_gate(spark, folder).where("NOT passed").select("check_no")) == [(7,)]
+    for query in (queries.gated_refresh, queries.resume_refresh, queries.refresh_with_quarantine):
+        with pytest.raises(GateFailure, match="schema failed.*invoice_lines"):
+            query(spark, folder)
+
+
+@pytest.mark.parametrize(
+    ("drift", "found"), [("renamed", ("price", "double", 0)), ("retyped", ("unit_price", "string", len(SOUND)))]
+)
+def test_the_schema_report_shows_what_is_stored(spark, tmp_path, drift, found):
+    failed = quality.check_schema(spark, drifted_tables(tmp_path, drift)).where("NOT passed")
+    assert rows_of(failed.select("column_name", "stored_name", "stored_type", "unfitting")) == [("unit_price", *found)]
 
 
 def test_gate_on_a_folder_sees_short_records_and_shows_repeated_keys(spark, tmp_path, caplog):

@@ -14,7 +14,7 @@ from tillstar.models import queries as model_queries
 from tillstar.plans import exports, incremental, refresh, star
 from tillstar.plans import queries as plan_queries
 from tillstar.quality import queries as quality_queries
-from tillstar.quality.gate import GateFailure, validate_staging_folder
+from tillstar.quality.gate import GateFailure, read_checked_table, validate_staging_folder
 from tillstar.reporting import log, log_sample
 from tillstar.service import accounts as account_jobs
 from tillstar.service import queries as service_queries
@@ -25,7 +25,7 @@ from tillstar.sinks.warehouse import CatalogWarehouse, FolderWarehouse, Warehous
 from tillstar.sources import archives
 from tillstar.sources import queries as source_queries
 from tillstar.sources.csv_files import is_csv
-from tillstar.sources.tables import read_table, stream_table
+from tillstar.sources.tables import stream_table
 from tillstar.specs import ACCOUNTS, ARCHIVES, CUSTOMERS, INVOICE_LINES, NEW_ACCOUNTS, REQUESTS, STAR, STOCK
 from tillstar.storage import write_table
 from tillstar.streaming import queries as stream_queries
@@ -116,24 +116,24 @@ def _load(spark: SparkSession, staging: str, target: str) -> None:
 
 def _resume(spark: SparkSession, data: str, run_folder: str, target: str, retry_delay: float = 300.0) -> None:
     """Refresh the star from the raw lines in steps, skipping those that the run folder records as done."""
-    raw = read_table(spark, data, INVOICE_LINES)
+    raw = read_checked_table(spark, data, INVOICE_LINES)
     refresh.resumable_refresh(raw, run_folder, open_warehouse(spark, target), retry_delay=retry_delay)
 
 
 def _quarantine(spark: SparkSession, data: str, rejected: str, target: str) -> None:
     """Refresh the star from the good raw lines, and set all others aside with their reason."""
-    refresh.refresh_with_quarantine(read_table(spark, data, INVOICE_LINES), rejected, open_warehouse(spark, target))
+    refresh.refresh_with_quarantine(read_checked_table(spark, data, INVOICE_LINES), rejected, open_warehouse(spark, target))
 
 
 def _merge(spark: SparkSession, data: str, facts: str) -> None:
     """Insert the new raw lines into a fact table stored by month."""
-    incremental.merge_new_orders(read_table(spark, data, INVOICE_LINES), incremental.monthly_facts(spark, facts))
+    incremental.merge_new_orders(read_checked_table(spark, data, INVOICE_LINES), incremental.monthly_facts(spark, facts))
 
 
 def _backfill(spark: SparkSession, data: str, facts: str) -> None:
     """Replace the months that the raw lines cover in a fact table stored by month."""
     table = incremental.monthly_facts(spark, facts)
-    report = incremental.backfill_months(read_table(spark, data, INVOICE_LINES), table)
+    report = incremental.backfill_months(read_checked_table(spark, data, INVOICE_LINES), table)
     log_sample("Replaced months", report.where("replaced").orderBy("invoice_month"), 120)
 
 
@@ -157,20 +157,20 @@ def _export_stock(spark: SparkSession, source: str, output: str) -> None:
 
 def _add_stock(spark: SparkSession, data: str, target: str, rejected: str) -> None:
     """Append the valid items that active accounts posted to a warehouse's stock table."""
-    requests, users = read_table(spark, data, REQUESTS), read_table(spark, data, ACCOUNTS)
+    requests, users = read_checked_table(spark, data, REQUESTS), read_checked_table(spark, data, ACCOUNTS)
     stock_posts.append_items(requests, users, open_warehouse(spark, target), rejected)
 
 
 def _add_accounts(spark: SparkSession, data: str, target: str, outcomes: str) -> None:
     """Recreate the account table with the existing accounts and the admissible new ones."""
-    entries, existing = read_table(spark, data, NEW_ACCOUNTS), read_table(spark, data, ACCOUNTS)
+    entries, existing = read_checked_table(spark, data, NEW_ACCOUNTS), read_checked_table(spark, data, ACCOUNTS)
     write_table(account_jobs.load_accounts(entries, existing, open_warehouse(spark, target)), outcomes)
 
 
 def _stream(spark: SparkSession, job: str, data: str, target: str, every: str | None = None) -> None:
     """Start or resume a streaming job. Without an interval it ends once it has caught up."""
     kind, followed, static = STREAMS[job]
-    tables = [read_table(spark, data, spec) for spec in static]
+    tables = [read_checked_table(spark, data, spec) for spec in static]
     kind(spark, target, *tables).start(stream_table(spark, data, followed), every).awaitTermination()
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstar import lines, sql
 from tillstar.plans import dimensions, exports, incremental, refresh, star
-from tillstar.quality.gate import GateFailure
+from tillstar.quality.gate import GateFailure, read_checked_table
 from tillstar.reporting import log
 from tillstar.sinks.jdbc import embedded_database
 from tillstar.sinks.partitioned import PartitionedTable
@@ -35,6 +35,10 @@ def _raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, INVOICE_LINES).drop("received_at")
 
 
+def _checked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_checked_table(spark, data_dir, INVOICE_LINES)
+
+
 def _new_warehouse(spark: SparkSession) -> FolderWarehouse:
     return FolderWarehouse(spark, new_folder(spark, "warehouse"))
 
@@ -138,7 +142,7 @@ def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh a copy of the published tables if the raw lines pass the gate, and report either way."""
     warehouse = _new_warehouse(spark)
     star.copy_star(FolderWarehouse(spark, data_dir), warehouse)
-    return refresh.refresh_if_sound(_raw_lines(spark, data_dir), new_folder(spark, "staging"), warehouse)
+    return refresh.refresh_if_sound(_checked_lines(spark, data_dir), new_folder(spark, "staging"), warehouse)
 
 
 GATED_REFRESH_SQL = f"""
@@ -164,7 +168,7 @@ FROM judged"""
 
 def resume_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pause a refresh after its fact table, resume it, and measure the finished tables."""
-    raw, run_folder, warehouse = _raw_lines(spark, data_dir), new_folder(spark, "run"), _new_warehouse(spark)
+    raw, run_folder, warehouse = _checked_lines(spark, data_dir), new_folder(spark, "run"), _new_warehouse(spark)
     refresh.resumable_refresh(raw, run_folder, warehouse, stop_after=ORDERS.name)
     refresh.resumable_refresh(raw, run_folder, warehouse)
     return star.table_sizes(warehouse)
@@ -183,7 +187,7 @@ FROM (SELECT DISTINCT customer_id, country FROM clean)"""
 
 def refresh_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the good lines, and return every other raw row with the reason it was held back."""
-    raw, quarantine = read_table(spark, data_dir, INVOICE_LINES), f"{new_folder(spark, 'quarantine')}/lines"
+    raw, quarantine = _checked_lines(spark, data_dir), f"{new_folder(spark, 'quarantine')}/lines"
     return refresh.refresh_with_quarantine(raw, quarantine, _new_warehouse(spark))
 
 
@@ -275,7 +279,7 @@ def merge_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw lines into a copy of the fact table, and return it with the inserted rows marked."""
     facts = _copy_of_facts(spark, data_dir)
     published = facts.read()
-    inserted = incremental.merge_new_orders(_raw_lines(spark, data_dir), facts)
+    inserted = incremental.merge_new_orders(_checked_lines(spark, data_dir), facts)
     return published.withColumn("inserted", F.lit(False)).union(inserted.withColumn("inserted", F.lit(True)))
 
 
@@ -286,7 +290,7 @@ UNION ALL SELECT *, true FROM ({sql.LINE_KEYS} EXCEPT SELECT * FROM orders_table
 
 def backfill_order_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate, in a copy of the fact table, the months that the raw lines cover."""
-    return incremental.backfill_months(_raw_lines(spark, data_dir), _copy_of_facts(spark, data_dir))
+    return incremental.backfill_months(_checked_lines(spark, data_dir), _copy_of_facts(spark, data_dir))
 
 
 BACKFILL_REPORT_SQL = f"""

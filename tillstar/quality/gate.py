@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 from tillstar.functions.numbers import sum_if
 from tillstar.operators.checks import schema_differences
 from tillstar.operators.rows import summary_rows
-from tillstar.reporting import SAMPLE_ROWS, log
+from tillstar.reporting import SAMPLE_ROWS, log, log_sample
 from tillstar.sources.cells import is_unfitting, typed_names
 from tillstar.sources.staged import read_staging_folder
+from tillstar.sources.tables import inspect_table
 from tillstar.specs import CLEAN_LINES, LINE_KEY, TableSpec
+from tillstar.storage import no_rows
 
 # The checks, in the order in which they are judged.
 CHECKS = (*[f"null_{name}" for name in LINE_KEY], "duplicates", "schema")
@@ -62,20 +65,36 @@ class Verdict:
     counts: Row
     differences: list[str]
 
+    @property
+    def violations(self) -> dict[str, int]:
+        """By check. Each column that differs from the declared one is a schema violation too."""
+        return {check: self.counts[check] + len(self.differences) * (check == "schema") for check in CHECKS}
+
     @property
     def failure(self) -> GateFailure | None:
         """The first failed check, if any."""
-        for check in CHECKS:
-            if self.counts[check]:
-                return GateFailure(check, self.counts[check])
-        return GateFailure("schema", len(self.differences), self.differences) if self.differences else None
+        for check, count in self.violations.items():
+            if count:
+                return GateFailure(check, count, self.differences)
+        return None
 
 
-def judge_lines(lines: DataFrame) -> Verdict:
-    """Run all checks, compare the columns with the declared ones, and log what is wrong."""
-    differences = schema_differences(lines.drop("malformed").schema, CLEAN_LINES.schema)
-    if not set(LINE_KEY) <= set(lines.columns):
+def read_checked_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """Scan a table for a job that publishes it. Other stored names, order or types raise `GateFailure`."""
+    rows, differences = inspect_table(spark, data_dir, spec)
+    if differences:
         raise GateFailure("schema", len(differences), differences)
+    return rows
+
+
+def judge_lines(lines: DataFrame, source_differences: Sequence[str] = ()) -> Verdict:
+    """Run all checks, compare the columns with the declared ones, and log what is wrong.
+
+    `source_differences` are those of the table that `lines` came from. Without all key columns nothing is counted.
+    """
+    differences = [*source_differences, *schema_differences(lines.drop("malformed").schema, CLEAN_LINES.schema)]
+    if not set(LINE_KEY) <= set(lines.columns):
+        lines = no_rows(lines.sparkSession, CLEAN_LINES.schema)
     counts = gate_counts(lines, extras=[_some_repeated_keys()]).first()
     log.info("Violations in %d lines: %s", counts.row_count, {check: counts[check] for check in CHECKS})
     for key in counts.repeated_keys:
@@ -85,16 +104,17 @@ def judge_lines(lines: DataFrame) -> Verdict:
     return Verdict(counts, differences)
 
 
-def gate_report(lines: DataFrame) -> DataFrame:
+def gate_report(lines: DataFrame, source_differences: Sequence[str] = ()) -> DataFrame:
     """`judge_lines` as one row per check, which says whether it passed and whether it is the first to fail."""
-    counts = judge_lines(lines).counts
+    verdict = judge_lines(lines, source_differences)
+    counts, excess_rows = verdict.violations, verdict.counts.excess_rows
     failed = [check for check in CHECKS if counts[check]]
     entries = [
         F.struct(
             F.lit(number).alias("check_no"),
             F.lit(check).alias("check_name"),
             F.lit(counts[check]).cast("bigint").alias("violations"),
-            F.lit(counts.excess_rows if check == "duplicates" else None).cast("bigint").alias("excess_rows"),
+            F.lit(excess_rows if check == "duplicates" else None).cast("bigint").alias("excess_rows"),
             F.lit(check not in failed).alias("passed"),
             F.lit(check in failed[:1]).alias("first_failure"),
         )
@@ -113,7 +133,9 @@ def enforce_gate(lines: DataFrame) -> int:
 
 def validate_staging_folder(spark: SparkSession, folder: str) -> int:
     """Run the gate on a folder of staged CSV. Returns the number of lines if it passes."""
-    return enforce_gate(read_staging_folder(spark, folder))
+    lines = read_staging_folder(spark, folder)
+    log_sample("Lines to validate", lines)
+    return enforce_gate(lines)
 
 
 def cell_faults(cells: DataFrame, spec: TableSpec = CLEAN_LINES) -> DataFrame:
@@ -141,3 +163,27 @@ def type_report(cells: DataFrame, spec: TableSpec = CLEAN_LINES) -> DataFrame:
         for number, (name, kind) in enumerate(spec.columns.items(), start=1)
     ]
     return summary_rows(cells, per_column).withColumn("passed", F.col("unfitting") == 0)
+
+
+def stored_schema_report(stored: DataFrame, spec: TableSpec) -> DataFrame:
+    """`type_report` for a typed table: by position, the declared and the stored column, which must be the same."""
+    per_column = []
+    for number, (declared, found) in enumerate(zip_longest(spec.schema, stored.schema), start=1):
+        value = stored[number - 1] if found else F.lit(None)
+        fitting = value.cast("string").try_cast(declared.dataType) if declared else F.lit(None)
+        texts = {
+            "column_name": declared and declared.name,
+            "declared_type": declared and declared.dataType.simpleString(),
+            "stored_name": found and found.name,
+            "stored_type": found and found.dataType.simpleString(),
+        }
+        per_column.append(
+            F.struct(
+                F.lit(number).alias("column_no"),
+                *[F.lit(text).cast("string").alias(name) for name, text in texts.items()],
+                F.count(value).alias("value_count"),
+                (F.count(value) - F.count(value if declared == found else fitting)).alias("unfitting"),
+                F.lit(declared == found).alias("passed"),
+            )
+        )
+    return summary_rows(stored, per_column)

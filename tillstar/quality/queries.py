@@ -9,7 +9,7 @@ from tillstar.operators import checks
 from tillstar.operators.rows import first_rows, stack
 from tillstar.quality import audits, deliveries, estimates, gate, profiles
 from tillstar.sources.staged import staged_cells, staged_lines
-from tillstar.sources.tables import read_clean_lines, read_star, read_table
+from tillstar.sources.tables import inspect_table, read_as_stored, read_clean_lines, read_star, read_table
 from tillstar.specs import (
     CLEAN_LINES,
     CUSTOMERS,
@@ -70,7 +70,8 @@ STAGED_GATE_SQL = _gate_sql(sql.STAGED_LINES, " OR ".join(["len(cells) <> 8", *_
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate's seven checks on what cleaning would stage from the raw lines: a dry run of a refresh."""
-    return gate.gate_report(staging_lines(_raw_lines(spark, data_dir)))
+    raw, differences = inspect_table(spark, data_dir, INVOICE_LINES)
+    return gate.gate_report(staging_lines(raw), differences)
 
 
 CLEANED_GATE_SQL = _gate_sql(sql.STAGING_LINES, "false")
@@ -91,17 +92,28 @@ SELECT line_id, 'cell_count' AS fault, NULL::VARCHAR AS cell_text, cell_count FR
 
 
 def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per declared column of the staged lines, how many values its type cannot hold."""
-    return gate.type_report(staged_cells(read_table(spark, data_dir, STAGED_RECORDS)))
-
-
-TYPE_REPORT_SQL = f"WITH staged AS {sql.STAGED_LINES} " + " UNION ALL ".join(
-    f"""SELECT {place} AS column_no, '{name}' AS column_name, '{kind.simpleString()}' AS declared_type,
-        count(cells[{place}]) AS value_count, count(cells[{place}]) - count({name}) AS unfitting,
-        count(cells[{place}]) = count({name}) AS passed
+    """Per column of the staged and the raw lines: whether it is stored as declared, and the values that do not fit."""
+    staged = gate.type_report(staged_cells(read_table(spark, data_dir, STAGED_RECORDS)))
+    raw = gate.stored_schema_report(read_as_stored(spark, data_dir, INVOICE_LINES), INVOICE_LINES)
+    reports = {STAGED_RECORDS.name: staged, INVOICE_LINES.name: raw}
+    return stack(report.select(F.lit(name).alias("table_name"), "*") for name, report in reports.items())
+
+
+_STAGED_TYPES = " UNION ALL ".join(
+    f"""SELECT 'staged_lines' AS table_name, {place} AS column_no, '{name}' AS column_name,
+        '{kind.simpleString()}' AS declared_type, count(cells[{place}]) AS value_count,
+        count(cells[{place}]) - count({name}) AS unfitting, count(cells[{place}]) = count({name}) AS passed,
+        NULL::VARCHAR AS stored_name, NULL::VARCHAR AS stored_type
     FROM staged"""
     for place, (name, kind) in enumerate(CLEAN_LINES.columns.items(), start=1)
 )
+_SOUND_RAW_TYPES = " UNION ALL ".join(
+    f"""SELECT 'invoice_lines', {place}, '{name}', '{kind.simpleString()}', count({name}), 0, true,
+        '{name}', '{kind.simpleString()}'
+    FROM invoice_lines"""
+    for place, (name, kind) in enumerate(INVOICE_LINES.columns.items(), start=1)
+)
+TYPE_REPORT_SQL = f"WITH staged AS {sql.STAGED_LINES} {_STAGED_TYPES} UNION ALL {_SOUND_RAW_TYPES}"
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,14 @@
 """The shop's source tables, kept in one folder as `<name>.parquet`, each a file or a folder of files."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from tillstar.lines import clean_lines
-from tillstar.specs import INVOICE_LINES, STAR, TableSpec
+from tillstar.operators.checks import schema_differences
+from tillstar.specs import INVOICE_LINES, STAR, TIME, TableSpec
+from tillstar.storage import no_rows
 
 BATCH_BYTES = 64 << 30
 
@@ -17,6 +22,26 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
     return spark.read.schema(spec.schema).parquet(table_path(data_dir, spec))
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """Scan a table with the columns that its files really have. Times are read without a zone, as always."""
+    stored = spark.read.option("mergeSchema", True).parquet(table_path(data_dir, spec)).schema
+    fields = [StructField(each.name, TIME if each.dataType == TimestampType() else each.dataType) for each in stored]
+    return spark.read.schema(StructType(fields)).parquet(table_path(data_dir, spec))
+
+
+def inspect_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> tuple[DataFrame, list[str]]:
+    """The rows in their declared columns, as far as they can be read so, and how the stored columns differ."""
+    try:
+        stored = read_as_stored(spark, data_dir, spec)
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        return no_rows(spark, spec.schema), [f"{spec.name}: its files disagree on the type of a column"]
+    values = {name: F.col(name) if name in stored.columns else F.lit(None) for name in spec.names}
+    rows = stored.select(*[value.try_cast(spec.columns[name]).alias(name) for name, value in values.items()])
+    return rows, [f"{spec.name} {difference}" for difference in schema_differences(stored.schema, spec.schema)]
+
+
 def read_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_lines(read_table(spark, data_dir, INVOICE_LINES))
 
