@@ -11,6 +11,7 @@ from tests.support import assert_same_rows, frame, rows_of, sql_rows, stored_row
 from tillstar import sql
 from tillstar.analytics.queries import approx_customer_reach
 from tillstar.quality import audits, estimates, queries
+from tillstar.sources.tables import read_table
 from tillstar.specs import INVOICE_LINES
 
 
@@ -32,6 +33,12 @@ def test_key_cardinality_is_within_five_percent(spark, folder):
         assert found[2:] == pytest.approx(true[2:], rel=0.05)
 
 
+def test_repeating_rows_changes_no_estimate(spark, large_dir):
+    raw = read_table(spark, large_dir, INVOICE_LINES)
+    once, twice = (estimates.key_cardinality(rows).drop("row_count") for rows in (raw, raw.union(raw).repartition(5)))
+    assert_same_rows(twice, rows_of(once))
+
+
 def test_customer_reach_has_exact_units_and_close_buyers(spark, folder):
     exact = sql_rows(
         folder,

@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import assert_same_rows, at, frame, raw_line, rows_of, sql_rows, stored_rows
 from tillstar import sql
-from tillstar.lines import clean_lines
+from tillstar.lines import clean_lines, line_cents
 from tillstar.operators.checks import is_too_long, repeated_keys
 from tillstar.plans import dimensions, exports, incremental, queries, star
 from tillstar.quality.audits import orphan_facts
@@ -110,6 +110,11 @@ def test_invoice_documents_are_json_lines_with_every_line_column(spark, tmp_path
     ]
 
 
+def test_a_huge_price_is_summed_if_its_cents_fit(spark):
+    lines = frame(spark, INVOICE_LINES, [raw_line(unit_price=2e16, quantity=1)])
+    assert rows_of(lines.select(line_cents())) == [(2 * 10**18,)]
+
+
 def test_refused_posts_are_kept_with_their_reason(spark, tmp_path):
     warehouse = FolderWarehouse(spark, str(tmp_path))
     posts = [post(1, "2023-01-01", 1), post(2, "2023-01-01", 2, "bo"), post(3, "2023-01-01", "free")] * 2

@@ -26,7 +26,7 @@ def is_finite(value: Column | str) -> Column:
 
 def to_cents(price: str) -> Column:
     """A price in whole cents, halves away from zero; 0 if it is null or not finite."""
-    cents = (F.col(price).cast("decimal(18, 2)") * 100).cast("bigint")
+    cents = (F.col(price).cast("decimal(19, 2)") * 100).cast("bigint")
     return F.when(is_finite(price), cents).otherwise(0)
 
 

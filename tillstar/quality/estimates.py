@@ -10,8 +10,8 @@ from tillstar.functions.numbers import is_finite
 from tillstar.operators.rows import is_complete
 from tillstar.specs import LINE_KEY
 
-# 2^14 registers give a standard error of 0.8%, and small sets are counted all but exactly.
-DISTINCT_SKETCH_BITS = 14
+# The standard error of a distinct count.
+DISTINCT_ERROR = 0.0125
 
 # The rank of a quantile is off by at most the number of values divided by this.
 QUANTILE_ACCURACY = 10_000
@@ -21,9 +21,8 @@ TRACKED_VALUES = 10_000
 
 
 def _distinct_estimate(*columns: str) -> Column:
-    # Hashing first handles compound keys, and empty text, which the sketch itself would skip.
-    value = F.when(is_complete(columns), F.xxhash64(*columns))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(value, DISTINCT_SKETCH_BITS))
+    """This estimate depends on the sketch's registers alone, and so not on the order or repeats of the rows."""
+    return F.approx_count_distinct(F.when(is_complete(columns), F.xxhash64(*columns)), DISTINCT_ERROR)
 
 
 def key_cardinality(raw: DataFrame) -> DataFrame:
