@@ -6,8 +6,10 @@ from tests.support import HEADER, assert_same_rows, rows_of, sql_rows, zipped
 from tillstar import cli, sql
 from tillstar.plans.exports import read_stock_export
 from tillstar.plans.star import star_contents
+from tillstar.service import queries as service
+from tillstar.sinks.jdbc import embedded_database
 from tillstar.sinks.warehouse import CatalogWarehouse, FolderWarehouse
-from tillstar.specs import ORDERS, STOCK
+from tillstar.specs import ORDERS, SERVED_STOCK, STOCK
 
 
 def run(command, **options):
@@ -96,3 +98,23 @@ def test_cleaning_reports_malformed_records(spark, tmp_path, caplog):
     (tmp_path / "raw.txt").write_text(f"{HEADER}\n1,A1,MUG,6.0,3/4/2023 9:15,2.5,10,France\n2,A1,MUG,6,3/4/2023 9:15,2,10")
     run("clean", source=tmp_path / "raw.txt", staging=tmp_path / "staged")
     assert "2 records had an unfitting cell or a wrong number of cells" in caplog.text
+
+
+def test_jdbc_options_reach_the_database(spark, small_dir):
+    with embedded_database(spark) as database:
+        flags = ["--external-names", "--keep-definition", "--connections=1"]
+        assert cli.main(["publish", f"--source={small_dir}", f"--target={database.url}", *flags]) == 0
+        columns = database.describe(STOCK.name)
+    assert [column.name for column in columns] == ["StockCode", "Description", "UnitPrice"]
+    assert not any(column.required or column.in_primary_key for column in columns)
+
+
+def test_the_service_is_replayed_on_provisioned_databases(spark, small_dir, tmp_path):
+    places = {"data": small_dir, "shop": f"sqlite:{tmp_path}/shop.db", "accounts": f"sqlite:{tmp_path}/users.db"}
+    assert run("provision", **places) == 0
+    # The declared key refuses a code that is posted again, so the service needs the unconstrained table.
+    shop = cli.open_warehouse(spark, f"sqlite:{tmp_path}/served.db")
+    shop.overwrite(SERVED_STOCK, FolderWarehouse(spark, small_dir).read(STOCK).toDF(*SERVED_STOCK.names))
+    assert run("replay", **places | {"shop": f"sqlite:{shop.location}"}, responses=tmp_path / "log") == 0
+    assert_same_rows(spark.read.parquet(str(tmp_path / "log")), sql_rows(small_dir, service.RESPONSES_SQL))
+    assert_same_rows(shop.read(SERVED_STOCK), sql_rows(small_dir, service.APPENDED_STOCK_SQL))

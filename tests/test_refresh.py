@@ -52,12 +52,12 @@ class FlakyWarehouse(FolderWarehouse):
     failures: list[str] = field(default_factory=list)
     attempts: list[str] = field(default_factory=list)
 
-    def overwrite(self, spec, rows):
+    def prepare(self, spec, rows):
         self.attempts.append(spec.name)
         if spec.name in self.failures:
             self.failures.remove(spec.name)
             raise OSError("disk full")
-        super().overwrite(spec, rows)
+        return super().prepare(spec, rows)
 
 
 @pytest.fixture
@@ -153,11 +153,22 @@ def test_gate_on_a_folder_sees_short_records_and_shows_repeated_keys(spark, tmp_
 def test_a_delivery_without_complete_lines_does_not_wipe_the_tables(spark, warehouse, tmp_path, caplog, guests):
     raw = frame(spark, INVOICE_LINES, [raw_line(customer_id=None)] * guests)
     with caplog.at_level(logging.INFO, "tillstar"), pytest.raises(GateFailure, match="no lines"):
-        refresh.refresh_star(raw, str(tmp_path / "staging"), warehouse)
+        refresh.refresh_star(raw, str(tmp_path / "staging"), warehouse, refuse_empty=True)
     assert warehouse.attempts == []
     assert f"'customer_id': {guests}" in caplog.text
 
 
+def test_every_refresh_publishes_no_lines_unless_told_to_refuse_them(spark, warehouse, tmp_path):
+    nothing = frame(spark, INVOICE_LINES, [])
+    refresh.refresh_star(nothing, str(tmp_path / "staging"), warehouse)
+    assert set(star.row_counts(warehouse).values()) == {0}
+    for run in (refresh.refresh_with_quarantine, refresh.resumable_refresh):
+        with pytest.raises(GateFailure, match="no lines"):
+            run(nothing, str(tmp_path / run.__name__), warehouse, refuse_empty=True)
+    refresh.refresh_if_sound(nothing, str(tmp_path / "staging"), warehouse, refuse_empty=True)
+    assert len(warehouse.attempts) == 3
+
+
 def test_a_failed_write_fails_the_refresh(spark, warehouse, tmp_path):
     warehouse.failures.append("stock_table")
     with pytest.raises(OSError, match="disk full"):

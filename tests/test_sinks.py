@@ -19,6 +19,7 @@ from tillstar.plans.exports import export_stock
 from tillstar.sinks.csv_files import write_csv
 from tillstar.sinks.jdbc import JdbcWarehouse, embedded_database
 from tillstar.sinks.partitioned import PartitionedTable, by_period
+from tillstar.sinks.sqlite import SqliteWarehouse
 from tillstar.sinks.warehouse import CatalogWarehouse, FolderWarehouse
 from tillstar.sources.tables import read_table
 from tillstar.specs import BIGINT, CUSTOMERS, EXTERNAL_NAMES, ORDERS, STAR, STOCK, TIME, TableSpec
@@ -27,12 +28,14 @@ TOTALS = TableSpec("totals", {"day": TIME, "units": BIGINT}, key=("day",))
 JANUARY, FEBRUARY, MARCH = at("2023-01-05"), at("2023-02-05"), at("2023-03-05")
 
 
-@pytest.fixture(params=["folder", "catalog", "database"])
+@pytest.fixture(params=["folder", "catalog", "sqlite", "database"])
 def warehouse(request, spark, tmp_path):
     if request.param == "folder":
         yield FolderWarehouse(spark, str(tmp_path))
     elif request.param == "catalog":
         yield CatalogWarehouse(spark, tmp_path.name, str(tmp_path / "it's here"))
+    elif request.param == "sqlite":
+        yield SqliteWarehouse(spark, str(tmp_path / "the shop.db"))
     else:
         with embedded_database(spark) as database:
             yield database
@@ -66,6 +69,32 @@ def test_overwrite_replaces_one_table_and_append_adds_to_it(spark, warehouse):
     assert_same_rows(warehouse.read(STOCK).where("stock_code = 'A1'"), [("A1", None, None)])
 
 
+@pytest.mark.parametrize("warehouse", ["folder", "catalog"], indirect=True)
+def test_a_failed_write_leaves_all_live_tables_as_they_were(spark, warehouse):
+    stock, customers = frame(spark, STOCK, [("A1", "MUG", 1.0)]), frame(spark, CUSTOMERS, [(1, "France")])
+    warehouse.overwrite_all([(STOCK, stock), (CUSTOMERS, customers)])
+    failing = warehouse.read(CUSTOMERS).withColumn("country", F.raise_error("disk full"))
+    with pytest.raises((PySparkException, Py4JJavaError), match="disk full"):
+        warehouse.overwrite_all([(STOCK, stock.limit(0)), (CUSTOMERS, failing)])
+    assert [rows_of(warehouse.read(spec)) for spec in (STOCK, CUSTOMERS)] == [rows_of(stock), rows_of(customers)]
+
+
+@pytest.mark.parametrize("renames", [1, 2])
+def test_an_interrupted_exchange_does_not_block_the_next_write(spark, tmp_path, monkeypatch, renames):
+    def move_then_stop(*places):
+        storage.move(*places)
+        if next(moves) == renames:
+            raise InterruptedError
+
+    warehouse, moves = FolderWarehouse(spark, str(tmp_path)), iter((1, 2))
+    warehouse.overwrite(CUSTOMERS, frame(spark, CUSTOMERS, [(1, "France")]))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("tillstar.sinks.warehouse.move", move_then_stop)
+        warehouse.overwrite(CUSTOMERS, frame(spark, CUSTOMERS, [(2, "Spain")]))
+    warehouse.overwrite(CUSTOMERS, frame(spark, CUSTOMERS, [(3, "Peru")]))
+    assert rows_of(warehouse.read(CUSTOMERS)) == [(3, "Peru")]
+
+
 def test_catalog_table_is_recreated_over_files_that_the_catalog_has_forgotten(spark, tmp_path):
     for database, customer in (("first_process", (1, "France")), ("second_process", (2, "Spain"))):
         warehouse = CatalogWarehouse(spark, database, str(tmp_path / "the shop"))
@@ -196,6 +225,12 @@ def test_working_tables_go_to_the_configured_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in name for name in written.inputFiles())
 
 
+def test_only_working_tables_are_released(spark, tmp_path):
+    working, kept = storage.materialize(spark.range(3), "numbers"), storage.write_table(spark.range(3), str(tmp_path))
+    storage.release(working, kept)
+    assert [storage.exists(spark, table.inputFiles()[0]) for table in (working, kept)] == [False, True]
+
+
 def test_a_cluster_never_falls_back_to_local_disk_or_an_embedded_database():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_root(cluster_session())

@@ -19,14 +19,28 @@ from tillstar.reporting import log, log_sample
 from tillstar.service import accounts as account_jobs
 from tillstar.service import queries as service_queries
 from tillstar.service import stock_posts
+from tillstar.service.replay import replay
 from tillstar.session import build_session
+from tillstar.sinks.database import Database
 from tillstar.sinks.jdbc import JdbcWarehouse
+from tillstar.sinks.sqlite import SqliteWarehouse
 from tillstar.sinks.warehouse import CatalogWarehouse, FolderWarehouse, Warehouse
 from tillstar.sources import archives
 from tillstar.sources import queries as source_queries
 from tillstar.sources.csv_files import is_csv
 from tillstar.sources.tables import stream_table
-from tillstar.specs import ACCOUNTS, ARCHIVES, CUSTOMERS, INVOICE_LINES, NEW_ACCOUNTS, REQUESTS, STAR, STOCK
+from tillstar.specs import (
+    ACCOUNTS,
+    ARCHIVES,
+    CUSTOMERS,
+    EXTERNAL_NAMES,
+    INVOICE_LINES,
+    NEW_ACCOUNTS,
+    REQUESTS,
+    SERVED_USERS,
+    STAR,
+    STOCK,
+)
 from tillstar.storage import write_table
 from tillstar.streaming import queries as stream_queries
 from tillstar.streaming.archives import ArchiveIngest
@@ -58,12 +72,21 @@ STREAMS = {
 # Database credentials come from the environment, which keeps them out of process lists and scheduler logs.
 CREDENTIAL_VARIABLES = {"user": "TILLSTAR_DB_USER", "password": "TILLSTAR_DB_PASSWORD"}
 
+# The options of every command that takes a warehouse. They apply to those that are `jdbc:` URLs.
+JDBC_OPTIONS = {
+    "external_names": {"action": "store_true", "help": "name columns as outside readers do, such as StockCode"},
+    "keep_definition": {"action": "store_true", "help": "empty a table instead of dropping it, keeping its grants"},
+    "connections": {"type": int, "default": 8, "help": "how many connections read or write a table at once"},
+}
+
 
-def open_warehouse(spark: SparkSession, address: str) -> Warehouse:
-    """The warehouse at a `jdbc:` URL, at `catalog:<database>`, or else in a folder."""
+def open_warehouse(spark: SparkSession, address: str, external_names: bool = False, **jdbc_options) -> Warehouse:
+    """The warehouse at a `jdbc:` URL, at `sqlite:<file>`, at `catalog:<database>`, or else in a folder."""
     if address.startswith("jdbc:"):
         given = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
-        return JdbcWarehouse(spark, address, given)
+        return JdbcWarehouse(spark, address, given, column_names=EXTERNAL_NAMES if external_names else {}, **jdbc_options)
+    if address.startswith("sqlite:"):
+        return SqliteWarehouse(spark, address.removeprefix("sqlite:"))
     if address.startswith("catalog:"):
         return CatalogWarehouse(spark, address.removeprefix("catalog:"))
     return FolderWarehouse(spark, address)
@@ -87,9 +110,16 @@ def date_layouts(names: str) -> Layouts:
     return [known[name] for name in names.split(",")]
 
 
-def _refresh(spark: SparkSession, source: str, staging: str, target: str, dates: Layouts = STANDARD_ONLY) -> None:
+def _refresh(
+    spark: SparkSession,
+    source: str,
+    staging: str,
+    target: Warehouse,
+    dates: Layouts = STANDARD_ONLY,
+    refuse_empty: bool = False,
+) -> None:
     """The daily run: unpack the archives, clean, stage and validate their lines, and load the star."""
-    refresh.refresh_from_archives(spark, source, staging, open_warehouse(spark, target), dates)
+    refresh.refresh_from_archives(spark, source, staging, target, dates, refuse_empty)
 
 
 def _unpack(spark: SparkSession, source: str, landing: str, manifest: str) -> None:
@@ -109,25 +139,33 @@ def _validate(spark: SparkSession, staging: str) -> None:
     log.info("%d lines passed the gate", validate_staging_folder(spark, staging))
 
 
-def _load(spark: SparkSession, staging: str, target: str) -> None:
+def _load(spark: SparkSession, staging: str, target: Warehouse) -> None:
     """Overwrite the star from a staging folder."""
-    star.load_staging_folder(spark, staging, open_warehouse(spark, target))
+    star.load_staging_folder(spark, staging, target)
 
 
-def _resume(spark: SparkSession, data: str, run_folder: str, target: str, retry_delay: float = 300.0) -> None:
+def _resume(
+    spark: SparkSession,
+    data: str,
+    run_folder: str,
+    target: Warehouse,
+    retry_delay: float = 300.0,
+    refuse_empty: bool = False,
+) -> None:
     """Refresh the star from the raw lines in steps, skipping those that the run folder records as done."""
     raw = read_checked_table(spark, data, INVOICE_LINES)
-    refresh.resumable_refresh(raw, run_folder, open_warehouse(spark, target), retry_delay=retry_delay)
+    refresh.resumable_refresh(raw, run_folder, target, retry_delay=retry_delay, refuse_empty=refuse_empty)
 
 
-def _quarantine(spark: SparkSession, data: str, rejected: str, target: str) -> None:
+def _quarantine(spark: SparkSession, data: str, rejected: str, target: Warehouse, refuse_empty: bool = False) -> None:
     """Refresh the star from the good raw lines, and set all others aside with their reason."""
-    refresh.refresh_with_quarantine(read_checked_table(spark, data, INVOICE_LINES), rejected, open_warehouse(spark, target))
+    refresh.refresh_with_quarantine(read_checked_table(spark, data, INVOICE_LINES), rejected, target, refuse_empty)
 
 
 def _merge(spark: SparkSession, data: str, facts: str) -> None:
     """Insert the new raw lines into a fact table stored by month."""
-    incremental.merge_new_orders(read_checked_table(spark, data, INVOICE_LINES), incremental.monthly_facts(spark, facts))
+    raw = read_checked_table(spark, data, INVOICE_LINES)
+    incremental.merge_new_orders(raw, incremental.monthly_facts(spark, facts))
 
 
 def _backfill(spark: SparkSession, data: str, facts: str) -> None:
@@ -137,34 +175,44 @@ def _backfill(spark: SparkSession, data: str, facts: str) -> None:
     log_sample("Replaced months", report.where("replaced").orderBy("invoice_month"), 120)
 
 
-def _rebuild(spark: SparkSession, source: str, target: str, rejected: str) -> None:
-    """Recreate the star so that its keys and length limits hold."""
-    tables = [open_warehouse(spark, source).read(spec) for spec in STAR]
-    log_sample("Outcomes", star.rebuild_with_constraints(*tables, open_warehouse(spark, target), rejected), 20)
+def _rebuild(spark: SparkSession, source: Warehouse, target: Warehouse, rejected: str) -> None:
+    """Recreate the star so that its keys, references and length limits hold. A database also enforces them."""
+    log_sample("Outcomes", star.rebuild_with_constraints(*map(source.read, STAR), target, rejected), 20)
 
 
-def _publish(spark: SparkSession, source: str, target: str) -> None:
+def _publish(spark: SparkSession, source: Warehouse, target: Warehouse) -> None:
     """Copy the star to another warehouse, such as a database, and measure it as read back."""
-    warehouse = open_warehouse(spark, target)
-    star.copy_star(open_warehouse(spark, source), warehouse)
-    log_sample("Published columns", star.star_checksums(warehouse), 20)
+    star.copy_star(source, target)
+    log_sample("Published columns", star.star_checksums(target), 20)
 
 
-def _export_stock(spark: SparkSession, source: str, output: str) -> None:
+def _provision(spark: SparkSession, data: str, shop: Warehouse, accounts: Warehouse) -> None:
+    """Set up the star and the users in two databases, with the names and constraints that their readers expect."""
+    if not (isinstance(shop, Database) and isinstance(accounts, Database)):
+        raise ValueError("Give a jdbc: URL or sqlite:<file> for both databases.")
+    log_sample("Declared columns", plan_queries.provision_databases(spark, data, shop, accounts), 20)
+
+
+def _replay(spark: SparkSession, data: str, shop: Warehouse, accounts: Warehouse, responses: str) -> None:
+    """Answer the request log against provisioned databases, appending the accepted stock items."""
+    replay(read_checked_table(spark, data, REQUESTS), accounts.read(SERVED_USERS), shop, responses)
+
+
+def _export_stock(spark: SparkSession, source: Warehouse, output: str) -> None:
     """Export a warehouse's stock table as CSV with a header."""
-    exports.export_stock(open_warehouse(spark, source).read(STOCK), output)
+    exports.export_stock(source.read(STOCK), output)
 
 
-def _add_stock(spark: SparkSession, data: str, target: str, rejected: str) -> None:
+def _add_stock(spark: SparkSession, data: str, target: Warehouse, rejected: str) -> None:
     """Append the valid items that active accounts posted to a warehouse's stock table."""
     requests, users = read_checked_table(spark, data, REQUESTS), read_checked_table(spark, data, ACCOUNTS)
-    stock_posts.append_items(requests, users, open_warehouse(spark, target), rejected)
+    stock_posts.append_items(requests, users, target, rejected)
 
 
-def _add_accounts(spark: SparkSession, data: str, target: str, outcomes: str) -> None:
+def _add_accounts(spark: SparkSession, data: str, target: Warehouse, outcomes: str) -> None:
     """Recreate the account table with the existing accounts and the admissible new ones."""
     entries, existing = read_checked_table(spark, data, NEW_ACCOUNTS), read_checked_table(spark, data, ACCOUNTS)
-    write_table(account_jobs.load_accounts(entries, existing, open_warehouse(spark, target)), outcomes)
+    write_table(account_jobs.load_accounts(entries, existing, target), outcomes)
 
 
 def _stream(spark: SparkSession, job: str, data: str, target: str, every: str | None = None) -> None:
@@ -195,6 +243,8 @@ COMMANDS = {
     "backfill": _backfill,
     "rebuild": _rebuild,
     "publish": _publish,
+    "provision": _provision,
+    "replay": _replay,
     "export-stock": _export_stock,
     "add-stock": _add_stock,
     "add-accounts": _add_accounts,
@@ -206,7 +256,7 @@ COMMANDS = {
 def build_parser() -> argparse.ArgumentParser:
     """Each command's options are the parameters of its function."""
     parser = argparse.ArgumentParser(
-        prog="tillstar", epilog="A warehouse is a folder, catalog:<database> or a jdbc: URL."
+        prog="tillstar", epilog="A warehouse is a folder, catalog:<database>, sqlite:<file> or a jdbc: URL."
     )
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the queries.")
@@ -215,6 +265,7 @@ def build_parser() -> argparse.ArgumentParser:
         "name": {"choices": sorted(named_queries()), "metavar": "QUERY"},
         "dates": {"type": date_layouts, "help": "accepted date layouts, such as standard,seconds"},
         "retry_delay": {"type": float, "help": "seconds before a failed step is tried again"},
+        "refuse_empty": {"action": "store_true", "help": "fail the gate if there are no lines to publish"},
         "every": {"help": 'time between micro-batches, such as "1 minute"'},
     }
     for name, run in COMMANDS.items():
@@ -222,9 +273,15 @@ def build_parser() -> argparse.ArgumentParser:
         for option in list(inspect.signature(run).parameters.values())[1:]:
             flag, required = f"--{option.name.replace('_', '-')}", option.default is option.empty
             command.add_argument(flag, required=required, default=option.default, **special.get(option.name, {}))
+        for option, settings in JDBC_OPTIONS.items() if _warehouse_options(run) else ():
+            command.add_argument(f"--{option.replace('_', '-')}", **settings)
     return parser
 
 
+def _warehouse_options(run: Callable) -> list[str]:
+    return [name for name, kind in inspect.get_annotations(run).items() if kind is Warehouse]
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if the gate fails; any other error propagates."""
     options = vars(build_parser().parse_args(argv))
@@ -235,8 +292,11 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    spark, jdbc_options = build_session(), {name: options.pop(name) for name in JDBC_OPTIONS if name in options}
+    for name in _warehouse_options(COMMANDS[command]):
+        options[name] = open_warehouse(spark, options[name], **jdbc_options)
     try:
-        COMMANDS[command](build_session(), **options)
+        COMMANDS[command](spark, **options)
     except GateFailure as failure:
         log.error("%s", failure)
         return 1

@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 
 from tillstar import lines, sql
 from tillstar.plans import dimensions, exports, incremental, refresh, star
+from tillstar.plans.provision import provision
 from tillstar.quality.gate import GateFailure, read_checked_table
 from tillstar.reporting import log
+from tillstar.sinks.database import Database
 from tillstar.sinks.jdbc import embedded_database
 from tillstar.sinks.partitioned import PartitionedTable
+from tillstar.sinks.sqlite import SqliteWarehouse
 from tillstar.sinks.warehouse import CatalogWarehouse, FolderWarehouse, Warehouse
 from tillstar.sources.staged import staged_lines
 from tillstar.sources.tables import read_clean_lines, read_star, read_table, table_path
 from tillstar.specs import (
+    ACCOUNTS,
     ARCHIVES,
     CUSTOMERS,
     INVOICE_LINES,
@@ -256,6 +260,49 @@ COLUMN_CHECKSUMS_SQL = " UNION ALL ".join(
 )
 
 
+def provision_databases(
+    spark: SparkSession, data_dir: str, shop: Database | None = None, accounts: Database | None = None
+) -> DataFrame:
+    """Set up the star and the users in two databases, by default new SQLite files, and return their definitions."""
+    sources = [read_checked_table(spark, data_dir, spec) for spec in (*STAR, ACCOUNTS)]
+    shop = shop or SqliteWarehouse(spark, f"{new_folder(spark, 'database')}/shop.db")
+    accounts = accounts or SqliteWarehouse(spark, f"{new_folder(spark, 'database')}/accounts.db")
+    return provision(*sources, shop, accounts)
+
+
+DECLARED_COLUMNS_SQL = """
+WITH stock AS (
+    SELECT * FROM stock_table WHERE greatest(length(stock_code), length(description)) <= 255
+    QUALIFY row_number() OVER (PARTITION BY stock_code ORDER BY description NULLS LAST, unit_price NULLS LAST) = 1),
+customers AS (
+    SELECT customer_id, min(country) AS country FROM customers_table
+    WHERE coalesce(length(country), 0) <= 255 GROUP BY customer_id),
+facts AS (
+    SELECT DISTINCT * FROM orders_table
+    WHERE length(invoice_no) <= 255 AND stock_code IN (SELECT stock_code FROM stock)
+        AND customer_id IN (SELECT customer_id FROM customers)),
+users AS (
+    SELECT * FROM api_users
+    WHERE greatest(length(username), length(full_name), length(email)) <= 50 AND length(hashed_password) <= 100)
+SELECT * FROM (VALUES
+    ('orders_table', 'InvoiceNo', 1, 255, true, true, NULL, (SELECT count(*) FROM facts)),
+    ('orders_table', 'InvoiceDate', 2, NULL, true, true, NULL, (SELECT count(*) FROM facts)),
+    ('orders_table', 'CustomerID', 3, NULL, true, true, 'customers_table', (SELECT count(*) FROM facts)),
+    ('orders_table', 'StockCode', 4, 255, true, true, 'stock_table', (SELECT count(*) FROM facts)),
+    ('orders_table', 'Quantity', 5, NULL, true, true, NULL, (SELECT count(*) FROM facts)),
+    ('stock_table', 'StockCode', 1, 255, true, true, NULL, (SELECT count(*) FROM stock)),
+    ('stock_table', 'Description', 2, 255, false, false, NULL, (SELECT count(description) FROM stock)),
+    ('stock_table', 'UnitPrice', 3, NULL, false, false, NULL, (SELECT count(unit_price) FROM stock)),
+    ('customers_table', 'CustomerID', 1, NULL, true, true, NULL, (SELECT count(*) FROM customers)),
+    ('customers_table', 'Country', 2, 255, false, false, NULL, (SELECT count(country) FROM customers)),
+    ('users', 'username', 1, 50, true, true, NULL, (SELECT count(*) FROM users)),
+    ('users', 'full_name', 2, 50, false, false, NULL, (SELECT count(full_name) FROM users)),
+    ('users', 'email', 3, 50, false, false, NULL, (SELECT count(email) FROM users)),
+    ('users', 'hashed_password', 4, 100, true, false, NULL, (SELECT count(*) FROM users)),
+    ('users', 'disabled', 5, NULL, false, false, NULL, (SELECT count(disabled) FROM users))
+) AS declared (table_name, column_name, column_no, max_length, required, in_primary_key, refers_to, value_count)"""
+
+
 def priced_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a star with surrogate keys, and return each fact joined back to its own dimension rows."""
     warehouse = _new_warehouse(spark)

@@ -1,8 +1,11 @@
 """Full refreshes of the star schema: clean, stage, gate, then replace the three tables.
 
 They differ in what bad input does. `refresh_star` raises, `refresh_if_sound` reports and keeps the old
-tables, and `refresh_with_quarantine` publishes what is good. The three table writes are not one
-transaction; `resumable_refresh` records each, so that a restart completes the set.
+tables, and `refresh_with_quarantine` publishes what is good. These three write all tables before they
+replace any. `resumable_refresh` replaces and records one at a time, so that a restart completes the set.
+
+No lines at all are more often a failed download than an empty shop. With `refuse_empty`, each refresh takes
+that as a failed gate.
 """
 
 from functools import partial
@@ -55,38 +58,41 @@ def stage_as_parquet(raw: DataFrame, location: str, layouts: Layouts = STANDARD_
     watch = NullWatch(raw.select(*RAW_LINES.names), RAW_LINES.required)
     staged = write_table(staging_lines(watch.rows, layouts), location)
     watch.report()
+    log_sample("Staged lines", staged)
     return staged
 
 
-def refresh_star(raw: DataFrame, staging: str, warehouse: Warehouse, layouts: Layouts = STANDARD_ONLY) -> None:
-    """Stage raw lines and publish them. A failed gate raises `GateFailure` before any table is touched.
-
-    So does an input without lines, which is a failed download far more often than an empty shop.
-    """
+def refresh_star(
+    raw: DataFrame, staging: str, warehouse: Warehouse, layouts: Layouts = STANDARD_ONLY, refuse_empty: bool = False
+) -> None:
+    """Stage raw lines and publish them. A failed gate raises `GateFailure` before any table is touched."""
     staged = stage_as_parquet(raw, f"{staging}/lines", layouts)
-    line_count = enforce_gate(staged)
-    if not line_count:
-        raise GateFailure("not_empty", 1, ["there are no lines to publish"])
+    line_count = enforce_gate(staged, refuse_empty)
     publish_star(staged, warehouse)
     log.info("Published %d lines", line_count)
 
 
 def refresh_from_archives(
-    spark: SparkSession, source: str, staging: str, warehouse: Warehouse, layouts: Layouts = STANDARD_ONLY
+    spark: SparkSession,
+    source: str,
+    staging: str,
+    warehouse: Warehouse,
+    layouts: Layouts = STANDARD_ONLY,
+    refuse_empty: bool = False,
 ) -> None:
     """The daily run: `refresh_star` from the archives at `source`. Unreadable ones are listed in staging."""
     archives = read_archives(spark, source)
     pieces = materialize(open_archives(archives), "pieces")
     broken = unreadable_archives(archives.drop("content"), pieces)
     log_sample("Some unreadable archives", write_table(broken, f"{staging}/unreadable_archives"))
-    refresh_star(piece_lines(pieces), staging, warehouse, layouts)
+    refresh_star(piece_lines(pieces), staging, warehouse, layouts, refuse_empty)
     release(pieces)
 
 
-def refresh_if_sound(raw: DataFrame, staging: str, warehouse: Warehouse) -> DataFrame:
+def refresh_if_sound(raw: DataFrame, staging: str, warehouse: Warehouse, refuse_empty: bool = False) -> DataFrame:
     """Replace live tables only if the gate passes. Returns, per table, what was there, offered and left."""
     staged = stage_as_parquet(raw, f"{staging}/lines")
-    verdict = judge_lines(staged)
+    verdict = judge_lines(staged, refuse_empty=refuse_empty)
     before = row_counts(warehouse)
     if verdict.failure:
         log.warning("The tables stay as they are: %s", verdict.failure)
@@ -107,7 +113,9 @@ def refresh_if_sound(raw: DataFrame, staging: str, warehouse: Warehouse) -> Data
     )
 
 
-def refresh_with_quarantine(raw: DataFrame, quarantine: str, warehouse: Warehouse) -> DataFrame:
+def refresh_with_quarantine(
+    raw: DataFrame, quarantine: str, warehouse: Warehouse, refuse_empty: bool = False
+) -> DataFrame:
     """Publish the clean lines, and write every other raw row, unchanged, to `quarantine` with its reason.
 
     Returns the quarantine. Its rows and the published facts add up to the input.
@@ -121,8 +129,9 @@ def refresh_with_quarantine(raw: DataFrame, quarantine: str, warehouse: Warehous
 
     rejected = write_table(judged.where(F.col("reason").isNotNull()).select(*raw.columns, "reason"), quarantine)
     kept = judged.where(F.col("reason").isNull()).withColumn("invoice_date", F.col("parsed_date"))
-    enforce_gate(kept.select(*CLEAN_LINES.names))
+    enforce_gate(kept.select(*CLEAN_LINES.names), refuse_empty)
     publish_star(kept, warehouse)
+    release(judged)
     log.info("Quarantined: %s", dict(key_counts(rejected, ["reason"]).collect()))
     log.info("Published: %s", row_counts(warehouse))
     return rejected
@@ -134,6 +143,7 @@ def resumable_refresh(
     warehouse: Warehouse,
     stop_after: str | None = None,
     retry_delay: float = 0,
+    refuse_empty: bool = False,
 ) -> bool:
     """Stage, validate and publish the clean lines in steps. Returns whether all three tables are written.
 
@@ -151,7 +161,7 @@ def resumable_refresh(
 
     steps = {
         "stage": lambda: write_table(clean_lines(raw), location),
-        "validate": lambda: enforce_gate(staged()),
+        "validate": lambda: enforce_gate(staged(), refuse_empty),
         **{spec.name: partial(load, spec) for spec in STAR},
     }
     complete = run_steps(spark, f"{run_folder}/finished", steps, stop_after, retry_delay)

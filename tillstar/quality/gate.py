@@ -64,6 +64,7 @@ class Verdict:
 
     counts: Row
     differences: list[str]
+    refuse_empty: bool = False
 
     @property
     def violations(self) -> dict[str, int]:
@@ -76,6 +77,8 @@ class Verdict:
         for check, count in self.violations.items():
             if count:
                 return GateFailure(check, count, self.differences)
+        if self.refuse_empty and not self.counts.row_count:
+            return GateFailure("not_empty", 1, ["there are no lines to publish"])
         return None
 
 
@@ -87,7 +90,7 @@ def read_checked_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> D
     return rows
 
 
-def judge_lines(lines: DataFrame, source_differences: Sequence[str] = ()) -> Verdict:
+def judge_lines(lines: DataFrame, source_differences: Sequence[str] = (), refuse_empty: bool = False) -> Verdict:
     """Run all checks, compare the columns with the declared ones, and log what is wrong.
 
     `source_differences` are those of the table that `lines` came from. Without all key columns nothing is counted.
@@ -101,7 +104,7 @@ def judge_lines(lines: DataFrame, source_differences: Sequence[str] = ()) -> Ver
         log.warning("Repeated key: %s", key.asDict())
     for difference in differences:
         log.warning("Schema difference in %s", difference)
-    return Verdict(counts, differences)
+    return Verdict(counts, differences, refuse_empty)
 
 
 def gate_report(lines: DataFrame, source_differences: Sequence[str] = ()) -> DataFrame:
@@ -123,9 +126,9 @@ def gate_report(lines: DataFrame, source_differences: Sequence[str] = ()) -> Dat
     return lines.sparkSession.tvf.inline(F.array(*entries))
 
 
-def enforce_gate(lines: DataFrame) -> int:
+def enforce_gate(lines: DataFrame, refuse_empty: bool = False) -> int:
     """Raise `GateFailure` for the first failed check. Otherwise return the number of lines."""
-    verdict = judge_lines(lines)
+    verdict = judge_lines(lines, refuse_empty=refuse_empty)
     if verdict.failure:
         raise verdict.failure
     return verdict.counts.row_count

@@ -16,8 +16,8 @@ SAMPLE_ROWS = 5
 
 
 def log_sample(title: str, rows: DataFrame, count: int = SAMPLE_ROWS) -> None:
-    """Log the schema and a few untruncated rows."""
-    shown = "".join(f"\n  {row.asDict()}" for row in rows.take(count))
+    """Log the schema and a few untruncated rows, never with a password hash."""
+    shown = "".join(f"\n  {row.asDict()}" for row in rows.drop("hashed_password").take(count))
     log.info("%s: %s%s", title, rows.schema.simpleString(), shown)
 
 

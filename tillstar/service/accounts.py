@@ -67,5 +67,5 @@ def load_accounts(entries: DataFrame, existing: DataFrame, warehouse: Warehouse)
     everyone = judge_new_accounts(entries, existing).unionByName(existing, allowMissingColumns=True)
     everyone = materialize(everyone, "accounts")
     is_entry = F.col("outcome").isNotNull()
-    warehouse.overwrite(ACCOUNTS, everyone.where(~is_entry | (F.col("outcome") == "inserted")))
+    warehouse.recreate([(ACCOUNTS, everyone.where(~is_entry | (F.col("outcome") == "inserted")))])
     return everyone.where(is_entry).select("entry_id", "username", "outcome")

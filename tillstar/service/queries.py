@@ -6,9 +6,10 @@ from tillstar import sql
 from tillstar.operators.rows import drop_missing
 from tillstar.plans.star import one_row_per_key
 from tillstar.service import accounts, stock_posts
+from tillstar.service.replay import replay
 from tillstar.sinks.warehouse import FolderWarehouse
 from tillstar.sources.tables import read_clean_lines, read_table
-from tillstar.specs import ACCOUNTS, NEW_ACCOUNTS, REQUESTS, STOCK
+from tillstar.specs import ACCOUNTS, NEW_ACCOUNTS, REQUESTS, SERVED_STOCK, STOCK
 from tillstar.storage import new_folder
 
 
@@ -95,6 +96,34 @@ APPENDED_STOCK_SQL = f"""
 SELECT * FROM stock_table UNION ALL SELECT stock_code, description, unit_price FROM {sql.ACCEPTED_ITEMS}"""
 
 
+def replay_stock_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the request log in time order on a copy of the stock table, and return each response."""
+    folder = new_folder(spark, "service")
+    shop = FolderWarehouse(spark, folder)
+    shop.overwrite(SERVED_STOCK, read_table(spark, data_dir, STOCK).toDF(*SERVED_STOCK.names))
+    return replay(*_requests_and_accounts(spark, data_dir), shop, f"{folder}/responses")
+
+
+RESPONSES_SQL = f"""
+WITH items AS (
+    SELECT request_id, stock_code NOT IN (SELECT stock_code FROM stock_table)
+        AND row_number() OVER (PARTITION BY stock_code ORDER BY received_at, request_id) = 1 AS is_new_code
+    FROM {sql.ACCEPTED_ITEMS}),
+answered AS (
+    SELECT request_id, endpoint, CASE WHEN endpoint NOT IN ('additem', 'pulllist') THEN 404
+            WHEN token_expires_at IS NULL OR token_expires_at < received_at OR hashed_password IS NULL THEN 401
+            WHEN disabled IS NULL THEN 500 WHEN disabled THEN 400
+            WHEN endpoint = 'additem' AND is_new_code IS NULL THEN 422 ELSE 200 END AS status_code,
+        (SELECT count(*) FROM stock_table) + count(is_new_code) OVER so_far AS held_rows,
+        (SELECT count(DISTINCT stock_code) FROM stock_table) + count(*) FILTER (is_new_code) OVER so_far AS held_codes
+    FROM (SELECT DISTINCT * FROM api_requests) LEFT JOIN api_users USING (username) LEFT JOIN items USING (request_id)
+    WINDOW so_far AS (ORDER BY received_at, request_id))
+SELECT request_id, endpoint, status_code,
+    if(endpoint = 'pulllist' AND status_code = 200, held_rows, NULL) AS exported_rows,
+    if(endpoint = 'pulllist' AND status_code = 200, held_codes, NULL) AS exported_codes
+FROM answered"""
+
+
 def upsert_stock_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the accepted posts into a keyed copy of the stock table, and return it with each row's action."""
     stock = read_table(spark, data_dir, STOCK)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import day_of, month_of, week_of
 from tillstar.operators.joins import lookup
 from tillstar.specs import TEXT, TableSpec
-from tillstar.storage import appending, cached, entry_names, no_rows, rename_marker, touch, write_table
+from tillstar.storage import appending, cached, entry_names, move, no_rows, touch, write_table
 
 Change = Callable[[DataFrame], DataFrame]
 
@@ -124,7 +124,7 @@ class PartitionedTable:
                 for emptied in replaced - self.partitions_of(rows):
                     write_table(no_rows(self.spark, self.spec.schema), self._folder(emptied))
             # One marker holds the state, so a journal that is later half overwritten never looks pending.
-            rename_marker(self.spark, f"{self._journal}/_pending-{step}", f"{self._journal}/_applied-{step}")
+            move(self.spark, f"{self._journal}/_pending-{step}", f"{self._journal}/_applied-{step}")
             return step
         return min(_suffixes(markers, "_applied-"), default=None)
 

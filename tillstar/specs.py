@@ -21,13 +21,17 @@ BYTES = T.BinaryType()
 
 @dataclass(frozen=True)
 class TableSpec:
-    """Columns and constraints of a table. Spark stores no constraints, so jobs check them before writing."""
+    """Columns and constraints of a table. Spark stores no constraints, so jobs check them before writing.
+
+    `references` gives for a column the table whose key, of the same name, it must match.
+    """
 
     name: str
     columns: Mapping[str, T.DataType]
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
+    references: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def names(self) -> list[str]:
@@ -54,6 +58,17 @@ class TableSpec:
         """The same table with further columns."""
         return replace(self, columns={**self.columns, **columns})
 
+    def renamed(self, names: Mapping[str, str]) -> "TableSpec":
+        """The same table with all columns renamed."""
+        return TableSpec(
+            self.name,
+            {names[name]: kind for name, kind in self.columns.items()},
+            tuple(names[name] for name in self.key),
+            tuple(names[name] for name in self.required),
+            {names[name]: limit for name, limit in self.max_lengths.items()},
+            {names[name]: parent for name, parent in self.references.items()},
+        )
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """This table's columns of `rows`, in declared order and type."""
         return rows.select(*[F.col(name).cast(kind).alias(name) for name, kind in self.columns.items()])
@@ -105,6 +120,7 @@ ORDERS = TableSpec(
     key=LINE_KEY,
     required=LINE_KEY,
     max_lengths={"invoice_no": 255, "stock_code": 255},
+    references={"stock_code": "stock_table", "customer_id": "customers_table"},
 )
 
 STOCK = TableSpec(
@@ -131,6 +147,13 @@ ACCOUNTS = TableSpec(
     max_lengths={"username": 50, "full_name": 50, "email": 50, "hashed_password": 100},
 )
 
+# The tables as the stock service and other outside readers expect them in their databases.
+_SERVED_ORDER = ("invoice_no", "invoice_date", "customer_id", "stock_code", "quantity")
+SERVED_ORDERS = replace(ORDERS, columns={name: ORDERS.columns[name] for name in _SERVED_ORDER}).renamed(EXTERNAL_NAMES)
+SERVED_STOCK = STOCK.renamed(EXTERNAL_NAMES)
+SERVED_CUSTOMERS = CUSTOMERS.renamed(EXTERNAL_NAMES)
+SERVED_USERS = replace(ACCOUNTS, name="users")
+
 NEW_ACCOUNTS = TableSpec(
     "new_accounts",
     {"entry_id": BIGINT, **ACCOUNTS.columns},

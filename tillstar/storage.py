@@ -18,7 +18,7 @@ _WORKING_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -104,9 +104,15 @@ def touch(spark: SparkSession, location: str) -> None:
     files.create(path, True).close()
 
 
-def rename_marker(spark: SparkSession, location: str, new_location: str) -> None:
+def exists(spark: SparkSession, location: str) -> bool:
     files, path = _resolve(spark, location)
-    if not files.rename(path, _resolve(spark, new_location)[1]):
+    return files.exists(path)
+
+
+def move(spark: SparkSession, location: str, new_location: str) -> None:
+    """Rename a file or folder, making any missing parent folders. Nothing is ever replaced."""
+    (files, path), (_, new_path) = _resolve(spark, location), _resolve(spark, new_location)
+    if files.exists(new_path) or not (files.mkdirs(new_path.getParent()) and files.rename(path, new_path)):
         raise OSError(f"Could not rename {location} to {new_location}.")
 
 
