@@ -78,7 +78,9 @@ def test_tolerant_refreshes_publish_the_clean_lines(spark, small_dir, tmp_path,
 
 
 def test_streams_and_queries_run_by_name(spark, small_dir, tmp_path, capsys):
-    run("stream", job="stock-items", data=small_dir, target=tmp_path / "items")
+    run("stream", job="stock-items", data=small_dir, target=tmp_path / "items", buckets=3)
+    run("upsert-stock", data=small_dir, table=tmp_path / "upserted", buckets=5)
+    assert (tmp_path / "items/current_stock/_buckets-3").exists() and len(list(tmp_path.glob("upserted/bucket=*"))) == 5
     assert spark.read.parquet(str(tmp_path / "items" / "current_stock")).count() > 0
     run("query", name="null_profile", data=small_dir, output=tmp_path / "profile")
     assert spark.read.parquet(str(tmp_path / "profile")).count() == 2

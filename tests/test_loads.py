@@ -140,6 +140,19 @@ def test_an_older_or_repeated_post_never_displaces_the_latest(spark, tmp_path):
         assert_same_rows(STOCK.conform(table.read()), [("A1", "MUG", 2.0), ("B2", "X", 2.0)])
 
 
+def test_a_table_remembers_its_buckets_and_an_upsert_rewrites_only_its_own(spark, tmp_path):
+    published = frame(spark, STOCK, [(f"A{number}", "OLD", 9.0) for number in range(400)])
+    stock_posts.seed_current_stock(published, stock_posts.current_stock(spark, str(tmp_path / "stock"), buckets=40))
+    with pytest.raises(ValueError, match="cannot have 16 buckets"):
+        stock_posts.current_stock(spark, str(tmp_path / "stock"), buckets=16)
+    table = stock_posts.current_stock(spark, str(tmp_path / "stock"))
+    before = set(table.read().inputFiles())
+    requests, users = frame(spark, REQUESTS, [post(1, "2023-02-01", 2)]), frame(spark, ACCOUNTS, USERS)
+    stock_posts.upsert_items(stock_posts.accepted_items(requests, users), table)
+    assert (len(before), len(before - set(table.read().inputFiles()))) == (40, 1)
+    assert_same_rows(table.read().groupBy("description").count(), [("OLD", 399), ("MUG", 1)])
+
+
 def test_account_table_can_be_reloaded_from_itself(spark, tmp_path):
     warehouse = FolderWarehouse(spark, str(tmp_path))
     warehouse.overwrite(ACCOUNTS, frame(spark, ACCOUNTS, USERS))

@@ -203,13 +203,14 @@ def test_merge_applies_a_step_once_and_leaves_other_partitions_alone(spark, tota
 
 
 def test_a_stop_that_loses_a_partition_is_repaired_from_the_journal(spark, totals, monkeypatch):
-    def stop_halfway(rows):
-        storage.write_table(frame(spark, TOTALS, []), f"{totals.location}/month=2023-02-01")
+    def stop_halfway(*places):
+        storage.move(*places)
+        assert totals.partitions() == {"2023-01-01"}
         raise InterruptedError
 
     changes = frame(spark, TOTALS, [(FEBRUARY, 10)])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(totals, "replace_partitions", stop_halfway)
+        patch.setattr("tillstar.sinks.partitioned.move", stop_halfway)
         totals.merge("1", changes, summed)
     totals.merge("1", changes, summed)
     assert_same_rows(totals.read(), [(JANUARY, 1), (FEBRUARY, 12)])

@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -113,3 +114,16 @@ def test_a_late_request_joins_two_sessions_from_different_partitions(spark, tmp_
         job.process(frame(spark, REQUESTS, [(batch_id, time, "pulllist", "ada", None, None)]), batch_id)
         assert job.result().count() == [1, 2, 1][batch_id]
     assert rows_of(job.result()) == [("ada", times[0], times[1], 3, 0, 3, 0)]
+
+
+def test_a_late_request_rewrites_only_the_periods_of_the_sessions_it_joins(spark, tmp_path):
+    def requests(times):
+        return frame(spark, REQUESTS, [(int(time.timestamp()), time, "pulllist", "ada", None, None) for time in times])
+
+    job, start = ApiSessions(spark, str(tmp_path), layout=TableLayout(period="day")), at("2023-05-01 12:00")
+    two_days_on_end = [start + timedelta(minutes=30 * step) for step in range(97)]
+    job.process(requests([*two_days_on_end, *[start + timedelta(days) for days in (-1, 4, 5, 6)]]), 0)
+    before = set(job.result().inputFiles())
+    job.process(requests([start - timedelta(minutes=10)]), 1)
+    assert [name.split("/")[-2] for name in before - set(job.result().inputFiles())] == ["day=2023-05-03"]
+    assert sorted(rows_of(job.result().select("request_count"))) == [(1,), (1,), (1,), (1,), (98,)]

@@ -44,6 +44,7 @@ from tillstar.specs import (
 from tillstar.storage import write_table
 from tillstar.streaming import queries as stream_queries
 from tillstar.streaming.archives import ArchiveIngest
+from tillstar.streaming.job import TableLayout
 from tillstar.streaming.lines import HourlySales, LineCleaner, QualityMonitor, StarUpkeep, UnmatchedReturns
 from tillstar.streaming.requests import ApiSessions, LatestStockItems
 
@@ -209,17 +210,32 @@ def _add_stock(spark: SparkSession, data: str, target: Warehouse, rejected: str)
     stock_posts.append_items(requests, users, target, rejected)
 
 
+def _upsert_stock(spark: SparkSession, data: str, table: str, buckets: int | None = None) -> None:
+    """Merge the posted items into a stock table with one row per code, which starts from the published stock."""
+    current = stock_posts.current_stock(spark, table, buckets)
+    current.recover()
+    if not current.partitions():
+        stock_posts.seed_current_stock(read_checked_table(spark, data, STOCK), current)
+    requests, users = read_checked_table(spark, data, REQUESTS), read_checked_table(spark, data, ACCOUNTS)
+    stock_posts.upsert_items(stock_posts.accepted_items(requests, users), current)
+
+
 def _add_accounts(spark: SparkSession, data: str, target: Warehouse, outcomes: str) -> None:
     """Recreate the account table with the existing accounts and the admissible new ones."""
     entries, existing = read_checked_table(spark, data, NEW_ACCOUNTS), read_checked_table(spark, data, ACCOUNTS)
     write_table(account_jobs.load_accounts(entries, existing, target), outcomes)
 
 
-def _stream(spark: SparkSession, job: str, data: str, target: str, every: str | None = None) -> None:
+def _stream(
+    spark: SparkSession, job: str, data: str, target: str, every: str | None = None, buckets: int | None = None
+) -> None:
     """Start or resume a streaming job. Without an interval it ends once it has caught up."""
     kind, followed, static = STREAMS[job]
+    if buckets is not None and kind not in (StarUpkeep, LatestStockItems):
+        raise ValueError(f"The job {job} has no bucketed table.")
     tables = [read_checked_table(spark, data, spec) for spec in static]
-    kind(spark, target, *tables).start(stream_table(spark, data, followed), every).awaitTermination()
+    layout = {} if buckets is None else {"layout": TableLayout(buckets=buckets)}
+    kind(spark, target, *tables, **layout).start(stream_table(spark, data, followed), every).awaitTermination()
 
 
 def _query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
@@ -247,6 +263,7 @@ COMMANDS = {
     "replay": _replay,
     "export-stock": _export_stock,
     "add-stock": _add_stock,
+    "upsert-stock": _upsert_stock,
     "add-accounts": _add_accounts,
     "stream": _stream,
     "query": _query,
@@ -266,6 +283,7 @@ def build_parser() -> argparse.ArgumentParser:
         "dates": {"type": date_layouts, "help": "accepted date layouts, such as standard,seconds"},
         "retry_delay": {"type": float, "help": "seconds before a failed step is tried again"},
         "refuse_empty": {"action": "store_true", "help": "fail the gate if there are no lines to publish"},
+        "buckets": {"type": int, "help": "hash buckets of a new keyed table; an existing one keeps its own"},
         "every": {"help": 'time between micro-batches, such as "1 minute"'},
     }
     for name, run in COMMANDS.items():

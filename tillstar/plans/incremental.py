@@ -9,7 +9,7 @@ from tillstar.lines import line_keys
 from tillstar.operators.bloom import build_filter, might_contain
 from tillstar.sinks.partitioned import PartitionedTable, by_period
 from tillstar.specs import LINE_KEY, ORDERS
-from tillstar.storage import materialize, write_table
+from tillstar.storage import materialize, release, write_table
 
 
 def monthly_facts(spark: SparkSession, location: str) -> PartitionedTable:
@@ -19,9 +19,7 @@ def monthly_facts(spark: SparkSession, location: str) -> PartitionedTable:
 
 def merge_new_orders(raw: DataFrame, facts: PartitionedTable) -> DataFrame:
     """Insert the lines that `facts` does not hold yet, and return them. Only the months they fall in are read."""
-    before = facts.read()
-    facts.insert_missing(line_keys(raw))
-    return facts.appended_since(before)
+    return facts.insert_new(line_keys(raw))
 
 
 def backfill_months(raw: DataFrame, facts: PartitionedTable) -> DataFrame:
@@ -44,6 +42,7 @@ def backfill_months(raw: DataFrame, facts: PartitionedTable) -> DataFrame:
     # This half of the report reads the old months, so it is written down before they are replaced.
     before = materialize(month_sizes("rows_before").join(changes, "invoice_month", "full"), "changes")
     facts.replace_partitions(keys)
+    release(keys)
     report = month_sizes("rows_after").join(before, "invoice_month", "left").fillna(0).fillna(False)
     return report.select("invoice_month", "replaced", "rows_before", "rows_after", "rows_added", "rows_removed")
 

@@ -124,10 +124,10 @@ SELECT request_id, endpoint, status_code,
 FROM answered"""
 
 
-def upsert_stock_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_stock_items(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
     """Merge the accepted posts into a keyed copy of the stock table, and return it with each row's action."""
     stock = read_table(spark, data_dir, STOCK)
-    table = stock_posts.current_stock(spark, f"{new_folder(spark, 'warehouse')}/current_stock")
+    table = stock_posts.current_stock(spark, f"{new_folder(spark, 'warehouse')}/current_stock", buckets)
     stock_posts.seed_current_stock(stock, table)
     stock_posts.upsert_items(stock_posts.accepted_items(*_requests_and_accounts(spark, data_dir)), table)
     return stock_posts.stock_actions(one_row_per_key(stock, STOCK), table.read())

@@ -10,10 +10,10 @@ from tillstar.functions.text import first_label
 from tillstar.operators.rows import first_per_key, with_costly_column
 from tillstar.operators.scans import asof_join
 from tillstar.service.accounts import authorize
-from tillstar.sinks.partitioned import PartitionedTable, by_bucket
+from tillstar.sinks.partitioned import PartitionedTable, bucketed_table
 from tillstar.sinks.warehouse import Warehouse
 from tillstar.specs import BIGINT, EXTERNAL_NAMES, LINE_KEY, STOCK, TEXT, TIME, TableSpec
-from tillstar.storage import appending, materialize, write_table
+from tillstar.storage import appending, materialize, release, write_table
 
 # The service's two endpoints: one adds a stock item, the other exports the stock table.
 POST_ENDPOINT = "additem"
@@ -82,11 +82,12 @@ def append_items(requests: DataFrame, accounts: DataFrame, warehouse: Warehouse,
     is_accepted = F.col("refusal").isNull()
     warehouse.append(STOCK, judged.where(is_accepted))
     appending(judged.where(~is_accepted).drop(*STOCK.names).write).parquet(refused)
+    release(judged)
 
 
-def current_stock(spark: SparkSession, location: str, buckets: int = 16) -> PartitionedTable:
-    """A stock table with one row per code. Keep `buckets` the same for the life of the table."""
-    return PartitionedTable(spark, location, CURRENT_STOCK, by_bucket("stock_code", buckets))
+def current_stock(spark: SparkSession, location: str, buckets: int | None = None) -> PartitionedTable:
+    """A stock table with one row per code. See `bucketed_table` for `buckets`."""
+    return bucketed_table(spark, location, CURRENT_STOCK, buckets)
 
 
 def seed_current_stock(stock: DataFrame, table: PartitionedTable) -> None:
@@ -101,7 +102,9 @@ def latest_per_code(items: DataFrame) -> DataFrame:
 
 def upsert_items(items: DataFrame, table: PartitionedTable) -> None:
     """Merge accepted items into a `current_stock` table. The latest wins, whenever it is merged."""
-    table.merge(uuid.uuid4().hex, materialize(latest_per_code(items), "items"), latest_per_code)
+    latest = materialize(latest_per_code(items), "items")
+    table.merge(uuid.uuid4().hex, latest, latest_per_code)
+    release(latest)
 
 
 def stock_actions(before: DataFrame, after: DataFrame) -> DataFrame:

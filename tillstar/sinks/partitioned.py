@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import day_of, month_of, week_of
 from tillstar.operators.joins import lookup
 from tillstar.specs import TEXT, TableSpec
-from tillstar.storage import appending, cached, entry_names, move, no_rows, touch, write_table
+from tillstar.storage import appending, cached, entry_names, move, no_rows, touch
 
 Change = Callable[[DataFrame], DataFrame]
 
+DEFAULT_BUCKETS = 16
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -32,10 +34,6 @@ def by_period(time: str, period: str) -> Partitioning:
     return Partitioning(period, {"day": day_of, "week": week_of, "month": month_of}[period](time))
 
 
-def by_bucket(key: str, buckets: int) -> Partitioning:
-    return Partitioning("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
-
-
 class PartitionedTable:
     """The table at `location`. It reads as empty until its first write."""
 
@@ -59,13 +57,6 @@ class PartitionedTable:
         """The whole table, or the given partitions. Other folders are not even listed."""
         return self._scan(partitions).select(*self.spec.names)
 
-    def appended_since(self, earlier_read: DataFrame) -> DataFrame:
-        """The rows of the files that an earlier `read` did not see. No rows have to be compared."""
-        files = set(self.read().inputFiles()) - set(earlier_read.inputFiles())
-        if not files:
-            return no_rows(self.spark, self.spec.schema)
-        return self.spark.read.schema(self.spec.schema).parquet(*map(unquote, files))
-
     def sizes(self) -> DataFrame:
         """(partition, row_count), which takes only the files' footers."""
         return self._scan().groupBy(self._level).count().toDF("partition", "row_count")
@@ -83,10 +74,20 @@ class PartitionedTable:
             return self.partitions()
         with cached(rows):
             touched = self.partitions_of(rows)
-            stored = self.read(touched).select(*self.spec.key)
-            self.append(lookup(rows, stored, self.spec.key, "left_anti"))
+            self._append_unless_in(self.read(touched), rows)
         return touched
 
+    def insert_new(self, rows: DataFrame) -> DataFrame:
+        """Like `insert_missing`, but return the inserted rows. They are the new files, so none is compared."""
+        with cached(rows):
+            touched = self.partitions_of(rows)
+            stored = self.read(touched)
+            self._append_unless_in(stored, rows)
+        files = set(self.read(touched).inputFiles()) - set(stored.inputFiles())
+        if not files:
+            return no_rows(self.spark, self.spec.schema)
+        return self.spark.read.schema(self.spec.schema).parquet(*map(unquote, files))
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace each partition that `rows` has a row for, and no other."""
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
@@ -102,13 +103,14 @@ class PartitionedTable:
     def rewrite(self, step: str, partitions: Collection[str], change: Change) -> None:
         """Replace `partitions` by `change` of their rows, exactly once even if the last `step` is repeated.
 
-        The new rows must fall in `partitions` or in partitions that do not exist yet. They go to a journal
-        beside the table first. A stop before the journal is complete leaves the table as it was; after
-        that, the next call finishes the replacement from the journal.
+        The new rows must fall in `partitions` or in partitions that do not exist yet. They are written once, to
+        a journal beside the table, whose folders then change places with the live ones. A stop before the journal
+        is complete leaves the table as it was; after that, the next call finishes the exchange.
         """
         if self.recover() == step:
             return
-        write_table(self.spec.conform(change(self.read(partitions))), self._journal, dictionaries=False)
+        writer = self._writer(change(self.read(partitions))).option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").parquet(self._journal)
         for value in self.partitions() & set(partitions):
             touch(self.spark, f"{self._journal}/_replaces-{value}")
         touch(self.spark, f"{self._journal}/_pending-{step}")
@@ -118,16 +120,21 @@ class PartitionedTable:
         """Apply a complete journal that is not applied yet. Returns the journal's step, if there is one."""
         markers = entry_names(self.spark, self._journal)
         for step in _suffixes(markers, "_pending-"):
-            rows = self.spark.read.schema(self.spec.schema).parquet(self._journal)
-            self.replace_partitions(rows)
-            if replaced := _suffixes(markers, "_replaces-"):
-                for emptied in replaced - self.partitions_of(rows):
-                    write_table(no_rows(self.spark, self.spec.schema), self._folder(emptied))
+            leaving = _suffixes(markers, "_replaces-") - _suffixes(markers, "_previous-")
+            entering = _suffixes(markers, f"{self._level}=")
+            for value in sorted(leaving | entering):
+                if value in leaving:
+                    move(self.spark, self._folder(value), f"{self._journal}/_previous-{value}")
+                if value in entering:
+                    move(self.spark, f"{self._journal}/{self._level}={value}", self._folder(value))
             # One marker holds the state, so a journal that is later half overwritten never looks pending.
             move(self.spark, f"{self._journal}/_pending-{step}", f"{self._journal}/_applied-{step}")
             return step
         return min(_suffixes(markers, "_applied-"), default=None)
 
+    def _append_unless_in(self, stored: DataFrame, rows: DataFrame) -> None:
+        self.append(lookup(rows, stored.select(*self.spec.key), self.spec.key, "left_anti"))
+
     def _scan(self, partitions: Collection[str] | None = None) -> DataFrame:
         stored, schema = self.partitions(), self.spec.schema.add(self._level, TEXT)
         wanted = stored if partitions is None else stored & set(partitions)
@@ -145,5 +152,19 @@ class PartitionedTable:
         return placed.hint("rebalance", self._level).write.partitionBy(self._level)
 
 
+def bucketed_table(spark: SparkSession, location: str, spec: TableSpec, buckets: int | None = None) -> PartitionedTable:
+    """A table partitioned by a hash of its key. The number of buckets is stored with it when it is first opened.
+
+    A change rewrites each bucket that it touches, so choose many more buckets than a batch has keys.
+    """
+    stored = [int(count) for count in _suffixes(entry_names(spark, location), "_buckets-")]
+    if buckets is not None and (buckets < 1 or stored and buckets not in stored):
+        raise ValueError(f"{location} cannot have {buckets} buckets; its stored count is {stored or 'not set yet'}.")
+    (count,) = stored or [buckets or DEFAULT_BUCKETS]
+    if not stored:
+        touch(spark, f"{location}/_buckets-{count}")
+    return PartitionedTable(spark, location, spec, Partitioning("bucket", F.pmod(F.xxhash64(*spec.key), F.lit(count))))
+
+
 def _suffixes(names: Sequence[str], prefix: str) -> set[str]:
     return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}

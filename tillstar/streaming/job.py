@@ -7,24 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.sinks.partitioned import PartitionedTable, Partitioning, by_bucket, by_period
+from tillstar.sinks.partitioned import PartitionedTable, Partitioning, bucketed_table, by_period
 from tillstar.specs import BIGINT, TableSpec
 from tillstar.storage import entry_names, no_rows, write_table
 
 
 @dataclass(frozen=True)
 class TableLayout:
-    """How finely a job partitions its tables. Finer suits larger feeds; keep it for the life of a target."""
+    """How finely a job partitions its tables. Finer suits larger feeds.
+
+    Keep the `period` for the life of a target. Its keyed tables remember their `buckets` themselves.
+    """
 
     period: str = "week"
-    buckets: int = 16
+    buckets: int | None = None
 
     def by_time(self, time: str) -> Partitioning:
         return by_period(time, self.period)
 
-    def by_key(self, key: str) -> Partitioning:
-        return by_bucket(key, self.buckets)
-
 
 DEFAULT_LAYOUT = TableLayout()
 
@@ -73,6 +73,9 @@ class StreamJob(ABC):
     def table(self, spec: TableSpec, partitioning: Partitioning) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.target}/{spec.name}", spec, partitioning)
 
+    def keyed_table(self, spec: TableSpec, layout: TableLayout) -> PartitionedTable:
+        return bucketed_table(self.spark, f"{self.target}/{spec.name}", spec, layout.buckets)
+
     def log(self, spec: TableSpec) -> "BatchLog":
         return BatchLog(self.spark, f"{self.target}/{spec.name}", spec)
 

@@ -57,8 +57,7 @@ class StarUpkeep(StreamJob):
         super().__init__(spark, target)
         self.orders = self.table(ORDERS, layout.by_time("invoice_date"))
         self.dimensions = [
-            (spec, self.table(spec.extended(invoice_date=TIME), layout.by_key(*spec.key)))
-            for spec in (STOCK, CUSTOMERS)
+            (spec, self.keyed_table(spec.extended(invoice_date=TIME), layout)) for spec in (STOCK, CUSTOMERS)
         ]
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

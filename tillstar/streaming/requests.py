@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import minutes, slot_of
+from tillstar.operators.rows import stack
 from tillstar.service.stock_posts import CURRENT_STOCK, EXPORT_ENDPOINT, POST_ENDPOINT, accepted_items
 from tillstar.specs import BIGINT, DOUBLE, REQUESTS, TEXT, TIME, TableSpec
 from tillstar.storage import cached
@@ -22,7 +23,7 @@ class LatestStockItems(StreamJob):
         super().__init__(spark, target)
         self.accounts = accounts
         self.posts = self.ledger(self.POSTS, layout.by_time("received_at"))
-        self.items = self.table(self.ITEMS, layout.by_key("stock_code"))
+        self.items = self.keyed_table(self.ITEMS, layout)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         price = F.col("unit_price")
@@ -48,7 +49,7 @@ class ApiSessions(StreamJob):
     """Groups each user's requests into sessions, which end after more than `gap_minutes` of silence.
 
     Spark's session windows either drop late requests or rewrite all sessions in every batch. Here sessions
-    are stored by the period they end in, and a batch merges its requests into the periods it can reach.
+    are stored by the period they end in, and a batch rewrites only the periods of the sessions that it joins.
     """
 
     COUNTS = ("request_count", "posts", "exports", "expired_requests")
@@ -68,12 +69,23 @@ class ApiSessions(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         named = batch.where(F.col("username").isNotNull()).select(*self.SEEN.names).distinct()
         with cached(self._bursts(self.requests.admit(named, batch_id))) as bursts:
-            ends = F.explode(F.array("session_end", F.col("session_start") - minutes(self.gap_minutes)))
-            reached = self.sessions.partitions_of(bursts.withColumn("session_end", ends))
-            later = {period for period in self.sessions.partitions() if reached and period > min(reached)}
-            self.sessions.rewrite(
-                str(batch_id), reached | later, lambda stored: self._joined(bursts.unionByName(stored))
-            )
+            self.sessions.recover()
+            periods = self._periods_joined(bursts) if self.sessions.partitions() else ()
+            self.sessions.rewrite(str(batch_id), periods, lambda stored: self._joined(bursts.unionByName(stored)))
+
+    def _periods_joined(self, bursts: DataFrame) -> set[str]:
+        """The periods of `bursts` and of the stored sessions that they join.
+
+        A long session can end in any later period. Their files are skipped by their statistics unless they hold one.
+        """
+        gap = minutes(self.gap_minutes)
+        reached = self.sessions.partitions_of(bursts.withColumn("session_end", F.col("session_start") - gap))
+        stored = self.sessions.read({period for period in self.sessions.partitions() if reached and period >= min(reached)})
+        (latest_start,) = bursts.agg((F.max("session_end") + gap).cast("string")).first()
+        nearby = stored.where(F.col("session_start") <= F.lit(latest_start).cast(TIME))
+        spans = stack([bursts.withColumn("is_new", F.lit(True)), nearby.join(bursts, "username", "left_semi")])
+        is_joined = F.bool_or("is_new").over(Window.partitionBy("username", "session_start"))
+        return self.sessions.partitions_of(self._aligned(spans).withColumn("is_joined", is_joined).where("is_joined"))
 
     def _bursts(self, requests: DataFrame) -> DataFrame:
         """One row per user and slot of `gap_minutes`, whose requests surely share a session.
@@ -90,17 +102,17 @@ class ApiSessions(StreamJob):
             F.count_if(F.col("token_expires_at") < F.col("received_at")).alias("expired_requests"),
         ).select(*self.SESSIONS.names)
 
-    def _joined(self, spans: DataFrame) -> DataFrame:
-        """Merge a user's spans wherever they overlap or leave no more than the gap between them."""
+    def _aligned(self, spans: DataFrame) -> DataFrame:
+        """Give a user's spans one start wherever they overlap or leave no more than the gap between them."""
         in_order = Window.partitionBy("username").orderBy("session_start")
         busy_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         continues = F.col("session_start") <= busy_until + minutes(self.gap_minutes)
-        return (
-            spans.withColumn("opened_at", F.when(continues, None).otherwise(F.col("session_start")))
-            .withColumn("session_start", F.max("opened_at").over(in_order))
-            .groupBy("username", "session_start")
-            .agg(F.max("session_end").alias("session_end"), *[F.sum(name).alias(name) for name in self.COUNTS])
-        )
+        opened = spans.withColumn("opened_at", F.when(continues, None).otherwise(F.col("session_start")))
+        return opened.withColumn("session_start", F.max("opened_at").over(in_order))
+
+    def _joined(self, spans: DataFrame) -> DataFrame:
+        sessions = self._aligned(spans).groupBy("username", "session_start")
+        return sessions.agg(F.max("session_end").alias("session_end"), *[F.sum(name).alias(name) for name in self.COUNTS])
 
     def result(self) -> DataFrame:
         return self.sessions.read()
