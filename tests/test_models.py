@@ -8,10 +8,12 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame, raw_line, rows_of, sql_rows, stored_rows
 from tillstar import sql
 from tillstar.models import anomalies, categories, demand, queries, recommendations, repeat_purchase, segments
+from tillstar.sources.tables import read_table
 from tillstar.specs import INVOICE_LINES, ORDERS, STOCK
 
 START = at("2022-01-03 10:00")
@@ -21,6 +23,14 @@ def table_of(result) -> pd.DataFrame:
     return result.toArrow().to_pandas()
 
 
+def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
+    return (scores.rank()[outcomes].mean() - (outcomes.sum() + 1) / 2) / (~outcomes).sum()
+
+
+def days_before_the_end(purchases: pd.DataFrame):
+    return F.datediff(F.lit(purchases.invoice_date.max().date()), "invoice_date")
+
+
 @pytest.fixture(scope="module")
 def purchases(large_dir):
     bought = pd.read_parquet(f"{large_dir}/orders_table.parquet").query("quantity > 0")
@@ -63,6 +73,19 @@ def test_recommendations_beat_the_best_sellers_on_held_out_days(spark, large_dir
     assert len(offered & bought) > 1.25 * len(popular & bought)
 
 
+def test_two_equal_giant_baskets_are_not_paired_in_full(spark):
+    # Pairing them would make ten billion rows.
+    giants = spark.range(200_000).selectExpr("string(id % 2)", "string(id div 2)", "1", f"timestamp_ntz'{START}'", "id % 2")
+    orders = frame(spark, ORDERS, [("small", "7", 1, START, 2)]).union(giants)
+    found = rows_of(recommendations.recommend(orders, held_out_days=0))
+    assert [row[0] for row in found] == [2] * 10 and min(row[3] for row in found) > 0
+
+
+def test_recommendations_do_not_depend_on_the_order_of_the_rows(spark, medium_dir):
+    backward = frame(spark, ORDERS, stored_rows(medium_dir, ORDERS)[::-1])
+    assert_same_rows(recommendations.recommend(backward), rows_of(queries.recommend_products(spark, medium_dir)))
+
+
 def test_customers_who_own_most_products_get_all_that_are_left(spark):
     owned = {1: range(40), 2: range(37), 3: range(0, 40, 2), 4: [39], 5: range(30)}
     orders = [(f"{buyer}-{code}", f"P{code}", 1, START, buyer) for buyer, codes in owned.items() for code in codes]
@@ -78,16 +101,24 @@ def test_repeat_purchase_model_ranks_and_calibrates_on_held_out_days(spark, larg
     assert found.frequency.equals(earlier.invoice_no.nunique())
     assert found.last_purchase_at.equals(earlier.invoice_date.max())
     assert (again == found.index.isin(purchases[purchases.held_out].customer_id)).all()
+    assert area_under_roc(found.probability, again) > area_under_roc(found.last_purchase_at, again)
+    assert ((found.probability - again) ** 2).mean() < 0.8 * again.var(ddof=0)
 
-    def area_under_roc(scores):
-        return (scores.rank()[again].mean() - (again.sum() + 1) / 2) / (~again).sum()
 
-    assert area_under_roc(found.probability) > area_under_roc(found.last_purchase_at)
-    assert ((found.probability - again) ** 2).mean() < 0.8 * again.var(ddof=0)
+@pytest.mark.parametrize("days", [175, 185, 210])
+def test_repeat_purchase_model_holds_on_a_short_history(spark, large_dir, purchases, days):
+    orders = read_table(spark, large_dir, ORDERS).where(days_before_the_end(purchases) < days)
+    found = table_of(repeat_purchase.repeat_purchase_chances(orders))
+    again = found.bought_again
+    assert area_under_roc(found.probability, again) > area_under_roc(found.last_purchase_at, again)
+    assert ((found.probability - again) ** 2).mean() < again.var(ddof=0)
 
 
-def test_forecast_beats_repeating_the_last_week(spark, large_dir, purchases):
-    found = table_of(queries.forecast_weekly_demand(spark, large_dir))
+@pytest.mark.parametrize(("days_cut", "tolerance"), [(0, 0.2), (21, 0.35), (28, 0.35), (56, 0.35)])
+def test_forecast_beats_repeating_the_last_week(spark, large_dir, purchases, days_cut, tolerance):
+    orders = read_table(spark, large_dir, ORDERS).where(days_before_the_end(purchases) >= days_cut)
+    found = table_of(demand.forecast_demand(orders))
+    purchases = purchases[purchases.invoice_date < purchases.invoice_date.max().normalize() - timedelta(days_cut - 1)]
     monday = purchases.invoice_date.dt.to_period("W").dt.start_time.dt.date
     weekly = purchases.pivot_table("quantity", "stock_code", monday, "sum", fill_value=0)
     weekly = weekly[weekly.iloc[:, :-5].sum(axis=1) > 0]
@@ -96,7 +127,7 @@ def test_forecast_beats_repeating_the_last_week(spark, large_dir, purchases):
     naive_error = actual.sub(weekly.iloc[:, -6], axis=0).abs().to_numpy().sum()
     assert (found.forecast_units - found.actual_units).abs().sum() < naive_error
     assert found.forecast_units.min() >= 0
-    assert found.forecast_units.sum() == pytest.approx(found.actual_units.sum(), rel=0.2)
+    assert found.forecast_units.sum() == pytest.approx(found.actual_units.sum(), rel=tolerance)
 
 
 @pytest.mark.parametrize(
@@ -148,8 +179,14 @@ def test_categories_recover_planted_families_even_without_sales_or_names(spark):
             stock.append((code, f"{rng.choice(['red', 'blue'])} {family} {rng.choice(words.split())}", 1.0))
         for buyer in range(100 * number, 100 * number + 25):
             orders |= {(str(buyer), code, 1, START, buyer) for code in rng.sample(codes[:-3], 8)}
-    found = table_of(categories.categorize(frame(spark, STOCK, stock), frame(spark, ORDERS, orders)))
+    found = table_of(categories.categorize(frame(spark, STOCK, stock), frame(spark, ORDERS, orders), 20, 3))
     assert found[found.category.isna()].stock_code.tolist() == ["LONER"]
     placed = found.dropna(subset="category").assign(family=lambda rows: rows.stock_code.str.partition("-")[0])
-    assert len(placed) == 90 and placed.category.nunique() > placed.department.nunique() == 3
+    assert len(placed) == 90 and (placed.category.nunique(), placed.department.nunique()) == (20, 3)
     assert all(family in label for family, label in zip(placed.family, placed.department_label))
+
+
+def test_only_the_number_of_distinct_points_limits_categories_and_departments(spark):
+    stock = [("A", "red mug", 1.0), ("B", "red plate", 1.0), ("C", "plate", 1.0), ("D", "plate", 1.0)]
+    found = table_of(categories.categorize(frame(spark, STOCK, stock), frame(spark, ORDERS, []), departments=10))
+    assert found.category.nunique() == found.department.nunique() == 3

@@ -1,6 +1,5 @@
 """A two-level product hierarchy, learned from the words that products share and the buyers they share."""
 
-import math
 from itertools import combinations
 
 import numpy as np
@@ -14,7 +13,7 @@ from tillstar.models.training import feature_vector, fit_clusters
 from tillstar.operators.checks import key_counts
 from tillstar.operators.joins import lookup
 from tillstar.operators.rows import top_per_key
-from tillstar.storage import materialize
+from tillstar.storage import materialize, release
 
 AXES = [f"axis_{index}" for index in range(32)]
 SMOOTHING_PASSES = 2
@@ -29,7 +28,7 @@ def categorize(stock: DataFrame, orders: DataFrame, categories: int = 48, depart
 
     A product's traits are the words of its descriptions and its buyers. Products are placed in a small space
     in which shared traits mean nearness; k-means finds the categories there, and near ones are merged into
-    departments. A small catalog gets fewer of both. A product that shares no trait gets nulls.
+    departments. There are fewer only if there are fewer distinct points. A product that shares no trait gets nulls.
     """
     words = stock.select("stock_code", F.explode(word_set("description")).alias("word")).distinct()
     words = materialize(words, "words")
@@ -37,7 +36,10 @@ def categorize(stock: DataFrame, orders: DataFrame, categories: int = 48, depart
     traits = words.select("stock_code", F.lit("word").alias("kind"), F.xxhash64("word").alias("trait")).union(
         buyers.select("stock_code", F.lit("buyer"), F.xxhash64("customer_id"))
     )
-    placed = _cluster(_embed(_weighted(materialize(traits, "traits"))), categories, departments)
+    traits = materialize(traits, "traits")
+    links = _weighted(traits)
+    placed = _cluster(_embed(links), categories, departments)
+    release(traits, links)
 
     codes = stock.select("stock_code").union(orders.select("stock_code")).distinct()
     hierarchy = codes.join(placed, "stock_code", "left")
@@ -72,7 +74,9 @@ def _embed(links: DataFrame) -> DataFrame:
     products = averaged(links.withColumns(signs), "stock_code")
     for _ in range(SMOOTHING_PASSES):
         traits = averaged(lookup(links, products, ["stock_code"]), "trait")
+        release(products)
         products = averaged(lookup(links, traits, ["trait"]), "stock_code")
+        release(traits)
     centre = products.agg(*[F.zeroifnull(F.avg(axis)) for axis in AXES]).first()
     # Single precision drops the traces of summation order, which could otherwise tip a choice of k-means.
     offsets = [(F.col(axis) - mean).cast("float") for axis, mean in zip(AXES, centre)]
@@ -81,13 +85,13 @@ def _embed(links: DataFrame) -> DataFrame:
 
 
 def _cluster(points: DataFrame, categories: int, departments: int) -> DataFrame:
-    """(stock_code, category, department). Each level has at most the square root of the count below it."""
+    """(stock_code, category, department). K-means needs two clusters, and a single one needs no search."""
     point_count = points.count()
-    categories = min(categories, math.isqrt(point_count))
+    categories = min(categories, points.select("features").distinct().limit(categories).count())
     if categories < 2:
         return points.select("stock_code", F.lit(0).alias("category"), F.lit(0).alias("department"))
     model = fit_clusters(points, "stock_code", point_count, categories, iterations=20).setPredictionCol("category")
-    parents = _merge_nearest(model.clusterCenters(), min(departments, math.isqrt(categories)))
+    parents = _merge_nearest(model.clusterCenters(), departments)
     department = F.get(F.lit(parents), F.col("category")).alias("department")
     return materialize(model.transform(points).select("stock_code", "category", department), "categories")
 

@@ -15,10 +15,12 @@ from tillstar.storage import materialize
 # Half-lives, in weeks, among which a backtest picks the smoothing.
 HALF_LIVES = (2, 4, 8, 16)
 
-# The shop's level is its mean over this many weeks, moved by last year's change, within these bounds.
-LEVEL_WEEKS = 4
+# The shop's level blends its means over these numbers of weeks, so that a peak is damped toward the long run.
+LEVEL_WEEKS = (4, 13, 52)
 YEAR_WEEKS = 52
-SEASON_BOUNDS = (0.5, 2.0)
+
+# Growth since last year is judged as if this many further weeks had shown none.
+STEADY_WEEKS = 4
 
 
 def forecast_demand(orders: DataFrame, weeks: int = 4, held_out_weeks: int = 4) -> DataFrame:
@@ -71,27 +73,34 @@ def _best_half_life(history: DataFrame, weeks: int) -> int:
         *[_pull(half_life, -weeks).alias(name) for half_life, name in trials.items()],
     )
     totals = products.agg(*[F.sum(name).alias(name) for name in ("sold", *trials.values())]).first()
-    if not all(totals):
-        return HALF_LIVES[0]
-    misses = [F.abs(F.col(name) / totals[name] - F.col("sold") / totals.sold) for name in trials.values()]
-    errors = products.agg(*map(F.sum, misses)).first()
+    shares = {name: F.col(name) / (total or 1) for name, total in totals.asDict().items()}
+    misses = [F.zeroifnull(F.sum(F.abs(shares[name] - shares["sold"]))) for name in trials.values()]
+    errors = products.agg(*misses).first()
     return min(zip((round(error, 9) for error in errors), trials))[1]
 
 
 def _shop_level(history: DataFrame, weeks: int) -> float:
-    """The expected units per week of all products together. Only one total per calendar week is fetched."""
+    """The expected units per week of all products together. Only one total per calendar week is fetched.
+
+    Each mean weighs by how well it would have done from every earlier week on. Each of the coming weeks that the
+    history shows a year earlier then counts as much as one week of that level.
+    """
     totals = dict(history.groupBy("week_no").agg(F.sum("units")).collect())
-    first_week = min(totals, default=-1)
+    # The first week is left out if there is another, since a history rarely begins on a Monday.
+    sales = [totals.get(week, 0) for week in range(min(min(totals, default=-1) + 1, -1), 0)]
+
+    def level(window: int, end: int) -> float:
+        return fmean(sales[max(end - window, 0) : end])
 
-    def mean(start: int, end: int) -> float:
-        return fmean(totals.get(week, 0) for week in range(max(start, first_week), end))
+    def trust(window: int) -> float:
+        return 1 / (1 + sum((level(window, end) - fmean(sales[end : end + weeks])) ** 2 for end in range(1, len(sales))))
 
-    level = mean(-LEVEL_WEEKS, 0)
-    year_ago = -YEAR_WEEKS
-    if first_week < year_ago - LEVEL_WEEKS and (level_then := mean(year_ago - LEVEL_WEEKS, year_ago)):
-        lowest, highest = SEASON_BOUNDS
-        level *= min(max(mean(year_ago, min(year_ago + weeks, 0)) / level_then, lowest), highest)
-    return level
+    recent = fmean([level(window, len(sales)) for window in LEVEL_WEEKS], list(map(trust, LEVEL_WEEKS)))
+    then = sales[:-YEAR_WEEKS][-YEAR_WEEKS:]
+    steady = 1 + STEADY_WEEKS * fmean(sales)
+    growth = (sum(sales[len(sales) - len(then) :]) + steady) / (sum(then) + steady)
+    year_ago = [sales[week] for week in range(-YEAR_WEEKS, min(weeks - YEAR_WEEKS, 0)) if week >= -len(sales)]
+    return (weeks * recent + growth * sum(year_ago)) / (weeks + len(year_ago))
 
 
 def price_elasticity(lines: DataFrame, min_lines: int = 20) -> DataFrame:

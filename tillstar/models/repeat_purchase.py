@@ -1,47 +1,67 @@
-"""Who will buy again: a logistic regression on each customer's rhythm of purchases."""
+"""Who will buy again: a logistic regression on each customer's rhythm of purchases, for a history of any length.
 
-from datetime import date, timedelta
+It starts from a rule of thumb: the odds of a purchase are the visits that the customer's own rate promises, over one
+plus the visits that they have missed. The same question, asked at several earlier cutoffs, corrects that rule as
+far as the history reaches.
+"""
 
-from pyspark.ml.classification import LogisticRegression
+from datetime import date
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import day_of
 from tillstar.lines import is_sale
-from tillstar.models.training import feature_vector, training_cutoff, training_set
-from tillstar.storage import materialize
+from tillstar.models.training import training_cutoff
+from tillstar.storage import materialize, release
 
 # A visit counts half as much after this many days.
 HALF_LIFE_DAYS = 45
 
-# With fewer examples of either outcome, a regression would only fit noise.
-MIN_EXAMPLES = 10
+# How far the earlier cutoffs lie back, in sixths of the horizon. The nearer ones look only as far ahead as is known.
+LAG_SIXTHS = (1, 2, 3, 4, 5, 6, 8, 10)
+
+# The rule of thumb as weights of `_features`. It weighs as much as one undecided example a customer, because more
+# customers do not make up for a short history: all of them share its season.
+PRIOR_WEIGHTS = (0.0, 0.0, 1.0, 0.0, -1.0, 1.0)
+PRIOR_PRECISION = 0.25
+
+NEWTON_STEPS = 4
 
 
 def repeat_purchase_chances(orders: DataFrame, horizon_days: int = 90, held_out_days: int = 90) -> DataFrame:
     """Each customer's probability of buying in the `horizon_days` after the cutoff, and whether they did.
 
-    The cutoff lies `held_out_days` before the latest purchase; pass 0 to predict the real future. The model
-    is fitted on the same question asked one horizon earlier, so nothing after the cutoff reaches it.
+    The cutoff lies `held_out_days` before the latest purchase; pass 0 to predict the real future. Nothing after
+    the cutoff reaches the model.
     """
-    cutoff = training_cutoff(orders, held_out_days)
+    cutoff, features = training_cutoff(orders, held_out_days), _features(horizon_days)
     visits = orders.where(is_sale()).groupBy("customer_id", "invoice_no", day_of("invoice_date").alias("day"))
     visits = materialize(visits.agg(F.max("invoice_date").alias("bought_at")), "visits")
-    probability = _fit(_customers_at(visits, cutoff - timedelta(days=horizon_days), horizon_days))
-    return _customers_at(visits, cutoff, horizon_days).select(
-        "customer_id", "last_purchase_at", "frequency", "bought_again", probability.alias("probability")
-    )
+    customers = materialize(_customers_at(visits, cutoff, [(0, horizon_days)]), "customers")
+    lags = {max(horizon_days * sixths // 6, 1) for sixths in LAG_SIXTHS}
+    examples = _customers_at(visits, cutoff, [(lag, min(lag, horizon_days)) for lag in lags])
+    weights = _fit(examples, features, PRIOR_PRECISION * max(customers.count(), 1))
+    release(visits)
+    probability = _probability(features, weights).alias("probability")
+    return customers.select("customer_id", "last_purchase_at", "frequency", "bought_again", probability)
 
 
-def _customers_at(visits: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
-    """What was known of each customer at the end of `cutoff`, and whether they bought within the horizon."""
-    age = F.datediff(F.lit(cutoff), "day")
-    invoices = visits.groupBy("customer_id", "invoice_no").agg(
-        F.max(F.when(age >= 0, F.col("bought_at"))).alias("bought_at"),
-        F.min(F.when(age >= 0, age)).alias("age"),
-        F.bool_or(age.between(-horizon_days, -1)).alias("bought_again"),
+def _customers_at(visits: DataFrame, cutoff: date, questions: list[tuple[int, int]]) -> DataFrame:
+    """For each (lag, horizon): what was known of each customer `lag` days before `cutoff`, and whether they bought."""
+    asked = [F.struct(F.lit(lag).alias("lag"), F.lit(horizon).alias("horizon")) for lag, horizon in questions]
+    age, question = F.datediff(F.lit(cutoff), "day") - F.col("lag"), ["customer_id", "lag", "horizon"]
+    invoices = (
+        visits.select("*", F.inline(F.array(*asked)))
+        .groupBy(*question, "invoice_no")
+        .agg(
+            F.max(F.when(age >= 0, F.col("bought_at"))).alias("bought_at"),
+            F.min(F.when(age >= 0, age)).alias("age"),
+            F.bool_or(age.between(-F.col("horizon"), -1)).alias("bought_again"),
+        )
     )
-    customers = invoices.groupBy("customer_id").agg(
+    customers = invoices.groupBy(*question).agg(
         F.max("bought_at").alias("last_purchase_at"),
         F.count("bought_at").alias("frequency"),
         F.min("age").alias("recency"),
@@ -52,22 +72,31 @@ def _customers_at(visits: DataFrame, cutoff: date, horizon_days: int) -> DataFra
     return customers.where(F.col("frequency") > 0)
 
 
-def _features() -> list[Column]:
+def _features(horizon_days: int) -> list[Column]:
     # Rates and decayed counts mean the same at any cutoff, whereas plain totals grow with the history.
     rate = F.col("frequency") / (F.col("tenure") + HALF_LIFE_DAYS)
-    missed_visits = F.col("recency") * rate
-    return [F.log1p("recency"), F.log(rate), F.log1p("momentum"), F.log1p(missed_visits)]
+    promised, missed, reach = rate * horizon_days, rate * F.col("recency"), F.col("horizon") / horizon_days
+    return [F.lit(1.0), F.log1p("recency"), F.log(promised), F.log1p("momentum"), F.log1p(missed), F.log(reach)]
 
 
-def _fit(customers: DataFrame) -> Column:
-    """The fitted probability as an expression. Too short a history gives the smoothed base rate."""
-    examples = customers.select(
-        "customer_id", feature_vector(_features()).alias("features"), F.col("bought_again").cast("int").alias("label")
-    )
-    known, returned = customers.agg(F.count("*"), F.count_if("bought_again")).first()
-    if min(returned, known - returned) < MIN_EXAMPLES:
-        return F.lit((returned + 1) / (known + 2))
-    with training_set(examples, "customer_id", known) as rows:
-        model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-5).fit(rows)
-    terms = (float(weight) * feature for weight, feature in zip(model.coefficients, _features()))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+def _probability(features: list[Column], weights: np.ndarray) -> Column:
+    return 1 / (1 + F.exp(-sum(float(weight) * feature for weight, feature in zip(weights, features))))
+
+
+def _fit(examples: DataFrame, features: list[Column], precision: float) -> np.ndarray:
+    """The likeliest weights under a normal prior, by Newton's method. Each step is one aggregate."""
+    names = [f"feature_{number}" for number in range(len(features))]
+    rows = materialize(examples.select(*features, F.col("bought_again").cast("int")).toDF(*names, "label"), "examples")
+    values, chance = [F.col(name) for name in names], F.col("chance")
+    slopes = [(chance - F.col("label")) * value for value in values]
+    curvatures = [chance * (1 - chance) * one * other for one in values for other in values]
+    sums = [F.zeroifnull(F.sum(term)) for term in slopes + curvatures]
+
+    weights = np.array(PRIOR_WEIGHTS)
+    for _ in range(NEWTON_STEPS):
+        summed = rows.withColumn("chance", _probability(values, weights)).agg(*sums).first()
+        gradient, *hessian = np.reshape(summed, (-1, len(weights)))
+        gradient += precision * (weights - PRIOR_WEIGHTS)
+        weights -= np.linalg.solve(hessian + precision * np.eye(len(weights)), gradient)
+    release(rows)
+    return weights

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.checks import key_counts
 from tillstar.operators.joins import lookup, shuffle_width, tiled_join
 from tillstar.operators.rows import stack
-from tillstar.storage import materialize
+from tillstar.storage import materialize, release
 
 BLOCK_ITEMS = 256
 
@@ -106,9 +106,12 @@ class Baskets:
             .agg(F.sort_array(F.collect_list("item")).alias("tail"))
             .select(F.slice("tail", 1, 0).alias("prefix"), "tail", F.lit(1).alias("basket_count"))
         )
+        stored = holdings
         while True:
             holdings = holdings.where(F.size("tail") > 1).groupBy("prefix", "tail").agg(baskets)
             holdings = materialize(holdings, "holdings")
+            release(stored)
+            stored = holdings
             if holdings.isEmpty():
                 return stack(found)
             branches = holdings.select("*", F.posexplode("tail").alias("place", "item")).select(
