@@ -14,6 +14,7 @@ from tillstar.operators.rows import flag_repeats
 from tillstar.operators.scans import Ordered, position
 from tillstar.quality import queries as quality
 from tillstar.quality.gate import gate_counts
+from tillstar.sinks.json_files import document_parts, write_nested_json
 from tillstar.sources import queries as sources
 from tillstar.sources.staged import staged_lines
 from tillstar.sources.tables import read_table
@@ -89,6 +90,18 @@ def test_a_key_that_holds_all_rows_is_spread_over_tasks(spark, operator):
     assert tasks.value_counts(normalize=True).max() < 0.3
 
 
+def test_a_hot_invoice_is_sorted_and_rendered_in_ranges_and_still_exported_whole(spark, tmp_path):
+    lines = spark.range(9000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 500).otherwise(250).alias("invoice"), "id")
+    layout = ("invoice", {"total": F.sum("id")}, "lines", ["id"])
+    with settings(spark, NO_BROADCAST):
+        parts = document_parts(lines, *layout)
+        assert "Window" not in executed_plan(parts)
+        assert max(count for _, count in rows_of(parts.groupBy(F.spark_partition_id()).count())) < 1500
+        write_nested_json(lines, str(tmp_path), *layout)
+    expected = lines.groupBy("invoice").agg(F.sum("id"), F.sort_array(F.collect_list("id")))
+    assert_same_rows(spark.read.json(str(tmp_path)).select("invoice", "total", "lines.id"), rows_of(expected))
+
+
 def test_a_global_scan_gives_each_range_a_task_of_its_own(spark):
     with settings(spark, NO_BROADCAST):
         numbered = Ordered.of(spark.range(1600), [], ["id"]).running(place=position()).rows

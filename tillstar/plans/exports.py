@@ -1,6 +1,7 @@
 """Exports for readers outside the warehouse: the stock list, invoice documents and the sorted feed."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,8 +47,10 @@ def export_invoices(lines: DataFrame, folder: str) -> None:
     write_nested_json(lines, folder, "invoice_no", summary, "lines", DOCUMENT_LINE.names)
 
 
-def read_invoice_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(DOCUMENT.schema).option("mode", "FAILFAST").json(folder)
+def read_invoice_documents(spark: SparkSession, folder: str, line_columns: Sequence[str] | None = None) -> DataFrame:
+    """The exported documents. A document is one row, which stays much smaller with only some `line_columns`."""
+    line = T.StructType([DOCUMENT_LINE.schema[name] for name in line_columns or DOCUMENT_LINE.names])
+    return spark.read.schema(DOCUMENT.extended(lines=T.ArrayType(line)).schema).option("mode", "FAILFAST").json(folder)
 
 
 def write_in_invoice_order(raw: DataFrame, location: str, min_file_rows: int = 50_000) -> DataFrame:

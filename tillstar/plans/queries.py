@@ -478,7 +478,7 @@ def export_invoice_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export one JSON document per invoice, and summarize each as read back."""
     folder = f"{new_folder(spark, 'export')}/invoices"
     exports.export_invoices(read_clean_lines(spark, data_dir), folder)
-    return exports.read_invoice_documents(spark, folder).select(
+    return exports.read_invoice_documents(spark, folder, ["stock_code"]).select(
         "invoice_no",
         "first_at",
         F.size("lines").cast("bigint").alias("line_count"),

@@ -1,11 +1,17 @@
 """JSON Lines with nested arrays of any length."""
 
-from collections.abc import Mapping, Sequence
+import io
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import chain, dropwhile, takewhile
 
-from pyspark.sql import Column, DataFrame, Window
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.rows import opens_partition
+from tillstar.operators.rows import stack
+from tillstar.sinks.whole_files import whole_file
+from tillstar.sources.files import list_files, map_tasks
+from tillstar.storage import new_folder, to_uri, touch
 
 
 def write_nested_json(
@@ -13,30 +19,56 @@ def write_nested_json(
 ) -> None:
     """Overwrite `folder` with one document per `key`: its `summary` aggregates and the `array` of its rows.
 
-    The elements hold `fields`, which must not be nested, and are sorted by them. A document is one stretch of
-    one file, so one task writes it. But no array is ever built: each row is rendered as its part of the text
-    and streamed to the file, so a huge group spills instead of filling memory.
+    The elements hold `fields` and are sorted by them. No array is ever built, and a huge group is sorted and
+    rendered by many tasks. A document is one stretch of one file, so one task then streams its finished text there.
     """
+    spark, parts = rows.sparkSession, document_parts(rows, key, summary, array, fields)
+    ranges = f"{new_folder(spark, 'documents')}/ranges"
+    parts.write.option("maxRecordsPerFile", 0).text(ranges)
+    unmarked = parts.limit(0).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked.mode("overwrite").text(folder)
+    _join_parts(spark, ranges, folder)
+    touch(spark, f"{folder}/_SUCCESS")
 
-    def unclosed_json(*columns: Column | str) -> Column:
-        return F.rtrim(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), F.lit("}"))
-
-    in_order = Window.partitionBy(key).orderBy(*fields)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    numbered = rows.select(
-        key,
-        *fields,
-        *[aggregate.over(whole).alias(name) for name, aggregate in summary.items()],
-        F.row_number().over(in_order).alias("_place"),
-        F.count("*").over(whole).alias("_size"),
-    ).withColumn("_opens_file", opens_partition())
-    is_first = F.col("_place") == 1
-    stretch = F.concat_ws(
-        "",
-        F.when(is_first & ~F.col("_opens_file"), "\n"),
-        F.when(is_first, F.concat(unclosed_json(key, *summary), F.lit(f',"{array}":['))).otherwise(","),
-        unclosed_json(*fields),
-        F.when(F.col("_place") == F.col("_size"), "}]"),
-    )
-    # Every stretch lacks its final brace, which the writer supplies as the separator between rows.
-    numbered.select(stretch).write.mode("overwrite").options(lineSep="}", maxRecordsPerFile=0).text(folder)
+
+def document_parts(
+    rows: DataFrame, key: str, summary: Mapping[str, Column], array: str, fields: Sequence[str]
+) -> DataFrame:
+    """The text that opens each document, followed by that of each element, in even ranges of that order."""
+
+    def as_json(*columns: str) -> Column:
+        return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+
+    openings = rows.groupBy(key).agg(*[aggregate.alias(name) for name, aggregate in summary.items()])
+    parts = stack([openings, rows.select(key, *fields, F.lit(True).alias("_is_element"))])
+    order = [key, "_is_element", *fields]
+    opening = F.concat(F.rtrim(as_json(key, *summary), F.lit("}")), F.lit(f',"{array}":['))
+    text = F.when(F.col("_is_element"), as_json(*fields)).otherwise(opening)
+    return parts.repartitionByRange(*order).sortWithinPartitions(*order).select(text.alias("text"))
+
+
+def _join_parts(spark: SparkSession, ranges: str, folder: str) -> None:
+    """A task writes the documents that open in its range, and follows the last one into later ranges."""
+    sources, found = list_files(spark, ranges, lambda name: name.startswith("part-"))
+    paths = [entry.path for entry in sorted(found, key=lambda entry: int(entry.base_name.split("-")[1]))]
+    targets, target = FileSystem.from_uri(to_uri(spark, folder))
+
+    def lines(path: str) -> Iterator[bytes]:
+        with io.BufferedReader(sources.open_input_file(path), 1 << 20) as source:
+            yield from source
+
+    def is_element(line: bytes) -> bool:
+        return not line.endswith(b"[\n")
+
+    def write_documents(number: int) -> tuple:
+        own = dropwhile(is_element, lines(paths[number]))
+        if (previous := next(own, None)) is not None:
+            continued = takewhile(is_element, chain.from_iterable(map(lines, paths[number + 1 :])))
+            with whole_file(targets, f"{target}/part-{number:05d}.json") as output:
+                for line in chain(own, continued):
+                    output.write(previous[:-1] + (b"," * is_element(previous) if is_element(line) else b"]}\n"))
+                    previous = line
+                output.write(previous[:-1] + b"]}\n")
+        return ()
+
+    map_tasks(spark, [[(number,)] for number in range(len(paths))], write_documents, "nothing int").collect()

@@ -7,7 +7,6 @@ import hashlib
 import io
 import re
 import sys
-import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from urllib.parse import quote
@@ -16,6 +15,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 
+from tillstar.sinks.whole_files import whole_file
 from tillstar.sources.record_pieces import BLOCK_BYTES, cut_records
 
 BATCH_BYTES = 8 << 20
@@ -92,16 +92,12 @@ def extract_files(archive_id: int, content: bytes, landing_uri: str) -> Iterator
     folders = {name[: slash.start()] for name in members for slash in re.finditer("/", name)}
     for name, member in members.items():
         target = f"{landing}/{archive_id}/{landing_path(name, folders)}"
-        parent = target.rpartition("/")[0]
-        files.create_dir(parent)
-        # Each attempt writes its own file and renames it, so a lost or speculative task leaves no torn member.
-        attempt = f"{parent}/.unpacking-{uuid.uuid4().hex}"
+        files.create_dir(target.rpartition("/")[0])
         digest, size = hashlib.sha256(), 0
-        with archive.open(member) as stream, files.open_output_stream(attempt, compression=None) as output:
+        with archive.open(member) as stream, whole_file(files, target) as output:
             while block := stream.read(BLOCK_BYTES):
                 digest.update(block)
                 size += output.write(block)
-        files.move(attempt, target)
         yield name, "extracted", size, digest.hexdigest()
 
 
