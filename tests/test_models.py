@@ -187,6 +187,6 @@ def test_categories_recover_planted_families_even_without_sales_or_names(spark):
 
 
 def test_only_the_number_of_distinct_points_limits_categories_and_departments(spark):
-    stock = [("A", "red mug", 1.0), ("B", "red plate", 1.0), ("C", "plate", 1.0), ("D", "plate", 1.0)]
+    stock = [(f"{name}-{number}", name, 1.0) for name in ("mug", "plate", "spoon") for number in range(2)]
     found = table_of(categories.categorize(frame(spark, STOCK, stock), frame(spark, ORDERS, []), departments=10))
     assert found.category.nunique() == found.department.nunique() == 3

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import executed_plan, rows_of, settings
+from tests.support import assert_same_rows, executed_plan, rows_of, settings
 from tillstar.analytics.queries import weekly_product_demand
 from tillstar.lines import clean_lines, line_keys
 from tillstar.operators.baskets import Baskets

@@ -11,8 +11,10 @@ from tillstar.storage import materialize
 TILE_ROWS = 512
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows` to a `table` that has one row, or a few, per key. Nulls match each other.
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", where: Column | bool = True
+) -> DataFrame:
+    """Join `rows` to a `table` that has one row, or a few, per key, among which `where` can choose. Nulls match.
 
     Adaptive execution splits a hot partition only if both join inputs come straight from a shuffle and
     nothing downstream leans on the join's partitioning. A plain join next to an aggregate on the same key
@@ -20,7 +22,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_key = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
-    return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+    return rows.join(table.withColumnsRenamed(aliases), same_key & where, how).drop(*aliases.values())
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], salts: int) -> DataFrame:

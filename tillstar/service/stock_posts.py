@@ -2,13 +2,14 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillstar.functions.dates import slot_of
 from tillstar.functions.json_text import number_field, parse_object, string_field
 from tillstar.functions.text import first_label
+from tillstar.operators.joins import lookup
 from tillstar.operators.rows import first_per_key, with_costly_column
-from tillstar.operators.scans import asof_join
 from tillstar.service.accounts import authorize
 from tillstar.sinks.partitioned import PartitionedTable, bucketed_table
 from tillstar.sinks.warehouse import Warehouse
@@ -19,6 +20,9 @@ from tillstar.storage import appending, materialize, release, write_table
 POST_ENDPOINT = "additem"
 EXPORT_ENDPOINT = "pulllist"
 
+# A sale is compared with about this many of its product's prices.
+PRICES_A_SLOT = 16
+
 # Each row remembers the request that set it, so that a late request cannot displace a newer one.
 CURRENT_STOCK = TableSpec(
     "current_stock", {**STOCK.columns, "received_at": TIME, "request_id": BIGINT}, key=STOCK.key
@@ -117,14 +121,40 @@ def stock_actions(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def posted_price_at_sale(lines: DataFrame, items: DataFrame) -> DataFrame:
-    """Each line's key and price, with the price last posted for its product by then, and when."""
-    posted = items.select(
+    """Each line's key and price, with the price last posted for its product by the minute of its sale, and when.
+
+    The posts, which are few, become periods of validity, so the lines are looked up and never sorted. The time of
+    a product with many prices is cut into slots, and a line meets only the periods that reach into its own.
+    """
+    periods = materialize(_price_periods(items), "prices")
+    grid, minute = ["first_minute", "last_minute", "slot_minutes"], F.col("minute")
+
+    def slot(at: str):
+        return F.expr(f"coalesce((least({at}, last_minute) - first_minute) div slot_minutes, 0)")
+
+    slotted = periods.withColumn("slot", F.explode(F.sequence(slot("valid_from"), slot("valid_to - 1")))).drop(*grid)
+    busy = periods.where(F.col("valid_to").isNull() & (slot("valid_from") > 0)).select("stock_code", *grid)
+    sold = lines.select(*LINE_KEY, "unit_price", slot_of("invoice_date", 1).alias("minute"))
+    sold = lookup(sold, materialize(busy, "grids"), STOCK.key).withColumn("slot", slot("minute"))
+    is_valid = (minute >= F.col("valid_from")) & (F.col("valid_to").isNull() | (minute < F.col("valid_to")))
+    matched = lookup(sold, slotted, [*STOCK.key, "slot"], where=is_valid)
+    return matched.select(*LINE_KEY, "unit_price", "posted_price", "posted_at")
+
+
+def _price_periods(items: DataFrame) -> DataFrame:
+    """The whole minutes in which each post is the latest, so that a product's rows are bounded by the calendar."""
+    just_before = F.col("received_at") - F.expr("INTERVAL 1 MICROSECOND")
+    timed = items.withColumn("valid_from", just_before).withColumn("valid_from", slot_of("valid_from", 1) + 1)
+    latest = first_per_key(timed, [*STOCK.key, "valid_from"], [F.desc("received_at"), F.desc("request_id")])
+    product = Window.partitionBy(*STOCK.key)
+    first, last = F.min("valid_from").over(product), F.max("valid_from").over(product)
+    return latest.select(
         "stock_code",
-        F.col("received_at").alias("posted_at"),
-        "request_id",
         F.col("unit_price").alias("posted_price"),
+        F.col("received_at").alias("posted_at"),
+        "valid_from",
+        F.lead("valid_from").over(product.orderBy("valid_from")).alias("valid_to"),
+        first.alias("first_minute"),
+        last.alias("last_minute"),
+        F.ceil((last - first + 1) / F.ceil(F.count("*").over(product) / PRICES_A_SLOT)).alias("slot_minutes"),
     )
-    # The as-of join reads its input twice, which for posts would mean parsing them twice.
-    posted = materialize(posted, "prices")
-    matched = asof_join(lines.select(*LINE_KEY, "unit_price"), posted, STOCK.key, "invoice_date", "posted_at")
-    return matched.select(*LINE_KEY, "unit_price", "posted_price", "posted_at")
