@@ -97,7 +97,8 @@ def test_database_credentials_come_from_the_environment(spark, monkeypatch):
 
 
 def test_cleaning_reports_malformed_records(spark, tmp_path, caplog):
-    (tmp_path / "raw.txt").write_text(f"{HEADER}\n1,A1,MUG,6.0,3/4/2023 9:15,2.5,10,France\n2,A1,MUG,6,3/4/2023 9:15,2,10")
+    records = [HEADER, "1,A1,MUG,6.0,3/4/2023 9:15,2.5,10,France", "2,A1,MUG,6,3/4/2023 9:15,2,10"]
+    (tmp_path / "raw.txt").write_text("\n".join(records))
     run("clean", source=tmp_path / "raw.txt", staging=tmp_path / "staged")
     assert "2 records had an unfitting cell or a wrong number of cells" in caplog.text
 

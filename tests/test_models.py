@@ -75,7 +75,8 @@ def test_recommendations_beat_the_best_sellers_on_held_out_days(spark, large_dir
 
 def test_two_equal_giant_baskets_are_not_paired_in_full(spark):
     # Pairing them would make ten billion rows.
-    giants = spark.range(200_000).selectExpr("string(id % 2)", "string(id div 2)", "1", f"timestamp_ntz'{START}'", "id % 2")
+    line = ["string(id % 2)", "string(id div 2)", "1", f"timestamp_ntz'{START}'", "id % 2"]
+    giants = spark.range(200_000).selectExpr(*line)
     orders = frame(spark, ORDERS, [("small", "7", 1, START, 2)]).union(giants)
     found = rows_of(recommendations.recommend(orders, held_out_days=0))
     assert [row[0] for row in found] == [2] * 10 and min(row[3] for row in found) > 0

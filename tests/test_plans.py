@@ -91,7 +91,7 @@ def test_a_key_that_holds_all_rows_is_spread_over_tasks(spark, operator):
 
 
 def test_a_hot_invoice_is_sorted_and_rendered_in_ranges_and_still_exported_whole(spark, tmp_path):
-    lines = spark.range(9000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 500).otherwise(250).alias("invoice"), "id")
+    lines = spark.range(9000).selectExpr("if(id % 3 > 0, id % 500, 250) AS invoice", "id")
     layout = ("invoice", {"total": F.sum("id")}, "lines", ["id"])
     with settings(spark, NO_BROADCAST):
         parts = document_parts(lines, *layout)

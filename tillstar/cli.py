@@ -85,7 +85,8 @@ def open_warehouse(spark: SparkSession, address: str, external_names: bool = Fal
     """The warehouse at a `jdbc:` URL, at `sqlite:<file>`, at `catalog:<database>`, or else in a folder."""
     if address.startswith("jdbc:"):
         given = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
-        return JdbcWarehouse(spark, address, given, column_names=EXTERNAL_NAMES if external_names else {}, **jdbc_options)
+        names = EXTERNAL_NAMES if external_names else {}
+        return JdbcWarehouse(spark, address, given, column_names=names, **jdbc_options)
     if address.startswith("sqlite:"):
         return SqliteWarehouse(spark, address.removeprefix("sqlite:"))
     if address.startswith("catalog:"):
@@ -131,7 +132,7 @@ def _unpack(spark: SparkSession, source: str, landing: str, manifest: str) -> No
 def _clean(
     spark: SparkSession, source: str, staging: str, encoding: str = "UTF-8", dates: Layouts = STANDARD_ONLY
 ) -> None:
-    """Clean one raw file with a header, or all files named *.csv below a folder, into a staging folder of headerless CSV."""
+    """Clean a raw file with a header, or all *.csv files below a folder, into a staging folder."""
     refresh.stage_csv_files(spark, source, staging, dates, encoding=encoding, wanted=is_csv)
 
 

@@ -93,7 +93,8 @@ def _shop_level(history: DataFrame, weeks: int) -> float:
         return fmean(sales[max(end - window, 0) : end])
 
     def trust(window: int) -> float:
-        return 1 / (1 + sum((level(window, end) - fmean(sales[end : end + weeks])) ** 2 for end in range(1, len(sales))))
+        misses = (level(window, end) - fmean(sales[end : end + weeks]) for end in range(1, len(sales)))
+        return 1 / (1 + sum(miss**2 for miss in misses))
 
     recent = fmean([level(window, len(sales)) for window in LEVEL_WEEKS], list(map(trust, LEVEL_WEEKS)))
     then = sales[:-YEAR_WEEKS][-YEAR_WEEKS:]

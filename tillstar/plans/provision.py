@@ -35,8 +35,9 @@ def provision(
         database.recreate(tables)
         for spec, _ in tables:
             log_sample(f"Loaded {spec.name}", database.read(spec))
-            columns = zip(database.describe(spec.name), database.value_counts(spec), strict=True)
-            report += [(spec.name, name, number, *rest, count) for number, ((name, *rest), count) in enumerate(columns, 1)]
+            counts = database.value_counts(spec)
+            for place, (name, *constraints) in enumerate(database.describe(spec.name)):
+                report.append((spec.name, name, place + 1, *constraints, counts[place]))
     release(stock, customers)
     return shop.spark.tvf.inline(F.array(*[F.struct(*map(F.lit, row)) for row in report]).cast(_REPORT))
 

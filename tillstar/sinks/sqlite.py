@@ -1,7 +1,7 @@
 """An SQLite file as a warehouse: a database without a server that, unlike Derby, compares text exactly.
 
 Tasks open the file themselves and take turns at writing, so it must be on a disk that all executors share, and it
-suits a star that one machine can hold. Like all its readers, they must switch foreign keys on for their connection.
+suits a star that one machine can hold. Any other writer must switch foreign keys on for its own connection.
 """
 
 import math
@@ -112,6 +112,6 @@ def _insert(path: str, statement: str, batches: Iterator[pa.RecordBatch]) -> Ite
 def _select(path: str, query: str, names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     with _transaction(path) as connection:
         for first in (first for batch in batches for first in batch["id"].to_pylist()):
-            rows = connection.execute(f"{query} WHERE rowid >= ? AND rowid < ?", [first, first + ROWS_A_READ]).fetchall()
+            rows = list(connection.execute(f"{query} WHERE rowid >= ? AND rowid < ?", [first, first + ROWS_A_READ]))
             texts = [[None if row[place] is None else str(row[place]) for row in rows] for place in range(len(names))]
             yield pa.record_batch([pa.array(column, pa.string()) for column in texts], names)

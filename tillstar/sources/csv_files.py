@@ -91,7 +91,11 @@ def read_csv_inferred(spark: SparkSession, location: str, **options) -> DataFram
 def _cuts(spark: SparkSession, files: FileSystem, found: list[FileInfo], most_bytes: int) -> dict[str, list[Cut]]:
     """Where each large file is cut into spans, both ends included. Two flags for each span are collected."""
     large = [entry for entry in found if entry.size > 2 * most_bytes and not entry.path.endswith(COMPRESSED)]
-    spans = [(entry.path, *ends) for entry in large for ends in pairwise([*range(0, entry.size, most_bytes), entry.size])]
+    spans = [
+        (entry.path, start, min(start + most_bytes, entry.size))
+        for entry in large
+        for start in range(0, entry.size, most_bytes)
+    ]
     cuts = {entry.path: [Cut(0, in_quotes=False)] for entry in large}
     if spans:
         tasks = [[span] for span in spans]

@@ -80,9 +80,9 @@ class ApiSessions(StreamJob):
         """
         gap = minutes(self.gap_minutes)
         reached = self.sessions.partitions_of(bursts.withColumn("session_end", F.col("session_start") - gap))
-        stored = self.sessions.read({period for period in self.sessions.partitions() if reached and period >= min(reached)})
+        later = {period for period in self.sessions.partitions() if reached and period >= min(reached)}
         (latest_start,) = bursts.agg((F.max("session_end") + gap).cast("string")).first()
-        nearby = stored.where(F.col("session_start") <= F.lit(latest_start).cast(TIME))
+        nearby = self.sessions.read(later).where(F.col("session_start") <= F.lit(latest_start).cast(TIME))
         spans = stack([bursts.withColumn("is_new", F.lit(True)), nearby.join(bursts, "username", "left_semi")])
         is_joined = F.bool_or("is_new").over(Window.partitionBy("username", "session_start"))
         return self.sessions.partitions_of(self._aligned(spans).withColumn("is_joined", is_joined).where("is_joined"))
@@ -111,8 +111,8 @@ class ApiSessions(StreamJob):
         return opened.withColumn("session_start", F.max("opened_at").over(in_order))
 
     def _joined(self, spans: DataFrame) -> DataFrame:
-        sessions = self._aligned(spans).groupBy("username", "session_start")
-        return sessions.agg(F.max("session_end").alias("session_end"), *[F.sum(name).alias(name) for name in self.COUNTS])
+        totals = [F.max("session_end").alias("session_end"), *[F.sum(name).alias(name) for name in self.COUNTS]]
+        return self._aligned(spans).groupBy("username", "session_start").agg(*totals)
 
     def result(self) -> DataFrame:
         return self.sessions.read()
