@@ -106,6 +106,6 @@ NOTICES = tuple(
     for name in names
     for verb in VERBS
 )
-TAGS = tuple(Template(license_id, f"SPDX-License-Identifier: {license_id}", f"SPDX {license_id}") for license_id in NAMES)
+TAGS = tuple(Template(tag, f"SPDX-License-Identifier: {tag}", f"SPDX {tag}") for tag in NAMES)
 
 TEMPLATES = HEADERS + NOTICES + TAGS

@@ -108,7 +108,7 @@ class LicenseScanner:
             if not taken[match.first : match.last + 1].any():
                 taken[match.first : match.last + 1] = True
                 owner = words.owners[match.first]
-                start, end = words.starts[match.first] - words.origins[owner], words.ends[match.last] - words.origins[owner]
+                start, end = np.array([words.starts[match.first], words.ends[match.last]]) - words.origins[owner]
                 coverage = match.aligned / len(match.pattern.words)
                 results[owner].append((match.pattern.license, int(start), int(end), coverage))
         return [sorted(own, key=lambda match: match[1]) for own in results]

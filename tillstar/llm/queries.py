@@ -122,7 +122,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_into_sequences(docs: DataFrame) -> DataFrame:
     """Pack documents by their token counts. Texts that are equal but for case form a cluster."""
     counted = count_tokens(docs.select("doc_id", "source", "text"), Vocabulary.load())
-    items = counted.select("doc_id", "source", F.col("tokens").alias("size"), F.xxhash64(F.lower("text")).alias("cluster"))
+    items = counted.withColumns({"size": F.col("tokens"), "cluster": F.xxhash64(F.lower("text"))})
     return pack_documents(items, SEQUENCE_RULES)
 
 

@@ -102,8 +102,9 @@ def search_tiles(
         return found.table()
 
     shards, blocks = lanes(candidates, tiling.shard_rows), lanes(queries, tiling.block_rows)
-    tiles = tiled(candidates, "shard", shards, "block", blocks).cogroup(tiled(queries, "block", blocks, "shard", shards))
-    return tiles.applyInArrow(searched, "query_id bigint, vec_id bigint, score double")
+    searchable = tiled(candidates, "shard", shards, "block", blocks)
+    asking = tiled(queries, "block", blocks, "shard", shards)
+    return searchable.cogroup(asking).applyInArrow(searched, "query_id bigint, vec_id bigint, score double")
 
 
 def ranked(found: DataFrame, k: int) -> DataFrame:
