@@ -55,8 +55,10 @@ def test_every_close_pair_shares_a_key_that_starts_a_viable_chain(max_distance,
     )
 
 
-@pytest.mark.parametrize("lane_rows, key_length", [(1024, None), (16, 1), (40, 4)])
-def test_links_connect_what_all_close_pairs_connect(spark, lane_rows, key_length):
+@pytest.mark.parametrize(
+    "max_distance, plan", [(4, ()), (4, (16, 1)), (4, (40, 4)), (4, (8, 2, 4)), (3, (8, 2, 4)), (6, ())]
+)
+def test_links_connect_what_all_close_pairs_connect(spark, max_distance, plan):
     chance = random.Random(3)
     values = [chance.getrandbits(64) for _ in range(5)]
     for _ in range(600):
@@ -64,8 +66,8 @@ def test_links_connect_what_all_close_pairs_connect(spark, lane_rows, key_length
         values.append(parent ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(3, 6))))
     signed = {value - 2**63 for value in values}
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}):
-        links = rows_of(link_fingerprints(frame(spark, "fingerprint bigint", zip(signed)), 4, lane_rows, key_length))
-    close = [pair for pair in combinations(signed, 2) if distance(*pair) <= 4]
+        links = rows_of(link_fingerprints(frame(spark, "fingerprint bigint", zip(signed)), max_distance, *plan))
+    close = [pair for pair in combinations(signed, 2) if distance(*pair) <= max_distance]
     assert roots_of(signed, links) == roots_of(signed, close)
 
 

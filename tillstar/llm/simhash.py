@@ -9,11 +9,12 @@ rest prune the candidates that meet there before the full Hamming check.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations, count, islice, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.documents import annotate, fetch_documents, row_key
@@ -120,11 +121,17 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
 
 
 def link_fingerprints(
-    fingerprints: DataFrame, max_distance: int, lane_rows: int = LANE_ROWS, key_length: int | None = None
+    fingerprints: DataFrame,
+    max_distance: int,
+    lane_rows: int = LANE_ROWS,
+    key_length: int | None = None,
+    most_lanes: int | None = None,
 ) -> DataFrame:
     """(node, neighbour) edges that connect distinct `fingerprint` values just as all close pairs would.
 
     A task returns a spanning forest of the links that it finds, so the edges never grow with a group's square.
+    Nor does the work: a bucket of more than `most_lanes` is linked through midpoints, at a fixed cost a member.
+    The three settings only shape the plan.
     """
     ring = Ring(max_distance)
     key_length = key_length or ring.key_length(fingerprints.count())
@@ -134,6 +141,10 @@ def link_fingerprints(
     ]
     keyed = fingerprints.select("fingerprint", F.inline(F.array(*keys)))
     crowded = keyed.groupBy("bucket").agg(F.ceil(F.count("*") / lane_rows).alias("lanes")).where("lanes > 2")
+    crowded = materialize(crowded, "crowded")
+    midpoints = sum(comb(BITS, flips) for flips in range((max_distance + 1) // 2 + 1))
+    most_lanes = max(most_lanes or midpoints // len(keys), 2)
+    overrun = lookup(keyed, crowded.where(F.col("lanes") > most_lanes), ["bucket"], "left_semi")
 
     # Every two lanes of a crowded bucket meet in a tile of their own. Any other bucket is a single tile.
     lanes = F.coalesce("lanes", F.lit(2))
@@ -141,7 +152,8 @@ def link_fingerprints(
     partner = F.pmod(lane + F.col("step"), lanes)
     tile = F.xxhash64("bucket", F.least(lane, partner), F.greatest(lane, partner))
     tiles = (
-        lookup(keyed, materialize(crowded, "crowded"), ["bucket"])
+        lookup(keyed, crowded, ["bucket"])
+        .where(lanes <= most_lanes)
         .withColumn("step", F.explode(F.sequence(F.lit(1).cast("bigint"), lanes - 1)))
         .select(tile.alias("tile"), "start", "fingerprint")
         .repartition(shuffle_width(fingerprints), "tile")
@@ -151,7 +163,23 @@ def link_fingerprints(
     def forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_spanning_forest(batch, ring, key_length) for batch in _whole_tiles(batches))
 
-    return tiles.mapInArrow(forests, "node bigint, neighbour bigint")
+    links = tiles.mapInArrow(forests, "node bigint, neighbour bigint")
+    return links.union(_midpoint_links(overrun.select("fingerprint").distinct(), max_distance))
+
+
+def _midpoint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
+    """Two values are close exactly if some midpoint is within half the distance of both, an odd bit going to one.
+
+    So each visits all its midpoints and links to the least visitor from the shorter half. No pair is compared,
+    and a midpoint has no more visitors than a fingerprint has midpoints: 2,081 for a distance of 4.
+    """
+    visits = fingerprints.select("fingerprint", F.col("fingerprint").alias("midpoint"), F.lit(BITS).alias("bit"))
+    for _ in range((max_distance + 1) // 2):
+        visits = visits.withColumn("bit", F.expr("explode(sequence(-1, greatest(bit - 1, -1)))"))
+        visits = visits.withColumn("midpoint", F.expr("if(bit < 0, midpoint, midpoint ^ shiftleft(1L, bit))"))
+    near = F.when(F.expr("bit_count(fingerprint ^ midpoint)") <= max_distance // 2, F.col("fingerprint"))
+    links = visits.select("fingerprint", F.min(near).over(Window.partitionBy("midpoint"))).toDF("node", "neighbour")
+    return links.where("node <> neighbour")
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
