@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import STANDARD, hours, slot_of, start_of_hour
-from tillstar.lines import clean_lines, is_return, is_sale, unusable_reason, usable_lines
+from tillstar.lines import distinct_lines, is_return, is_sale, unusable_reason, usable_lines
 from tillstar.operators.joins import lookup, salted_lookup
 from tillstar.operators.rows import first_per_key, is_complete, with_costly_column
 from tillstar.plans.star import labelled_rows
@@ -39,9 +39,11 @@ class LineCleaner(StreamJob):
         self.quarantine = self.log(self.QUARANTINE)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        judged = with_costly_column(batch, "reason", unusable_reason(STANDARD.parse("invoice_date")))
-        self.quarantine.write(judged.where(F.col("reason").isNotNull()), batch_id)
-        self.staged.insert_missing(clean_lines(batch))
+        parsed = with_costly_column(batch, "parsed_date", STANDARD.parse("invoice_date"))
+        with cached(parsed.withColumn("reason", unusable_reason(F.col("parsed_date")))) as judged:
+            self.quarantine.write(judged.where(F.col("reason").isNotNull()), batch_id)
+            usable = judged.where(F.col("reason").isNull()).withColumn("invoice_date", F.col("parsed_date"))
+            self.staged.insert_missing(distinct_lines(usable.select(*CLEAN_LINES.names)))
 
     def result(self) -> DataFrame:
         return self.staged.read()
