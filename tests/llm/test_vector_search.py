@@ -70,6 +70,14 @@ def test_exact_search_on_odd_rows_and_empty_tables(spark):
     assert top_inner_products(vectors, vectors.limit(0), 3).count() == 0
 
 
+def test_whole_number_scores_are_exact_beyond_double_precision(spark):
+    big = 2**30 + 1
+    rows = [(0, [big, 1]), (1, [big, 1]), (2, [big, 2]), (3, [2**40, 0]), (4, [-(2**40), 0])]
+    vectors = frame(spark, "vec_id bigint, embedding array<bigint>", rows)
+    found = top_inner_products(vectors, vectors.where("vec_id = 0"), 4).select("rank", "vec_id", "score")
+    assert_same_rows(found, [(1, 3, 2**63 - 2), (2, 2, big * big + 2), (3, 1, big * big + 1), (4, 4, 2 - 2**63)])
+
+
 def test_the_exact_query_equals_its_sql(spark, large_dir, tmp_path):
     stored = pq.read_table(f"{large_dir}/embeddings.parquet", columns=["vec_id", "embedding"])
     odd = [None, *[[component] * 64 for component in (None, float("nan"), float("inf"), 0.0)]]

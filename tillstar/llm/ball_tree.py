@@ -9,8 +9,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillstar.llm.vectors import Leaders, Tiling, longest, ranked, search_tiles, to_matrix, usable_vectors
 from tillstar.storage import materialize, release
@@ -21,6 +22,9 @@ WAVE_GROWTH = 8
 # Bounds are raised by this share of the ball's reach from the origin, so that rounding never prunes a tie.
 _ROUNDING = 1e-9
 
+# Whole-number scores stop here, which leaves room for a floor below all of them that can still be negated.
+_LARGEST = 2**63 - 2
+
 
 @dataclass(frozen=True)
 class Ball:
@@ -72,9 +76,9 @@ def search_tree(root: Ball, points: np.ndarray, ids: np.ndarray, queries: np.nda
         )
 
     def scan(leaf: Ball, rows: np.ndarray) -> int:
-        scores = queries[rows] @ points[leaf.rows].T
+        scores = _inner_products(queries[rows], points[leaf.rows], leaders.scores.dtype)
         least = leaders.scores[rows, -1]
-        if len(leaf.rows) > leaders.k and np.isneginf(least).any():
+        if np.count_nonzero(scores >= least[:, None]) > 2 * leaders.k * len(rows):
             # One place more than k, as the query itself may be among them.
             least = np.maximum(least, np.partition(scores, -leaders.k - 1, axis=1)[:, -leaders.k - 1])
         hit_rows, hit_points = np.nonzero(scores >= least[:, None])
@@ -85,6 +89,15 @@ def search_tree(root: Ball, points: np.ndarray, ids: np.ndarray, queries: np.nda
     return visit(root, everyone, bounds(root, everyone))
 
 
+def _inner_products(queries: np.ndarray, points: np.ndarray, dtype: np.dtype) -> np.ndarray:
+    """Doubles multiply much faster than whole numbers, and just as exactly while no sum can pass 2^53."""
+    scores = queries @ points.T
+    if dtype == float or np.abs(queries).sum(axis=1).max() * np.abs(points).max(initial=0) < 2**53:
+        return scores.astype(dtype, copy=False)
+    queries, points = (np.clip(values, -(2**62), 2**62).astype(dtype) for values in (queries, points))
+    return np.where(np.abs(scores) < 2**63, queries @ points.T, np.where(scores > 0, _LARGEST, -_LARGEST))
+
+
 def top_inner_products(
     vectors: DataFrame, queries: DataFrame, k: int, tiling: Tiling = Tiling(), leaf_rows: int = LEAF_ROWS
 ) -> DataFrame:
@@ -93,10 +106,13 @@ def top_inner_products(
     Both tables have `vec_id` and `embedding`; other columns are ignored. A query never finds its own id, and gets
     fewer rows, or none, if there are fewer candidates. Null ids, null vectors and vectors with a null or
     non-finite component take no part. A repeated id counts once, with its least vector, and a shorter vector
-    ends in zeros. Scores are doubles, so those of whole numbers are exact below 2^53.
+    ends in zeros. Vectors of whole numbers get exact bigint scores, up to 2^63 - 2 in size; others get doubles.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
+    kinds = [rows.schema["embedding"].dataType.elementType for rows in (vectors, queries)]
+    is_whole = all(isinstance(kind, IntegralType) for kind in kinds)
+    score_type, lowest = ("bigint", F.lit(-_LARGEST - 1)) if is_whole else ("double", F.lit(float("-inf")))
     candidates = materialize(usable_vectors(vectors).withColumn("part", F.lit(0)), "candidates")
     asking = materialize(usable_vectors(queries).withColumn("part", F.lit(0)), "queries")
     shards = max(-(-candidates.count() // tiling.shard_rows), 1)
@@ -111,11 +127,11 @@ def top_inner_products(
         search_tree(tree, points, shard["vec_id"].to_numpy(), to_matrix(block["vector"], width), leaders)
         return leaders
 
-    best = ranked(asking.select(F.col("vec_id").alias("query_id"), "vec_id", F.lit(0.0).alias("score")).limit(0), k)
+    best = ranked(asking.select(F.col("vec_id").alias("query_id"), "vec_id", lowest.alias("score")).limit(0), k)
     first, end = 0, 1
     while first < shards:
         wave = candidates.where((turn >= first) & (turn < end))
-        found = search_tiles(wave, _with_floor(asking, best, k), search, tiling)
+        found = search_tiles(wave, _with_floor(asking, best, k, lowest), search, tiling, score_type)
         earlier, best = best, materialize(ranked(found.unionByName(best.drop("rank")), k), "best")
         release(earlier)
         first, end = end, end * WAVE_GROWTH
@@ -123,11 +139,11 @@ def top_inner_products(
     return best
 
 
-def _with_floor(queries: DataFrame, best: DataFrame, k: int) -> DataFrame:
+def _with_floor(queries: DataFrame, best: DataFrame, k: int, lowest: Column) -> DataFrame:
     """Give each query its k-th best so far. One that has fewer gets a floor that anything beats."""
     last = best.where(F.col("rank") == k).toDF("vec_id", "rank", "floor_id", "floor_score")
     return queries.join(last, "vec_id", "left").select(
         *queries.columns,
-        F.coalesce("floor_score", F.lit(float("-inf"))).alias("floor_score"),
+        F.coalesce("floor_score", lowest).alias("floor_score"),
         F.coalesce("floor_id", "vec_id").alias("floor_id"),
     )

@@ -75,8 +75,7 @@ def exact_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
     vectors = read_corpus_table(spark, data_dir, "embeddings")
     vectors = vectors.select("vec_id", F.transform("embedding", in_64ths).alias("embedding"))
-    best = top_inner_products(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
-    return best.withColumn("score", F.col("score").try_cast("bigint"))
+    return top_inner_products(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
 TOP_PRODUCTS_SQL = """

@@ -6,8 +6,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillstar.operators.joins import shuffle_width
 from tillstar.operators.rows import first_per_key, top_per_key
@@ -78,7 +80,11 @@ class Leaders:
 
 
 def search_tiles(
-    candidates: DataFrame, queries: DataFrame, search: Callable[[pa.Table, pa.Table], Leaders], tiling: Tiling
+    candidates: DataFrame,
+    queries: DataFrame,
+    search: Callable[[pa.Table, pa.Table], Leaders],
+    tiling: Tiling,
+    score_type: str = "double",
 ) -> DataFrame:
     """(query_id, vec_id, score) from `search`, which sees every query with every candidate of the same `part`.
 
@@ -91,20 +97,22 @@ def search_tiles(
         counts = [-(-sizes.get(part, 1) // most) for part in range(max(sizes, default=0) + 1)]
         return F.coalesce(F.get(F.lit(np.array(counts, np.int64)), "part"), F.lit(1))
 
-    def tiled(rows: DataFrame, own: str, own_lanes: Column, other: str, other_lanes: Column):
+    def tiled(rows: DataFrame, own: str, own_lanes: Column, other: str, other_lanes: Column) -> GroupedData:
         rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), own_lanes))
         rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0).cast("bigint"), other_lanes - 1)))
         # Tiles are small and costly, so the task count is fixed and not left to their bytes.
         return rows.repartition(shuffle_width(rows), "part", "shard", "block").groupBy("part", "shard", "block")
 
+    schema = StructType.fromDDL(f"query_id bigint, vec_id bigint, score {score_type}")
+    nothing = to_arrow_schema(schema).empty_table()
+
     def searched(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = search(shard, block) if len(shard) and len(block) else Leaders(np.zeros(0, np.int64), 1)
-        return found.table()
+        return search(shard, block).table() if len(shard) and len(block) else nothing
 
     shards, blocks = lanes(candidates, tiling.shard_rows), lanes(queries, tiling.block_rows)
     searchable = tiled(candidates, "shard", shards, "block", blocks)
     asking = tiled(queries, "block", blocks, "shard", shards)
-    return searchable.cogroup(asking).applyInArrow(searched, "query_id bigint, vec_id bigint, score double")
+    return searchable.cogroup(asking).applyInArrow(searched, schema)
 
 
 def ranked(found: DataFrame, k: int) -> DataFrame:
