@@ -1,7 +1,7 @@
 """Operators that turn a corpus of documents into training data for language models.
 
 Nothing else in the library imports this package. Its task code travels with each job, so executors need
-PySpark, NumPy, PyArrow, xxhash and tiktoken, but no copy of the library or of a vocabulary file.
+PySpark, NumPy, PyArrow, tiktoken, xxhash and zstandard, but no copy of the library or of a vocabulary file.
 """
 
 import sys

@@ -8,7 +8,7 @@ shards. A shard draws its own permuted blocks and shuffles their documents, so n
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.documents import fetch_documents, row_key, word_count
@@ -101,7 +101,7 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     return placed.repartition("shard").sortWithinPartitions("shard", "position").select("document.*")
 
 
-def _ceiling(name: str, divisor: int):
+def _ceiling(name: str, divisor: int) -> Column:
     return F.expr(f"({name} + {divisor - 1}) div {divisor}")
 
 
@@ -117,7 +117,7 @@ def _targets(totals: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame
     everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     filling = Window.orderBy(F.try_divide(limit, weight), "source").rowsBetween(Window.unboundedPreceding, -1)
 
-    def before(value):
+    def before(value: Column) -> Column:
         return F.coalesce(F.sum(F.when(weight > 0, value)).over(filling), F.lit(0.0))
 
     words = F.sum("source_size").over(everything) * float(recipe.share) - before(limit)
