@@ -4,6 +4,7 @@ A stage takes the session, the documents that the stage before it kept, and the
 the last return whole rows of their input with all its columns, whatever these are called. No rows in give no rows out.
 """
 
+import argparse
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from tillstar.llm.language import identify_languages, train_languages
 from tillstar.llm.mixing import cycled_weights, measure, mix_sources, mixed_documents
 from tillstar.llm.simhash import drop_near_duplicates
 from tillstar.llm.toxicity import score_toxicity, train_toxicity
+from tillstar.session import build_session
 from tillstar.storage import materialize, release
 
 # Low enough for a text that is split evenly among three known languages.
@@ -72,3 +74,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _boxed(docs: DataFrame) -> DataFrame:
     """The text beside the whole row, out of reach of the columns that an operator adds."""
     return docs.select("text", F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
+    parser.add_argument("--data", required=True, help="the folder with documents and labels")
+    parser.add_argument("--output", required=True, help="a folder that does not exist yet")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
