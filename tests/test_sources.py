@@ -19,11 +19,12 @@ from pyspark.errors import PySparkException
 from tests import plain
 from tests.support import HEADER, assert_same_rows, at, frame, rows_of, settings, stored_rows, zipped
 from tillstar.functions import csv_text
+from tillstar.sinks.csv_files import export_csv
 from tillstar.sources import archives, csv_files, exports, queries, staged
 from tillstar.sources.record_pieces import Cut, file_pieces, span_endings
 from tillstar.sources.tables import read_table
 from tillstar.sources.zip_members import csv_pieces
-from tillstar.specs import ARCHIVES, EXPORT_FILES, STAGED_RECORDS
+from tillstar.specs import ARCHIVES, EXPORT_FILES, EXTERNAL_NAMES, INVOICE_LINES, STAGED_RECORDS
 
 RECORD = "1001,A1,RED MUG,6,3/4/2023 9:15,2.5,10,France"
 
@@ -181,3 +182,9 @@ def test_mixed_line_endings_and_compressed_files_lose_nothing_with_or_without_in
     expected = [("two\r\nlines", 1, "France"), ("a\nb", 2, None), (" c ", 3, "Spain")] * 2
     for read in (csv_files.read_raw_lines, csv_files.read_csv_inferred):
         assert_same_rows(read(spark, str(tmp_path)).select("description", "quantity", "country"), expected)
+
+
+def test_inference_recovers_the_values_and_types_of_an_export_of_several_files(spark, small_dir, tmp_path):
+    lines = read_table(spark, small_dir, INVOICE_LINES).drop("received_at")
+    export_csv(lines.repartition(3), str(tmp_path), EXTERNAL_NAMES)
+    assert_same_rows(csv_files.read_csv_inferred(spark, str(tmp_path)), rows_of(lines.replace("", None)))

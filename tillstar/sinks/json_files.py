@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.rows import stack
 from tillstar.sinks.whole_files import whole_file
 from tillstar.sources.files import list_files, map_tasks
-from tillstar.storage import new_folder, to_uri, touch
+from tillstar.storage import scratch_folder, to_uri, touch
 
 
 def write_nested_json(
@@ -23,11 +23,11 @@ def write_nested_json(
     rendered by many tasks. A document is one stretch of one file, so one task then streams its finished text there.
     """
     spark, parts = rows.sparkSession, document_parts(rows, key, summary, array, fields)
-    ranges = f"{new_folder(spark, 'documents')}/ranges"
-    parts.write.option("maxRecordsPerFile", 0).text(ranges)
-    unmarked = parts.limit(0).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.mode("overwrite").text(folder)
-    _join_parts(spark, ranges, folder)
+    with scratch_folder(spark, "documents") as scratch:
+        parts.write.option("maxRecordsPerFile", 0).text(f"{scratch}/ranges")
+        unmarked = parts.limit(0).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        unmarked.mode("overwrite").text(folder)
+        _join_parts(spark, f"{scratch}/ranges", folder)
     touch(spark, f"{folder}/_SUCCESS")
 
 

@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from pathlib import Path
+from functools import cache
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -29,7 +29,13 @@ def shared_root(spark: SparkSession) -> str:
         return configured
     if not is_single_process(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    return Path(tempfile.gettempdir()).as_uri()
+    return _local_root().name
+
+
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    """A private folder that lasts as long as this process."""
+    return tempfile.TemporaryDirectory(prefix="tillstar-", ignore_cleanup_errors=True)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -41,6 +47,22 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A fresh working folder for the length of a block."""
+    folder = new_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        _remove_working_folder(spark, folder)
+
+
+def _remove_working_folder(spark: SparkSession, folder: str) -> None:
+    files, path = _resolve(spark, folder)
+    files.delete(path, True)
+    files.cancelDeleteOnExit(path)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into a working table on shared storage and return a scan of it.
 
@@ -58,9 +80,7 @@ def release(*tables: DataFrame) -> None:
     """Free working tables that nothing will read again. A frame that `materialize` did not return is ignored."""
     for table in tables:
         if folder := _WORKING_FOLDERS.pop(table, None):
-            files, path = _resolve(table.sparkSession, folder)
-            files.delete(path, True)
-            files.cancelDeleteOnExit(path)
+            _remove_working_folder(table.sparkSession, folder)
 
 
 @contextmanager

@@ -7,6 +7,7 @@ from tillstar.sources.tables import read_table, stream_table
 from tillstar.specs import ACCOUNTS, ARCHIVES, CUSTOMERS, INVOICE_LINES, REQUESTS, STOCK
 from tillstar.storage import new_folder
 from tillstar.streaming.archives import ArchiveIngest
+from tillstar.streaming.job import TableLayout
 from tillstar.streaming.lines import HourlySales, LineCleaner, QualityMonitor, StarUpkeep, UnmatchedReturns
 from tillstar.streaming.requests import ApiSessions, LatestStockItems
 
@@ -23,9 +24,9 @@ def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(stream_table(spark, data_dir, INVOICE_LINES))
 
 
-def stream_star_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_star_upkeep(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
     """Keep a star schema current, and return all rows of its three tables."""
-    job = StarUpkeep(spark, new_folder(spark, "stream"))
+    job = StarUpkeep(spark, new_folder(spark, "stream"), TableLayout(buckets=buckets))
     return job.catch_up(stream_table(spark, data_dir, INVOICE_LINES))
 
 
@@ -88,9 +89,10 @@ WHERE quantity < 0 AND NOT EXISTS (
         AND p.invoice_date BETWEEN r.invoice_date - INTERVAL 720 HOUR AND r.invoice_date)"""
 
 
-def stream_latest_stock_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_stock_items(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
     """Keep the latest accepted item and the range of posted prices of each code."""
-    job = LatestStockItems(spark, new_folder(spark, "stream"), read_table(spark, data_dir, ACCOUNTS))
+    accounts = read_table(spark, data_dir, ACCOUNTS)
+    job = LatestStockItems(spark, new_folder(spark, "stream"), accounts, TableLayout(buckets=buckets))
     return job.catch_up(stream_table(spark, data_dir, REQUESTS))
 
 
