@@ -132,7 +132,7 @@ def test_the_approximate_query_reaches_its_recall_with_exact_scores(spark, data_
     stored = pq.read_table(data_root / scale / "embeddings.parquet").sort_by("vec_id")
     scores = cosines(np.array(stored["embedding"].to_pylist()))
     exact = best_by_brute_force(scores, range(0, len(scores), 50), 5)
-    found = rows_of(queries.approximate_neighbours(spark, str(data_root / scale)))
+    found = rows_of(queries.approximate_neighbours(spark, str(data_root / scale)).drop("held_out_recall"))
     assert len(found) == len(exact)
     assert all(score == pytest.approx(scores[query, other], abs=1e-14) for query, _, other, score in found)
     assert len({row[::2] for row in found} & {row[::2] for row in exact}) >= 0.9 * len(exact)

@@ -61,9 +61,14 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five nearest vectors by cosine that the learned index finds for every fiftieth id."""
+    """The five nearest vectors by cosine that the learned index finds for every fiftieth id.
+
+    `held_out_recall` is what the index reached against brute force on sampled vectors that it did not learn from.
+    """
     vectors = read_corpus_table(spark, data_dir, "embeddings")
-    return nearest_neighbours(build_index(vectors), vectors.where(F.col("vec_id") % 50 == 0), k=5)
+    index = build_index(vectors)
+    found = nearest_neighbours(index, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+    return found.withColumn("held_out_recall", F.lit(index.router.recall))
 
 
 def exact_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
