@@ -12,7 +12,7 @@ from tillstar.llm.ftrl import Ftrl
 from tillstar.llm.grams import Grams
 
 GRAMS = Grams(shapes=((0,), (0, 1), (0, 2)))
-LEARNER = Ftrl(alpha=0.7, l1=1.5)
+LEARNER = Ftrl(alpha=0.7, l1=0.7)
 
 
 def train_toxicity(
