@@ -19,6 +19,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,7 @@ INDEX = "slot bigint, shard bigint, byte_offset bigint, sequence bigint, tokens
 
 # A stretch of ids: where it starts, and the documents in it with the place at which each ends, from its start.
 _RUN = "start bigint, tokens int, packed binary, doc_ids array<bigint>, ends array<bigint>"
-_RUN_TOKENS = 1 << 16
+_RUN_TOKENS = 1 << 17
 _ROWS_A_BATCH = 128
 
 
@@ -104,14 +105,16 @@ def write_token_shards(
     for split, count in sorted(runs.groupBy("split").sum("tokens").collect()):
         origins[split], tokens = tokens, tokens + count
     layout = Layout(tokens, sequence_length, shard_sequences, vocabulary.dtype.str, vocabulary.end_of_text, key)
-    pieces = _map_rows(runs, lambda batches: _place(_rows(batches), origins, layout), f"slot bigint, {_RUN}")
+    primer = b"".join(_Codec(layout.dtype).unpack(run).tobytes() for run in runs.select("packed").take(1))
+    pieces = _map_rows(runs, lambda batches: _place(_rows(batches), origins, layout, primer), f"slot bigint, {_RUN}")
 
     tasks = max(min(layout.shards, shuffle_width(docs)), 1)
     task = F.expr(f"slot div {shard_sequences} * {tasks} div {max(layout.shards, 1)}").cast("int")
     ranges = pieces.drop("ends").repartitionById(tasks, task).sortWithinPartitions("slot", "start")
     make_folder(spark, folder)
     uri = to_uri(spark, folder)
-    _map_rows(ranges, lambda batches: _write_shards(_rows(batches), uri, layout), INDEX).write.parquet(f"{folder}/index")
+    index = _map_rows(ranges, lambda batches: _write_shards(_rows(batches), uri, layout, primer), INDEX)
+    index.write.parquet(f"{folder}/index")
     release(runs)
     _write_file(uri, MANIFEST, [json.dumps(asdict(layout), indent=2).encode()])
     return spark.read.schema(INDEX).parquet(f"{folder}/index")
@@ -167,16 +170,22 @@ def _map_rows(frame: DataFrame, produce, columns: str) -> DataFrame:
     return frame.mapInArrow(batched, columns)
 
 
-def _pack(ids: np.ndarray) -> bytes:
-    """Ids have few repeats but skewed values, which Spark's default codecs cannot use and an entropy coder can."""
-    return pa.compress(ids.tobytes(), "zstd", asbytes=True)
+class _Codec:
+    """Compresses ids on their way, which Spark's own codecs hardly can.
 
+    A single sequence is too short to repeat many of its words, so it is coded against a `primer` of typical ids.
+    """
+
+    def __init__(self, dtype: np.dtype | str, primer: bytes = b""):
+        known = zstandard.ZstdCompressionDict(primer, zstandard.DICT_TYPE_RAWCONTENT)
+        self.pack = zstandard.ZstdCompressor(level=6, dict_data=known).compress
+        self._decompress, self._dtype = zstandard.ZstdDecompressor(known).decompress, dtype
 
-def _unpack(run: dict, dtype: str) -> np.ndarray:
-    return np.frombuffer(pa.decompress(run["packed"], run["tokens"] * np.dtype(dtype).itemsize, "zstd"), dtype)
+    def unpack(self, run: dict) -> np.ndarray:
+        return np.frombuffer(self._decompress(run["packed"]), self._dtype)
 
 
-def _cut(start: int, ids: np.ndarray, doc_ids: list, ends: np.ndarray, length: int) -> Iterator[dict]:
+def _cut(start: int, ids: np.ndarray, doc_ids: list, ends: np.ndarray, length: int, codec: _Codec) -> Iterator[dict]:
     """Cut the run at `start` wherever the stream reaches a multiple of `length`."""
     firsts = np.maximum(np.arange(-(start % length), len(ids), length), 0)
     stops = np.append(firsts[1:], len(ids))
@@ -185,33 +194,35 @@ def _cut(start: int, ids: np.ndarray, doc_ids: list, ends: np.ndarray, length: i
         yield {
             "start": start + first,
             "tokens": stop - first,
-            "packed": _pack(ids[first:stop]),
+            "packed": codec.pack(ids[first:stop].tobytes()),
             "doc_ids": doc_ids[low:high],
             "ends": ends[low:high] - first,
         }
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[dict]:
-    split, start = TaskContext.get().partitionId(), 0
+    split, start, codec = TaskContext.get().partitionId(), 0, _Codec(vocabulary.dtype)
     for batch in batches:
         doc_ids = iter(batch["doc_id"].to_pylist())
         for texts in slices(batch["text"].to_pylist(), TOKEN_SLICE_BYTES):
             ids, ends = vocabulary.encode(texts)
-            for run in _cut(start, ids, list(islice(doc_ids, len(texts))), ends, _RUN_TOKENS):
+            for run in _cut(start, ids, list(islice(doc_ids, len(texts))), ends, _RUN_TOKENS, codec):
                 yield run | {"split": split}
             start += len(ids)
 
 
-def _place(runs: Iterable[dict], origins: dict[int, int], layout: Layout) -> Iterator[dict]:
+def _place(runs: Iterable[dict], origins: dict[int, int], layout: Layout, primer: bytes) -> Iterator[dict]:
+    stored, shuffled = _Codec(layout.dtype), _Codec(layout.dtype, primer)
     for run in runs:
-        start, ids = origins[run["split"]] + run["start"], _unpack(run, layout.dtype)
-        pieces = list(_cut(start, ids, run["doc_ids"], np.array(run["ends"]), layout.sequence_length))
+        start, ids = origins[run["split"]] + run["start"], stored.unpack(run)
+        pieces = list(_cut(start, ids, run["doc_ids"], np.array(run["ends"]), layout.sequence_length, shuffled))
         slots = layout.order.forward(start // layout.sequence_length + np.arange(len(pieces)))
         yield from (piece | {"slot": slot} for piece, slot in zip(pieces, slots.tolist()))
 
 
-def _write_shards(pieces: Iterable[dict], uri: str, layout: Layout) -> Iterator[dict]:
+def _write_shards(pieces: Iterable[dict], uri: str, layout: Layout, primer: bytes) -> Iterator[dict]:
     """Stream the sorted `pieces` into their files, and yield the index of each file once it stands."""
+    codec = _Codec(layout.dtype, primer)
 
     def sequences(own: Iterable[dict], index: list[dict]) -> Iterator[bytes]:
         for slot, parts in groupby(own, itemgetter("slot")):
@@ -219,7 +230,7 @@ def _write_shards(pieces: Iterable[dict], uri: str, layout: Layout) -> Iterator[
             continues = False
             for part in parts:
                 sequence, first = divmod(part["start"], layout.sequence_length)
-                ids[first : first + part["tokens"]] = found = _unpack(part, layout.dtype)
+                ids[first : first + part["tokens"]] = found = codec.unpack(part)
                 doc_ids += part["doc_ids"][continues:]
                 continues = int(found[-1] != layout.end_of_text)
             shard, place = divmod(slot, layout.shard_sequences)
