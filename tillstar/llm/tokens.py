@@ -2,6 +2,7 @@
 
 import base64
 import os
+from array import array
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -12,7 +13,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 
-from tillstar.llm.documents import annotate
+from tillstar.llm.documents import annotate, slices
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -21,6 +22,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Each distinct word of a slice is encoded once, so larger slices save work.
 TOKEN_SLICE_BYTES = 16 << 20
+_PIECES_AT_ONCE = 1 << 14
 
 # The first bytes of all UTF-8 characters that are white space, and the ASCII controls.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -59,21 +61,38 @@ class Vocabulary:
         The split pattern always cuts before a space that something visible follows. So the pieces between such
         spaces can be encoded on their own, each distinct one once, with the same result.
         """
-        content = b"".join(texts)
-        data = np.frombuffer(content, np.uint8)
-        text_ends = np.cumsum([len(text) for text in texts], dtype=np.int64)
-        cuts = np.zeros(len(data) + 1, bool)
-        cuts[:-2] = (data[:-1] == ord(" ")) & ~_MAY_BE_SPACE[data[1:]]
-        cuts[0] = cuts[text_ends] = True
-        cuts = np.flatnonzero(cuts)
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, *map(pa.py_buffer, (cuts, content))])
-        pieces = pieces.dictionary_encode()
-        encode = self.encoding.encode_ordinary
-        distinct = (encode(piece.decode(errors="replace")) for piece in pieces.dictionary.to_numpy(False))
-        distinct = pa.array(distinct, pa.large_list(pa.from_numpy_dtype(self.dtype)), size=len(pieces.dictionary))
-        encoded = distinct.take(pieces.indices)
-        ends = encoded.offsets.to_numpy()[np.searchsorted(cuts, text_ends)]
-        return np.insert(encoded.values.to_numpy(), ends, self.end_of_text), ends + np.arange(1, len(texts) + 1)
+        parts = [_pieces(part) for part in slices(texts)]
+        pieces = pa.chunked_array([own for own, _ in parts], pa.binary()).dictionary_encode().combine_chunks()
+        known = self._encode_each(pieces.dictionary)
+        encoded, lengths, first = [], [], 0
+        for own, text_ends in parts:
+            taken = known.take(pieces.indices.slice(first, len(own)))
+            ends = taken.offsets.to_numpy()[text_ends]
+            encoded.append(np.insert(taken.values.to_numpy(), ends, self.end_of_text))
+            lengths.append(np.diff(ends, prepend=0) + 1)
+            first += len(own)
+        return np.concatenate(encoded), np.cumsum(np.concatenate(lengths))
+
+    def _encode_each(self, pieces: pa.Array) -> pa.Array:
+        ids, offsets, encode = array(self.dtype.char), array("q", [0]), self.encoding.encode_ordinary
+        for first in range(0, len(pieces), _PIECES_AT_ONCE):
+            for piece in pieces.slice(first, _PIECES_AT_ONCE).to_numpy(zero_copy_only=False):
+                ids.fromlist(encode(piece.decode(errors="replace")))
+                offsets.append(len(ids))
+        return pa.LargeListArray.from_arrays(np.asarray(offsets), np.asarray(ids))
+
+
+def _pieces(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before each space that something visible follows, and at which piece each text ends."""
+    content = b"".join(texts)
+    data = np.frombuffer(content, np.uint8)
+    text_ends = np.cumsum([len(text) for text in texts], dtype=np.int64)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[0] = is_cut[text_ends] = is_cut[spaces[~_MAY_BE_SPACE[data[spaces + 1]]]] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    pieces = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, *map(pa.py_buffer, (cuts, content))])
+    return pieces, np.searchsorted(cuts, text_ends)
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
