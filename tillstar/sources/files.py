@@ -4,10 +4,12 @@ Spark's own file index skips empty files and names that start with `_` or `.`. A
 files are listed and opened with Arrow's file systems, which reach local disks, HDFS and the usual object stores.
 """
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -51,9 +53,13 @@ def map_tasks(
     """The rows that `rows_of` yields for each tuple of arguments, with one Spark task per list of them."""
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
-    def batches(numbers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number in (number for batch in numbers for number in batch["id"].to_pylist()):
-            for arguments in tasks[number]:
+    def batches(assigned: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for task in (task for batch in assigned for task in batch["task"].to_pylist()):
+            for arguments in pickle.loads(task):
                 yield from (pa.record_batch([[value] for value in row], schema) for row in rows_of(*arguments))
 
-    return spark.range(0, len(tasks), numPartitions=max(len(tasks), 1)).mapInArrow(batches, columns)
+    numbers, packed = pa.array(range(len(tasks)), pa.int32()), pa.array(map(cloudpickle.dumps, tasks), pa.binary())
+    listed = spark.createDataFrame(pa.table({"number": numbers, "task": packed}))
+    if len(tasks) > spark.sparkContext.defaultParallelism:
+        listed = listed.repartitionById(len(tasks), "number")
+    return listed.mapInArrow(batches, columns)
