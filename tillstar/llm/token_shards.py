@@ -10,9 +10,8 @@ slot with one seek. A finished folder holds:
 """
 
 import json
-import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass
 from itertools import groupby, islice
 from operator import itemgetter
@@ -31,10 +30,13 @@ from tillstar.llm.documents import slices, text_bytes
 from tillstar.llm.feistel import Permutation
 from tillstar.llm.tokens import TOKEN_SLICE_BYTES, Vocabulary
 from tillstar.operators.joins import shuffle_width
+from tillstar.sinks.whole_files import whole_file
 from tillstar.storage import entry_names, make_folder, materialize, release, to_uri
 
 MANIFEST = "manifest.json"
-INDEX = "slot bigint, shard bigint, byte_offset bigint, sequence bigint, tokens int, doc_ids array<bigint>, crc32 bigint"
+INDEX = (
+    "slot bigint, shard bigint, byte_offset bigint, sequence bigint, tokens int, doc_ids array<bigint>, crc32 bigint"
+)
 
 # A stretch of ids: where it starts, and the documents in it with the place at which each ends, from its start.
 _RUN = "start bigint, tokens int, packed binary, doc_ids array<bigint>, ends array<bigint>"
@@ -158,7 +160,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(first, _ROWS_A_BATCH).to_pylist()
 
 
-def _map_rows(frame: DataFrame, produce, columns: str) -> DataFrame:
+def _map_rows(frame: DataFrame, produce: Callable[..., Iterator[dict]], columns: str) -> DataFrame:
     """`mapInArrow` for a function that yields large rows one at a time."""
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
@@ -245,10 +247,7 @@ def _write_shards(pieces: Iterable[dict], uri: str, layout: Layout, primer: byte
 
 
 def _write_file(uri: str, name: str, chunks: Iterable[bytes]) -> None:
-    """Write under a hidden name of this attempt's own, so that `name` is never seen half written."""
     files, path = FileSystem.from_uri(uri)
-    attempt = f"{path}/.{name}.{uuid.uuid4().hex}"
-    with files.open_output_stream(attempt, buffer_size=1 << 20) as target:
+    with whole_file(files, f"{path}/{name}") as target:
         for chunk in chunks:
             target.write(chunk)
-    files.move(attempt, f"{path}/{name}")
