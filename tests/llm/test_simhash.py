@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
-from tests.support import assert_same_rows, frame, rows_of, settings
+from tests.support import assert_same_rows, executed_plan, frame, rows_of, settings
 from tillstar.llm import queries
 from tillstar.llm.simhash import Ring, drop_near_duplicates, fingerprint, link_fingerprints, near_duplicate_groups
 
@@ -92,6 +92,13 @@ def test_the_least_id_of_each_group_stays(spark):
     assert sorted(rows_of(drop_near_duplicates(docs).select("doc_id"))) == [(0,), (1,), (4,)]
 
 
+def test_dropping_shuffles_the_texts_once(spark, small_dir):
+    kept = drop_near_duplicates(queries.read_corpus_table(spark, small_dir, "documents"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        # One exchange is that of the texts, and the other that of the keys to keep.
+        assert len(re.findall(r"Exchange hashpartitioning\((?:cast\()?row_key", executed_plan(kept))) == 2
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = odd_documents(spark)
     components = [1, 1, 2, 2, 2, None, 2, 6, 7, 8, -9]

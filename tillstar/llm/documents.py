@@ -67,6 +67,7 @@ def fetch_documents(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFram
 
     Of documents that share a key, one is chosen repeatably. The texts are shuffled once, for both steps.
     """
-    keyed = docs.select(key.alias("row_key"), F.struct("*").alias("document"))
+    # A stored key has nullable fields. Left to the join, the cast would cost a second shuffle.
+    keyed = docs.select(key.cast(wanted.schema["row_key"].dataType).alias("row_key"), F.struct("*").alias("document"))
     by_other_columns = F.col("document").dropFields("text").cast("string")
     return first_per_key(keyed, ["row_key"], [by_other_columns]).join(wanted, "row_key")
