@@ -1,10 +1,11 @@
 """Sparse linear text classifiers: fitted on a bounded sample of labelled documents, applied to any number."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,10 +64,9 @@ def train_classifier(
     """
     sample, sampling_bias = _labelled_sample(docs, labels, bounds)
     keys, scales = _vocabulary(sample, grams, bounds)
-    examples = _examples(sample, grams, keys, scales)
-    release(sample)
     offset = math.log(prior / (1 - prior))
-    fitted = learner.fit(examples, len(keys) + 1, offset + sampling_bias)
+    fitted = _fit(_examples(sample, grams, keys, scales), learner, len(keys) + 1, offset + sampling_bias)
+    release(sample)
     weights = fitted[:-1] * scales
     return TextClassifier(grams, keys[weights != 0], weights[weights != 0], offset + float(fitted[-1]))
 
@@ -117,20 +117,31 @@ def _vocabulary(sample: DataFrame, grams: Grams, bounds: TrainingBounds) -> tupl
     return keys.view(np.uint64)[order], np.abs(np.log(ratios))[order]
 
 
-def _examples(
-    sample: DataFrame, grams: Grams, keys: np.ndarray, scales: np.ndarray
-) -> list[tuple[np.ndarray, np.ndarray, int]]:
-    """The sample's scaled vectors in random order, each with a last coordinate of 1 for the bias."""
+def _examples(sample: DataFrame, grams: Grams, keys: np.ndarray, scales: np.ndarray) -> DataFrame:
+    """(lot, label, places, values): the sample's scaled vectors, each with a last coordinate of 1 for the bias."""
 
-    def vectors(texts: Sequence[bytes]) -> list[list[np.ndarray]]:
+    def vectors(texts: Sequence[bytes]) -> list[pa.Array]:
         rows, places, values = grams.vectors(texts, keys)
-        cuts = np.searchsorted(rows, np.arange(1, len(texts)))
-        return [np.split(places.astype(np.int32), cuts), np.split(values.astype(np.float32), cuts)]
-
-    table = annotate(sample, vectors, "places array<int>, values array<float>", 1 << 20).drop("text").toArrow()
-    examples = []
-    for places, values, label in zip(table["places"], table["values"], table["label"].to_pylist()):
-        places = places.values.to_numpy()
-        values = np.append(values.values.to_numpy() * scales[places], 1)
-        examples.append((np.append(places, np.int32(len(keys))), values.astype(np.float32), label))
-    return [examples[row] for row in np.argsort(table["lot"].to_numpy())]
+        bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
+        entries = np.insert(places, bounds[1:], len(keys)), np.insert(values * scales[places], bounds[1:], 1)
+        return [pa.ListArray.from_arrays(bounds + np.arange(len(bounds)), column) for column in entries]
+
+    return annotate(sample, vectors, "places array<int>, values array<float>", 1 << 20).drop("text")
+
+
+def _fit(examples: DataFrame, learner: Ftrl, width: int, offset: float) -> np.ndarray:
+    """Each update builds on the one before, so a single task goes through the bounded sample, in the order of lots."""
+
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        by_lot = {
+            lot.as_py(): (places.values.to_numpy(), values.values.to_numpy(), label.as_py())
+            for batch in batches
+            for lot, label, places, values in zip(batch["lot"], batch["label"], batch["places"], batch["values"])
+        }
+        learned = learner.fit([by_lot[lot] for lot in sorted(by_lot)], width, offset)
+        yield pa.record_batch({"place": np.flatnonzero(learned), "weight": learned[learned != 0]})
+
+    non_zero = examples.repartition(1).mapInArrow(fitted, "place bigint, weight double").toArrow()
+    weights = np.zeros(width)
+    weights[non_zero["place"].to_numpy()] = non_zero["weight"].to_numpy()
+    return weights
