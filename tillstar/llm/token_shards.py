@@ -40,7 +40,7 @@ INDEX = (
 
 # A stretch of ids: where it starts, and the documents in it with the place at which each ends, from its start.
 _RUN = "start bigint, tokens int, packed binary, doc_ids array<bigint>, ends array<bigint>"
-_RUN_TOKENS = 1 << 17
+_RUN_TOKENS = 1 << 18
 _ROWS_A_BATCH = 128
 
 
@@ -180,7 +180,9 @@ class _Codec:
 
     def __init__(self, dtype: np.dtype | str, primer: bytes = b""):
         known = zstandard.ZstdCompressionDict(primer, zstandard.DICT_TYPE_RAWCONTENT)
-        self.pack = zstandard.ZstdCompressor(level=6, dict_data=known).compress
+        # Many words are just two ids, which the default would not look for.
+        short_matches = zstandard.ZstdCompressionParameters.from_level(6, min_match=4)
+        self.pack = zstandard.ZstdCompressor(dict_data=known, compression_params=short_matches).compress
         self._decompress, self._dtype = zstandard.ZstdDecompressor(known).decompress, dtype
 
     def unpack(self, run: dict) -> np.ndarray:
