@@ -23,7 +23,7 @@ from tillstar.sinks.csv_files import export_csv
 from tillstar.sources import archives, csv_files, exports, queries, staged
 from tillstar.sources.record_pieces import Cut, file_pieces, span_endings
 from tillstar.sources.tables import read_table
-from tillstar.sources.zip_members import csv_pieces
+from tillstar.sources.zip_members import csv_pieces, landing_path
 from tillstar.specs import ARCHIVES, EXPORT_FILES, EXTERNAL_NAMES, INVOICE_LINES, STAGED_RECORDS
 
 RECORD = "1001,A1,RED MUG,6,3/4/2023 9:15,2.5,10,France"
@@ -103,6 +103,10 @@ def test_hostile_member_names_stay_inside_their_archives_folder(spark, tmp_path)
     assert sorted(row[1] for row in rows_of(manifest)) == sorted(names)
 
 
+def test_an_escaped_member_is_still_found_as_csv():
+    assert csv_files.is_csv(landing_path("../lines.CSV", set()))
+
+
 def test_zip_files_are_found_below_a_folder(spark, tmp_path):
     (tmp_path / "march").mkdir()
     (tmp_path / "march" / "ONE.ZIP").write_bytes(zipped(("a.csv", f"{HEADER}\n{RECORD}")))

@@ -67,7 +67,7 @@ def landing_path(name: str, folders: set[str]) -> str:
     """Where a member lands below its archive's folder: at its own path if that is safe.
 
     A path that climbs, is absolute, is too long for a file system or is also a folder of the archive lands
-    directly in the archive's folder instead, under an escaped name that ends in the path's digest.
+    directly in the archive's folder instead, under the path's digest and its escaped end.
     """
     parts = name.split("/")
     is_safe = (
@@ -78,7 +78,7 @@ def landing_path(name: str, folders: set[str]) -> str:
     )
     if is_safe:
         return name
-    return f"escaped-{quote(name, safe='')[-100:]}-{hashlib.sha256(name.encode()).hexdigest()}"
+    return f"escaped-{hashlib.sha256(name.encode()).hexdigest()}-{quote(name, safe='')[-100:]}"
 
 
 def extract_files(archive_id: int, content: bytes, landing_uri: str) -> Iterator[tuple]:
