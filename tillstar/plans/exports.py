@@ -11,9 +11,8 @@ from tillstar.lines import line_cents
 from tillstar.operators.checks import key_counts
 from tillstar.operators.joins import lookup, shuffle_width
 from tillstar.operators.scans import Ordered, total
-from tillstar.sinks.csv_files import export_csv
+from tillstar.sinks.csv_files import export_csv, read_back
 from tillstar.sinks.json_files import write_nested_json
-from tillstar.sources.csv_files import read_csv_typed
 from tillstar.specs import BIGINT, CLEAN_LINES, EXTERNAL_NAMES, LINE_KEY, RAW_LINES, STOCK, TEXT, TIME, TableSpec
 from tillstar.storage import write_table
 
@@ -38,7 +37,7 @@ def export_stock(stock: DataFrame, folder: str) -> None:
 
 
 def read_stock_export(spark: SparkSession, folder: str) -> DataFrame:
-    return read_csv_typed(spark, folder, STOCK, header=True, non_finite=True).drop("malformed")
+    return read_back(spark, folder, STOCK, exported=True)
 
 
 def export_invoices(lines: DataFrame, folder: str) -> None:

@@ -21,11 +21,10 @@ from tillstar.plans.star import publish_star, row_counts, table_rows
 from tillstar.plans.steps import run_steps
 from tillstar.quality.gate import enforce_gate, judge_lines
 from tillstar.reporting import NullWatch, log, log_sample
-from tillstar.sinks.csv_files import write_csv
+from tillstar.sinks.csv_files import read_back, write_csv
 from tillstar.sinks.warehouse import Warehouse
 from tillstar.sources.archives import open_archives, piece_lines, read_archives, unreadable_archives
 from tillstar.sources.csv_files import read_csv_typed
-from tillstar.sources.staged import read_staging_folder
 from tillstar.specs import CLEAN_LINES, LINE_KEY, RAW_LINES, STAR, TableSpec
 from tillstar.storage import materialize, release, write_table
 
@@ -33,7 +32,7 @@ from tillstar.storage import materialize, release, write_table
 def write_staging_folder(lines: DataFrame, folder: str) -> DataFrame:
     """Overwrite `folder` with `lines` as headerless CSV, and read them back. Only empty text changes, to null."""
     write_csv(lines.select(*CLEAN_LINES.names), folder)
-    return read_staging_folder(lines.sparkSession, folder, non_finite=True).drop("malformed")
+    return read_back(lines.sparkSession, folder, CLEAN_LINES)
 
 
 def stage_as_csv(raw: DataFrame, folder: str, layouts: Layouts = STANDARD_ONLY) -> DataFrame:

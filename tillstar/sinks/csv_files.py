@@ -2,12 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tillstar.functions.csv_text import render_record
 from tillstar.functions.dates import STAGED_FORMAT
 from tillstar.operators.rows import opens_partition
+from tillstar.sources.cells import typed_rows
+from tillstar.specs import TEXT, TableSpec
 
 CRLF = "\r\n"
 
@@ -39,3 +42,15 @@ def export_csv(rows: DataFrame, folder: str, headers: Mapping[str, str]) -> None
     header = render_record([F.lit(heading) for heading in headers.values()])
     text = placeholder.union(records).select(F.concat_ws(CRLF, F.when(opens_partition(), header), "record"))
     text.write.mode("overwrite").options(lineSep=CRLF, maxRecordsPerFile=0).text(folder)
+
+
+def read_back(spark: SparkSession, folder: str, spec: TableSpec, exported: bool = False) -> DataFrame:
+    """The rows that `write_csv`, or else `export_csv`, has just written, NaN and the infinities included.
+
+    These files have one known line ending and the size of a task, so Spark's own CSV source can read them, without
+    Python. Files from anywhere else need `sources.csv_files`.
+    """
+    as_text = StructType([StructField(name, TEXT) for name in spec.names])
+    options = {"escape": '"', "multiLine": True, "header": exported, "lineSep": CRLF if exported else "\n"}
+    cells = spark.read.schema(as_text).options(**options).csv(folder).withColumn("wrong_cell_count", F.lit(False))
+    return typed_rows(cells, spec, non_finite=True).drop("malformed")

@@ -52,9 +52,7 @@ def read_records(
     return records.select("path", (F.col("opens_file") & (F.col("place") == 0)).alias("is_first"), "record")
 
 
-def read_csv_typed(
-    spark: SparkSession, location: str, spec: TableSpec, header: bool = False, non_finite: bool = False, **options
-) -> DataFrame:
+def read_csv_typed(spark: SparkSession, location: str, spec: TableSpec, header: bool = False, **options) -> DataFrame:
     """Read files by position into the columns of `spec`, plus `malformed`. An unfitting cell is null.
 
     With `header`, each file must begin with the columns' outside names, in any case, or the read fails. The
@@ -67,7 +65,7 @@ def read_csv_typed(
         complaint = F.format_string("The header does not conform in %s: %s", "path", "record")
         is_kept = F.when(~F.col("is_first"), True).when(conforms, False).otherwise(F.raise_error(complaint))
         records = records.where(is_kept)
-    return typed_rows(cells_by_position(records.select("record"), spec), spec, non_finite)
+    return typed_rows(cells_by_position(records.select("record"), spec), spec)
 
 
 def read_raw_lines(spark: SparkSession, location: str, **options) -> DataFrame:

@@ -10,9 +10,9 @@ from tillstar.sources.csv_files import read_csv_typed
 from tillstar.specs import CLEAN_LINES
 
 
-def read_staging_folder(spark: SparkSession, folder: str, non_finite: bool = False) -> DataFrame:
-    """The typed lines of a staging folder, plus `malformed`. See `typed_rows` for `non_finite`."""
-    return read_csv_typed(spark, folder, CLEAN_LINES, non_finite=non_finite)
+def read_staging_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed lines of a staging folder, plus `malformed`."""
+    return read_csv_typed(spark, folder, CLEAN_LINES)
 
 
 def staged_cells(records: DataFrame) -> DataFrame:
