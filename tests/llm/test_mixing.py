@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import DOCUMENTS, odd_documents, prose
 from tests.support import assert_same_rows, executed_plan, frame, rows_of
 from tillstar.llm import queries
+from tillstar.llm.documents import numbered_copies
 from tillstar.llm.hypergeometric import hypergeometric, split_quotas
 from tillstar.llm.mixing import Recipe, cycled_weights, measure, mix_sources, mixed_documents
 
@@ -111,3 +112,22 @@ def test_the_query_reshares_the_excess_and_runs_no_python(spark, medium_dir, tmp
         taken[source] += row.taken
     assert not rows and all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())
     assert not any(word in executed_plan(result) for word in ("Python", "Arrow", "RDD"))
+
+
+def test_copies_are_numbered_without_gaps_and_a_hot_row_is_spread_over_tasks(spark):
+    counts = {"hot": 100_001, None: 4096, "once": 1}
+    copies = numbered_copies(frame(spark, "name string, count bigint", counts.items()))
+    rows = copies.withColumn("task", F.spark_partition_id()).toArrow().to_pylist()
+    for name, count in counts.items():
+        assert sorted(row["copy"] for row in rows if row["name"] == name) == list(range(count))
+    assert len({row["task"] for row in rows if row["name"] == "hot"}) > 1
+
+
+def test_each_copy_of_a_repeated_row_reports_only_its_own_words(spark, tmp_path):
+    rows = [(1, prose(1, 10), "en", "web")] * 5 + [(None, prose(2, 6), "en", "web")] * 3 + [(3, None, None, "web")] * 2
+    frame(spark, DOCUMENTS, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    result = queries.source_mix(spark, str(tmp_path)).collect()
+    assert len(result) == len(rows) and sum(row.taken for row in result) == result[0].target == 102
+    assert all(row.size <= row.taken <= 2 * row.size for row in result)
+    places = [place for row in result for place in row.places or []]
+    assert len(places) == len(set(places))

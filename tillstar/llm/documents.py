@@ -13,6 +13,8 @@ from tillstar.operators.rows import first_per_key
 # Array code is fastest on this much text at a time, because its working arrays then stay in the CPU's cache.
 SLICE_BYTES = 1 << 17
 
+_COPIES_A_BLOCK = 4096
+
 
 def text_bytes() -> Column:
     """The text as UTF-8, a null as the empty text. Tasks take bytes, so that invalid UTF-8 cannot stop them."""
@@ -62,6 +64,16 @@ def row_key(*columns: str) -> Column:
     return F.struct("doc_id", F.xxhash64("text", *columns).alias("content"))
 
 
+def numbered_copies(counted: DataFrame) -> DataFrame:
+    """Each row `count` times, with `copy` in place of that column, numbered from 0.
+
+    The copies of a much repeated row are dealt out in blocks, so that no array and no task holds them all.
+    """
+    blocks = counted.withColumn("first", F.explode(F.expr(f"sequence(0L, count - 1, {_COPIES_A_BLOCK}L)")))
+    copy = F.explode(F.expr(f"sequence(first, least(first + {_COPIES_A_BLOCK}, count) - 1)"))
+    return blocks.repartition(*blocks.columns).withColumn("copy", copy).drop("count", "first")
+
+
 def fetch_documents(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """Give each row of `wanted` the whole row of `docs` whose `key` is its `row_key`, as the struct `document`.
 

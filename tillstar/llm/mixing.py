@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.llm.documents import fetch_documents, row_key, word_count
+from tillstar.llm.documents import fetch_documents, numbered_copies, row_key, word_count
 from tillstar.llm.hypergeometric import split_quotas
 from tillstar.operators.joins import lookup
 from tillstar.operators.scans import Ordered, total
@@ -48,7 +48,7 @@ class Recipe:
 @dataclass(frozen=True)
 class Mix:
     """`sources` has (source, weight, source_size, target), and `placements` one row for each use of a document:
-    (row_key, source, size, epoch, taken, shard, position), where `taken` counts words from the document's start.
+    (row_key, copy, source, size, epoch, taken, shard, position), where `taken` counts words from the document's start.
     """
 
     sources: DataFrame
@@ -56,8 +56,12 @@ class Mix:
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """A stored (row_key, source, size) row for every document, so that planning a mix reads the texts once."""
-    return materialize(docs.select(row_key("source").alias("row_key"), "source", word_count().alias("size")), "sizes")
+    """A stored (row_key, source, size, copy) row for every document, so that planning a mix reads the texts once.
+
+    Repeated rows share a `row_key`, and `copy` tells them apart.
+    """
+    sizes = docs.select(row_key("source").alias("row_key"), "source", word_count().alias("size"))
+    return materialize(numbered_copies(sizes.groupBy(*sizes.columns).count()), "sizes")
 
 
 def cycled_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -88,7 +92,7 @@ def mix_sources(sizes: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
     placed = placed.withColumn("position", F.row_number().over(shuffled) - 1)
     return Mix(
         sources.select("source", "weight", "source_size", "target"),
-        placed.select("row_key", "source", "size", "epoch", "taken", "shard", "position"),
+        placed.select("row_key", "copy", "source", "size", "epoch", "taken", "shard", "position"),
     )
 
 
@@ -133,8 +137,8 @@ def _targets(totals: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame
 
 def _uses(sizes: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
     """One row for each time that a document comes up in its source's stream: `at` which word, in which `block`."""
-    lots = sizes.where("size > 0").withColumn("lot", F.xxhash64(F.lit(recipe.seed), "row_key"))
-    queued = Ordered.of(lots, ["source"], ["lot", "row_key"]).preceding(start=total("size")).rows
+    lots = sizes.where("size > 0").withColumn("lot", F.xxhash64(F.lit(recipe.seed), "row_key", "copy"))
+    queued = Ordered.of(lots, ["source"], ["lot", "row_key", "copy"]).preceding(start=total("size")).rows
     uses = (
         lookup(queued, sources, ["source"], "inner")
         .where("start < quota")

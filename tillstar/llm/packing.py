@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillstar.llm.documents import numbered_copies
 from tillstar.operators.joins import shuffle_width
 from tillstar.storage import materialize
 
@@ -93,12 +94,10 @@ def pack_documents(items: DataFrame, rules: BinRules, group_pieces: int = GROUP_
     total = counted.agg(F.sum(F.col("count") * (last_piece + 1))).first()[0] or 0
     groups = max(-(-total // group_pieces), 1)
 
-    # Copies are numbered in two steps, so that no array grows with the repeats of a row.
-    copies = counted.withColumn("first", F.explode(F.expr(f"sequence(0L, count - 1, {GROUP_PIECES}L)")))
-    copies = copies.withColumn("copy", F.explode(F.expr(f"sequence(first, least(first + {GROUP_PIECES}, count) - 1)")))
     identity = ["cluster", "source", "doc_id", "size", "copy", "start"]
     pieces = (
-        copies.withColumn("piece", F.explode(F.sequence(F.lit(0).cast("bigint"), last_piece)))
+        numbered_copies(counted)
+        .withColumn("piece", F.explode(F.sequence(F.lit(0).cast("bigint"), last_piece)))
         .withColumn("start", F.col("piece") * rules.capacity)
         .select(
             *identity,

@@ -113,12 +113,12 @@ def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the mix takes of each document, and where it puts them."""
+    """How many words the mix takes of each document, and where it puts them. Repeated rows each have their own."""
     sizes = measure(read_corpus_table(spark, data_dir, "documents"))
     mix = mix_sources(sizes, cycled_weights(sizes, SOURCE_WEIGHTS), RECIPE)
     places = F.sort_array(F.collect_list(F.struct("shard", "position")))
-    uses = mix.placements.groupBy("row_key").agg(F.sum("taken").alias("taken"), places.alias("places"))
-    documents = lookup(sizes.join(uses, "row_key", "left"), F.broadcast(mix.sources), ["source"])
+    uses = mix.placements.groupBy("row_key", "copy").agg(F.sum("taken").alias("taken"), places.alias("places"))
+    documents = lookup(sizes.join(uses, ["row_key", "copy"], "left"), F.broadcast(mix.sources), ["source"])
     taken = F.coalesce("taken", F.lit(0)).alias("taken")
     return documents.select("row_key.doc_id", "size", "source_size", "target", taken, "source", "places")
 
