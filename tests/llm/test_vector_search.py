@@ -8,7 +8,7 @@ import pytest
 from tests.llm.corpus import VECTORS, best_by_brute_force, embeddings, with_clashing_columns
 from tests.support import arrow_table, assert_same_rows, frame, rows_of
 from tillstar.llm import queries
-from tillstar.llm.ball_tree import build_tree, search_tree, top_inner_products
+from tillstar.llm.ball_tree import QUERIES_AT_ONCE, build_tree, search_tree, top_inner_products
 from tillstar.llm.neighbours import build_index, nearest_neighbours, recall
 from tillstar.llm.router import balanced_parts, nearest_rows, to_unit
 from tillstar.llm.vectors import Leaders, Tiling
@@ -62,6 +62,14 @@ def test_the_tree_prunes_and_a_shared_floor_prunes_more():
     assert len(outdone.table()) == 0
 
 
+def test_one_tree_serves_more_queries_than_descend_at_once():
+    ids = np.arange(2 * QUERIES_AT_ONCE + 7)
+    points = np.random.default_rng(3).integers(-9, 10, (len(ids), 4)).astype(float)
+    leaders = Leaders(ids, 3)
+    search_tree(build_tree(points, ids, leaf_rows=64), points, ids, points, leaders)
+    assert leaders.ids.ravel().tolist() == [row[2] for row in best_by_brute_force(points @ points.T, ids, 3)]
+
+
 def test_exact_search_on_odd_rows_and_empty_tables(spark):
     vectors = with_clashing_columns(frame(spark, VECTORS, ODD_VECTORS))
     found = top_inner_products(vectors, vectors.where("vec_id < 5"), 9)

@@ -18,6 +18,7 @@ from tillstar.storage import materialize, release
 
 LEAF_ROWS = 512
 WAVE_GROWTH = 8
+QUERIES_AT_ONCE = 1024
 
 # Bounds are raised by this share of the ball's reach from the origin, so that rounding never prunes a tie.
 _ROUNDING = 1e-9
@@ -53,7 +54,7 @@ def build_tree(points: np.ndarray, rows: np.ndarray, leaf_rows: int = LEAF_ROWS)
 def search_tree(root: Ball, points: np.ndarray, ids: np.ndarray, queries: np.ndarray, leaders: Leaders) -> int:
     """Offer to `leaders` every point that could enter them, and return the number of scores computed.
 
-    The queries descend together, but each enters the child with its higher bound first.
+    `QUERIES_AT_ONCE` queries descend together, but each enters the child with its higher bound first.
     """
     norms = np.linalg.norm(queries, axis=1)
 
@@ -85,8 +86,8 @@ def search_tree(root: Ball, points: np.ndarray, ids: np.ndarray, queries: np.nda
         leaders.offer(rows[hit_rows], ids[leaf.rows[hit_points]], scores[hit_rows, hit_points])
         return scores.size
 
-    everyone = np.arange(len(queries))
-    return visit(root, everyone, bounds(root, everyone))
+    parties = np.split(np.arange(len(queries)), range(QUERIES_AT_ONCE, len(queries), QUERIES_AT_ONCE))
+    return sum(visit(root, party, bounds(root, party)) for party in parties)
 
 
 def _inner_products(queries: np.ndarray, points: np.ndarray, dtype: np.dtype) -> np.ndarray:

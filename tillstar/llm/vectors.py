@@ -17,10 +17,13 @@ from tillstar.operators.rows import first_per_key, top_per_key
 
 @dataclass(frozen=True)
 class Tiling:
-    """A task holds about `shard_rows` candidates and `block_rows` queries at a time."""
+    """A task holds about `shard_rows` candidates and `block_rows` queries at a time.
+
+    A shard is shuffled once for each block and a block once for each shard, so square tiles move the fewest rows.
+    """
 
     shard_rows: int = 16_384
-    block_rows: int = 1_024
+    block_rows: int = 16_384
 
 
 def usable_vectors(rows: DataFrame, allow_zero: bool = True) -> DataFrame:
