@@ -3,10 +3,11 @@
 import io
 import math
 import zipfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillstar import storage
 from tillstar.specs import EXTERNAL_NAMES, SOURCE_TABLES, TableSpec
 
 HEADER = ",".join(EXTERNAL_NAMES.values())
@@ -126,3 +128,27 @@ def executed_plan(result: DataFrame) -> str:
     """Run `result` and return the plan that adaptive execution ended with."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffles(job: Callable[[], DataFrame]) -> list[tuple[list[str], int]]:
+    """The columns and the number of rows of each shuffle that `job` runs, those behind working tables included."""
+    found, write_table = [], storage.write_table
+
+    def visit(node) -> None:
+        if node.nodeName() == "Exchange":
+            found.append((list(node.schema().fieldNames()), node.metrics().apply("shuffleRecordsWritten").value()))
+        elif node.nodeName() == "AdaptiveSparkPlan":
+            visit(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            visit(node.plan())
+        for place in range(node.children().size()):
+            visit(node.children().apply(place))
+
+    def run(rows: DataFrame) -> DataFrame:
+        rows.collect()
+        visit(rows._jdf.queryExecution().executedPlan())
+        return rows
+
+    with patch.object(storage, "write_table", lambda rows, *rest, **options: write_table(run(rows), *rest, **options)):
+        run(job())
+    return found

@@ -2,6 +2,7 @@
 
 import logging
 from contextlib import ExitStack
+from itertools import pairwise
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -95,3 +96,24 @@ def test_sqlite_returns_every_value_and_tells_padded_keys_apart(spark, awkward_d
     stock = [("007", "🎁" * 255, float("inf")), ("007 ", "", 5e-324), ("7", None, float("nan"))]
     database.recreate([(SERVED_STOCK, frame(spark, SERVED_STOCK, stock))])
     assert_same_rows(database.read(SERVED_STOCK), stock)
+
+
+def test_sqlite_receives_scattered_rows_as_sorted_ranges_of_keys(spark, tmp_path):
+    database = SqliteWarehouse(spark, str(tmp_path / "shop.db"))
+    scattered = [(number * 7919 % 3000, "Peru") for number in range(3000)]
+    database.recreate([(SERVED_CUSTOMERS, frame(spark, SERVED_CUSTOMERS, scattered))])
+    stored = [key for key, _ in rows_of(database.read(SERVED_CUSTOMERS))]
+    assert sorted(stored) == list(range(3000))
+    jumps = sum(later != key + 1 for key, later in pairwise(stored))
+    assert jumps < int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@pytest.mark.parametrize("customer, code", [(8, "A1"), (7, "A1 ")])
+def test_sqlite_itself_refuses_one_orphan_among_many_sound_orders(spark, tmp_path, customer, code):
+    database = SqliteWarehouse(spark, str(tmp_path / "shop.db"))
+    tables = [(SERVED_STOCK, [("A1", "MUG", 2.0)]), (SERVED_CUSTOMERS, [(7, "Peru")]), (SERVED_ORDERS, [])]
+    database.recreate([(spec, frame(spark, spec, rows)) for spec, rows in tables])
+    sound, orphan = [(str(number), NOON, 7, "A1", 1) for number in range(100)], ("50", NOON, customer, code, 1)
+    with pytest.raises(PySparkException, match="FOREIGN KEY constraint failed"):
+        database.append(SERVED_ORDERS, frame(spark, SERVED_ORDERS, [*sound, orphan]))
+    assert orphan not in rows_of(database.read(SERVED_ORDERS))

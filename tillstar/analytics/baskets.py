@@ -57,5 +57,7 @@ def bundles(orders: DataFrame, min_baskets: int = 10, min_share: Fraction = Frac
 
 def centrality(orders: DataFrame, min_baskets: int = 2, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each product's PageRank in the network whose links weigh the baskets that two products share."""
-    scores = page_rank(_links(baskets_of(orders), min_baskets), iterations, damping)
-    return scores.withColumnRenamed("node", "stock_code")
+    baskets = baskets_of(orders)
+    scores = page_rank(_links(baskets.ranked, min_baskets), iterations, damping)
+    named = lookup(scores, baskets.ranks.toDF("stock_code", "node"), ["node"])
+    return named.select("stock_code", "neighbour_count", "score")

@@ -11,7 +11,7 @@ from tillstar.functions.text import word_set
 from tillstar.lines import is_sale
 from tillstar.models.training import feature_vector, fit_clusters
 from tillstar.operators.checks import key_counts
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import core_count, lookup
 from tillstar.operators.rows import top_per_key
 from tillstar.storage import materialize, release
 
@@ -22,6 +22,10 @@ LABEL_WORDS = 3
 # What all the words of a product weigh against all its buyers. Colours and materials cut across categories.
 WORD_WEIGHT = 0.3
 
+# There is a lane for each core, and more once a lane would hold more than this.
+LANE_LINKS = 5_000_000
+LANE_PRODUCTS = 250_000
+
 
 def categorize(stock: DataFrame, orders: DataFrame, categories: int = 48, departments: int = 6) -> DataFrame:
     """Each listed or ordered code with its department, its category and the words that set each apart.
@@ -64,19 +68,31 @@ def _embed(links: DataFrame) -> DataFrame:
 
     This power iteration washes out noise and keeps the broad structure of the product-trait graph. Each pass
     is two joins and two sums over the links; no two products are ever compared.
+
+    The links are dealt once into lanes by product, so a product's direction never leaves its lane. Only those of
+    the traits travel, at most once from and to each lane in a pass.
     """
 
-    def averaged(placed_links: DataFrame, key: str) -> DataFrame:
+    def averaged(placed_links: DataFrame, *keys: str) -> DataFrame:
         means = [(F.sum(F.col(axis) * F.col("weight")) / F.sum("weight")).alias(axis) for axis in AXES]
-        return materialize(placed_links.groupBy(key).agg(*means), "directions")
+        return placed_links.groupBy(*keys).agg(*means)
+
+    def placed(directions: DataFrame, key: str) -> DataFrame:
+        return lookup(dealt, directions.withColumnRenamed("lane", "home"), [key], where=F.col("lane") == F.col("home"))
+
+    link_count, product_count = links.agg(F.count("*"), F.approx_count_distinct("stock_code")).first()
+    lanes = max(core_count(links), link_count // LANE_LINKS, product_count // LANE_PRODUCTS)
+    # With nulls ruled out here, no join adds a filter of its own, and all of them share one shuffle of the links.
+    lane = F.coalesce(F.pmod(F.xxhash64("stock_code"), F.lit(lanes)).cast("int"), F.lit(0))
+    links = links.where(F.col("trait").isNotNull()).withColumn("lane", lane)
+    dealt, wanted = links.repartitionById(lanes, "lane"), links.select("trait", "lane").distinct()
 
     signs = {axis: F.getbit("trait", F.lit(index)) - 0.5 for index, axis in enumerate(AXES)}
-    products = averaged(links.withColumns(signs), "stock_code")
+    products = averaged(dealt.withColumns(signs), "lane", "stock_code")
     for _ in range(SMOOTHING_PASSES):
-        traits = averaged(lookup(links, products, ["stock_code"]), "trait")
-        release(products)
-        products = averaged(lookup(links, traits, ["trait"]), "stock_code")
-        release(traits)
+        traits = averaged(placed(products.hint("shuffle_hash"), "stock_code"), "trait").join(wanted, "trait")
+        products = averaged(placed(traits.repartitionById(lanes, "lane"), "trait"), "lane", "stock_code")
+    products = materialize(products.drop("lane"), "directions")
     centre = products.agg(*[F.zeroifnull(F.avg(axis)) for axis in AXES]).first()
     # Single precision drops the traces of summation order, which could otherwise tip a choice of k-means.
     offsets = [(F.col(axis) - mean).cast("float") for axis, mean in zip(AXES, centre)]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import core_count, lookup
 from tillstar.storage import materialize, release
 
 ITERATIONS_PER_TABLE = 5
@@ -68,33 +68,32 @@ def page_rank(
 ) -> DataFrame:
     """(node, neighbour_count, score) for undirected (node, neighbour, weight) edges, each given once.
 
-    Nodes are numbered, and their links packed into rows of about `links_per_row`, so a hub takes many rows.
-    An iteration then joins about one row per node, not per edge, and sums on whole-number keys.
+    Links are packed into rows of about `links_per_row`, so a hub takes many rows. An iteration then joins about
+    one row per node, not per edge, and shuffles at most one sum per node and core. Whole numbers make the
+    cheapest nodes.
     """
     edges = materialize(edges, "edges")
     directed = both_ways(edges)
     nodes = directed.groupBy("node").agg(F.count("*").alias("neighbour_count"), F.sum("weight").alias("total"))
-    nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes")
-    targets = nodes.select(F.col("node").alias("neighbour"), F.col("id").alias("target"))
-    link = F.struct("target", (F.col("weight") / F.col("total")).alias("share"))
+    nodes = materialize(nodes, "nodes")
     packed = (
-        lookup(lookup(directed, nodes, ["node"]), targets, ["neighbour"])
-        .groupBy("id", F.pmod(F.xxhash64("target"), F.ceil(F.col("neighbour_count") / links_per_row)))
-        .agg(F.collect_list(link).alias("links"))
+        lookup(directed, nodes.hint("shuffle_hash"), ["node"])
+        .groupBy("node", "total", F.pmod(F.xxhash64("neighbour"), F.ceil(F.col("neighbour_count") / links_per_row)))
+        .agg(F.collect_list(F.struct("neighbour", "weight")).alias("links"))
     )
-    packed = materialize(packed.select("id", "links"), "links")
+    packed = materialize(packed.select("node", "total", "links.neighbour", "links.weight"), "links")
     release(edges)
 
     node_count = max(nodes.count(), 1)
-    score = (1 - damping) / node_count + damping * F.sum(F.col("score") * F.col("share"))
-    scores = stored = nodes.select("id", F.lit(1 / node_count).alias("score"))
+    score = (1 - damping) / node_count + damping * F.sum(F.col("score") * (F.col("weight") / F.col("total")))
+    scores = stored = nodes.select("node", F.lit(1 / node_count).alias("score"))
     for iteration in range(1, iterations + 1):
-        if node_count <= BROADCAST_NODES:
-            scores = F.broadcast(scores)
-        flows = lookup(packed, scores, ["id"]).select("score", F.inline("links"))
-        scores = flows.groupBy(F.col("target").alias("id")).agg(score.alias("score"))
+        scores = scores.hint("broadcast" if node_count <= BROADCAST_NODES else "shuffle_hash")
+        flows = lookup(packed, scores, ["node"]).coalesce(core_count(packed))
+        flows = flows.select("score", "total", F.inline(F.arrays_zip("neighbour", "weight")))
+        scores = flows.groupBy(F.col("neighbour").alias("node")).agg(score.alias("score"))
         if iteration % ITERATIONS_PER_TABLE == 0 and iteration < iterations:
             scores = materialize(scores, "scores")
             release(stored)
             stored = scores
-    return nodes.join(scores, "id").select("node", "neighbour_count", "score")
+    return lookup(nodes, scores, ["node"]).select("node", "neighbour_count", "score")

@@ -8,7 +8,7 @@ import math
 import re
 import sqlite3
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -26,6 +26,9 @@ from tillstar.storage import to_uri
 ROWS_A_READ = 20_000
 _LOCK_WAIT_SECONDS = 3600
 
+# Room for the keys that new rows refer to. Only the task whose turn it is fills it.
+_WRITER_CACHE_KIB = 128 << 10
+
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -50,10 +53,13 @@ class SqliteWarehouse(Database):
         return spec.conform(firsts.mapInArrow(partial(_select, self.path, query, spec.names), as_text))
 
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
-        names, marks = ", ".join(map(self.quote, spec.names)), ", ".join("?" * len(spec.names))
+        """Each task adds one sorted range of keys. In any other order, every row would rewrite a page of the index."""
+        rows = spec.conform(rows)
+        if spec.key:
+            rows = rows.repartitionByRange(*spec.key).sortWithinPartitions(*spec.key)
         times = {name: F.col(name).cast("string") for name, kind in spec.columns.items() if kind == TIME}
-        insert = partial(_insert, self.path, f"INSERT INTO {spec.name} ({names}) VALUES ({marks})")
-        spec.conform(rows).withColumns(times).mapInArrow(insert, "nothing int").collect()
+        insert = partial(_insert, self.path, spec.name, list(map(self.quote, spec.names)), self._known_parents(spec))
+        rows.withColumns(times).mapInArrow(insert, "nothing int").collect()
 
     def prepare(self, spec: TableSpec, rows: DataFrame) -> Callable[[], None]:
         return partial(self.recreate, [(TableSpec(spec.name, spec.columns), rows)])
@@ -82,6 +88,13 @@ class SqliteWarehouse(Database):
         limit = spec.max_lengths.get(name)
         return super().column_type(spec, name) + (f" CHECK (length({self.quote(name)}) <= {limit})" if limit else "")
 
+    def _known_parents(self, spec: TableSpec) -> dict[str, str]:
+        """The table that each quoted column refers to. Empty unless `spec` says all there is about the stored table."""
+        with _transaction(self.path) as connection:
+            stored = connection.execute("SELECT sql FROM sqlite_master WHERE tbl_name = ? AND sql NOTNULL", [spec.name])
+            references = spec.references if stored.fetchall() == [(self.definition(spec),)] else {}
+        return {self.quote(name): parent for name, parent in references.items()}
+
 
 def _length_in(kind: str) -> int | None:
     limited = re.fullmatch(r"VARCHAR\((\d+)\)", kind, re.IGNORECASE)
@@ -96,19 +109,56 @@ def _transaction(path: str) -> Iterator[sqlite3.Connection]:
             yield connection
 
 
-def _insert(path: str, statement: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _insert(
+    path: str, table: str, columns: list[str], parents: Mapping[str, str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Gather the rows in a temporary database, as all tasks can at once, and lock the file only to copy them over."""
+
     def values(column: pa.Array) -> list:
         if column.type != pa.float64():
             return column.to_pylist()
         # SQLite would store NaN as null.
         return ["NaN" if value is not None and math.isnan(value) else value for value in column.to_pylist()]
 
-    with _transaction(path) as connection:
+    names, marks = ", ".join(columns), ", ".join("?" * len(columns))
+    with _transaction("") as connection:
+        connection.execute(f"CREATE TABLE gathered ({names})")
         for batch in batches:
-            connection.executemany(statement, zip(*map(values, batch.columns)))
+            connection.executemany(f"INSERT INTO gathered VALUES ({marks})", zip(*map(values, batch.columns)))
+        connection.commit()
+        if not connection.total_changes:
+            return iter(())
+        searches = [_orphan_search(connection, number, *reference) for number, reference in enumerate(parents.items())]
+        connection.execute("ATTACH ? AS target", [path])
+        connection.execute(f"PRAGMA target.cache_size = -{_WRITER_CACHE_KIB}")
+        if searches:
+            _settle_references(connection, searches)
+        # Undoing the whole transaction on a violation spares SQLite a second journal for the statement.
+        connection.execute(f"INSERT OR ROLLBACK INTO target.{table} ({names}) SELECT {names} FROM main.gathered")
     return iter(())
 
 
+def _orphan_search(connection: sqlite3.Connection, number: int, column: str, parent: str) -> str:
+    """List the distinct gathered values of `column` in order, and return a query for one that `parent` lacks."""
+    values = f"SELECT {column} AS value FROM gathered WHERE {column} NOTNULL GROUP BY 1 ORDER BY 1"
+    connection.execute(f"CREATE TABLE wanted_{number} AS {values}")
+    known = f"SELECT 1 FROM target.{parent} AS parent WHERE parent.{column} = wanted.value"
+    return f"SELECT 1 FROM main.wanted_{number} AS wanted WHERE NOT EXISTS ({known}) LIMIT 1"
+
+
+def _settle_references(connection: sqlite3.Connection, orphan_searches: Sequence[str]) -> None:
+    """Look each referenced key up once, which is far quicker than SQLite's own search for every row.
+
+    If all exist, the write lock is kept, so that they still do when the rows go in without that search. Otherwise
+    it stays on, and SQLite refuses the rows.
+    """
+    connection.execute("PRAGMA foreign_keys = OFF")
+    connection.execute("BEGIN IMMEDIATE")
+    if any(connection.execute(search).fetchall() for search in orphan_searches):
+        connection.rollback()
+        connection.execute("PRAGMA foreign_keys = ON")
+
+
 def _select(path: str, query: str, names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     with _transaction(path) as connection:
         for first in (first for batch in batches for first in batch["id"].to_pylist()):
