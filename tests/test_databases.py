@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, at, frame, rows_of, sql_rows, stored
 from tillstar.plans import queries, star
 from tillstar.quality.gate import GateFailure
 from tillstar.service.accounts import load_accounts
+from tillstar.sinks import sqlite
 from tillstar.sinks.jdbc import JdbcWarehouse, embedded_database
 from tillstar.sinks.sqlite import SqliteWarehouse
 from tillstar.sources.tables import read_star, read_table
@@ -117,3 +118,16 @@ def test_sqlite_itself_refuses_one_orphan_among_many_sound_orders(spark, tmp_pat
     with pytest.raises(PySparkException, match="FOREIGN KEY constraint failed"):
         database.append(SERVED_ORDERS, frame(spark, SERVED_ORDERS, [*sound, orphan]))
     assert orphan not in rows_of(database.read(SERVED_ORDERS))
+
+
+@pytest.mark.parametrize("count", [3000, 3001, 3499])
+def test_sqlite_stores_each_order_once_and_reads_it_back_in_spans(spark, tmp_path, monkeypatch, count):
+    monkeypatch.setattr(sqlite, "ROWS_A_READ", 500)
+    database, code = SqliteWarehouse(spark, str(tmp_path / "shop.db")), "A" * 200
+    orders = [(str(number % 4), NOON, 7, code, number - 100) for number in range(count)]
+    tables = [(SERVED_STOCK, [(code, "MUG", 2.0)]), (SERVED_CUSTOMERS, [(7, "Peru")]), (SERVED_ORDERS, orders)]
+    database.recreate([(spec, frame(spark, spec, rows)) for spec, rows in tables])
+    assert (tmp_path / "shop.db").stat().st_size < 2 * len(code) * count
+    assert_same_rows(database.read(SERVED_ORDERS), orders)
+    with pytest.raises(PySparkException, match="UNIQUE constraint failed"):
+        database.append(SERVED_ORDERS, frame(spark, SERVED_ORDERS, orders[:1]))

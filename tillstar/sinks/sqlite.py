@@ -46,11 +46,12 @@ class SqliteWarehouse(Database):
         return unquote(uri.path)
 
     def read(self, spec: TableSpec) -> DataFrame:
-        (last,) = self.first_row(f"SELECT coalesce(max(rowid), 0) FROM {spec.name}")
+        order, spans = self._spans(spec.name)
         query = f"SELECT {', '.join(f'{spec.name}.{self.quote(name)}' for name in spec.names)} FROM {spec.name}"
+        query += f" WHERE {_compared(order, '>=')} AND {_compared(order, '<=')}"
         as_text = ", ".join(f"`{name}` string" for name in spec.names)
-        firsts = self.spark.range(1, last + 1, ROWS_A_READ)
-        return spec.conform(firsts.mapInArrow(partial(_select, self.path, query, spec.names), as_text))
+        select = partial(_select, self.path, query, spans, spec.names)
+        return spec.conform(self.spark.range(len(spans)).mapInArrow(select, as_text))
 
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
         """Each task adds one sorted range of keys. In any other order, every row would rewrite a page of the index."""
@@ -88,6 +89,27 @@ class SqliteWarehouse(Database):
         limit = spec.max_lengths.get(name)
         return super().column_type(spec, name) + (f" CHECK (length({self.quote(name)}) <= {limit})" if limit else "")
 
+    def definition(self, spec: TableSpec) -> str:
+        """A table that is all key is stored as its index alone. Otherwise every row would be written twice."""
+        return super().definition(spec) + ("" if spec.attributes else " WITHOUT ROWID")
+
+    def _spans(self, table: str) -> tuple[list[str], list[tuple]]:
+        """The columns that order the stored rows, and their values in the first and the last row of each read."""
+        with _transaction(self.path) as connection:
+            key = connection.execute("SELECT name FROM pragma_index_info(?) ORDER BY seqno", [table])
+            order = [self.quote(name) for (name,) in key] or ["rowid"]
+            names, spans = ", ".join(order), []
+            keys = f"SELECT {names} FROM {table}"
+            onward = f"{keys} WHERE {_compared(order, '>=')} ORDER BY {names} LIMIT 2 OFFSET {ROWS_A_READ - 1}"
+            first = connection.execute(f"{keys} ORDER BY {names} LIMIT 1").fetchone()
+            final = connection.execute(f"{keys} ORDER BY {' DESC, '.join(order)} DESC LIMIT 1").fetchone()
+            while first:
+                border = connection.execute(onward, first).fetchall()
+                last, following = border if len(border) == 2 else (final, None)
+                spans.append(first + last)
+                first = following
+        return order, spans
+
     def _known_parents(self, spec: TableSpec) -> dict[str, str]:
         """The table that each quoted column refers to. Empty unless `spec` says all there is about the stored table."""
         with _transaction(self.path) as connection:
@@ -96,6 +118,10 @@ class SqliteWarehouse(Database):
         return {self.quote(name): parent for name, parent in references.items()}
 
 
+def _compared(columns: Sequence[str], comparison: str) -> str:
+    return f"({', '.join(columns)}) {comparison} ({', '.join('?' * len(columns))})"
+
+
 def _length_in(kind: str) -> int | None:
     limited = re.fullmatch(r"VARCHAR\((\d+)\)", kind, re.IGNORECASE)
     return limited and int(limited[1])
@@ -115,10 +141,12 @@ def _insert(
     """Gather the rows in a temporary database, as all tasks can at once, and lock the file only to copy them over."""
 
     def values(column: pa.Array) -> list:
+        # The way through NumPy is several times quicker, but it would turn null numbers into NaN.
+        listed = column.to_pylist() if column.null_count else column.to_numpy(zero_copy_only=False).tolist()
         if column.type != pa.float64():
-            return column.to_pylist()
+            return listed
         # SQLite would store NaN as null.
-        return ["NaN" if value is not None and math.isnan(value) else value for value in column.to_pylist()]
+        return ["NaN" if value is not None and math.isnan(value) else value for value in listed]
 
     names, marks = ", ".join(columns), ", ".join("?" * len(columns))
     with _transaction("") as connection:
@@ -159,9 +187,11 @@ def _settle_references(connection: sqlite3.Connection, orphan_searches: Sequence
         connection.execute("PRAGMA foreign_keys = ON")
 
 
-def _select(path: str, query: str, names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _select(
+    path: str, query: str, spans: list[tuple], names: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     with _transaction(path) as connection:
-        for first in (first for batch in batches for first in batch["id"].to_pylist()):
-            rows = list(connection.execute(f"{query} WHERE rowid >= ? AND rowid < ?", [first, first + ROWS_A_READ]))
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            rows = list(connection.execute(query, spans[number]))
             texts = [[None if row[place] is None else str(row[place]) for row in rows] for place in range(len(names))]
             yield pa.record_batch([pa.array(column, pa.string()) for column in texts], names)
