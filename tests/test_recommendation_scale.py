@@ -36,3 +36,10 @@ def test_cutting_a_reseller_into_lanes_changes_no_recommendation(spark, monkeypa
     whole = rows_of(recommendations.recommend(orders, held_out_days=0))
     monkeypatch.setattr(recommendations, "PRODUCTS_PER_LANE", 4)
     assert_same_rows(recommendations.recommend(orders, held_out_days=0), whole)
+
+
+def test_the_votes_of_a_product_travel_as_one_row(spark):
+    # Each of 20 sets of 15 products is bought by three customers, so every product has 14 neighbours.
+    lines = [(str(buyer), f"P{buyer % 20}-{code}", 1, NOON, buyer) for buyer in range(60) for code in range(15)]
+    moved = shuffles(lambda: recommendations.recommend(frame(spark, ORDERS, lines), held_out_days=0))
+    assert max(rows for columns, rows in moved if "customer_id" in columns) <= 3 * len(lines) + 10 * 60
