@@ -131,8 +131,8 @@ def executed_plan(result: DataFrame) -> str:
 
 
 def shuffles(job: Callable[[], DataFrame]) -> list[tuple[list[str], int]]:
-    """The columns and the number of rows of each shuffle that `job` runs, those behind working tables included."""
-    found, write_table = [], storage.write_table
+    """The columns and the number of rows of each shuffle that `job` runs, also behind working tables and caches."""
+    found, caches, write_table = [], [], storage.write_table
 
     def visit(node) -> None:
         if node.nodeName() == "Exchange":
@@ -141,6 +141,9 @@ def shuffles(job: Callable[[], DataFrame]) -> list[tuple[list[str], int]]:
             visit(node.executedPlan())
         elif node.nodeName().endswith("QueryStage"):
             visit(node.plan())
+        elif node.nodeName() == "InMemoryTableScan" and (plan := node.relation().cachedPlan()).id() not in caches:
+            caches.append(plan.id())
+            visit(plan)
         for place in range(node.children().size()):
             visit(node.children().apply(place))
 

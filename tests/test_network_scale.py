@@ -4,7 +4,9 @@ import random
 from collections import Counter
 from itertools import combinations
 
-from tests.support import assert_same_rows, frame, settings, shuffles
+import pytest
+
+from tests.support import assert_same_rows, frame, rows_of, settings, shuffles
 from tillstar.operators import graphs
 from tillstar.operators.baskets import Baskets
 
@@ -31,3 +33,22 @@ def test_page_rank_shuffles_at_most_one_sum_per_node_and_core(spark, monkeypatch
         ranked = graphs.page_rank(edges, 2, 0.85)
         assert max(rows for _, rows in shuffles(lambda: ranked)) <= 100 * spark.sparkContext.defaultParallelism
         assert_same_rows(ranked, [(node, 99, 0.01) for node in range(100)])
+
+
+@pytest.mark.parametrize("broadcast_nodes", [0, graphs.BROADCAST_NODES])
+def test_page_rank_shuffles_the_links_once_however_many_iterations_follow(spark, monkeypatch, broadcast_nodes):
+    monkeypatch.setattr(graphs, "BROADCAST_NODES", broadcast_nodes)
+    edges = frame(spark, "node int, neighbour int, weight int", [(*pair, 2) for pair in combinations(range(40), 2)])
+    moved = shuffles(lambda: graphs.page_rank(edges, graphs.ITERATIONS_PER_TABLE + 1, 0.85))
+    assert [rows for columns, rows in moved if "weight" in columns] == [40 * 39]
+    others = [rows for columns, rows in moved if "weight" not in columns]
+    assert max(others) <= 40 * spark.sparkContext.defaultParallelism // 2
+
+
+def test_scores_sent_to_the_tiles_rank_like_broadcast_ones(spark, monkeypatch):
+    rng = random.Random(7)
+    links = [(a, b, rng.randint(1, 9)) for a, b in combinations(range(30), 2) if a == 0 or rng.random() < 0.1]
+    edges = frame(spark, "node int, neighbour int, weight int", links)
+    expected = rows_of(graphs.page_rank(edges, 3, 0.85))
+    monkeypatch.setattr(graphs, "BROADCAST_NODES", 0)
+    assert_same_rows(graphs.page_rank(edges, 3, 0.85, links_per_row=2), expected)

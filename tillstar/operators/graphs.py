@@ -1,15 +1,17 @@
 """Iterative graph algorithms on edge tables. Neighbours are only ever aggregated, so hubs do no harm."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import core_count, lookup
-from tillstar.storage import materialize, release
+from tillstar.operators.joins import core_count, lane_of, lookup
+from tillstar.storage import cached, materialize, release
 
 ITERATIONS_PER_TABLE = 5
 LINKS_PER_ROW = 256
 
-# Scores take 16 bytes a node. Up to this many are broadcast, so that the links need no shuffle at all.
+# Scores take 16 bytes a node. Up to this many are broadcast; more are sent to the tiles that need them.
 BROADCAST_NODES = 500_000
 
 
@@ -68,32 +70,47 @@ def page_rank(
 ) -> DataFrame:
     """(node, neighbour_count, score) for undirected (node, neighbour, weight) edges, each given once.
 
-    Links are packed into rows of about `links_per_row`, so a hub takes many rows. An iteration then joins about
-    one row per node, not per edge, and shuffles at most one sum per node and core. Whole numbers make the
-    cheapest nodes.
+    The links are dealt once into a grid with a tile for each core, by node down and by neighbour across, and stay
+    there. An iteration sends a node's score along one row of the grid and gathers its sums from one column. In a
+    tile, links are packed into rows of `links_per_row`, so the join meets about one row per node, not per edge.
+    Whole numbers make the cheapest nodes.
     """
-    edges = materialize(edges, "edges")
-    directed = both_ways(edges)
-    nodes = directed.groupBy("node").agg(F.count("*").alias("neighbour_count"), F.sum("weight").alias("total"))
-    nodes = materialize(nodes, "nodes")
+    down = math.isqrt(core_count(edges))
+    across = core_count(edges) // down
+
+    def dealt(rows: DataFrame, column: Column) -> DataFrame:
+        rows = rows.withColumn("tile", column).withColumn("tile", lane_of("node", down) * across + F.col("tile"))
+        return rows.repartitionById(down * across, "tile")
+
+    piece = F.ceil(F.row_number().over(Window.partitionBy("node", "tile").orderBy("neighbour")) / links_per_row)
     packed = (
-        lookup(directed, nodes.hint("shuffle_hash"), ["node"])
-        .groupBy("node", "total", F.pmod(F.xxhash64("neighbour"), F.ceil(F.col("neighbour_count") / links_per_row)))
+        dealt(both_ways(edges), lane_of("neighbour", across))
+        .withColumn("piece", piece)
+        .groupBy("node", "tile", "piece")
         .agg(F.collect_list(F.struct("neighbour", "weight")).alias("links"))
+        .select("node", "tile", "links.neighbour", "links.weight")
     )
-    packed = materialize(packed.select("node", "total", "links.neighbour", "links.weight"), "links")
-    release(edges)
-
-    node_count = max(nodes.count(), 1)
-    score = (1 - damping) / node_count + damping * F.sum(F.col("score") * (F.col("weight") / F.col("total")))
-    scores = stored = nodes.select("node", F.lit(1 / node_count).alias("score"))
-    for iteration in range(1, iterations + 1):
-        scores = scores.hint("broadcast" if node_count <= BROADCAST_NODES else "shuffle_hash")
-        flows = lookup(packed, scores, ["node"]).coalesce(core_count(packed))
-        flows = flows.select("score", "total", F.inline(F.arrays_zip("neighbour", "weight")))
-        scores = flows.groupBy(F.col("neighbour").alias("node")).agg(score.alias("score"))
-        if iteration % ITERATIONS_PER_TABLE == 0 and iteration < iterations:
-            scores = materialize(scores, "scores")
-            release(stored)
-            stored = scores
+    with cached(packed) as links:
+        nodes = materialize(_gathered(links, F.count("*").alias("neighbour_count")), "nodes")
+        node_count = max(nodes.count(), 1)
+        score = (1 - damping) / node_count + damping * F.sum(F.col("share") * F.col("weight"))
+        scores = stored = nodes.withColumn("score", F.lit(1 / node_count))
+        for iteration in range(1, iterations + 1):
+            shares = scores.select("node", (F.col("score") / F.col("total")).alias("share"))
+            if node_count <= BROADCAST_NODES:
+                flows = lookup(links, F.broadcast(shares), ["node"])
+            else:
+                shares = dealt(shares, F.explode(F.lit(list(range(across))))).withColumnRenamed("tile", "home")
+                flows = lookup(links, shares.hint("shuffle_hash"), ["node"], where=F.col("tile") == F.col("home"))
+            scores = _gathered(flows, score.alias("score"))
+            if iteration % ITERATIONS_PER_TABLE == 0 or iteration == iterations:
+                scores = materialize(scores, "scores")
+                release(stored)
+                stored = scores
     return lookup(nodes, scores, ["node"]).select("node", "neighbour_count", "score")
+
+
+def _gathered(links: DataFrame, aggregate: Column) -> DataFrame:
+    """Each node with the total weight and another `aggregate` of the packed links that reach it."""
+    unpacked = links.select(*links.drop("neighbour", "weight").columns, F.inline(F.arrays_zip("neighbour", "weight")))
+    return unpacked.groupBy(F.col("neighbour").alias("node")).agg(F.sum("weight").alias("total"), aggregate)
