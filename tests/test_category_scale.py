@@ -1,8 +1,10 @@
 """Learning categories moves few directions, each of which is as wide as many links."""
 
+import math
 import random
+from collections import Counter
 
-from tests.support import at, frame, settings, shuffles
+from tests.support import assert_same_rows, at, frame, settings, shuffles
 from tillstar.models import categories
 from tillstar.specs import ORDERS, STOCK
 
@@ -15,3 +17,23 @@ def test_links_are_shuffled_once_and_only_the_directions_of_traits_travel(spark)
     directions = sum(rows for columns, rows in moved if len(columns) > len(categories.AXES))
     assert 0 < directions <= 2 * categories.SMOOTHING_PASSES * len(buyers) * spark.sparkContext.defaultParallelism
     assert [rows for columns, rows in moved if "weight" in columns] == [len(lines)]
+
+
+def test_traits_are_weighed_by_rarity_without_leaving_their_lanes(spark):
+    rng = random.Random(8)
+    words = [(f"P{code}", word) for code in range(300) for word in rng.sample(["red", "mug", "tin"], 2)]
+    sales = [(f"P{code}", buyer) for code in range(300) for buyer in rng.sample(range(12), 4)]
+    named = frame(spark, "stock_code string, word string", [*words, ("P0", "unshared")])
+    sold = frame(spark, "stock_code string, customer_id bigint", sales)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        moved = shuffles(lambda: categories._weighted(named, sold))
+    assert sorted(rows for _, rows in moved if rows >= len(sales)) == [len(sales), len(sales) + len(words) + 1]
+
+    expected = []
+    for links, share in ((words, categories.WORD_WEIGHT), (sales, 1)):
+        rarity = {trait: math.log1p(300 / count) for trait, count in Counter(trait for _, trait in links).items()}
+        totals = Counter()
+        for code, trait in links:
+            totals[code] += rarity[trait]
+        expected += [(code, share * rarity[trait] / totals[code]) for code, trait in links]
+    assert_same_rows(categories._weighted(named, sold.union(sold)).drop("trait"), expected)

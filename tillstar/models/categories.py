@@ -4,16 +4,16 @@ from itertools import combinations
 
 import numpy as np
 from pyspark.ml.feature import Normalizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import word_set
 from tillstar.lines import is_sale
 from tillstar.models.training import feature_vector, fit_clusters
 from tillstar.operators.checks import key_counts
-from tillstar.operators.joins import core_count, lookup
-from tillstar.operators.rows import top_per_key
-from tillstar.storage import materialize, release
+from tillstar.operators.joins import core_count, lane_of, lookup
+from tillstar.operators.rows import stack, top_per_key
+from tillstar.storage import cached, materialize, release
 
 AXES = [f"axis_{index}" for index in range(32)]
 SMOOTHING_PASSES = 2
@@ -36,14 +36,9 @@ def categorize(stock: DataFrame, orders: DataFrame, categories: int = 48, depart
     """
     words = stock.select("stock_code", F.explode(word_set("description")).alias("word")).distinct()
     words = materialize(words, "words")
-    buyers = orders.where(is_sale()).select("stock_code", "customer_id").distinct()
-    traits = words.select("stock_code", F.lit("word").alias("kind"), F.xxhash64("word").alias("trait")).union(
-        buyers.select("stock_code", F.lit("buyer"), F.xxhash64("customer_id"))
-    )
-    traits = materialize(traits, "traits")
-    links = _weighted(traits)
+    links = _weighted(words, orders.where(is_sale()).select("stock_code", "customer_id"))
     placed = _cluster(_embed(links), categories, departments)
-    release(traits, links)
+    release(links)
 
     codes = stock.select("stock_code").union(orders.select("stock_code")).distinct()
     hierarchy = codes.join(placed, "stock_code", "left")
@@ -52,15 +47,34 @@ def categorize(stock: DataFrame, orders: DataFrame, categories: int = 48, depart
     return hierarchy.select("stock_code", "department", "department_label", "category", "category_label")
 
 
-def _weighted(traits: DataFrame) -> DataFrame:
-    """(stock_code, trait, weight). Among a product's words, and among its buyers, rare ones weigh more."""
-    product_count = traits.select("stock_code").distinct().count()
-    shared = key_counts(traits, ["trait"]).where(F.col("row_count") > 1)
-    rated = lookup(traits, shared, ["trait"], "inner").withColumn("rarity", F.log1p(product_count / F.col("row_count")))
-    totals = rated.groupBy("stock_code", "kind").agg(F.sum("rarity").alias("total"))
-    kind_weight = F.when(F.col("kind") == "word", WORD_WEIGHT).otherwise(1.0)
-    weight = (kind_weight * F.col("rarity") / F.col("total")).alias("weight")
-    return materialize(lookup(rated, totals, ["stock_code", "kind"]).select("stock_code", "trait", weight), "links")
+def _lane_count(rows: DataFrame, link_count: int, product_count: int) -> int:
+    return max(core_count(rows), link_count // LANE_LINKS, product_count // LANE_PRODUCTS)
+
+
+def _weighted(words: DataFrame, sales: DataFrame) -> DataFrame:
+    """(stock_code, trait, weight). Among a product's words, and among its buyers, rare ones weigh more.
+
+    Traits are dealt once into lanes by product and weighed there. Only their counts travel between the lanes.
+    """
+    mentions = stack([words, sales])
+    product_count = mentions.select("stock_code").distinct().count()
+    (link_count,) = mentions.agg(F.approx_count_distinct(F.xxhash64(*mentions.columns))).first()
+    lanes = _lane_count(mentions, link_count, product_count)
+    dealt = stack([words, sales.distinct()]).withColumn("lane", lane_of("stock_code", lanes))
+    is_word = F.col("word").isNotNull()
+    trait = F.when(is_word, F.xxhash64("word")).otherwise(F.xxhash64("customer_id"))
+    traits = dealt.repartitionById(lanes, "lane").withColumns({"is_word": is_word, "trait": trait})
+    with cached(traits.drop("word", "customer_id")) as traits:
+        holders = F.sum("row_count").over(Window.partitionBy("trait")).alias("holders")
+        shared = key_counts(traits, ["trait", "lane"]).select("trait", F.col("lane").alias("home"), holders)
+        shared = shared.where(F.col("holders") > 1).repartitionById(lanes, "home").hint("shuffle_hash")
+        # Spark relies on the layout of cached rows only once they have been computed.
+        traits.count()
+        rated = lookup(traits, shared, ["trait"], "inner", F.col("lane") == F.col("home"))
+        rarity = F.log1p(product_count / F.col("holders"))
+        total = F.sum(rarity).over(Window.partitionBy("stock_code", "lane", "is_word"))
+        weight = F.when(F.col("is_word"), WORD_WEIGHT).otherwise(1.0) * rarity / total
+        return materialize(rated.select("stock_code", "trait", weight.alias("weight")), "links")
 
 
 def _embed(links: DataFrame) -> DataFrame:
@@ -80,11 +94,9 @@ def _embed(links: DataFrame) -> DataFrame:
     def placed(directions: DataFrame, key: str) -> DataFrame:
         return lookup(dealt, directions.withColumnRenamed("lane", "home"), [key], where=F.col("lane") == F.col("home"))
 
-    link_count, product_count = links.agg(F.count("*"), F.approx_count_distinct("stock_code")).first()
-    lanes = max(core_count(links), link_count // LANE_LINKS, product_count // LANE_PRODUCTS)
+    lanes = _lane_count(links, *links.agg(F.count("*"), F.approx_count_distinct("stock_code")).first())
     # With nulls ruled out here, no join adds a filter of its own, and all of them share one shuffle of the links.
-    lane = F.coalesce(F.pmod(F.xxhash64("stock_code"), F.lit(lanes)).cast("int"), F.lit(0))
-    links = links.where(F.col("trait").isNotNull()).withColumn("lane", lane)
+    links = links.where(F.col("trait").isNotNull()).withColumn("lane", lane_of("stock_code", lanes))
     dealt, wanted = links.repartitionById(lanes, "lane"), links.select("trait", "lane").distinct()
 
     signs = {axis: F.getbit("trait", F.lit(index)) - 0.5 for index, axis in enumerate(AXES)}
@@ -103,7 +115,7 @@ def _embed(links: DataFrame) -> DataFrame:
 def _cluster(points: DataFrame, categories: int, departments: int) -> DataFrame:
     """(stock_code, category, department). K-means needs two clusters, and a single one needs no search."""
     point_count = points.count()
-    categories = min(categories, points.select("features").distinct().limit(categories).count())
+    categories = min(categories, points.select(F.xxhash64("features")).distinct().limit(categories).count())
     if categories < 2:
         return points.select("stock_code", F.lit(0).alias("category"), F.lit(0).alias("department"))
     model = fit_clusters(points, "stock_code", point_count, categories, iterations=20).setPredictionCol("category")
